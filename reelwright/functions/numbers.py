@@ -1,4 +1,4 @@
-"""Reading numbers out of raw text, and comparing and rounding them."""
+"""Reading numbers out of raw text, ordering by them and sampling by them."""
 
 from __future__ import annotations
 
@@ -13,6 +13,10 @@ RANK_SCALE = 1e6
 _STRICT_DURATION = (r"(?s)\A(?:(?:\d{1,4}h )?\d{1,4}min\z|\d{1,4}h(?!.*min))", r"(\d+)min\z")
 _LENIENT_DURATION = (r"\A(?:\d{1,4}h|(?:\d{1,4}h ?)?\d{1,4}m(?:in)?)\z", r"(\d+)m(?:in)?\z")
 
+# A count as a page displays it, such as '1,234' or '(1.2K)', and what its suffix stands for.
+_DISPLAYED_COUNT = r"\A *\(?(\d{1,3}(?:,\d{3})+|\d+(?:\.\d+(?=[KM]))?)([KM]?)\)? *\z"
+_COUNT_SUFFIXES = {"": 1, "K": 1_000, "M": 1_000_000}
+
 
 def whole_number(text: Column, kind: str) -> Column:
     """The number in `text` if, space-trimmed, it is ASCII digits that fit `kind`; else null."""
@@ -20,6 +24,14 @@ def whole_number(text: Column, kind: str) -> Column:
     return F.when(digits.rlike(r"\A\d+\z"), digits.try_cast(kind))
 
 
+def displayed_count(text: Column) -> Column:
+    """The bigint that a count such as '1234', '1,234' or '(1.2K)' stands for; else null."""
+    number = F.replace(F.regexp_extract(text, _DISPLAYED_COUNT, 1), F.lit(",")).try_cast("decimal(25,6)")
+    factors = F.create_map(*(F.lit(part) for pair in _COUNT_SUFFIXES.items() for part in pair))
+    count = number * factors[F.regexp_extract(text, _DISPLAYED_COUNT, 2)]
+    return F.when(text.rlike(_DISPLAYED_COUNT), count.try_cast("bigint"))
+
+
 def decimal_number(text: Column) -> Column:
     """The double in `text` if it is digits with an optional decimal point; else null."""
     return F.when(text.rlike(r"\A(?:\d+\.?\d*|\.\d+)\z"), text.try_cast("double"))
@@ -53,11 +65,6 @@ def nan_as_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def rounded_mean(value: Column, kind: str) -> Column:
-    """Aggregate: the mean of exact numbers, rounded half up once, to the decimal type `kind`."""
-    return F.try_divide(F.sum(value.cast("decimal(18,1)")), F.count(value)).cast(kind)
-
-
 def highest_first(score: Column) -> Column:
     """Sort order: `score` at six decimals, descending, nulls last."""
     return F.floor(score * RANK_SCALE + 0.5).desc_nulls_last()

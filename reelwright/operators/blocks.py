@@ -7,6 +7,7 @@ or both.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ VECTOR_COLUMNS = ("term_ids", "weights", "embedding")
 
 # Adding up one matching pair of a term costs about as much as this many cells of a matrix product.
 _CELLS_PER_PAIR = 256
-_SCORES_AT_ONCE = 2**19
+_QUERIES_AT_ONCE = 128
 
 
 def to_matrix(lists: pa.Array) -> np.ndarray:
@@ -35,9 +36,14 @@ def reciprocal(values: np.ndarray) -> np.ndarray:
     return np.divide(1.0, values, out=np.zeros(values.shape), where=values != 0)
 
 
+def row_lengths(matrix: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row."""
+    return np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1."""
-    return matrix * reciprocal(np.linalg.norm(matrix, axis=1, keepdims=True))
+    return matrix * reciprocal(row_lengths(matrix))[:, None]
 
 
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -47,9 +53,9 @@ def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vectors:
-    """Vectors whose keyword entries are (owner row, term, weight) triples in row order."""
+    """Row n has the keyword entries from `offsets[n]` up to `offsets[n + 1]`, and row n of `dense`."""
 
-    owners: np.ndarray
+    offsets: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
     dense: np.ndarray
@@ -60,52 +66,57 @@ class Vectors:
         names = batch.schema.names
         dense = to_matrix(batch["embedding"]) if "embedding" in names else np.zeros((len(batch), 0))
         if "term_ids" not in names:
-            return cls(np.zeros(0, int), np.zeros(0, int), np.zeros(0), dense)
-        owners = np.repeat(np.arange(len(batch)), batch["term_ids"].value_lengths().to_numpy())
-        terms = batch["term_ids"].flatten().to_numpy().astype(int)
-        return cls(owners, terms, batch["weights"].flatten().to_numpy(), dense)
+            return cls(np.zeros(len(batch) + 1, int), np.zeros(0, int), np.zeros(0), dense)
+        offsets, terms = batch["term_ids"].offsets.to_numpy(), batch["term_ids"].flatten().to_numpy()
+        return cls(offsets - offsets[0], terms.astype(int), batch["weights"].flatten().to_numpy(), dense)
 
     def __len__(self) -> int:
         return len(self.dense)
 
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The row of each keyword entry."""
+        return np.repeat(np.arange(len(self)), self.offsets[1:] - self.offsets[:-1])
+
+    @cached_property
+    def by_term(self) -> np.ndarray:
+        """The keyword entries in term order."""
+        return np.argsort(self.terms.astype(np.min_scalar_type(self.terms.max(initial=0))), kind="stable")
+
     def take(self, rows: np.ndarray) -> Vectors:
         """The given rows, in the given order."""
-        starts = np.searchsorted(self.owners, rows)
-        lengths = np.searchsorted(self.owners, rows, side="right") - starts
-        entries = _runs(starts, lengths)
-        owners = np.repeat(np.arange(len(rows)), lengths)
-        return Vectors(owners, self.terms[entries], self.weights[entries], self.dense[rows])
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        entries = _runs(self.offsets[rows], lengths)
+        return Vectors(np.append(0, lengths.cumsum()), self.terms[entries], self.weights[entries], self.dense[rows])
 
     def fused(self, lexical_weight: float) -> Vectors:
         """`lexical_weight` × keywords followed by the rest × embedding, scaled to length 1."""
         weights, dense = self.weights * lexical_weight, self.dense * (1 - lexical_weight)
-        squares = np.bincount(self.owners, weights**2, len(self)) + np.einsum("ij,ij->i", dense, dense)
+        squares = np.bincount(self.owners, weights**2, len(self)) + row_lengths(dense) ** 2
         scale = reciprocal(np.sqrt(squares))
-        return Vectors(self.owners, self.terms, weights * scale[self.owners], dense * scale[:, None])
+        dense *= scale[:, None]
+        return Vectors(self.offsets, self.terms, weights * scale[self.owners], dense)
 
     def dot(self, other: Vectors) -> np.ndarray:
-        """All dot products. Terms that many rows share join the matrix product; the rest are added singly."""
+        """All dot products. Terms that many rows share go through a matrix product; the rest are added singly."""
         size = 1 + max(self.terms.max(initial=0), other.terms.max(initial=0))
         theirs = np.bincount(other.terms, minlength=size)
         is_common = np.bincount(self.terms, minlength=size) * theirs > len(self) * len(other) // _CELLS_PER_PAIR
-        common = np.flatnonzero(is_common)
-        scores = self._widened(is_common, common) @ other._widened(is_common, common).T
-
-        rare = np.flatnonzero(~is_common[self.terms] & (theirs[self.terms] > 0))
-        if len(rare):
-            by_term = np.argsort(other.terms)
-            partners = theirs[self.terms[rare]]
-            mine = np.repeat(rare, partners)
-            yours = by_term[_runs(np.searchsorted(other.terms[by_term], self.terms[rare]), partners)]
-            cells = self.owners[mine] * len(other) + other.owners[yours]
-            np.add.at(scores.reshape(-1), cells, self.weights[mine] * other.weights[yours])
+        scores = self._keyword_matrix(is_common) @ other._keyword_matrix(is_common).T
+        if self.dense.size:
+            scores += self.dense @ other.dense.T
+
+        partners = np.where(is_common, 0, theirs)[self.terms]
+        if partners.any():
+            matches = other.by_term[_runs((theirs.cumsum() - theirs)[self.terms], partners)]
+            cells = np.repeat(self.owners * len(other), partners) + other.owners[matches]
+            np.add.at(scores.reshape(-1), cells, np.repeat(self.weights, partners) * other.weights[matches])
         return scores
 
-    def _widened(self, is_common: np.ndarray, common: np.ndarray) -> np.ndarray:
-        matrix = np.zeros((len(self), len(common) + self.dense.shape[1]))
-        matrix[:, len(common) :] = self.dense
-        chosen = is_common[self.terms]
-        matrix[self.owners[chosen], np.searchsorted(common, self.terms[chosen])] = self.weights[chosen]
+    def _keyword_matrix(self, is_kept: np.ndarray) -> np.ndarray:
+        columns, entries = is_kept.cumsum(), np.flatnonzero(is_kept[self.terms])
+        matrix = np.zeros((len(self), columns[-1]))
+        matrix[self.owners[entries], columns[self.terms[entries]] - 1] = self.weights[entries]
         return matrix
 
 
@@ -113,18 +124,19 @@ def best_in_block(
     queries: Vectors, items: Vectors, k: int, positive: bool = False
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query row, item row, score) of each query's `k` best items; the earlier item wins a tie."""
-    found = []
-    step = max(256, _SCORES_AT_ONCE // len(items))
-    for first in range(0, len(queries), step):
-        rows = np.arange(min(step, len(queries) - first))
-        scores = (queries if len(rows) == len(queries) else queries.take(first + rows)).dot(items)
-        standing = scores * RANK_SCALE + 0.5
+    best = np.zeros((len(queries), min(k, len(items))), int)
+    best_scores = np.zeros(best.shape)
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        rows = np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries)))
+        scores = (queries if len(rows) == len(queries) else queries.take(rows)).dot(items)
+        standing = scores * RANK_SCALE
+        standing += 0.5
         np.floor(standing, out=standing)
-        if positive:
-            standing[scores <= 0] = -np.inf
-        for _ in range(min(k, len(items))):
-            best = standing.argmax(axis=1)
-            is_open = standing[rows, best] > -np.inf
-            standing[rows, best] = -np.inf
-            found.append((first + rows[is_open], best[is_open], scores[rows, best][is_open]))
-    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+        if positive and scores.min() <= 0:
+            standing -= scores <= 0
+        for place in range(best.shape[1]):
+            best[rows, place] = winners = standing.argmax(axis=1)
+            standing[rows - first, winners] = -np.inf
+        best_scores[rows] = np.take_along_axis(scores, best[rows], axis=1)
+    is_kept = best_scores > (0 if positive else -np.inf)
+    return is_kept.nonzero()[0], best[is_kept], best_scores[is_kept]

@@ -15,7 +15,8 @@ from reelwright.runtime import broadcast_if_small, materialise
 
 DAMPING = 0.85
 ITERATIONS = 20
-SMALL_CAST = 64
+SMALL_CAST = 256
+COSTARS_PER_PART = 8192
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -38,7 +39,16 @@ class CostarGraph:
         if not large.isEmpty():
             self._find_circles(credits.join(large, "films_id"))
             edges = self._outside_circles(edges)
-        self._edges = materialise(edges)
+        self._list_edges(materialise(edges))
+
+    def _list_edges(self, edges: DataFrame) -> None:
+        """Keep edges as lists, so that each step joins few rows. A busy star's list is cut into parts."""
+        sizes = edges.groupBy("star_id").agg(F.ceil(F.count("*") / COSTARS_PER_PART).alias("parts"))
+        self._busy = broadcast_if_small(sizes.where("parts > 1"))
+        self._has_busy = not self._busy.isEmpty()
+        part = F.pmod(F.xxhash64("costar_id"), F.coalesce("parts", F.lit(1)))
+        lists = edges.join(self._busy, "star_id", "left").groupBy("star_id", part.alias("part"))
+        self._edges = materialise(lists.agg(F.collect_list("costar_id").alias("costar_ids")))
 
     def _find_circles(self, large_credits: DataFrame) -> None:
         films = large_credits.groupBy("star_id").agg(F.sort_array(F.collect_list("films_id")).alias("films"))
@@ -57,6 +67,14 @@ class CostarGraph:
         )
         return edges.join(covered, ["star_id", "costar_id"], "left_anti")
 
+    def _with_lists(self, values: DataFrame) -> DataFrame:
+        # Without busy stars, `values` is still partitioned by star from the previous step.
+        if not self._has_busy:
+            return self._edges.join(values.hint("merge"), "star_id")
+        parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+        copies = values.join(self._busy, "star_id", "left").withColumn("part", F.explode(parts))
+        return self._edges.join(copies.hint("merge"), ["star_id", "part"])
+
     def stars(self) -> DataFrame:
         """The `star_id` of everyone who has a neighbour."""
         ids = self._edges.select("star_id")
@@ -64,16 +82,16 @@ class CostarGraph:
 
     def sum_over_neighbours(self, values: DataFrame) -> DataFrame:
         """From (star_id, value) for all stars: per star, its neighbours' `total` and number, `costars`."""
-        received = self._edges.join(values, "star_id").select(
-            F.col("costar_id").alias("star_id"), F.col("value").alias("total"), F.lit(1).alias("costars")
+        received = self._with_lists(values).select(
+            F.explode("costar_ids").alias("star_id"), F.col("value").alias("total"), F.lit(1).alias("costars")
         )
         sums = F.sum("total").alias("total"), F.sum("costars").alias("costars")
         if self._circles is not None:
             own = self._circles.join(values, "star_id")
             sent = own.groupBy("circle").agg(F.sum("value").alias("total"), F.count("*").alias("costars"))
             heard = sent.join(self._circle_links, "circle").groupBy(F.col("linked_circle").alias("circle")).agg(*sums)
-            others = own.join(heard, "circle").select("star_id", F.col("total") - F.col("value"), F.col("costars") - 1)
-            received = received.union(others)
+            others = own.join(broadcast_if_small(heard), "circle")
+            received = received.union(others.selectExpr("star_id", "total - value", "costars - 1"))
         return received.groupBy("star_id").agg(*sums)
 
     def page_rank(self, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:

@@ -1,7 +1,8 @@
 """The figures behind the dashboard's metrics and charts.
 
-Films have `genres` and `stars` as lists. Where a function takes `by`, it computes one chart
-per value of those columns, so that all saved selections share one pass. Null labels are left out.
+A function takes either films with `genres` and `stars` as lists, or their `facet_totals`. Where
+it takes `by`, it computes one chart per value of those columns, so that all saved selections
+share one pass. Null labels are left out.
 """
 
 from __future__ import annotations
@@ -13,29 +14,33 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.numbers import highest_first
 from reelwright.operators.cleaning import UNKNOWN
+from reelwright.operators.facets import mean, total
 from reelwright.operators.ranking import top_k
 
 By = Sequence[str]
 
-# A film of middle length runs this many minutes, both ends included.
-MIDDLE_MINUTES = (90, 120)
+LENGTH_BANDS = ("short", "middle", "long")
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def _per_label(films: DataFrame, label: str, by: By, **figures: Column) -> DataFrame:
-    labelled = films.where(F.col(label).isNotNull())
-    return labelled.groupBy(*by, label).agg(*(figure.alias(name) for name, figure in figures.items()))
+def _per_label(rows: DataFrame, label: str, by: By, *figures: Column) -> DataFrame:
+    return rows.where(F.col(label).isNotNull()).groupBy(*by, label).agg(*figures)
 
 
-def _per_entry(films: DataFrame, entries: str, label: str, **figures: Column) -> DataFrame:
-    return _per_label(films.withColumn(label, F.explode_outer(entries)), label, (), **figures)
+def _per_entry(rows: DataFrame, entries: str, label: str, *figures: Column) -> DataFrame:
+    return _per_label(rows.withColumn(label, F.explode_outer(entries)), label, (), *figures)
 
 
-def mean_rating() -> Column:
-    """Aggregate: the unrounded mean of the known ratings."""
-    return F.avg(F.col("rating").cast("double"))
+def headline_metrics(totals: DataFrame, by: By = (), rounded: bool = False) -> DataFrame:
+    """(total_movies, unique_mpaa, mean_minutes, mean_rating); for display, `rounded` to two and one decimals."""
+    return totals.groupBy(*by).agg(
+        total("film_count").alias("total_movies"),
+        F.count_distinct("mpaa").alias("unique_mpaa"),
+        mean("minutes", "decimal(9,2)" if rounded else "double"),
+        mean("rating", "decimal(3,1)" if rounded else "double"),
+    )
 
 
 def distinct_names(films: DataFrame) -> DataFrame:
@@ -68,41 +73,37 @@ def estimated_people(films: DataFrame) -> DataFrame:
         yearly.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("All")))),
         "period",
         (),
-        film_count=F.sum("film_count"),
-        directors=F.hll_sketch_estimate(F.hll_union_agg("director")),
-        stars=F.hll_sketch_estimate(F.hll_union_agg("star")),
+        total("film_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("director")).alias("directors"),
+        F.hll_sketch_estimate(F.hll_union_agg("star")).alias("stars"),
     )
 
 
-def films_by_year(films: DataFrame, by: By = ()) -> DataFrame:
+def films_by_year(totals: DataFrame, by: By = ()) -> DataFrame:
     """(year, film_count, mean_rating)."""
-    return _per_label(films, "year", by, film_count=F.count("*"), mean_rating=mean_rating())
+    return _per_label(totals, "year", by, total("film_count"), mean("rating"))
 
 
-def commonest_mpaa(films: DataFrame, k: int = 5, by: By = ()) -> DataFrame:
+def commonest_mpaa(totals: DataFrame, k: int = 5, by: By = ()) -> DataFrame:
     """(mpaa, film_count, rank) of the `k` age ratings with most films."""
-    return top_k(_per_label(films, "mpaa", by, film_count=F.count("*")), k, [F.desc("film_count"), "mpaa"], by)
+    return top_k(_per_label(totals, "mpaa", by, total("film_count")), k, [F.desc("film_count"), "mpaa"], by)
 
 
-def minutes_by_mpaa(films: DataFrame, by: By = ()) -> DataFrame:
+def minutes_by_mpaa(totals: DataFrame, by: By = ()) -> DataFrame:
     """(mpaa, mean_minutes, rank) of every age rating, longest first."""
-    means = _per_label(films, "mpaa", by, mean_minutes=F.avg("minutes"))
     bars = Window.partitionBy(*by).orderBy(highest_first(F.col("mean_minutes")), "mpaa")
-    return means.withColumn("rank", F.row_number().over(bars))
+    return _per_label(totals, "mpaa", by, mean("minutes")).withColumn("rank", F.row_number().over(bars))
 
 
-def length_bands(films: DataFrame, by: By = (), middle: tuple[int, int] = MIDDLE_MINUTES) -> DataFrame:
+def length_bands(totals: DataFrame, by: By = ()) -> DataFrame:
     """(band, film_count) for 'short', 'middle' and 'long', zero counts included."""
-    minutes = F.col("minutes")
-    bands = {"short": minutes < middle[0], "middle": minutes.between(*middle), "long": minutes > middle[1]}
-    counts = films.groupBy(*by).agg(*(F.count_if(test).alias(band) for band, test in bands.items()))
-    return counts.unpivot(list(by), list(bands), "band", "film_count")
+    return totals.groupBy(*by).agg(*map(total, LENGTH_BANDS)).unpivot(list(by), None, "band", "film_count")
 
 
 def most_voted_directors(films: DataFrame, k: int = 10, by: By = ()) -> DataFrame:
     """(director, total_votes, rank) of the `k` directors with most votes."""
-    totals = _per_label(films, "director", by, total_votes=F.coalesce(F.sum("votes"), F.lit(0)))
-    return top_k(totals, k, [F.desc("total_votes"), "director"], by)
+    votes = _per_label(films, "director", by, total("votes").alias("total_votes"))
+    return top_k(votes, k, [F.desc("total_votes"), "director"], by)
 
 
 def most_voted_titles(films: DataFrame, k: int = 10, by: By = ()) -> DataFrame:
@@ -113,18 +114,18 @@ def most_voted_titles(films: DataFrame, k: int = 10, by: By = ()) -> DataFrame:
 
 def busiest_stars(films: DataFrame, k: int = 5) -> DataFrame:
     """(star, appearances, rank) of the `k` most often listed stars other than 'Unknown'."""
-    counts = _per_entry(films, "stars", "star", appearances=F.count("*")).where(F.col("star") != UNKNOWN)
+    counts = _per_entry(films, "stars", "star", F.count("*").alias("appearances")).where(F.col("star") != UNKNOWN)
     return top_k(counts, k, [F.desc("appearances"), "star"])
 
 
-def commonest_genres(films: DataFrame, k: int = 5) -> DataFrame:
+def commonest_genres(totals: DataFrame, k: int = 5) -> DataFrame:
     """(genre, film_count, rank) of the `k` genres with most films."""
-    return top_k(_per_entry(films, "genres", "genre", film_count=F.count("*")), k, [F.desc("film_count"), "genre"])
+    return top_k(_per_entry(totals, "genres", "genre", total("film_count")), k, [F.desc("film_count"), "genre"])
 
 
-def best_rated_genres(films: DataFrame, k: int = 10) -> DataFrame:
+def best_rated_genres(totals: DataFrame, k: int = 10) -> DataFrame:
     """(genre, mean_rating, rank) of the `k` best-rated genres, however few films they have."""
-    means = _per_entry(films, "genres", "genre", mean_rating=mean_rating())
+    means = _per_entry(totals, "genres", "genre", mean("rating"))
     return top_k(means, k, [highest_first(F.col("mean_rating")), "genre"])
 
 

@@ -17,6 +17,14 @@ FILLED_FIELDS = ("duration", "director", "stars")
 REQUIRED_FIELDS = ("title", "genres", "plot_summary", "votes")
 
 
+def _all_filled(fields: Sequence[str]) -> str:
+    return " AND ".join(f"`{name}` IS NOT NULL" for name in fields)
+
+
+def _is_unrated() -> Column:
+    return F.col("mpaa").isNull() | F.col("mpaa").isin(*UNRATED_LABELS)
+
+
 def ensure_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column unless `rows` has one of that name."""
     return rows if name in rows.columns else rows.withColumn(name, value)
@@ -24,7 +32,7 @@ def ensure_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def drop_incomplete(films: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """The films with no null among the `required` fields. Unlike `dropna`, this reaches the scan."""
-    return films.where(" AND ".join(f"`{name}` IS NOT NULL" for name in required))
+    return films.where(_all_filled(required))
 
 
 def fill_missing(films: DataFrame, fields: Sequence[str] = FILLED_FIELDS) -> DataFrame:
@@ -34,8 +42,7 @@ def fill_missing(films: DataFrame, fields: Sequence[str] = FILLED_FIELDS) -> Dat
 
 def merge_unrated(films: DataFrame) -> DataFrame:
     """Give all films without an age rating the one label 'Not Rated'."""
-    mpaa = F.col("mpaa")
-    return films.withColumn("mpaa", F.when(mpaa.isNull() | mpaa.isin(*UNRATED_LABELS), NOT_RATED).otherwise(mpaa))
+    return films.withColumn("mpaa", F.when(_is_unrated(), NOT_RATED).otherwise(F.col("mpaa")))
 
 
 def derive_minutes(films: DataFrame) -> DataFrame:
@@ -49,6 +56,18 @@ def clean(staged: DataFrame) -> DataFrame:
     return staged.transform(drop_incomplete).transform(derive_minutes).transform(fill_missing).transform(merge_unrated)
 
 
+def rule_counts(staged: DataFrame) -> DataFrame:
+    """(rule, film_count): how many rows each cleaning rule drops, or changes among those that are kept."""
+    is_kept = F.expr(_all_filled(REQUIRED_FIELDS))
+    rules = {f"dropped_without_{name}": F.col(name).isNull() for name in REQUIRED_FIELDS}
+    rules |= {"dropped": ~is_kept, "kept": is_kept}
+    rules |= {f"filled_{name}": is_kept & F.col(name).isNull() for name in FILLED_FIELDS}
+    rules["relabelled_mpaa"] = is_kept & _is_unrated()
+    rules["without_minutes"] = is_kept & duration_minutes(F.col("duration")).isNull()
+    counts = staged.agg(*(F.count_if(applies).alias(rule) for rule, applies in rules.items()))
+    return counts.unpivot([], None, "rule", "film_count")
+
+
 def with_lists(films: DataFrame) -> DataFrame:
     """Turn `genres` into a sorted list without repeats, and `stars` into a list as written."""
     return films.withColumns(

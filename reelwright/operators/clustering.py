@@ -6,6 +6,7 @@ read every row. Rows need a bigint `id` and an `embedding`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from reelwright.operators.blocks import to_lists, to_matrix, unit_rows
 MIN_SEED_SAMPLE = 4096
 SEED_ROWS_PER_CENTRE = 16
 
-_SEED_STEPS = 20
+_MAX_DRAWS = 32
 _MAX_PASSES = 50
 
 
@@ -40,7 +41,7 @@ def sum_vectors(parts: DataFrame, key: str) -> DataFrame:
 
 def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length."""
-    return np.einsum("ij,ij->i", centres, centres) - 2 * points @ centres.T
+    return points @ (-2 * centres.T) + np.einsum("ij,ij->i", centres, centres)
 
 
 def _cluster_sums(values: np.ndarray, clusters: np.ndarray, count: int) -> np.ndarray:
@@ -49,16 +50,17 @@ def _cluster_sums(values: np.ndarray, clusters: np.ndarray, count: int) -> np.nd
     return np.array([group.sum(axis=0) for group in groups])
 
 
-def _seed(points: np.ndarray, count: int) -> np.ndarray:
+def _seed(points: np.ndarray, count: int, steps: int) -> np.ndarray:
     """k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd steps; no returned centre is without a point."""
     random = np.random.default_rng(0)
     chosen, gaps = [], np.full(len(points), 4.0)
     while len(chosen) < count and gaps.max() > 1e-12:
-        chosen.append(random.choice(len(points), p=gaps / gaps.sum()))
-        gaps = np.clip(2 - 2 * points @ points[chosen[-1]], 0, gaps)
-    centres = points[chosen]
+        drawn = random.choice(len(points), min(count - len(chosen), math.ceil(count / _MAX_DRAWS)), p=gaps / gaps.sum())
+        chosen.extend(drawn)
+        gaps = np.clip(1 + _remoteness(points, points[drawn]).min(axis=1), 0, gaps)
+    centres = np.unique(points[chosen], axis=0)
     clusters = _remoteness(points, centres).argmin(axis=1)
-    for _ in range(_SEED_STEPS):
+    for _ in range(steps):
         _, before, sizes = np.unique(clusters, return_inverse=True, return_counts=True)
         centres = _cluster_sums(points, before, len(sizes)) / sizes[:, None]
         clusters = _remoteness(points, centres).argmin(axis=1)
@@ -73,13 +75,13 @@ def seed_sample(rows: DataFrame, total: int, count: int) -> DataFrame:
     return rows.where(sampled(F.col("id"), F.lit(wanted / max(total, 1))))
 
 
-def seed_centres(sample: DataFrame, count: int, dimension: int) -> np.ndarray:
+def seed_centres(sample: DataFrame, count: int, dimension: int, steps: int = 20) -> np.ndarray:
     """Up to `count` centres for an embedded `seed_sample`; one at the origin if it has no point."""
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             points = unit_rows(to_matrix(pa.concat_batches(batches).sort_by("id")["embedding"]))
-            yield pa.record_batch([to_lists(_seed(points, count))], ["centre"])
+            yield pa.record_batch([to_lists(_seed(points, count, steps))], ["centre"])
 
     points = sample.where("embedding_norm > 0").select("id", "embedding")
     centres = points.repartition(1).mapInArrow(fit, "centre array<double>").toArrow()

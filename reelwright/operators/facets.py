@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.lists import has_any
 from reelwright.operators.ranking import number_in_order
+from reelwright.runtime import broadcast_if_small
 
 ALL = "All"
 
+# A film of middle length runs this many minutes, both ends included.
+MIDDLE_MINUTES = (90, 120)
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -34,32 +38,57 @@ class Selection:
         return test
 
 
-def per_selection(films: DataFrame, selections: DataFrame) -> DataFrame:
-    """Each film once for every saved selection that it matches, with that `filter_id`.
+def per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each of `rows`, films or their totals, once per saved selection that it matches, with `filter_id`.
 
-    This is an equi-join. A selection is filed under its (year, age rating) pairs, with 'All' as
-    a value, and a film looks up the at most four pairs that can cover it. At most one of them
-    leads to any one selection, so nothing needs de-duplicating afterwards.
+    This is an equi-join. A selection is filed under its (year, age rating, genre) combinations,
+    with 'All' as a value, and a row looks up the few combinations that can cover it. So the
+    work grows with the matches, not with the number of selections.
     """
+    filed = selections.withColumn("_ticked", F.array_compact("genres"))
+    for key, ticked in {"_year": "years", "_mpaa": "mpaas", "_genre": "genres"}.items():
+        values = F.when(F.array_contains(ticked, ALL), F.lit([ALL])).otherwise(F.array_distinct(ticked))
+        filed = filed.withColumn(key, F.explode(values)).drop(ticked)
+
+    def with_all(values: Column) -> Column:
+        return F.array_append(F.array_remove(values, ALL), ALL)
+
+    lookups = (
+        rows.select("*", F.posexplode(with_all(F.col("genres"))).alias("_place", "_genre"))
+        .withColumn("_year", F.explode(with_all(F.array(F.col("year").cast("string")))))
+        .withColumn("_mpaa", F.explode(with_all(F.array("mpaa"))))
+    )
+    # A row with several ticked genres finds the selection through each, and only the first counts.
+    is_first = f"_genre = '{ALL}' OR _place = 0 OR NOT arrays_overlap(slice(genres, 1, _place), _ticked)"
+    matches = lookups.join(broadcast_if_small(filed), ["_year", "_mpaa", "_genre"])
+    return matches.where(is_first).select("filter_id", *rows.columns)
+
+
+def facet_totals(films: DataFrame, middle: tuple[int, int] = MIDDLE_MINUTES) -> DataFrame:
+    """Counts and sums per (year, mpaa, genres): all that most charts need, in far fewer rows."""
+    minutes = F.col("minutes")
+    return films.groupBy("year", "mpaa", "genres").agg(
+        F.count("*").alias("film_count"),
+        F.sum("votes").alias("total_votes"),
+        F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rating_count"),
+        F.sum(minutes).alias("minutes_sum"),
+        F.count(minutes).alias("minutes_count"),
+        F.count_if(minutes < middle[0]).alias("short"),
+        F.count_if(minutes.between(*middle)).alias("middle"),
+        F.count_if(minutes > middle[1]).alias("long"),
+    )
 
-    def filed_under(ticked: str) -> Column:
-        return F.explode(F.when(F.array_contains(ticked, ALL), F.lit([ALL])).otherwise(F.array_distinct(ticked)))
 
-    def looked_up(value: str) -> Column:
-        return F.explode(F.array_distinct(F.array(F.col(value).cast("string"), F.lit(ALL))))
+def total(name: str) -> Column:
+    """Aggregate: the sum of a column, 0 over nothing."""
+    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
-    filed = (
-        selections.withColumn("_year", filed_under("years"))
-        .withColumn("_mpaa", filed_under("mpaas"))
-        .select("filter_id", "_year", "_mpaa", F.col("genres").alias("_genres"))
-    )
-    return (
-        films.withColumn("_year", looked_up("year"))
-        .withColumn("_mpaa", looked_up("mpaa"))
-        .join(filed, ["_year", "_mpaa"])
-        .where(F.array_contains("_genres", ALL) | F.arrays_overlap("_genres", "genres"))
-        .select("filter_id", *films.columns)
-    )
+
+def mean(field: str, kind: str = "double") -> Column:
+    """Aggregate over `facet_totals`: the mean 'rating' or 'minutes'. A decimal `kind` rounds half up, once."""
+    dividend = F.sum(f"{field}_sum").cast("double" if kind == "double" else "decimal(20,1)")
+    return F.try_divide(dividend, F.sum(f"{field}_count")).cast(kind).alias(f"mean_{field}")
 
 
 def facet_values(films: DataFrame) -> DataFrame:
@@ -80,37 +109,11 @@ def facet_values(films: DataFrame) -> DataFrame:
     return numbered.withColumn("pos", F.col("pos").cast("int"))
 
 
-def facet_cube(films: DataFrame) -> DataFrame:
-    """Counts, votes and means per (year, mpaa, genre), where null stands for any value.
-
-    Films are summed once per year, age rating and genre; only those sums are rolled up.
-    """
-    sums = {
-        "film_count": F.count("*"),
-        "total_votes": F.sum("votes"),
-        "rating_sum": F.sum(F.col("rating").cast("decimal(18,1)")),
-        "rated": F.count("rating"),
-        "minutes_sum": F.sum("minutes"),
-        "timed": F.count("minutes"),
-    }
-    # A film has many genres, so "any genre" is a row of its own and not a sum over genres.
-    finest = (
-        films.withColumn("genre", F.explode(F.array_append("genres", F.lit(None).cast("string"))))
-        .groupBy("year", "mpaa", "genre")
-        .agg(*(total.alias(name) for name, total in sums.items()))
-    )
-    levels = [("year", "mpaa", "genre"), ("year", "genre"), ("mpaa", "genre"), ("genre",)]
-    rolled = finest.groupingSets(levels, "year", "mpaa", "genre").agg(
-        F.grouping("year").alias("any_year"),
-        F.grouping("mpaa").alias("any_mpaa"),
-        *(F.sum(name).alias(name) for name in sums),
-    )
-    return rolled.where("(any_year = 1 OR year IS NOT NULL) AND (any_mpaa = 1 OR mpaa IS NOT NULL)").select(
-        "year",
-        "mpaa",
-        "genre",
-        "film_count",
-        "total_votes",
-        F.try_divide(F.col("rating_sum").cast("double"), "rated").alias("mean_rating"),
-        F.try_divide("minutes_sum", "timed").alias("mean_minutes"),
+def facet_cube(totals: DataFrame) -> DataFrame:
+    """`facet_totals` as counts, votes and means per (year, mpaa, genre), where null stands for any value."""
+    # A cube would add a film up once per genre, so "any" is exploded as one more value instead.
+    for name, values in {"year": F.array("year"), "mpaa": F.array("mpaa"), "genre": F.col("genres")}.items():
+        totals = totals.withColumn(name, F.explode(F.concat(F.array_compact(values), F.array(F.lit(None)))))
+    return totals.groupBy("year", "mpaa", "genre").agg(
+        total("film_count"), total("total_votes"), mean("rating"), mean("minutes")
     )

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from reelwright.functions.numbers import highest_first
 from reelwright.operators.blocks import VECTOR_COLUMNS, Vectors, best_in_block
 from reelwright.operators.ranking import top_k
-from reelwright.runtime import broadcast_if_small, fetch_if_small
+from reelwright.runtime import broadcast_if_small, fetch_if_small, materialise, shuffle_partitions
 
 EVEN_BALANCE = 0.5
 
@@ -69,25 +70,29 @@ class _Scoring:
             yield pa.record_batch([*values, np.full(len(scores), weight), scores], names)
 
 
-def _rows_by(batch: pa.RecordBatch, column: str) -> dict[int, Rows]:
-    values = batch[column].to_numpy()
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+def _grouped(keys: pa.Array, rows: Rows | None = None) -> dict[int, Rows]:
+    """The row numbers under each of `keys`; `rows` gives them where they aren't the keys' positions."""
+    order = np.argsort(keys.to_numpy(), kind="stable")
+    distinct, starts = np.unique(keys.to_numpy()[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order if rows is None else rows[order], starts[1:])))
 
 
 def _by_broadcast(asked: pa.Table, items: DataFrame, scoring: _Scoring, schema: StructType) -> DataFrame:
     shared = items.sparkSession.sparkContext.broadcast(asked.combine_chunks())
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_batches = [(queries, _rows_by(queries, "bucket")) for queries in shared.value.to_batches()]
+        routed = [
+            (queries, _grouped(queries["buckets"].flatten(), queries["buckets"].value_parent_indices().to_numpy()))
+            for queries in shared.value.to_batches()
+        ]
         for batch in batches:
-            offered = _rows_by(batch, "bucket")
-            for queries, asking in query_batches:
-                yield from scoring.run(queries, batch, [(asking[each], offered[each]) for each in asking.keys() & offered])
+            offered = _grouped(batch["bucket"])
+            for queries, asking in routed:
+                blocks = [(asking[bucket], offered[bucket]) for bucket in asking.keys() & offered]
+                yield from scoring.run(queries, batch, blocks)
 
-    wanted = F.col("bucket").isin(asked["bucket"].unique().to_pylist())
-    return items.where(wanted).mapInArrow(scan, schema)
+    wanted = pc.list_flatten(asked["buckets"]).unique().to_pylist()
+    return items.where(F.col("bucket").isin(wanted)).mapInArrow(scan, schema)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,15 +108,15 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield unfinished
 
 
-def _in_tiles(rows: DataFrame, scoring: _Scoring, tile_rows: int) -> DataFrame:
+def _in_tiles(rows: DataFrame, scoring: _Scoring) -> DataFrame:
     """Score the `is_query` rows of each bucket against its `is_item` rows.
 
     A large bucket's queries and items are each hashed into strips, and a tile is one strip of
     each, so a bucket of any size spreads over many tasks.
     """
     strips = rows.groupBy("bucket").agg(
-        F.ceil(F.count_if("is_query") / tile_rows).alias("query_strips"),
-        F.ceil(F.count_if("is_item") / tile_rows).alias("item_strips"),
+        F.ceil(F.count_if("is_query") / TILE_ROWS).alias("query_strips"),
+        F.ceil(F.count_if("is_item") / TILE_ROWS).alias("item_strips"),
     )
     oversize = broadcast_if_small(strips.where("query_strips > 1 OR item_strips > 1"))
 
@@ -136,15 +141,14 @@ def _in_tiles(rows: DataFrame, scoring: _Scoring, tile_rows: int) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             asks, offers = (batch[role].to_numpy(zero_copy_only=False) for role in ("is_query", "is_item"))
-            blocks = [(tile[asks[tile]], tile[offers[tile]]) for tile in _rows_by(batch, "tile").values()]
+            blocks = [(tile[asks[tile]], tile[offers[tile]]) for tile in _grouped(batch["tile"]).values()]
             yield from scoring.run(batch, batch, blocks)
 
     # Scoring costs far more than the bytes suggest, so the partitions must not be coalesced by size.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.join(oversize, "bucket", "left")
         .select(*scoring.key, *scoring.item_columns, *vector_columns(rows), F.inline(seats))
-        .repartition(partitions, "tile")
+        .repartition(shuffle_partitions(rows.sparkSession), "tile")
         .sortWithinPartitions("tile")
         .mapInArrow(score, scoring.schema(rows, rows))
     )
@@ -169,19 +173,19 @@ def best_matches(
 
     `queries` are unique on `key` and `items` on the bigint `id`. The score is the query's dot
     product with the item's fused unit vector; with `queries_are_items` the query is fused too.
-    If both sides have an integer `bucket`, only rows of the same bucket meet, and a query may
-    be listed under several.
+    If items have an integer `bucket`, each query meets only those in its list of `buckets`.
     """
     if "bucket" not in items.columns:
-        queries, items = queries.withColumn("bucket", F.lit(0)), items.withColumn("bucket", F.lit(0))
+        queries, items = queries.withColumn("buckets", F.lit([0])), items.withColumn("bucket", F.lit(0))
     scoring = _Scoring(skip + k, list(key), ["id", *carry], lexical_weights, queries_are_items)
-    queries = queries.select("bucket", *key, *vector_columns(items))
+    queries = queries.select("buckets", *key, *vector_columns(items))
     items = items.select("bucket", *scoring.item_columns, *vector_columns(items))
     asked = fetch_if_small(queries, MAX_BROADCAST_QUERIES)
     if asked is not None:
         found = _by_broadcast(asked, items, scoring, scoring.schema(queries, items))
     else:
-        found = _in_tiles(as_queries(queries).unionByName(as_items(items), True), scoring, TILE_ROWS)
+        asking = as_queries(materialise(queries).withColumn("bucket", F.explode("buckets")))
+        found = _in_tiles(asking.unionByName(as_items(items), allowMissingColumns=True), scoring)
     return top_k(found, k, [highest_first(F.col("score")), "id"], [*key, "lexical_weight"], skip)
 
 
@@ -192,7 +196,7 @@ def best_bucket_mates(rows: DataFrame, k: int, include_self: bool = False, posit
     looks for matches, `is_item` if it may be one.
     """
     scoring = _Scoring(k if include_self else k + 1, ["query_id"], queries_are_items=True, positive=positive)
-    found = _in_tiles(rows.withColumn("query_id", F.col("id")), scoring, TILE_ROWS)
+    found = _in_tiles(rows.withColumn("query_id", F.col("id")), scoring)
     pairs = (
         (found if include_self else found.where("query_id <> id"))
         .select(F.col("query_id").alias("id"), F.col("id").alias("similar_id"), "score")

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import joined_names, split_list
-from reelwright.operators.quality import duplicate_keys, orphans
+from reelwright.operators.joins import lookup
 from reelwright.operators.ranking import number_in_order, reserve_ids
+from reelwright.runtime import literal_frame
 from reelwright.sources.store import Edition, StoredSet
 
 FACT_FIELDS = ("title", "year", "duration", "rating", "plot_summary", "votes", "minutes")
@@ -75,7 +76,7 @@ def number_members(films: DataFrame, dimensions: Sequence[Dimension]) -> DataFra
 
 
 def write_dimensions(films: DataFrame, dimensions: Sequence[Dimension], edition: Edition) -> dict[str, DataFrame]:
-    """Store each dimension as a table. Spark then knows its true size when it plans a join."""
+    """Store each dimension as a table. Its true size then decides how it is joined."""
     members = number_members(films, dimensions)
 
     def table(dimension: Dimension) -> DataFrame:
@@ -88,18 +89,17 @@ def write_dimensions(films: DataFrame, dimensions: Sequence[Dimension], edition:
 def new_members(stored: DataFrame, films: DataFrame, dimension: Dimension) -> DataFrame:
     """The members in `films` that the `stored` dimension lacks, numbered on from its largest id."""
     candidates = films.select(F.explode(dimension.entries()).alias(dimension.member)).distinct()
-    # Spark would push an anti-join below the distinct, and shuffle every mention of a busy member.
-    unseen = candidates.join(stored, dimension.member, "left").where(F.col(dimension.key).isNull())
+    unseen = candidates.join(stored, dimension.member, "left_anti")
     largest = stored.agg(F.max(dimension.key)).first()[0] or 0
-    return number_in_order(unseen.select(dimension.member), dimension.key, [dimension.member], after=largest)
+    return number_in_order(unseen, dimension.key, [dimension.member], after=largest)
 
 
 def members_ignoring_case(films: DataFrame, dimension: Dimension) -> DataFrame:
     """Per lower-case entry: its commonest spelling, how many spellings it has, and its films."""
-    written = films.select(dimension.entries().alias("written"))
+    written = films.select(dimension.entries().alias("written"), F.lower(dimension.table).alias(dimension.table))
     # Each film lists its entries and then its distinct keys, so counting films needs no film id.
-    keys = F.array_distinct(F.transform("written", lambda entry: F.lower(entry)))
-    mentions = written.select(F.size("written").alias("size"), F.posexplode(F.concat("written", keys)))
+    entries_and_keys = F.concat("written", F.array_distinct(dimension.entries()))
+    mentions = written.select(F.size("written").alias("size"), F.posexplode(entries_and_keys))
     is_entry = F.col("pos") < F.col("size")
     spellings = mentions.groupBy(F.col("col").alias("spelling")).agg(
         F.count_if(is_entry).alias("uses"), F.count_if(~is_entry).alias("films")
@@ -120,7 +120,7 @@ def number_films(films: DataFrame, key: Sequence[str], bridged: Sequence[Dimensi
 def with_dimension_keys(films: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add `mpaa_id` and `director_id`, and widen the rating as the fact table holds it."""
     for dimension in SCALAR_DIMENSIONS:
-        films = films.join(tables[dimension.table], dimension.member, "left")
+        films = lookup(films, tables[dimension.table], dimension.member, "films_id", "left")
     return films.withColumn("rating", F.col("rating").cast("double"))
 
 
@@ -130,45 +130,43 @@ def link_films(numbered: DataFrame, dimension: Dimension, members: DataFrame, *c
         dimension.bridge_key, "films_id", *carry, F.posexplode(dimension.entries()).alias("pos", dimension.member)
     )
     link_id = (F.col(dimension.bridge_key) + F.col("pos")).alias(dimension.bridge_key)
-    return entries.join(members, dimension.member).select(link_id, "films_id", dimension.key, *carry, dimension.member)
+    links = lookup(entries, members, dimension.member, "films_id")
+    return links.select(link_id, "films_id", dimension.key, *carry, dimension.member)
 
 
 def measure_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per model table: its rows, distinct and largest ids, orphans and repeated member names."""
-
-    def ids(name: str, rows: DataFrame, **counts: int) -> DataFrame:
-        marks = (F.lit(count).alias(column) for column, count in counts.items())
-        return rows.select(F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("id"), *marks)
-
-    spark = tables["films"].sparkSession
-    facts = [spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(PRIMARY_KEYS))).alias("table_name"))]
-    facts += [ids(name, tables[name], stored=1) for name in PRIMARY_KEYS]
-    facts += [
-        ids(name, orphans(tables[name], tables[parent], PRIMARY_KEYS[parent], nulls_pass=False), orphaned=1)
-        for name, parents in PARENTS.items()
-        for parent in parents
-    ]
-    per_id = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), facts)
-        .groupBy("table_name", "id")
-        .agg(F.count("stored").alias("stored"), F.max("orphaned").alias("orphaned"))
-    )
-    return per_id.groupBy("table_name").agg(
-        F.sum("stored").alias("row_count"),
-        F.count("id").alias("distinct_ids"),
-        F.coalesce(F.max("id"), F.lit(0)).alias("max_id"),
-        F.count("orphaned").alias("orphans"),
+    """Per model table: its rows, its distinct and largest ids, and its rows with a null or dangling key."""
+
+    def marked(name: str) -> DataFrame:
+        rows, parents = tables[name], PARENTS.get(name, ())
+        for parent in parents:
+            key = PRIMARY_KEYS[parent]
+            rows = lookup(rows, tables[parent].selectExpr(key, f"true AS in_{parent}"), key, PRIMARY_KEYS[name], "left")
+        is_orphan = " OR ".join(f"in_{parent} IS NULL" for parent in parents) or "false"
+        return rows.selectExpr(f"'{name}' AS table_name", f"{PRIMARY_KEYS[name]} AS id", f"{is_orphan} AS is_orphan")
+
+    # A row of nulls per table keeps the empty tables in the report.
+    blanks = [(name, None, None) for name in PRIMARY_KEYS]
+    rows = literal_frame(tables["films"].sparkSession, blanks, "table_name string, id bigint, is_orphan boolean")
+    return (
+        reduce(DataFrame.union, map(marked, PRIMARY_KEYS), rows)
+        .groupBy("table_name")
+        .agg(
+            F.count("is_orphan").alias("row_count"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.coalesce(F.max("id"), F.lit(0)).alias("max_id"),
+            F.count_if("is_orphan").alias("orphans"),
+        )
     )
 
 
 def _require_sound(tables: Mapping[str, DataFrame], integrity: DataFrame) -> None:
-    unsound = integrity.where("row_count <> distinct_ids OR row_count <> max_id OR orphans > 0").select("table_name")
-    for dimension in DIMENSIONS:
-        repeats = duplicate_keys(tables[dimension.table], [dimension.member])
-        unsound = unsound.union(repeats.select(F.lit(dimension.table)))
-    example = unsound.first()
-    if example:
-        raise BrokenModel(f"The keys of table {example.table_name} don't hold")
+    names = (tables[each.table].selectExpr(f"'{each.table}' AS table_name", f"{each.member} AS name") for each in DIMENSIONS)
+    repeated = reduce(DataFrame.union, names).groupBy("table_name", "name").count().where("count > 1")
+    unsound = integrity.where("row_count <> distinct_ids OR row_count <> max_id OR orphans > 0")
+    broken = unsound.select("table_name").union(repeated.select("table_name")).distinct().collect()
+    if broken:
+        raise BrokenModel(f"Keys don't hold in: {', '.join(sorted(row.table_name for row in broken))}")
 
 
 def write_model(films: DataFrame, key: Sequence[str], target: StoredSet, label: str = "") -> Edition:
@@ -192,7 +190,7 @@ def write_model(films: DataFrame, key: Sequence[str], target: StoredSet, label:
 
 def with_member_names(films: DataFrame, dimension: Dimension, links: DataFrame, members: DataFrame) -> DataFrame:
     """Add a list dimension back to `films` as text: the distinct linked names, or null if none."""
-    names = links.join(members, dimension.key).groupBy("films_id")
+    names = lookup(links, members, dimension.key, dimension.bridge_key).groupBy("films_id")
     return films.join(names.agg(joined_names(F.col(dimension.member)).alias(dimension.table)), "films_id", "left")
 
 
@@ -200,7 +198,7 @@ def read_model(edition: Edition) -> DataFrame:
     """A model stored by `write_model` as one row per film, with every id resolved to its name."""
     films = edition.read("films")
     for dimension in SCALAR_DIMENSIONS:
-        films = films.join(edition.read(dimension.table), dimension.key, "left")
+        films = lookup(films, edition.read(dimension.table), dimension.key, "films_id", "left")
     for dimension in LIST_DIMENSIONS:
         films = with_member_names(films, dimension, edition.read(dimension.bridge), edition.read(dimension.table))
     return films

@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.joins import lookup
+
 AUDITED_FIELDS = ("title", "director", "stars", "genres", "plot_summary")
 
 
@@ -39,7 +41,18 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: str, nulls_pass: bool = True) -> DataFrame:
-    """The rows of `children` whose `key` is missing from `parents`."""
-    unmatched = children.where(F.col(key).isNotNull()).join(parents.select(key), key, "left_anti")
-    return unmatched if nulls_pass else unmatched.unionByName(children.where(F.col(key).isNull()))
+def spelling_collisions(rows: DataFrame, column: str) -> DataFrame:
+    """The values of `column` that differ only in case or trailing spaces, under their commonest spelling."""
+    spellings = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    groups = spellings.groupBy(F.lower(F.rtrim(column)).alias(f"{column}_key")).agg(
+        F.min_by(column, F.struct(-F.col("count"), column)).alias(column),
+        F.count("*").alias("spellings"),
+        F.sum("count").alias("row_count"),
+    )
+    return groups.where(F.col("spellings") > 1)
+
+
+def orphans(children: DataFrame, child_id: str, parents: DataFrame, key: str) -> DataFrame:
+    """(`child_id`, `key`) of the `children` whose `key` is not null and is missing from `parents`."""
+    keyed = children.where(F.col(key).isNotNull())
+    return lookup(keyed, parents.select(key), key, child_id, "left_anti").select(child_id, key)

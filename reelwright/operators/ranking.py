@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.runtime import literal_frame, materialise
+from reelwright.runtime import literal_frame, materialise, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -59,7 +59,7 @@ def reserve_ids(rows: DataFrame, key: Sequence[str], needs: Mapping[str, Column]
     hash buckets of their unique `key`, so recomputing a lost task gives the same ids.
     """
     spark = rows.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) * _BUCKETS_PER_PARTITION
+    buckets = shuffle_partitions(spark) * _BUCKETS_PER_PARTITION
     bucketed = rows.withColumns({"_bucket": F.pmod(F.xxhash64(*key), F.lit(buckets)), **needs})
     totals = sorted(bucketed.groupBy("_bucket").agg(*(F.sum(name).alias(name) for name in needs)).collect())
     starts = [accumulate([total[name] for total in totals], initial=after + 1) for name in needs]

@@ -45,7 +45,7 @@ class PlotIndex:
         total = films.count()
         cells = min(MAX_CELLS, math.isqrt(total) + 1)
         sample = encoder.encode(clustering.seed_sample(films, total, cells), PLOT_FIELD)
-        centres = clustering.seed_centres(sample, cells, encoder.dimension)
+        centres = clustering.seed_centres(sample, cells, encoder.dimension, steps=3)
         filed = clustering.with_nearest_centres(encoder.encode(films, PLOT_FIELD).select("id", "embedding"), centres, 1)
         plots = filed.select(F.get("centres", 0).alias("bucket"), "id", F.col("embedding").cast("array<float>"))
         return cls(encoder, centres, plots)
@@ -70,4 +70,4 @@ class PlotIndex:
         """Like `closest_plots`, within each description's `probes` nearest cells (default 2√cells)."""
         probes = probes or max(k, 2 * math.isqrt(len(self.centres)))
         routed = clustering.with_nearest_centres(plot_descriptions(searches, self.encoder), self.centres, probes)
-        return closest_plots(routed.withColumn("bucket", F.explode("centres")), self.plots, k)
+        return closest_plots(routed.withColumnRenamed("centres", "buckets"), self.plots, k)

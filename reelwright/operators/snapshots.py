@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.joins import is_small
+
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -32,10 +34,14 @@ def changed_rows(changes: DataFrame) -> DataFrame:
 
 
 def apply_difference(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The later state of a table, from its `base` and their `difference`."""
-    outdated = changes.where(F.col("before") > 0).select("row")
-    untouched = base.select(F.struct(*base.columns).alias("row")).join(outdated, "row", "left_anti")
-    return untouched.union(_repeated(changes, F.col("after")).select("row")).select("row.*")
+    """The later state of a table, from its `base` and their stored `difference`."""
+    rows = base.select(F.struct(*base.columns).alias("row"))
+    if is_small(changes):
+        untouched = rows.join(F.broadcast(changes.where("before > 0").select("row")), "row", "left_anti")
+        return untouched.union(_repeated(changes, F.col("after")).select("row")).select("row.*")
+    # Counting instead of joining keeps the copies of one row from meeting in one task.
+    amounts = rows.withColumn("copies", F.lit(1)).union(changes.selectExpr("row", "after - before"))
+    return _repeated(amounts.groupBy("row").agg(F.sum("copies").alias("copies")), F.col("copies")).select("row.*")
 
 
 def _repeated(rows: DataFrame, times: Column) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.text import cloud_words, search_terms, singular, without_last_letter
+from reelwright.operators.joins import lookup
 from reelwright.operators.ranking import top_k
-from reelwright.runtime import fetch_if_small, materialise
+from reelwright.runtime import fetch_if_small, materialise, output_folder
+from reelwright.sources.store import StoredTable
 
 CLOUD_SIZE = 200
 PHRASE_THRESHOLD = 30.0
@@ -101,32 +103,32 @@ class WordCounts:
         steps = listed.select(*by, "copies", F.inline(F.arrays_zip("word", following)))
         kept = without_stop_words(steps, F.col("word"), stop_words)
         marked = kept.join(stop_words.toDF("_stop"), F.col("next") == F.col("_stop"), "left")
-        self._steps = materialise(
-            marked.groupBy(*by, "word", F.when(F.col("_stop").isNull(), F.col("next")).alias("next")).agg(
-                F.sum("copies").alias("count")
-            )
-        )
+        grouped = marked.groupBy(*by, "word", F.when(F.col("_stop").isNull(), F.col("next")).alias("next"))
+        self._steps = materialise(grouped.agg(F.sum("copies").alias("count")))
 
-    def words(self) -> DataFrame:
-        """(stem, term, frequency). A singular sorts before its plural, so it names the stem if it occurs."""
-        return self._steps.groupBy(*self.by, singular(F.col("word")).alias("stem")).agg(
-            F.min("word").alias("term"), F.sum("count").alias("frequency")
-        )
+        words, totals = self._merged("word"), self._steps.groupBy(*by).agg(F.sum("count").alias("total"))
+        words = words.join(totals, self.by) if by else words.withColumn("total", totals.scalar())
+        self._words = StoredTable(rows.sparkSession, output_folder(rows.sparkSession)).replace(words)
+
+    def _merged(self, column: str, *within: str) -> DataFrame:
+        """(stem, term, frequency) of the words in `column`. A plural keeps its s if no singular occurs."""
+        word = F.col(column)
+        stems = self._steps.where(word.isNotNull()).withColumn("stem", singular(word)).groupBy(*self.by, *within, "stem")
+        term = F.when(F.bool_or(word == F.col("stem")), F.col("stem")).otherwise(F.concat("stem", F.lit("s")))
+        return stems.agg(term.alias("term"), F.sum("count").alias("frequency"))
 
     def phrases(self, threshold: float = PHRASE_THRESHOLD) -> DataFrame:
         """(term, frequency, score, first, second) of the pairs scoring above `threshold`."""
-        pairs = (
-            self._steps.where(F.col("next").isNotNull())
-            .groupBy(*self.by, "word", singular(F.col("next")).alias("second"))
-            .agg(F.min(F.length("next")).alias("shortest"), F.sum("count").alias("frequency"))
-            .withColumn("term", F.concat_ws(" ", "word", F.rpad("second", F.col("shortest"), "s")))
-            .withColumn("first", singular(F.col("word")))
+        pairs = self._merged("next", "word").select(
+            *self.by,
+            F.concat_ws(" ", "word", "term").alias("term"),
+            "frequency",
+            singular(F.col("word")).alias("first"),
+            F.col("stem").alias("second"),
         )
         for side in ("first", "second"):
-            counts = self.words().select(*self.by, F.col("stem").alias(side), F.col("frequency").alias(f"{side}_count"))
-            pairs = pairs.join(counts, [*self.by, side])
-        totals = self._steps.groupBy(*self.by).agg(F.sum("count").alias("total"))
-        pairs = pairs.join(totals, self.by) if self.by else pairs.withColumn("total", totals.scalar())
+            counts = self._words.drop("term").withColumnsRenamed({"stem": side, "frequency": f"{side}_count"})
+            pairs = lookup(pairs.drop("total"), counts, [*self.by, side], "term")
         score = likelihood_ratio(F.col("frequency"), F.col("first_count"), F.col("second_count"), F.col("total"))
         scored = pairs.select(*self.by, "term", "frequency", score.alias("score"), "first", "second")
         return scored.where(F.col("score") > threshold)
@@ -143,7 +145,7 @@ class WordCounts:
             entry(F.col("first"), unnamed, -count),
             entry(F.col("second"), unnamed, -count),
         )
-        ledger = self.words().unionByName(self.phrases(threshold).select(*self.by, F.inline(gains_and_losses)))
+        ledger = self.phrases(threshold).select(*self.by, F.inline(gains_and_losses)).union(self._words.drop("total"))
         terms = ledger.groupBy(*self.by, "stem").agg(F.min("term").alias("term"), F.sum(count).alias("frequency"))
         return _heaviest(terms.where(count > 0).drop("stem"), size, self.by)
 

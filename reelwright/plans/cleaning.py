@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.numbers import duration_minutes
-from reelwright.operators.cleaning import ensure_column
-from reelwright.operators.quality import count_nulls, duplicate_keys, orphans, padded_rows
+from reelwright.operators.cleaning import ensure_column, rule_counts
+from reelwright.operators.quality import count_nulls, duplicate_keys, orphans, padded_rows, spelling_collisions
 from reelwright.plans.inputs import cleaned_films
 from reelwright.runtime import output_folder
 from reelwright.schemas import FILM_FIELDS
@@ -20,8 +20,10 @@ __all__ = [
     "null_profile",
     "whitespace_audit",
     "duplicate_key_report",
+    "title_collisions_ignore_case",
     "orphan_report",
     "add_minutes_column",
+    "cleaning_impact",
     "clean_movies",
 ]
 
@@ -62,12 +64,18 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(report, UNIQUE_KEYS))
 
 
+def title_collisions_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the staged and crawled titles that stay apart here but clash in a case-insensitive database."""
+    titles = (read_table(spark, data_dir, table).select("title") for table in ("movies", "scraped_records"))
+    return spelling_collisions(reduce(DataFrame.union, titles), "title")
+
+
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each link of the normalised catalogue whose film, genre or star is missing."""
 
     def report(bridge: str, key: str, parent: str) -> DataFrame:
-        broken = orphans(read_table(spark, data_dir, bridge), read_table(spark, data_dir, parent), key)
-        return broken.select(F.lit(f"{bridge}.{key}"), f"{bridge}_id", key).toDF("foreign_key", "link_id", "missing_id")
+        broken = orphans(read_table(spark, data_dir, bridge), f"{bridge}_id", read_table(spark, data_dir, parent), key)
+        return broken.select(F.lit(f"{bridge}.{key}"), "*").toDF("foreign_key", "link_id", "missing_id")
 
     return reduce(DataFrame.union, (report(*foreign_key) for foreign_key in FOREIGN_KEYS))
 
@@ -87,6 +95,11 @@ def add_minutes_column(spark: SparkSession, data_dir: str, out_dir: str | None =
     return copy.read().select("movie_id", "duration", "minutes", "minutes_lenient")
 
 
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the cleaning job: how many films each of its rules would drop or change."""
+    return rule_counts(read_table(spark, data_dir, "movies"))
+
+
 def clean_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the cleaned catalogue: minutes derived, gaps filled, unrated labels merged, incomplete rows gone."""
     return StoredTable(spark, f"{output_folder(spark, out_dir)}/cleaned").replace(cleaned_films(spark, data_dir))

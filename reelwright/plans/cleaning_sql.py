@@ -27,6 +27,18 @@ GROUP BY key_name, key_value
 HAVING count(*) > 1
 """
 
+TITLE_COLLISIONS = """
+SELECT lower(rtrim(spelling, ' ')) AS title_key, first(spelling ORDER BY uses DESC, spelling) AS title,
+    count(*) AS spellings, sum(uses)::BIGINT AS row_count
+FROM (
+    SELECT title AS spelling, count(*) AS uses
+    FROM (SELECT title FROM movies UNION ALL SELECT title FROM scraped_records)
+    GROUP BY title
+)
+GROUP BY title_key
+HAVING spellings > 1
+"""
+
 ORPHANED_LINKS = """
 FROM (
     SELECT 'films_genres.films_id' AS foreign_key, films_genres_id AS link_id, films_id AS missing_id
@@ -52,4 +64,22 @@ SELECT movie_id, m.duration, minutes,
 FROM movies m JOIN timed USING (movie_id)
 """
 
+CLEANING_COUNTS = f"""
+WITH {CLEANED}
+UNPIVOT (
+    SELECT count(*) - count(m.title) AS dropped_without_title,
+        count(*) - count(m.genres) AS dropped_without_genres,
+        count(*) - count(m.plot_summary) AS dropped_without_plot_summary,
+        count(*) - count(m.votes) AS dropped_without_votes,
+        count(*) - count(c.title) AS dropped,
+        count(c.title) AS kept,
+        count(c.title) FILTER (c.duration IS DISTINCT FROM m.duration) AS filled_duration,
+        count(c.title) FILTER (c.director IS DISTINCT FROM m.director) AS filled_director,
+        count(c.title) FILTER (c.stars IS DISTINCT FROM m.stars) AS filled_stars,
+        count(c.title) FILTER (c.mpaa IS DISTINCT FROM m.mpaa) AS relabelled_mpaa,
+        count(c.title) - count(minutes) AS without_minutes
+    FROM movies m LEFT JOIN cleaned c USING (movie_id)
+) ON COLUMNS(*) INTO NAME rule VALUE film_count
+"""
+
 CLEANED_MOVIES = f"WITH {CLEANED} SELECT *, coalesce(minutes::VARCHAR, 'Unknown') AS minutes_text FROM cleaned"

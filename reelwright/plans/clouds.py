@@ -13,6 +13,7 @@ __all__ = [
     "plot_word_frequencies",
     "plot_collocations",
     "plot_word_cloud",
+    "plot_word_cloud_by_filter",
     "director_word_cloud",
     "approx_top_plot_terms",
 ]
@@ -38,6 +39,12 @@ def plot_word_cloud(spark: SparkSession, data_dir: str, size: int = CLOUD_SIZE)
     return _plot_counts(spark, data_dir).cloud(size)
 
 
+def plot_word_cloud_by_filter(spark: SparkSession, data_dir: str, size: int = CLOUD_SIZE) -> DataFrame:
+    """Weigh the words and phrases of the plot cloud, per saved selection."""
+    films = selected_films(spark, data_dir, spread=True)
+    return WordCounts(films, "plot_summary", stop_words(spark, data_dir), SELECTION).cloud(size)
+
+
 def director_word_cloud(spark: SparkSession, data_dir: str, size: int = CLOUD_SIZE) -> DataFrame:
     """Weigh the words and full names of the popular-directors cloud, per saved selection."""
     directors = selected_films(spark, data_dir).groupBy(*SELECTION, "director").count()

@@ -86,6 +86,11 @@ PLOT_PHRASES = f"WITH {_PLOTS}, {CLOUDS} SELECT phrase, c AS frequency, score FR
 
 PLOT_CLOUD = f"WITH {_PLOTS}, {CLOUDS} SELECT term, frequency, weight FROM clouds"
 
+PLOT_CLOUDS = f"""
+WITH {SELECTED}, texts AS (SELECT filter_id AS cloud, plot_summary AS text FROM selected), {CLOUDS}
+SELECT cloud AS filter_id, term, frequency, weight FROM clouds
+"""
+
 DIRECTOR_CLOUDS = f"""
 WITH {SELECTED}, texts AS (SELECT filter_id AS cloud, director AS text FROM selected), {CLOUDS}
 SELECT cloud AS filter_id, term, frequency, weight FROM clouds

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import has_any, split_list
-from reelwright.functions.numbers import rounded_mean
 from reelwright.operators import charts
 from reelwright.operators.cleaning import drop_incomplete
-from reelwright.operators.facets import facet_cube, facet_values, per_selection
+from reelwright.operators.facets import facet_cube, facet_totals, facet_values, per_selection
 from reelwright.plans.inputs import listed_films
 from reelwright.runtime import output_folder
 from reelwright.sources.store import StoredTable
@@ -41,11 +40,20 @@ __all__ = [
 SELECTION = ("filter_id",)
 
 
-def selected_films(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> DataFrame:
-    """The films of each saved selection. `keep_empty` adds a row of nulls to each, so none vanishes."""
+def selected_films(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The films of each saved selection."""
+    return per_selection(listed_films(spark, data_dir, spread), read_table(spark, data_dir, "dashboard_filters"))
+
+
+def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facet_totals(listed_films(spark, data_dir))
+
+
+def _selected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of each saved selection, and a row of nulls so that one without films is still reported."""
     selections = read_table(spark, data_dir, "dashboard_filters")
-    selected = per_selection(listed_films(spark, data_dir), selections)
-    return selected.unionByName(selections.select(*SELECTION), allowMissingColumns=True) if keep_empty else selected
+    selected = per_selection(_totals(spark, data_dir), selections)
+    return selected.unionByName(selections.select(*SELECTION), allowMissingColumns=True)
 
 
 def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,39 +80,30 @@ def star_year_filter(
 
 def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the seven headline metrics per selection; the three name counts cover all films."""
-    metrics = (
-        selected_films(spark, data_dir, keep_empty=True)
-        .groupBy(*SELECTION)
-        .agg(
-            F.count("movie_id").alias("total_movies"),
-            F.count_distinct("mpaa").alias("unique_mpaa"),
-            rounded_mean(F.col("minutes"), "decimal(9,2)").alias("mean_minutes"),
-            rounded_mean(F.col("rating"), "decimal(3,1)").alias("mean_rating"),
-        )
-    )
+    metrics = charts.headline_metrics(_selected_totals(spark, data_dir), SELECTION, rounded=True)
     names = charts.distinct_names(listed_films(spark, data_dir)).select(F.struct("*")).scalar()
     return metrics.withColumn("names", names).select(*metrics.columns, "names.*")
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the films and average their ratings by year, per selection."""
-    return charts.films_by_year(selected_films(spark, data_dir), SELECTION)
+    return charts.films_by_year(_selected_totals(spark, data_dir), SELECTION)
 
 
 def top_mpaa(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Rank the age ratings with most films, per selection."""
-    ranked = charts.commonest_mpaa(selected_films(spark, data_dir), k, SELECTION)
+    ranked = charts.commonest_mpaa(_selected_totals(spark, data_dir), k, SELECTION)
     return ranked.select("filter_id", "rank", "mpaa", "film_count")
 
 
 def duration_by_mpaa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all age ratings by mean running time, per selection."""
-    return charts.minutes_by_mpaa(selected_films(spark, data_dir), SELECTION)
+    return charts.minutes_by_mpaa(_selected_totals(spark, data_dir), SELECTION)
 
 
 def duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the short, middle and long films, per selection."""
-    return charts.length_bands(selected_films(spark, data_dir, keep_empty=True), SELECTION)
+    return charts.length_bands(_selected_totals(spark, data_dir), SELECTION)
 
 
 def top_directors_by_votes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -126,18 +125,18 @@ def top_stars(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def top_genres(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Rank the genres with most films in the whole catalogue."""
-    return charts.commonest_genres(listed_films(spark, data_dir), k).select("rank", "genre", "film_count")
+    return charts.commonest_genres(_totals(spark, data_dir), k).select("rank", "genre", "film_count")
 
 
 def top_genres_by_rating(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank the genres with the highest mean rating in the whole catalogue."""
-    return charts.best_rated_genres(listed_films(spark, data_dir), k).select("rank", "genre", "mean_rating")
+    return charts.best_rated_genres(_totals(spark, data_dir), k).select("rank", "genre", "mean_rating")
 
 
 def facet_summary_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the figures for every choice of one or any year, age rating and genre, for instant lookups."""
     summary = StoredTable(spark, f"{output_folder(spark, out_dir)}/facet_summary")
-    return summary.replace(facet_cube(listed_films(spark, data_dir)))
+    return summary.replace(facet_cube(_totals(spark, data_dir)))
 
 
 def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:

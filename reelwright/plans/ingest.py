@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.functions.numbers import displayed_count, whole_number
 from reelwright.operators.cleaning import REQUIRED_FIELDS
 from reelwright.operators.merging import last_per_key, new_rows, upsert
 from reelwright.operators.records import CrawlScope, conform, with_problems
@@ -13,7 +14,7 @@ from reelwright.sources.database import Database, append_rows, embedded_database
 from reelwright.sources.listings import extract_records, split_listing
 from reelwright.sources.store import StoredSet, StoredTable
 from reelwright.sources.tables import read_table
-from reelwright.sources.workbooks import read_sheets, sheet_films, unreadable_files
+from reelwright.sources.workbooks import load_summary, read_sheets, sheet_films, unreadable_files
 
 __all__ = [
     "split_listing_pages",
@@ -22,9 +23,11 @@ __all__ = [
     "crawl_scope_filter",
     "conform_records",
     "validate_records",
+    "recover_vote_counts",
     "load_scraped_records",
     "upsert_ratings_and_votes",
     "load_workbooks",
+    "workbook_load_report",
     "database_round_trip",
 ]
 
@@ -73,13 +76,21 @@ def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the crawler records into `accepted` and `quarantine`, and list each offending value."""
-    checked = with_problems(read_table(spark, data_dir, "scraped_records", spread=True).distinct())
+    checked = with_problems(read_table(spark, data_dir, "scraped_records").distinct())
     is_sound = F.size("problems") == 0
     with StoredSet(spark, f"{output_folder(spark, out_dir)}/validation").replacing() as verdicts:
         verdicts.write({"accepted": checked.where(is_sound).drop("problems"), "quarantine": checked.where(~is_sound)})
     return verdicts.read("quarantine").select("record_id", F.inline("problems"))
 
 
+def recover_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the display forms of votes, such as '(1.2K)', that would load as null and get a film cleaned away."""
+    shown = F.col("votes")
+    records = read_table(spark, data_dir, "scraped_records").where(whole_number(shown, "bigint").isNull())
+    recovered = records.select("record_id", "title", shown.alias("votes_text"), displayed_count(shown).alias("votes"))
+    return recovered.dropna(subset="votes").distinct()
+
+
 def load_scraped_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the first crawler record of each unseen title to the staging table, and return the table."""
     staging = open_staging(spark, data_dir, output_folder(spark, out_dir))
@@ -109,6 +120,12 @@ def load_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return sheet_films(sheets)
 
 
+def workbook_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per workbook whether it can be read, how many films it gives and how many lack a required field."""
+    workbooks = read_table(spark, data_dir, "workbooks", spread=True)
+    return load_summary(workbooks, read_sheets(workbooks))
+
+
 def database_round_trip(
     spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "movies"
 ) -> DataFrame:

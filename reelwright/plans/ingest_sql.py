@@ -36,6 +36,21 @@ FROM scraped_records r JOIN typed t USING (record_id),
 WHERE fails
 """
 
+RECOVERED_VOTES = r"""
+FROM (
+    SELECT DISTINCT record_id, title, votes AS votes_text,
+        try_cast(
+            floor(try_cast(translate(votes, '(), KM', '') AS DECIMAL(25, 6))
+                * CASE WHEN contains(votes, 'K') THEN 1000 WHEN contains(votes, 'M') THEN 1000000 ELSE 1 END)
+            AS BIGINT
+        ) AS votes
+    FROM scraped_records r
+    WHERE regexp_full_match(r.votes, ' *\(?((\d+|\d{1,3}(,\d{3})+)[KM]?|\d+\.\d+[KM])\)? *')
+        AND NOT regexp_full_match(r.votes, ' *\d+ *')
+)
+WHERE votes IS NOT NULL
+"""
+
 STAGING_AFTER_LOAD = f"""
 WITH {FIRST_RECORDS}
 SELECT movie_id, NULL::BIGINT AS record_id, {FIELDS} FROM movies

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.cleaning import clean, with_lists
 from reelwright.operators.encoders import WordVectorEncoder
-from reelwright.operators.modelling import GENRES, STARS, with_member_names
+from reelwright.operators.joins import lookup
+from reelwright.operators.modelling import LIST_DIMENSIONS, Dimension, with_member_names
+from reelwright.runtime import broadcast_if_small
 from reelwright.sources.tables import read_table
 
 
@@ -21,18 +23,29 @@ def listed_films(spark: SparkSession, data_dir: str, spread: bool = False) -> Da
     return with_lists(cleaned_films(spark, data_dir, spread))
 
 
-def linked_films(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def member_names(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    """The normalised catalogue's genres or stars."""
+    return read_table(spark, data_dir, f"{dimension.member}_names")
+
+
+def named_links(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    """The normalised catalogue's links to existing genres or stars, each with that name."""
+    links = read_table(spark, data_dir, dimension.bridge)
+    return lookup(links, member_names(spark, data_dir, dimension), dimension.key, dimension.bridge_key)
+
+
+def linked_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised catalogue's films, each with its linked genres and stars as text."""
-    films = read_table(spark, data_dir, "films", spread)
-    for dimension, names in ((GENRES, "genre_names"), (STARS, "star_names")):
-        links, members = read_table(spark, data_dir, dimension.bridge), read_table(spark, data_dir, names)
-        films = with_member_names(films, dimension, links, members)
+    films = read_table(spark, data_dir, "films")
+    for dimension in LIST_DIMENSIONS:
+        links = read_table(spark, data_dir, dimension.bridge)
+        films = with_member_names(films, dimension, links, member_names(spark, data_dir, dimension))
     return films
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lexicon's stop words, as one column `word`."""
-    return read_table(spark, data_dir, "lexicon").where("is_stop").select("word")
+    """The lexicon's stop words, as one column `word`, ready to be joined."""
+    return broadcast_if_small(read_table(spark, data_dir, "lexicon").where("is_stop").select("word"))
 
 
 def lexicon_encoder(spark: SparkSession, data_dir: str) -> WordVectorEncoder:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators import charts
-from reelwright.operators.facets import Selection
+from reelwright.operators.facets import Selection, facet_totals
 from reelwright.operators.search import SKIP, TOP_N, LexicalIndex, full_text
 from reelwright.operators.words import WordCounts
 from reelwright.plans.ingest import load_workbooks
@@ -55,19 +55,14 @@ def overview_page(
     clouds = WordCounts(texts, "text", stop_words(spark, data_dir), by=["cloud"]).cloud()
     StoredTable(spark, f"{out_dir}/word_clouds").replace(clouds)
 
-    metrics = selected.agg(
-        F.count("*").alias("total_movies"),
-        F.count_distinct("mpaa").alias("unique_mpaa"),
-        F.avg("minutes").alias("mean_minutes"),
-        charts.mean_rating().alias("mean_rating"),
-    )
-    yearly = charts.films_by_year(selected).toDF("label", "movies_by_year", "rating_by_year")
+    metrics = charts.headline_metrics(facet_totals(selected))
+    yearly = charts.films_by_year(facet_totals(selected)).toDF("label", "movies_by_year", "rating_by_year")
     panels = [
         _panel("metric", metrics.unpivot([], None, "label", "value"), "label", "value"),
         _panel("metric", charts.distinct_names(films).unpivot([], None, "label", "value"), "label", "value"),
         yearly.unpivot("label", None, "panel", "value").withColumn("label", F.col("label").cast("string")),
         _panel("top_stars", charts.busiest_stars(films), "star", "appearances"),
-        _panel("top_genres", charts.commonest_genres(films), "genre", "film_count"),
+        _panel("top_genres", charts.commonest_genres(facet_totals(films)), "genre", "film_count"),
     ]
     return reduce(DataFrame.unionByName, panels)
 
@@ -78,12 +73,13 @@ def insights_page(
     """Compute the second page's six charts. The best-rated genres ignore the selection."""
     films = load_workbooks(spark, data_dir, out_dir)
     selected = films.where(selection.matches())
-    rank, band_order = F.col("rank"), F.array_position(F.lit(["short", "middle", "long"]), F.col("band"))
+    totals = facet_totals(selected)
+    rank, band_order = F.col("rank"), F.array_position(F.lit(list(charts.LENGTH_BANDS)), F.col("band"))
     panels = [
-        _panel("top_mpaa", charts.commonest_mpaa(selected), "mpaa", "film_count", rank),
-        _panel("minutes_by_mpaa", charts.minutes_by_mpaa(selected), "mpaa", "mean_minutes", rank),
-        _panel("top_rated_genres", charts.best_rated_genres(films), "genre", "mean_rating", rank),
-        _panel("duration_bands", charts.length_bands(selected), "band", "film_count", band_order),
+        _panel("top_mpaa", charts.commonest_mpaa(totals), "mpaa", "film_count", rank),
+        _panel("minutes_by_mpaa", charts.minutes_by_mpaa(totals), "mpaa", "mean_minutes", rank),
+        _panel("top_rated_genres", charts.best_rated_genres(facet_totals(films)), "genre", "mean_rating", rank),
+        _panel("duration_bands", charts.length_bands(totals), "band", "film_count", band_order),
         _panel("top_directors", charts.most_voted_directors(selected), "director", "total_votes", rank),
         _panel("top_titles", charts.most_voted_titles(selected), "title", "votes", rank),
     ]

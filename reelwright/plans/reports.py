@@ -10,7 +10,10 @@ from reelwright.functions.numbers import nan_as_null, stored_minutes
 from reelwright.operators.centrality import ITERATIONS, CostarGraph
 from reelwright.operators.charts import histogram
 from reelwright.operators.cleaning import UNKNOWN
+from reelwright.operators.joins import lookup
+from reelwright.operators.modelling import GENRES, STARS, Dimension
 from reelwright.operators.ranking import number_in_order
+from reelwright.plans.inputs import named_links
 from reelwright.sources.tables import read_table
 
 __all__ = ["rating_histogram", "duration_histogram", "genre_report", "star_popularity", "star_centrality"]
@@ -25,9 +28,10 @@ def _film_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distinct_links(spark: SparkSession, data_dir: str, bridge: str, key: str) -> DataFrame:
-    """The distinct (films_id, `key`) pairs of a bridge table."""
-    return read_table(spark, data_dir, bridge).select("films_id", key).distinct()
+def _linked_once(spark: SparkSession, data_dir: str, dimension: Dimension, films: DataFrame) -> DataFrame:
+    """A row of `films` for each distinct genre or star id that the film is linked to."""
+    links = read_table(spark, data_dir, dimension.bridge).select("films_id", dimension.key).distinct()
+    return lookup(links, films, "films_id", dimension.key)
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +47,7 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each genre's films, mean rating, mean running time and votes."""
     figures = (
-        distinct_links(spark, data_dir, "films_genres", "genre_id")
-        .join(_film_figures(spark, data_dir), "films_id")
+        _linked_once(spark, data_dir, GENRES, _film_figures(spark, data_dir))
         .groupBy("genre_id")
         .agg(
             F.count("*").alias("film_count"),
@@ -59,16 +62,10 @@ def genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each named star's films, votes, mean rating and genres, ranked by films and then votes."""
-    genres = (
-        read_table(spark, data_dir, "films_genres")
-        .join(read_table(spark, data_dir, "genre_names"), "genre_id")
-        .groupBy("films_id")
-        .agg(F.collect_set("genre").alias("genres"))
-    )
-    credits = (
-        distinct_links(spark, data_dir, "films_stars", "star_id")
-        .join(_film_figures(spark, data_dir).join(genres, "films_id", "left"), "films_id")
-        .select("star_id", "votes", "rating", F.posexplode_outer("genres").alias("pos", "genre"))
+    genres = named_links(spark, data_dir, GENRES).groupBy("films_id").agg(F.collect_set("genre").alias("genres"))
+    films = _film_figures(spark, data_dir).join(genres, "films_id", "left")
+    credits = _linked_once(spark, data_dir, STARS, films).select(
+        "star_id", "votes", "rating", F.posexplode_outer("genres").alias("pos", "genre")
     )
     # A credit has a row per genre, and only the first of them carries the film's figures.
     is_first = F.coalesce("pos", F.lit(0)) == 0
@@ -85,9 +82,6 @@ def star_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_centrality(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS) -> DataFrame:
     """Score stars by the company they keep: PageRank over who has shared a film with whom."""
     stars = read_table(spark, data_dir, "star_names").where(~F.col("star").isin("", UNKNOWN))
-    credits = (
-        distinct_links(spark, data_dir, "films_stars", "star_id")
-        .join(read_table(spark, data_dir, "films"), "films_id", "left_semi")
-        .join(stars, "star_id", "left_semi")
-    )
+    links = _linked_once(spark, data_dir, STARS, read_table(spark, data_dir, "films").select("films_id"))
+    credits = lookup(links, stars, "star_id", "films_id", "left_semi")
     return stars.join(CostarGraph(credits).page_rank(iterations), "star_id")

@@ -20,6 +20,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -40,6 +41,11 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir or f"{shared_root(spark).rstrip('/')}/reelwright-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into, which the jobs also size buckets by."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     spark = frame.sparkSession
@@ -56,10 +62,10 @@ def fetch_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """A frame of fixed-width rows as a join side: broadcast if short, else left to a shuffle."""
+    """A frame of short rows as a join side: broadcast if it measures small, else joined by a shuffle."""
     rows = fetch_if_small(frame, MAX_BROADCAST_ROWS)
-    if rows is None:
-        return materialise(frame)
+    if rows is None or rows.nbytes > MAX_BROADCAST_BYTES:
+        return materialise(frame).hint("merge")
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 

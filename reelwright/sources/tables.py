@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +20,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan an input table with its declared schema.
-
-    Ask to `spread` it before costly per-row work. A table too small to give every core a
-    split of its own is then dealt out over the cores; a large one is never shuffled for this.
-    """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(TABLES[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if not spread or len(table.inputFiles()) >= cores:
-        return table
-    size = sum(file.size for file in files.listing(spark, path))
-    return table.repartition(cores) if size < cores * _BYTES_PER_SPLIT else table
+    """Scan an input table with its declared schema. Ask to `spread` it before costly per-row work."""
+    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread_if_small(table) if spread else table
+
+
+def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether `rows` come from files, and these hold at most `max_bytes` in all."""
+    sources = rows.inputFiles()
+    sizes = (file.size for source in sources for file in files.listing(rows.sparkSession, unquote(source)))
+    return bool(sources) and all(so_far <= max_bytes for so_far in accumulate(sizes))
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal `rows` out over the cores if their files are too few and small to give each core a split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_lumpy = len(rows.inputFiles()) < cores and reads_at_most(rows, cores * _BYTES_PER_SPLIT)
+    return rows.repartition(cores) if is_lumpy else rows
 
 
 def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:

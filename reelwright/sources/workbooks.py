@@ -64,6 +64,19 @@ def unreadable_files(sheets: DataFrame) -> DataFrame:
     return sheets.where(F.col("error").isNotNull()).select("workbook_id", "file_name", "error")
 
 
+def load_summary(workbooks: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Per file, header-only ones too: its films, those without title, genres, plot or votes, and its error."""
+    is_incomplete = F.expr(
+        "cells.Title IS NULL OR cells.Genres IS NULL OR cells.Plot_Summary IS NULL OR cells.Votes.is_number IS NOT TRUE"
+    )
+    rows = sheets.unionByName(workbooks.select("workbook_id", "file_name"), allowMissingColumns=True)
+    return rows.groupBy("workbook_id", "file_name").agg(
+        F.count("row_no").alias("film_count"),
+        F.count(F.when(is_incomplete, F.col("row_no"))).alias("incomplete"),
+        F.max("error").alias("error"),
+    )
+
+
 def sheet_films(sheets: DataFrame) -> DataFrame:
     """The rows of `read_sheets` as typed films with genre and star lists."""
 

@@ -18,6 +18,7 @@ from reelwright.operators.cleaning import REQUIRED_FIELDS, clean
 from reelwright.operators.merging import first_per_key, new_rows
 from reelwright.operators.records import conform
 from reelwright.operators.search import SKIP, TOP_N, LexicalIndex
+from reelwright.runtime import materialise
 from reelwright.sources.listings import extract_records
 from reelwright.sources.store import StoredTable
 from reelwright.streaming.feeds import Handler
@@ -27,7 +28,9 @@ def append_unseen(table: StoredTable, arrivals: DataFrame, key: str, order: Sequ
     """Append the first arrival of each `key` that `table` lacks, and return the rows this batch added."""
     if not table.exists():
         return table.append(first_per_key(arrivals, key, order), label)
-    return table.append(new_rows(arrivals, table.read(), key, order), label)
+    # Looking up just the batch's keys lets Spark scan the large table instead of shuffling it.
+    known = table.read().join(arrivals.select(key).distinct(), key, "left_semi")
+    return table.append(new_rows(arrivals, known, key, order), label)
 
 
 def add_to_totals(totals: StoredTable, amounts: DataFrame, key: str, label: str) -> None:
@@ -60,7 +63,7 @@ def catalogue_pages(staging: StoredTable, catalogue: StoredTable) -> Handler:
     """Turn listing pages into clean films. `staging` also remembers the titles that cleaning drops."""
 
     def handle(batch: DataFrame, label: str) -> None:
-        records = conform(extract_records(batch), "page_id", "pos")
+        records = materialise(conform(extract_records(batch), "page_id", "pos"))
         catalogue.append(clean(append_unseen(staging, records, "title", ["page_id", "pos"], label)), label)
 
     return handle

@@ -1,5 +1,7 @@
 """Every job that has a SQL form returns the same rows as DuckDB does for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelwright.plans import (
@@ -33,14 +35,17 @@ SQL_FORMS = {
     ingest.crawl_scope_filter: ingest_sql.RECORDS_IN_SCOPE,
     ingest.conform_records: ingest_sql.CONFORMED_RECORDS,
     ingest.validate_records: ingest_sql.RECORD_PROBLEMS,
+    ingest.recover_vote_counts: ingest_sql.RECOVERED_VOTES,
     ingest.load_scraped_records: ingest_sql.STAGING_AFTER_LOAD,
     ingest.upsert_ratings_and_votes: ingest_sql.STAGING_AFTER_UPSERT,
     ingest.database_round_trip: ingest_sql.COMPLETE_MOVIES,
     cleaning.null_profile: cleaning_sql.NULL_COUNTS,
     cleaning.whitespace_audit: cleaning_sql.PADDED_MOVIES,
     cleaning.duplicate_key_report: cleaning_sql.DUPLICATE_KEYS,
+    cleaning.title_collisions_ignore_case: cleaning_sql.TITLE_COLLISIONS,
     cleaning.orphan_report: cleaning_sql.ORPHANED_LINKS,
     cleaning.add_minutes_column: cleaning_sql.STRICT_AND_LENIENT_MINUTES,
+    cleaning.cleaning_impact: cleaning_sql.CLEANING_COUNTS,
     cleaning.clean_movies: cleaning_sql.CLEANED_MOVIES,
     modelling.build_film_model: modelling_sql.MODEL_SIZES,
     modelling.scalar_dimensions: modelling_sql.SCALAR_MEMBERS,
@@ -75,6 +80,7 @@ SQL_FORMS = {
     clouds.plot_word_frequencies: clouds_sql.PLOT_WORDS,
     clouds.plot_collocations: clouds_sql.PLOT_PHRASES,
     clouds.plot_word_cloud: clouds_sql.PLOT_CLOUD,
+    clouds.plot_word_cloud_by_filter: clouds_sql.PLOT_CLOUDS,
     clouds.director_word_cloud: clouds_sql.DIRECTOR_CLOUDS,
     lexical.feature_terms: lexical_sql.FEATURE_TERMS,
     lexical.tfidf_vocabulary: lexical_sql.VOCABULARY,
@@ -99,11 +105,19 @@ SQL_FORMS = {
 }
 
 
-@pytest.mark.parametrize("job", SQL_FORMS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_same_rows(records(job(spark, data_dir)), run_sql(data_dir, SQL_FORMS[job]))
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def catalogue(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, catalogue):
+    """The selected jobs, started side by side because each alone leaves most cores idle."""
+    selected = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.path == request.path)
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(lambda job=job: records(job(spark, catalogue))) for job in selected}
 
 
 @pytest.mark.parametrize("job", SQL_FORMS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql_on_an_empty_catalogue(spark, empty_dir, job):
-    assert_same_rows(records(job(spark, empty_dir)), run_sql(empty_dir, SQL_FORMS[job]))
+def test_job_matches_its_sql(catalogue, running, job):
+    assert_same_rows(running[job].result(), run_sql(catalogue, SQL_FORMS[job]))

@@ -1,10 +1,12 @@
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
-from reelwright.operators.centrality import CostarGraph
-from reelwright.operators.facets import Selection, per_selection
+from reelwright import runtime
+from reelwright.operators import centrality
+from reelwright.operators.facets import Selection, mean, per_selection
 from reelwright.operators.words import with_terms
 from reelwright.plans import clouds, clouds_sql, dashboard, dashboard_sql
 from reelwright.plans.inputs import listed_films, stop_words
@@ -24,6 +26,19 @@ def test_one_selection_matches_the_same_films_as_a_saved_one(spark, odd_dir, sel
     assert tuples(films.where(selection.matches()).select("movie_id")) == tuples(saved.select("movie_id"))
 
 
+def test_a_displayed_mean_is_rounded_half_up_and_only_once(spark):
+    # The first mean is 7.049999, which would become 7.1 by way of five decimals.
+    sums = [(1, Decimal("704999.9"), 100_000), (2, Decimal("14.5"), 2)]
+    totals = literal_frame(spark, sums, "id int, rating_sum decimal(13,1), rating_count bigint")
+    assert tuples(totals.groupBy("id").agg(mean("rating", "decimal(3,1)"))) == [(1, Decimal("7.0")), (2, Decimal("7.3"))]
+
+
+def test_selections_too_many_to_broadcast_match_the_same_films(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    expected = run_sql(odd_dir, dashboard_sql.SELECTED_FILMS)
+    assert_same_rows(records(dashboard.facet_filter_films(spark, odd_dir)), expected)
+
+
 def test_estimated_people_are_within_five_percent(spark, data_dir):
     exact = {row["period"]: row for row in run_sql(data_dir, dashboard_sql.EXACT_DISTINCT_PEOPLE)}
     estimated = records(dashboard.approx_distinct_people(spark, data_dir))
@@ -51,7 +66,8 @@ def test_a_long_stop_list_gives_the_same_terms_by_a_join(spark, odd_dir):
 
 
 @pytest.mark.parametrize("small_cast", [1, 4, 100])
-def test_page_rank_is_the_same_whichever_casts_count_as_large(spark, small_cast):
+def test_page_rank_is_the_same_whichever_casts_count_as_large(spark, monkeypatch, small_cast):
+    monkeypatch.setattr(centrality, "COSTARS_PER_PART", 5)
     chance = random.Random(3)
     casts = [chance.sample(range(40), size) for size in (1, 2, 2, 3, 3, 4, 4, 4, 6, 12, 12, 20)] + [[77]]
     neighbours = defaultdict(set)
@@ -65,11 +81,11 @@ def test_page_rank_is_the_same_whichever_casts_count_as_large(spark, small_cast)
         ranks = {star: 0.15 / len(ranks) + 0.85 * sum(map(shares.get, others)) for star, others in neighbours.items()}
 
     rows = [(film, star) for film, cast in enumerate(casts) for star in cast]
-    graph = CostarGraph(literal_frame(spark, rows, "films_id bigint, star_id bigint"), small_cast)
+    graph = centrality.CostarGraph(literal_frame(spark, rows, "films_id bigint, star_id bigint"), small_cast)
     expected = [{"star_id": star, "costars": len(neighbours[star]), "centrality": rank} for star, rank in ranks.items()]
     assert_same_rows(records(graph.page_rank(iterations=3)), expected)
 
 
 def test_a_huge_cast_is_not_expanded_into_pairs(spark):
-    ranks = CostarGraph(spark.range(100_000).selectExpr("0L AS films_id", "id AS star_id")).page_rank(iterations=2)
+    ranks = centrality.CostarGraph(spark.range(100_000).selectExpr("0L AS films_id", "id AS star_id")).page_rank(iterations=2)
     assert ranks.where("costars = 99999 AND abs(centrality * 100000 - 1) < 1e-9").count() == 100_000

@@ -46,17 +46,16 @@ def test_whole_number_takes_only_ascii_digits_that_fit(spark):
     check(spark, lambda value: numbers.whole_number(value, "int"), cases)
 
 
+def test_displayed_count(spark):
+    cases = {"(1.2K)": 1200, " 1,234 ": 1234, "(87)": 87, "3M": 3_000_000, "1.5": None, "12,34": None, "K": None}
+    check(spark, numbers.displayed_count, cases)
+
+
 def test_staged_rating_rounds_half_up(spark):
     cases = {7.25: Decimal("7.3"), 6.85: Decimal("6.9"), -0.05: Decimal("-0.1"), 99.95: None, float("nan"): None}
     check(spark, numbers.staged_rating, cases, "double")
 
 
-def test_rounded_mean_rounds_only_once(spark):
-    # The mean is 7.049999, which would become 7.1 by way of five decimals.
-    ratings = spark.range(100_000).select(F.when(F.col("id") < 49_999, 7.1).otherwise(7.0).cast("decimal(3,1)").alias("r"))
-    assert ratings.agg(numbers.rounded_mean(F.col("r"), "decimal(3,1)")).first()[0] == Decimal("7.0")
-
-
 def test_split_list_keeps_empty_and_repeated_entries(spark):
     cases = {" Drama , War,Drama": ["Drama", "War", "Drama"], "a,, ": ["a", "", ""], "\ta": ["\ta"], "": [""], None: []}
     check(spark, lists.split_list, cases)

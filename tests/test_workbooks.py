@@ -40,6 +40,16 @@ def test_odd_workbooks(spark, odd_dir, out_dir):
     assert unreadable.file_name == "1.xlsx" and "BadZipFile" in unreadable.error
 
 
+def test_the_load_report_covers_every_file(spark, odd_dir):
+    report = ingest.workbook_load_report(spark, odd_dir)
+    assert tuples(report.selectExpr("workbook_id", "film_count", "incomplete", "error IS NULL")) == [
+        (0, 3, 2, True),
+        (1, 0, 0, False),
+        (2, 0, 0, True),
+        (3, 4, 4, True),
+    ]
+
+
 def test_a_folder_of_files(spark, tmp_path):
     (tmp_path / "good.xlsx").write_bytes(workbook_file(sheet([["Title"], ["One"]])))
     # Made up for the test: a sheet that breaks off after a good row.
