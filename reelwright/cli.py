@@ -60,12 +60,14 @@ _READERS_BY_DEFAULT: dict[type, Callable[[str], object]] = {
     tuple: json.loads,
     Selection: lambda text: Selection(**json.loads(text)),
 }
-_READERS_BY_ANNOTATION = {"str": str, "str | None": str, "int | None": int}
+_READERS_BY_ANNOTATION = {"str": str, "str | None": str, "int | None": int, "datetime": datetime.fromisoformat}
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """Offer each of the job's own parameters that can be written as text or JSON."""
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    """Ask for the folder that the job reads, and offer each parameter that can be written as text or JSON."""
+    _, folder, *parameters = inspect.signature(job).parameters.values()
+    command.add_argument(folder.name, help="the folder to read")
+    for parameter in parameters:
         readers = (read for kind, read in _READERS_BY_DEFAULT.items() if isinstance(parameter.default, kind))
         read = next(readers, _READERS_BY_ANNOTATION.get(parameter.annotation))
         if read:
@@ -86,7 +88,6 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
-        command.add_argument("data_dir", help="the folder of input tables")
         _add_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="store the result there instead of showing its top")
     return parser

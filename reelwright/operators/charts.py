@@ -129,7 +129,9 @@ def best_rated_genres(totals: DataFrame, k: int = 10) -> DataFrame:
     return top_k(means, k, [highest_first(F.col("mean_rating")), "genre"])
 
 
-def histogram(rows: DataFrame, value: Column, start: float, width: float, bins: int, overflow: bool = False) -> DataFrame:
+def histogram(
+    rows: DataFrame, value: Column, start: float, width: float, bins: int, overflow: bool = False
+) -> DataFrame:
     """(bin, lower_edge, upper_edge, film_count) for `bins` equal bins from `start`, empty ones too.
 
     The last bin includes its upper edge. With `overflow`, one more, open-ended bin counts what

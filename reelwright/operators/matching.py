@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,9 +65,11 @@ class _Scoring:
                 rows, columns, scores = best_in_block(left.take(asking), right.take(offered), self.k, self.positive)
                 found.append((asking[rows], offered[columns], scores))
             rows, columns, scores = (np.concatenate(part) for part in zip(*found, strict=True))
-            values = [*queries.select(self.key).take(rows).columns, *items.select(self.item_columns).take(columns).columns]
-            names = [*self.key, *self.item_columns, "lexical_weight", "score"]
-            yield pa.record_batch([*values, np.full(len(scores), weight), scores], names)
+            asked, matched = queries.select(self.key).take(rows), items.select(self.item_columns).take(columns)
+            yield pa.record_batch(
+                [*asked.columns, *matched.columns, np.full(len(scores), weight), scores],
+                [*self.key, *self.item_columns, "lexical_weight", "score"],
+            )
 
 
 def _grouped(keys: pa.Array, rows: Rows | None = None) -> dict[int, Rows]:
@@ -108,36 +110,32 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield unfinished
 
 
-def _in_tiles(rows: DataFrame, scoring: _Scoring) -> DataFrame:
-    """Score the `is_query` rows of each bucket against its `is_item` rows.
+def _tiled(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Copy each row into every `tile` in which it has a role.
 
-    A large bucket's queries and items are each hashed into strips, and a tile is one strip of
-    each, so a bucket of any size spreads over many tasks.
+    A bucket is a grid whose lines are hashed strips of its queries and whose columns are hashed
+    strips of its items. Most buckets are a single cell; a large one spreads over many tasks.
     """
-    strips = rows.groupBy("bucket").agg(
-        F.ceil(F.count_if("is_query") / TILE_ROWS).alias("query_strips"),
-        F.ceil(F.count_if("is_item") / TILE_ROWS).alias("item_strips"),
+    grids = rows.groupBy("bucket").agg(
+        F.ceil(F.count_if("is_query") / TILE_ROWS).alias("height"),
+        F.ceil(F.count_if("is_item") / TILE_ROWS).alias("width"),
     )
-    oversize = broadcast_if_small(strips.where("query_strips > 1 OR item_strips > 1"))
-
-    def seat(tile: Column, is_query: Column, is_item: Column) -> Column:
-        return F.struct(tile.alias("tile"), is_query.alias("is_query"), is_item.alias("is_item"))
-
-    def across(role: str, other_strips: str) -> Column:
-        return F.slice(F.sequence(F.lit(0), other_strips), 1, F.when(F.col(role), F.col(other_strips)).otherwise(0))
-
-    query_strip = F.pmod(F.xxhash64(*scoring.key), F.greatest("query_strips", F.lit(1)))
-    item_strip = F.pmod(F.xxhash64("id"), F.greatest("item_strips", F.lit(1)))
-    yes, no = F.lit(True), F.lit(False)
-    seats = F.when(
-        F.col("query_strips").isNull(), F.array(seat(F.xxhash64("bucket"), F.col("is_query"), F.col("is_item")))
-    ).otherwise(
-        F.concat(
-            F.transform(across("is_query", "item_strips"), lambda n: seat(F.xxhash64("bucket", query_strip, n), yes, no)),
-            F.transform(across("is_item", "query_strips"), lambda n: seat(F.xxhash64("bucket", n, item_strip), no, yes)),
-        )
+    return (
+        rows.join(broadcast_if_small(grids.where("height > 1 OR width > 1")), "bucket", "left")
+        .withColumns({"height": F.expr("greatest(height, 1)"), "width": F.expr("greatest(width, 1)")})
+        .withColumns({"y": F.pmod(F.xxhash64(*key), "height"), "x": F.pmod(F.xxhash64("id"), "width")})
+        .withColumn("across", F.expr("IF(is_query, sequence(y * width, (y + 1) * width - 1), array())"))
+        .withColumn("down", F.expr("IF(is_item, sequence(x, height * width - 1, width), array())"))
+        .withColumn("cell", F.explode(F.array_union("across", "down")))
+        .withColumn("is_query", F.expr("is_query AND cell DIV width = y"))
+        .withColumn("is_item", F.expr("is_item AND cell % width = x"))
+        .withColumn("tile", F.xxhash64("bucket", "cell"))
     )
 
+
+def _in_tiles(rows: DataFrame, scoring: _Scoring) -> DataFrame:
+    """Score the `is_query` rows of each bucket against its `is_item` rows."""
+
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             asks, offers = (batch[role].to_numpy(zero_copy_only=False) for role in ("is_query", "is_item"))
@@ -146,8 +144,8 @@ def _in_tiles(rows: DataFrame, scoring: _Scoring) -> DataFrame:
 
     # Scoring costs far more than the bytes suggest, so the partitions must not be coalesced by size.
     return (
-        rows.join(oversize, "bucket", "left")
-        .select(*scoring.key, *scoring.item_columns, *vector_columns(rows), F.inline(seats))
+        _tiled(rows, scoring.key)
+        .select("tile", "is_query", "is_item", *scoring.key, *scoring.item_columns, *vector_columns(rows))
         .repartition(shuffle_partitions(rows.sparkSession), "tile")
         .sortWithinPartitions("tile")
         .mapInArrow(score, scoring.schema(rows, rows))
@@ -189,17 +187,9 @@ def best_matches(
     return top_k(found, k, [highest_first(F.col("score")), "id"], [*key, "lexical_weight"], skip)
 
 
-def best_bucket_mates(rows: DataFrame, k: int, include_self: bool = False, positive: bool = False) -> DataFrame:
-    """(id, rank, similar_id, score): each item's `k` best cosines among those it shares a bucket with.
-
-    `rows` has an item's id and vector once per `bucket`, with its roles there: `is_query` if it
-    looks for matches, `is_item` if it may be one.
-    """
-    scoring = _Scoring(k if include_self else k + 1, ["query_id"], queries_are_items=True, positive=positive)
-    found = _in_tiles(rows.withColumn("query_id", F.col("id")), scoring)
+def _rank_neighbours(found: DataFrame, k: int) -> DataFrame:
     pairs = (
-        (found if include_self else found.where("query_id <> id"))
-        .select(F.col("query_id").alias("id"), F.col("id").alias("similar_id"), "score")
+        found.select(F.col("query_id").alias("id"), F.col("id").alias("similar_id"), "score")
         .repartition("id")
         .groupBy("id", "similar_id")
         .agg(F.max("score").alias("score"))
@@ -208,6 +198,24 @@ def best_bucket_mates(rows: DataFrame, k: int, include_self: bool = False, posit
     return best.select("id", "rank", "similar_id", "score")
 
 
+def best_of_all(chosen: DataFrame, items: DataFrame, k: int, positive: bool = False) -> DataFrame:
+    """(id, rank, similar_id, score): the `k` best cosines of the `chosen` items with all other `items`."""
+    found = best_matches(chosen.withColumnRenamed("id", "query_id"), ["query_id"], items, k + 1, queries_are_items=True)
+    others = found.where("query_id <> id")
+    return _rank_neighbours(others.where("score > 0") if positive else others, k)
+
+
+def best_bucket_mates(rows: DataFrame, k: int, include_self: bool = False, positive: bool = False) -> DataFrame:
+    """(id, rank, similar_id, score): each item's `k` best cosines among those it shares a bucket with.
+
+    `rows` has an item's id and vector once per `bucket`, with its roles there: `is_query` if it
+    looks for matches, `is_item` if it may be one. With `positive`, a match must score above 0.
+    """
+    scoring = _Scoring(k if include_self else k + 1, ["query_id"], queries_are_items=True, positive=positive)
+    found = _in_tiles(rows.withColumn("query_id", F.col("id")), scoring)
+    return _rank_neighbours(found if include_self else found.where("query_id <> id"), k)
+
+
 def as_queries(rows: DataFrame) -> DataFrame:
     """`rows` in the role of looking for matches only."""
     return rows.withColumns({"is_query": F.lit(True), "is_item": F.lit(False)})

@@ -161,8 +161,9 @@ def measure_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _require_sound(tables: Mapping[str, DataFrame], integrity: DataFrame) -> None:
-    names = (tables[each.table].selectExpr(f"'{each.table}' AS table_name", f"{each.member} AS name") for each in DIMENSIONS)
-    repeated = reduce(DataFrame.union, names).groupBy("table_name", "name").count().where("count > 1")
+    names = (tables[each.table].select(F.lit(each.table), each.member) for each in DIMENSIONS)
+    members = reduce(DataFrame.union, names).toDF("table_name", "name")
+    repeated = members.groupBy("table_name", "name").count().where("count > 1")
     unsound = integrity.where("row_count <> distinct_ids OR row_count <> max_id OR orphans > 0")
     broken = unsound.select("table_name").union(repeated.select("table_name")).distinct().collect()
     if broken:

@@ -20,6 +20,7 @@ from reelwright.operators.matching import EVEN_BALANCE, best_matches
 from reelwright.operators.ranking import reserve_ids, top_k
 from reelwright.operators.tfidf import VOCABULARY_SIZE, Vocabulary
 from reelwright.runtime import literal_frame
+from reelwright.schemas import TABLES
 from reelwright.sources.store import StoredSet
 
 TOP_N = 5
@@ -46,7 +47,7 @@ def credits_text() -> Column:
 def one_search(spark: SparkSession, conditions: Mapping[str, str]) -> DataFrame:
     """A table of searches that holds just this one."""
     listed = [{"field": field, "text": text} for field, text in conditions.items()]
-    return literal_frame(spark, [(0, listed)], "search_id bigint, conditions array<struct<field: string, text: string>>")
+    return literal_frame(spark, [(0, None, listed)], TABLES["searches"])
 
 
 def list_conditions(searches: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def _mean_keywords(weighed: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("term_id").isNotNull(), F.struct("term_id", "weight"))).alias("entries"),
     )
     weights = F.transform("entries.weight", lambda weight: weight / F.col("conditions"))
-    return gathered.select("search_id", "conditions", F.col("entries.term_id").alias("term_ids"), weights.alias("weights"))
+    return gathered.withColumns({"term_ids": F.col("entries.term_id"), "weights": weights}).drop("entries")
 
 
 @dataclass(frozen=True)
@@ -168,8 +169,8 @@ class HybridIndex:
     def load(cls, stored: StoredSet, encoder: Encoder | None = None) -> HybridIndex:
         """The index last saved to `stored`. Only a custom encoder has to be passed again."""
         edition = stored.current()
-        vocabulary = Vocabulary.load(edition.read("vocabulary"))
-        return cls(vocabulary, encoder or load_encoder(edition), edition.read("films"), edition.properties["lexical_weight"])
+        vocabulary, films = Vocabulary.load(edition.read("vocabulary")), edition.read("films")
+        return cls(vocabulary, encoder or load_encoder(edition), films, edition.properties["lexical_weight"])
 
     def save(self, target: StoredSet) -> None:
         """Replace the index at `target` as a whole."""
@@ -178,6 +179,18 @@ class HybridIndex:
             edition.write({"vocabulary": self.vocabulary.frame(), "films": self.films, **encoder_tables})
             edition.properties.update(encoder=encoder_settings, lexical_weight=self.lexical_weight)
 
+    def measures(self) -> DataFrame:
+        """Per film `id`: its number of terms, their summed weight, and the lengths of embedding and fused vector."""
+        squares = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
+        fused_norm = F.hypot(F.sqrt(squares) * self.lexical_weight, F.col("embedding_norm") * (1 - self.lexical_weight))
+        return self.films.select(
+            "id",
+            F.size("weights").alias("n_terms"),
+            F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight).alias("weight_sum"),
+            "embedding_norm",
+            fused_norm.alias("fused_norm"),
+        )
+
     @staticmethod
     def skipped_conditions(searches: DataFrame) -> DataFrame:
         """The conditions that are ignored because this index doesn't know their field."""
@@ -202,8 +215,12 @@ class HybridIndex:
         valid = list_conditions(searches).where(F.col("field").isin(*HYBRID_FIELDS) & F.col("text").isNotNull())
         is_plot = F.col("field") == PLOT_FIELD
         keywords = valid.select("search_id", F.when(~is_plot, F.col("text")).alias("text"))
-        plots = self.encoder.encode(valid.where(is_plot).select("search_id", "text"), "text").where("embedding_norm > 0")
-        meanings = plots.groupBy("search_id").agg(F.collect_list(F.struct("embedding", "embedding_norm")).alias("plots"))
+        meanings = (
+            self.encoder.encode(valid.where(is_plot).select("search_id", "text"), "text")
+            .where("embedding_norm > 0")
+            .groupBy("search_id")
+            .agg(F.collect_list(F.struct("embedding", "embedding_norm")).alias("plots"))
+        )
 
         def add(total: Column, plot: Column) -> Column:
             return F.zip_with(total, plot.embedding, lambda a, b: a + b / plot.embedding_norm / F.col("conditions"))

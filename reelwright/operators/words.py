@@ -113,9 +113,9 @@ class WordCounts:
     def _merged(self, column: str, *within: str) -> DataFrame:
         """(stem, term, frequency) of the words in `column`. A plural keeps its s if no singular occurs."""
         word = F.col(column)
-        stems = self._steps.where(word.isNotNull()).withColumn("stem", singular(word)).groupBy(*self.by, *within, "stem")
+        stems = self._steps.where(word.isNotNull()).withColumn("stem", singular(word))
         term = F.when(F.bool_or(word == F.col("stem")), F.col("stem")).otherwise(F.concat("stem", F.lit("s")))
-        return stems.agg(term.alias("term"), F.sum("count").alias("frequency"))
+        return stems.groupBy(*self.by, *within, "stem").agg(term.alias("term"), F.sum("count").alias("frequency"))
 
     def phrases(self, threshold: float = PHRASE_THRESHOLD) -> DataFrame:
         """(term, frequency, score, first, second) of the pairs scoring above `threshold`."""
@@ -163,6 +163,8 @@ def frequent_terms(rows: DataFrame, text: str, stop_words: DataFrame, share: flo
         .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("terms"))
+        # With a key, no terms give no row; Spark can't combine an empty set of sketches.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("terms").alias("total_terms"))
     )
     estimates = sketches.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_terms")

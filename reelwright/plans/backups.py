@@ -1,4 +1,4 @@
-"""Backing up the catalogue once, and by plan."""
+"""Backing up the catalogue, on demand and by plan, and restoring its tables."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.operators.backups import SUCCESS, BackupArchive, BackupFailed, due_backups
+from reelwright.operators.backups import SUCCESS, BackupArchive, BackupFailed, LogEntry, due_backups
 from reelwright.runtime import literal_frame, output_folder
+from reelwright.sources.store import StoredTable
 from reelwright.sources.tables import read_table
 
-__all__ = ["full_backup", "scheduled_backups"]
+__all__ = ["full_backup", "back_up_changes", "restore_table", "scheduled_backups"]
 
 CATALOGUE_TABLES = ("movies", "films", "films_genres", "genre_names", "films_stars", "star_names")
 
@@ -23,12 +24,12 @@ def open_archive(spark: SparkSession, out_dir: str | None = None) -> BackupArchi
     return BackupArchive(spark, f"{output_folder(spark, out_dir)}/backups")
 
 
-def full_backup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime = datetime(2024, 11, 1)
-) -> DataFrame:
-    """Take a logged, compressed backup of the staging and normalised tables, and count each copy."""
-    archive = open_archive(spark, out_dir)
-    entry = archive.full({name: read_table(spark, data_dir, name) for name in CATALOGUE_TABLES}, at)
+def _catalogue(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in CATALOGUE_TABLES}
+
+
+def _stored_rows(archive: BackupArchive, entry: LogEntry) -> DataFrame:
+    """Per table of a backup, the number of rows read back from it beside the backup's log row."""
     if entry.status != SUCCESS:
         raise BackupFailed(entry.backup_name)
     backup = archive.open(entry.backup_name)
@@ -40,6 +41,25 @@ def full_backup(
     return reduce(DataFrame.union, counts).withColumns(logged)
 
 
+def full_backup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime = datetime(2024, 11, 1)
+) -> DataFrame:
+    """Take a logged, compressed backup of the staging and normalised tables, named after the time `at`."""
+    archive = open_archive(spark, out_dir)
+    return _stored_rows(archive, archive.full(_catalogue(spark, data_dir), at))
+
+
+def back_up_changes(spark: SparkSession, data_dir: str, out_dir: str, at: datetime) -> DataFrame:
+    """Take a differential backup: only the rows that have changed since the latest full backup."""
+    archive = open_archive(spark, out_dir)
+    return _stored_rows(archive, archive.differential(_catalogue(spark, data_dir), at))
+
+
+def restore_table(spark: SparkSession, out_dir: str, table: str, as_of: datetime = datetime.max) -> DataFrame:
+    """Rebuild `table` as `restored/<table>` from the backups under `out_dir`, and nothing else."""
+    return open_archive(spark, out_dir).restore(table, StoredTable(spark, f"{out_dir}/restored/{table}"), as_of)
+
+
 def scheduled_backups(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,9 @@ FROM (
 """
 
 PLANNED_BACKUPS = """
-WITH days AS (SELECT unnest(generate_series(TIMESTAMP '2024-11-01', TIMESTAMP '2025-01-01', INTERVAL 1 DAY)) AS midnight),
+WITH days AS (
+    SELECT unnest(generate_series(TIMESTAMP '2024-11-01', TIMESTAMP '2025-01-01', INTERVAL 1 DAY)) AS midnight
+),
 due AS (
     SELECT 'FULL' AS backup_type, 'Full' AS tag, midnight AS taken, NULL AS base, 60 AS keep_days
     FROM days WHERE day(midnight) = 1
@@ -23,7 +25,8 @@ due AS (
 )
 SELECT 'Movies_' || tag || strftime(taken, '_%Y%m%d_%H%M') AS backup_name, backup_type,
     strftime(base, 'Movies_Full_%Y%m%d_%H%M') AS base_name,
-    (SELECT count(*) FROM scraped_records WHERE scraped_at < taken AND (base IS NULL OR scraped_at >= base)) AS row_count,
+    (SELECT count(*) FROM scraped_records WHERE scraped_at < taken AND (base IS NULL OR scraped_at >= base))
+        AS row_count,
     DATE '2025-01-01' - taken::DATE < keep_days AS kept
 FROM due
 """

@@ -51,7 +51,9 @@ def director_word_cloud(spark: SparkSession, data_dir: str, size: int = CLOUD_SI
     return WordCounts(directors, "director", stop_words(spark, data_dir), SELECTION, copies="count").cloud(size)
 
 
-def approx_top_plot_terms(spark: SparkSession, data_dir: str, share: float = 0.0015, error: float = 0.0004) -> DataFrame:
+def approx_top_plot_terms(
+    spark: SparkSession, data_dir: str, share: float = 0.0015, error: float = 0.0004
+) -> DataFrame:
     """Estimate the plot terms that make up `share` of all occurrences, each within `error` of the total."""
     films = cleaned_films(spark, data_dir, spread=True)
     return frequent_terms(films, "plot_summary", stop_words(spark, data_dir), share, error)

@@ -20,8 +20,9 @@ def _likelihood(k: str, n: str, x: str) -> str:
 
 
 # Expects `texts(cloud, text)`.
-CLOUDS = f"""steps AS (
-    FROM (SELECT cloud, unnest(ws) AS word, unnest(ws[2:]) AS following FROM (SELECT cloud, {_words("lower(text)")} AS ws FROM texts))
+CLOUDS = f"""split AS (SELECT cloud, {_words("lower(text)")} AS found FROM texts),
+steps AS (
+    FROM (SELECT cloud, unnest(found) AS word, unnest(found[2:]) AS following FROM split)
     WHERE word NOT IN {STOP_WORDS}
 ),
 raw_words AS (SELECT cloud, word AS term, count(*) AS uses FROM steps GROUP BY ALL),
@@ -30,7 +31,8 @@ raw_pairs AS (
     FROM steps WHERE following IS NOT NULL AND following NOT IN {STOP_WORDS} GROUP BY ALL
 ),
 words AS (
-    SELECT *, sum(uses) OVER (PARTITION BY cloud, merged)::BIGINT AS total, sum(uses) OVER (PARTITION BY cloud)::BIGINT AS n
+    SELECT *, sum(uses) OVER (PARTITION BY cloud, merged)::BIGINT AS total,
+        sum(uses) OVER (PARTITION BY cloud)::BIGINT AS n
     FROM ({_merged("raw_words")})
 ),
 pairs AS (SELECT cloud, merged AS phrase, sum(uses)::BIGINT AS c FROM ({_merged("raw_pairs")}) GROUP BY ALL),
@@ -69,13 +71,15 @@ WITH {_PLOTS},
 spelled AS (FROM (SELECT unnest({_words("text")}) AS word FROM texts) WHERE lower(word) NOT IN {STOP_WORDS}),
 merged AS (
     SELECT CASE
-        WHEN regexp_matches(lower(word), '[^s]s$') AND lower(word[:-2]) IN (SELECT lower(word) FROM spelled) THEN word[:-2]
+        WHEN regexp_matches(lower(word), '[^s]s$') AND lower(word[:-2]) IN (SELECT lower(word) FROM spelled)
+            THEN word[:-2]
         ELSE word
     END AS spelling
     FROM spelled
 ),
 counted AS (
-    SELECT lower(spelling) AS term, first(spelling ORDER BY uses DESC, spelling) AS display, sum(uses)::BIGINT AS frequency
+    SELECT lower(spelling) AS term, first(spelling ORDER BY uses DESC, spelling) AS display,
+        sum(uses)::BIGINT AS frequency
     FROM (SELECT spelling, count(*) AS uses FROM merged GROUP BY spelling)
     GROUP BY term
 )

@@ -112,7 +112,8 @@ GROUP BY y, m, g
 
 EXACT_DISTINCT_PEOPLE = f"""
 WITH {LISTED}, credits AS (SELECT movie_id, year, director, unnest(stars) AS star FROM listed)
-SELECT period, count(DISTINCT movie_id) AS film_count, count(DISTINCT director) AS directors, count(DISTINCT star) AS stars
+SELECT period, count(DISTINCT movie_id) AS film_count, count(DISTINCT director) AS directors,
+    count(DISTINCT star) AS stars
 FROM (SELECT unnest([year::VARCHAR, 'All']) AS period, * FROM credits)
 WHERE period IS NOT NULL
 GROUP BY period

@@ -52,7 +52,8 @@ scores AS (
     LEFT JOIN semantic USING (search_id, id)
 ),
 answers AS (
-    SELECT search_id, w, row_number() OVER (PARTITION BY search_id, w ORDER BY round(score, 6) DESC, id)::INT - 1 AS rank,
+    SELECT search_id, w,
+        row_number() OVER (PARTITION BY search_id, w ORDER BY round(score, 6) DESC, id)::INT - 1 AS rank,
         id AS films_id, title, score
     FROM scores
     QUALIFY rank BETWEEN 1 AND 5

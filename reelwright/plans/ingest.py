@@ -9,6 +9,7 @@ from reelwright.functions.numbers import displayed_count, whole_number
 from reelwright.operators.cleaning import REQUIRED_FIELDS
 from reelwright.operators.merging import last_per_key, new_rows, upsert
 from reelwright.operators.records import CrawlScope, conform, with_problems
+from reelwright.plans.inputs import workbook_files
 from reelwright.runtime import materialise, output_folder
 from reelwright.sources.database import Database, append_rows, embedded_database, read_query
 from reelwright.sources.listings import extract_records, split_listing
@@ -115,14 +116,14 @@ def upsert_ratings_and_votes(spark: SparkSession, data_dir: str, out_dir: str |
 
 def load_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the exported workbooks as typed films, and store a report of the unreadable files."""
-    sheets = materialise(read_sheets(read_table(spark, data_dir, "workbooks", spread=True)))
+    sheets = materialise(read_sheets(workbook_files(spark, data_dir)))
     StoredTable(spark, f"{output_folder(spark, out_dir)}/unreadable_workbooks").replace(unreadable_files(sheets))
     return sheet_films(sheets)
 
 
 def workbook_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per workbook whether it can be read, how many films it gives and how many lack a required field."""
-    workbooks = read_table(spark, data_dir, "workbooks", spread=True)
+    workbooks = workbook_files(spark, data_dir)
     return load_summary(workbooks, read_sheets(workbooks))
 
 

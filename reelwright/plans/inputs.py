@@ -10,7 +10,16 @@ from reelwright.operators.encoders import WordVectorEncoder
 from reelwright.operators.joins import lookup
 from reelwright.operators.modelling import LIST_DIMENSIONS, Dimension, with_member_names
 from reelwright.runtime import broadcast_if_small
+from reelwright.sources import files
 from reelwright.sources.tables import read_table
+from reelwright.sources.workbooks import scan_workbooks
+
+
+def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The .xlsx files in the folder `workbooks` if there is one, else the table of that name."""
+    if files.matching(spark, f"{data_dir}/workbooks"):
+        return scan_workbooks(spark, f"{data_dir}/workbooks")
+    return read_table(spark, data_dir, "workbooks", spread=True)
 
 
 def cleaned_films(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:

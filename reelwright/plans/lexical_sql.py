@@ -30,14 +30,18 @@ _DEFAULT = "valid AS (FROM (VALUES (0, 1, 'Sci-Fi, Action'), (0, 2, 'Velmira Tan
 SCORES = f"""asked AS ({weighing("valid", "search_id, pos")}),
 scores AS (
     SELECT search_id, id AS movie_id, title, coalesce(total, 0) / wishes AS score
-    FROM (SELECT search_id, count(*) AS wishes, unnest((SELECT list(id) FROM texts)) AS id FROM valid GROUP BY search_id)
+    FROM (
+        SELECT search_id, count(*) AS wishes, unnest((SELECT list(id) FROM texts)) AS id FROM valid GROUP BY search_id
+    )
     JOIN texts USING (id)
     LEFT JOIN (
-        SELECT search_id, id, sum(asked.weight * weights.weight) AS total FROM asked JOIN weights USING (term) GROUP BY ALL
+        SELECT search_id, id, sum(asked.weight * weights.weight) AS total
+        FROM asked JOIN weights USING (term) GROUP BY ALL
     ) USING (search_id, id)
 ),
 answers AS (
-    SELECT search_id, row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, movie_id)::INT - 1 AS rank,
+    SELECT search_id,
+        row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, movie_id)::INT - 1 AS rank,
         movie_id, title, score
     FROM scores
     QUALIFY rank BETWEEN 1 AND 5
@@ -45,7 +49,8 @@ answers AS (
 
 FEATURE_TERMS = f"""
 WITH {_TEXTS}
-SELECT id AS movie_id, text AS feature_text, [term FOR term IN {terms("text")} IF NOT list_contains(stops, term)] AS terms
+SELECT id AS movie_id, text AS feature_text,
+    [term FOR term IN {terms("text")} IF NOT list_contains(stops, term)] AS terms
 FROM (SELECT *, (SELECT coalesce(list(word), []) FROM lexicon WHERE is_stop) AS stops FROM texts)
 """
 
@@ -63,7 +68,8 @@ WITH {_INDEX}, {FIRST_RECORDS}, new_texts AS (SELECT record_id, {_TEXT} AS text
 
 FILM_KEYWORDS = f"""
 WITH {_INDEX}
-SELECT id AS movie_id, row_number() OVER (PARTITION BY id ORDER BY round(weight, 6) DESC, term)::INT AS rank, term, weight
+SELECT id AS movie_id, row_number() OVER (PARTITION BY id ORDER BY round(weight, 6) DESC, term)::INT AS rank,
+    term, weight
 FROM weights QUALIFY rank <= 5
 """
 

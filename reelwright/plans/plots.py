@@ -20,6 +20,7 @@ __all__ = [
     "embed_plots",
     "embed_plots_pretrained",
     "semantic_plot_search",
+    "build_plot_index",
     "approx_semantic_search",
     "plot_clusters",
     "suggest_genres",
@@ -48,15 +49,25 @@ def semantic_plot_search(spark: SparkSession, data_dir: str, k: int = 5, encoder
     return closest_plots(descriptions, plots, k).withColumnRenamed("id", "movie_id")
 
 
-def open_plot_index(spark: SparkSession, data_dir: str, out_dir: str | None, encoder: Encoder | None = None) -> PlotIndex:
-    """The plot index stored under `out_dir`, built first if it is absent."""
+def stored_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None, encoder: Encoder | None = None, rebuild: bool = False
+) -> PlotIndex:
+    """The plot index under `out_dir`, loaded after building it if it is absent or to be rebuilt."""
     stored = StoredSet(spark, f"{output_folder(spark, out_dir)}/plot_index")
-    if not stored.exists():
+    if rebuild or not stored.exists():
         encoder = encoder or lexicon_encoder(spark, data_dir)
         PlotIndex.fit(cleaned_plots(spark, data_dir), encoder).save(stored)
     return PlotIndex.load(stored, encoder)
 
 
+def build_plot_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder | None = None
+) -> DataFrame:
+    """Store the index of plot embeddings in place of any earlier one, and show how full each cell is."""
+    plots = stored_index(spark, data_dir, out_dir, encoder, rebuild=True).plots
+    return plots.groupBy("bucket").count().toDF("cell", "film_count")
+
+
 def approx_semantic_search(
     spark: SparkSession,
     data_dir: str,
@@ -66,7 +77,7 @@ def approx_semantic_search(
     encoder: Encoder | None = None,
 ) -> DataFrame:
     """Answer the saved plot descriptions from a stored index, reading only the `probes` nearest cells each."""
-    index = open_plot_index(spark, data_dir, out_dir, encoder)
+    index = stored_index(spark, data_dir, out_dir, encoder)
     return index.search(read_table(spark, data_dir, "searches"), k, probes).withColumnRenamed("id", "movie_id")
 
 

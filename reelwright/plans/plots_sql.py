@@ -14,7 +14,8 @@ scores AS (
         coalesce(list_dot_product(asked.embedding, plots.embedding) / nullif(asked.norm * plots.norm, 0), 0) AS score
     FROM ({embedding("descriptions", "search_id, pos", "text")}) asked JOIN plots ON asked.norm > 0
 )
-SELECT search_id, pos, row_number() OVER (PARTITION BY search_id, pos ORDER BY round(score, 6) DESC, movie_id)::INT AS rank,
+SELECT search_id, pos,
+    row_number() OVER (PARTITION BY search_id, pos ORDER BY round(score, 6) DESC, movie_id)::INT AS rank,
     movie_id, score
 FROM scores
 QUALIFY rank <= 5

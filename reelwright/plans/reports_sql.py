@@ -8,7 +8,10 @@ _FIGURES = r"""figures AS (
 
 RATING_HISTOGRAM = f"""
 WITH {_FIGURES},
-bins AS (SELECT b::INT AS bin, 0.5::DOUBLE * (b + 1) AS lower_edge, 0.5::DOUBLE * (b + 2) AS upper_edge FROM range(1, 19) t(b))
+bins AS (
+    SELECT b::INT AS bin, 0.5::DOUBLE * (b + 1) AS lower_edge, 0.5::DOUBLE * (b + 2) AS upper_edge
+    FROM range(1, 19) t(b)
+)
 SELECT bin, lower_edge, upper_edge, count(films_id) AS film_count
 FROM bins LEFT JOIN figures ON rating >= lower_edge AND (rating < upper_edge OR (bin = 18 AND rating = 10))
 GROUP BY bin, lower_edge, upper_edge
@@ -42,7 +45,8 @@ genres AS (
     GROUP BY star_id
 ),
 totals AS (
-    SELECT star_id, star, count(*) AS film_count, coalesce(sum(votes), 0)::BIGINT AS total_votes, avg(rating) AS mean_rating
+    SELECT star_id, star, count(*) AS film_count, coalesce(sum(votes), 0)::BIGINT AS total_votes,
+        avg(rating) AS mean_rating
     FROM credits JOIN star_names USING (star_id)
     WHERE star <> 'Unknown'
     GROUP BY star_id, star

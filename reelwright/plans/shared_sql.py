@@ -54,7 +54,8 @@ def embedding(texts: str, key: str, text: str) -> str:
         SELECT {key}, place, avg(number::DOUBLE) AS mean
         FROM (SELECT {key}, unnest({terms(text)}) AS word FROM {texts})
         JOIN (
-            SELECT word, unnest(vector) AS number, generate_subscripts(vector, 1) AS place FROM lexicon WHERE NOT is_stop
+            SELECT word, unnest(vector) AS number, generate_subscripts(vector, 1) AS place
+            FROM lexicon WHERE NOT is_stop
         ) USING (word)
         GROUP BY {key}, place
     )

@@ -32,22 +32,22 @@ DIALOG_FIELDS = {
 }
 
 
-def _describe_items(pages: DataFrame, describe: Callable[[Element], dict], columns: str) -> DataFrame:
+def _describe_items(pages: DataFrame, items: Selector, describe: Callable[[Element], dict], columns: str) -> DataFrame:
     """One row per result item: page_id, pos from 1, and the `columns` that `describe` fills."""
     result_type = ArrayType(StructType.fromDDL(columns))
     arrow_type = to_arrow_type(result_type)
-    items = Selector(RESULT_ITEM)
 
     @F.arrow_udf(result_type)
     def result_items(html: pa.Array) -> pa.Array:
-        return pa.array([[describe(item) for item in items.find(parse_page(page.as_py()))] for page in html], arrow_type)
+        trees = (parse_page(page.as_py()) for page in html)
+        return pa.array([[describe(item) for item in items.find(tree)] for tree in trees], arrow_type)
 
     return pages.select("page_id", F.posexplode(result_items("html")).alias("pos", "item")).select(
         "page_id", (F.col("pos") + 1).alias("pos"), "item.*"
     )
 
 
-def split_listing(pages: DataFrame) -> DataFrame:
+def split_listing(pages: DataFrame, item_selector: str = RESULT_ITEM) -> DataFrame:
     """The result items of each page, with their heading, markup and whether they have a dialog."""
     headings, dialogs = Selector("h3"), Selector(DIALOG)
 
@@ -58,10 +58,13 @@ def split_listing(pages: DataFrame) -> DataFrame:
             "item_html": markup_of(item),
         }
 
-    return _describe_items(pages, describe, "heading string, has_dialog boolean, item_html string")
+    columns = "heading string, has_dialog boolean, item_html string"
+    return _describe_items(pages, Selector(item_selector), describe, columns)
 
 
-def extract_texts(pages: DataFrame, item_fields: Mapping[str, str], dialog_fields: Mapping[str, str]) -> DataFrame:
+def extract_texts(
+    pages: DataFrame, item_fields: Mapping[str, str], dialog_fields: Mapping[str, str], item_selector: str = RESULT_ITEM
+) -> DataFrame:
     """Per result item and named selector, the texts of all matches in the item or in its dialog."""
     dialogs = Selector(DIALOG)
     in_item = {name: Selector(css) for name, css in item_fields.items()}
@@ -73,7 +76,8 @@ def extract_texts(pages: DataFrame, item_fields: Mapping[str, str], dialog_field
     def describe(item: Element) -> dict:
         return texts([item], in_item) | texts(dialogs.find(item)[:1], in_dialog)
 
-    return _describe_items(pages, describe, ", ".join(f"{name} array<string>" for name in [*in_item, *in_dialog]))
+    columns = ", ".join(f"{name} array<string>" for name in [*in_item, *in_dialog])
+    return _describe_items(pages, Selector(item_selector), describe, columns)
 
 
 def extract_records(pages: DataFrame) -> DataFrame:

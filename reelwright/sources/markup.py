@@ -73,10 +73,10 @@ class Selector:
     def __init__(self, css: str) -> None:
         if not css or re.sub(self._STEP, "", css):
             raise ValueError(f"Unsupported selector: {css!r}")
-        self.steps = [
-            _Step(bool(direct), tag, set(classes.split(".")[1:]), re.findall(r'([\w-]+)="?([^\]"]+)', tests), int(nth or 0))
-            for direct, tag, classes, tests, nth in re.findall(self._STEP, css)
-        ]
+        self.steps = []
+        for direct, tag, classes, tests, nth in re.findall(self._STEP, css):
+            attributes = re.findall(r'([\w-]+)="?([^\]"]+)', tests)
+            self.steps.append(_Step(bool(direct), tag, set(classes.split(".")[1:]), attributes, int(nth or 0)))
 
     def find(self, root: Element) -> list[Element]:
         """The matching descendants of `root` in document order."""

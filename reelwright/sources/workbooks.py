@@ -41,7 +41,9 @@ def read_sheets(workbooks: DataFrame, columns: Sequence[str] = FILM_COLUMNS) ->
     A file that can't be read gives a single row instead, with its `error` and no `row_no`.
     """
     cells = ", ".join(f"`{name}`: struct<text: string, is_number: boolean>" for name in columns)
-    schema = StructType.fromDDL(f"workbook_id bigint, file_name string, error string, row_no int, cells struct<{cells}>")
+    schema = StructType.fromDDL(
+        f"workbook_id bigint, file_name string, error string, row_no int, cells struct<{cells}>"
+    )
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,7 +54,8 @@ def _agree(left, right):
 
 def _sort_key(row):
     values = [row[name] for name in sorted(row)]
-    return repr([v for v in values if not isinstance(v, float)]), repr([round(v, 6) for v in values if isinstance(v, float)])
+    exact = [value for value in values if not isinstance(value, float)]
+    return repr(exact), repr([round(value, 6) for value in values if isinstance(value, float)])
 
 
 def assert_same_rows(actual, expected):
@@ -101,6 +102,7 @@ def workbook_file(sheet_rows, shared_strings=""):
     """An .xlsx file whose first sheet has the given <row> markup and is stored as sheet2.xml."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    notes = sheet([["Title"], ["A note"]])
     parts = {
         "xl/workbook.xml": f'<workbook {main} xmlns:r="{links}"><sheets>'
         '<sheet name="Films" sheetId="2" r:id="b"/><sheet name="Notes" sheetId="1" r:id="a"/></sheets></workbook>',
@@ -108,7 +110,7 @@ def workbook_file(sheet_rows, shared_strings=""):
         f'<Relationship Id="a" Type="{links}/worksheet" Target="worksheets/sheet1.xml"/>'
         f'<Relationship Id="b" Type="{links}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
         f'<Relationship Id="c" Type="{links}/sharedStrings" Target="sharedStrings.xml"/></Relationships>',
-        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{sheet([['Title'], ['A note']])}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{notes}</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {main}>{shared_strings}</sst>",
     }

@@ -106,7 +106,7 @@ _PAGES = [
     + result_item("", facts=["TBA", "2h", "Unrated"], rating="7.25").removesuffix("</div></div></li>"),
 ]
 
-_HEADER = ["Title", "Year", "MPAA", "Genres", "Rating", "Director", "Stars", "Plot_Summary", "Votes", "Duration_In_Minutes"]
+_HEADER = "Title Year MPAA Genres Rating Director Stars Plot_Summary Votes Duration_In_Minutes".split()
 
 _FULL_WORKBOOK = workbook_file(
     sheet(
@@ -168,6 +168,8 @@ _SELECTIONS = [
     (["All"], ["All"], None),
 ]
 
+_GENRES = {1: "Drama", 2: "Sci-Fi", 3: "", 4: None, 5: "Unused"}
+_STARS = {1: "Ann", 2: "Bo", 3: "Velmira Tandrosk", 4: "Unknown", 5: "", 6: None, 7: "ann", 40: "Solo"}
 _GENRE_LINKS = [*((film, 1) for film in range(1, 12)), (1, 1), (1, 2), (2, 2), (3, 3), (4, 4), (13, 4), (5, 77)]
 _STAR_LINKS = [(1, 1), (1, 2), (1, 2), (1, 3), (2, 1), (2, 2), (3, 3), (3, 4), (3, 5), (3, 6), (3, 7), (4, 40), (5, 77)]
 _BROKEN_LINKS = [(99, 1), (99, 7), (98, 77), (None, 1), (6, None)]
@@ -181,21 +183,19 @@ TABLES = {
     ],
     "workbooks": [{"workbook_id": n, "file_name": f"{n}.xlsx", "content": file} for n, file in enumerate(_WORKBOOKS)],
     "films": [
-        {"films_id": n, "title": title, "rating": rating, "minutes": minutes, "plot_summary": plot, "votes": n % 3 or None}
-        for n, (rating, minutes, plot, title) in zip(range(1, 23), _FILM_FIGURES)
+        {"films_id": n, "votes": n % 3 or None, **dict(zip(("rating", "minutes", "plot_summary", "title"), figures))}
+        for n, figures in zip(range(1, 23), _FILM_FIGURES)
     ],
     "films_genres": [
         {"films_genres_id": n, "films_id": film, "genre_id": genre}
         for n, (film, genre) in enumerate(_GENRE_LINKS + _BROKEN_LINKS)
     ],
     "films_stars": [
-        {"films_stars_id": n, "films_id": film, "star_id": star} for n, (film, star) in enumerate(_STAR_LINKS + _BROKEN_LINKS)
-    ],
-    "genre_names": [{"genre_id": n, "genre": name} for n, name in enumerate(["Drama", "Sci-Fi", "", None, "Unused"], 1)],
-    "star_names": [
-        {"star_id": n, "star": name}
-        for n, name in {1: "Ann", 2: "Bo", 3: "Velmira Tandrosk", 4: "Unknown", 5: "", 6: None, 7: "ann", 40: "Solo"}.items()
+        {"films_stars_id": n, "films_id": film, "star_id": star}
+        for n, (film, star) in enumerate(_STAR_LINKS + _BROKEN_LINKS)
     ],
+    "genre_names": [{"genre_id": n, "genre": name} for n, name in _GENRES.items()],
+    "star_names": [{"star_id": n, "star": name} for n, name in _STARS.items()],
     "lexicon": [
         *({"word": word, "is_stop": True} for word in ("a", "the", "and", "in", "it")),
         *({"word": word, "is_stop": False, "vector": list(vector)} for word, vector in zip(_WORDS, _VECTORS)),

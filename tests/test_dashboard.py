@@ -30,7 +30,8 @@ def test_a_displayed_mean_is_rounded_half_up_and_only_once(spark):
     # The first mean is 7.049999, which would become 7.1 by way of five decimals.
     sums = [(1, Decimal("704999.9"), 100_000), (2, Decimal("14.5"), 2)]
     totals = literal_frame(spark, sums, "id int, rating_sum decimal(13,1), rating_count bigint")
-    assert tuples(totals.groupBy("id").agg(mean("rating", "decimal(3,1)"))) == [(1, Decimal("7.0")), (2, Decimal("7.3"))]
+    means = totals.groupBy("id").agg(mean("rating", "decimal(3,1)"))
+    assert tuples(means) == [(1, Decimal("7.0")), (2, Decimal("7.3"))]
 
 
 def test_selections_too_many_to_broadcast_match_the_same_films(spark, odd_dir, monkeypatch):
@@ -87,5 +88,6 @@ def test_page_rank_is_the_same_whichever_casts_count_as_large(spark, monkeypatch
 
 
 def test_a_huge_cast_is_not_expanded_into_pairs(spark):
-    ranks = centrality.CostarGraph(spark.range(100_000).selectExpr("0L AS films_id", "id AS star_id")).page_rank(iterations=2)
+    one_film = spark.range(100_000).selectExpr("0L AS films_id", "id AS star_id")
+    ranks = centrality.CostarGraph(one_film).page_rank(iterations=2)
     assert ranks.where("costars = 99999 AND abs(centrality * 100000 - 1) < 1e-9").count() == 100_000

@@ -65,8 +65,8 @@ def model_dir(tmp_path):
 
 
 def test_a_transformer_pools_every_token_and_no_padding(spark, model_dir):
-    texts = literal_frame(spark, [(1, "pilot"), (2, "pilot " * 7 + "thief"), (3, None)], "id int, text string").coalesce(1)
-    encoded = encoders.TransformerEncoder(model_dir, dimension=3, window=2).encode(texts, "text")
+    texts = literal_frame(spark, [(1, "pilot"), (2, "pilot " * 7 + "thief"), (3, None)], "id int, text string")
+    encoded = encoders.TransformerEncoder(model_dir, dimension=3, window=2).encode(texts.coalesce(1), "text")
     assert tuples(encoded.select("id", "embedding")) == [(1, [0, 1, 0]), (2, [0, 0.875, 0.125]), (3, [0, 0, 0])]
 
 

@@ -29,6 +29,13 @@ def test_the_plot_index_reaches_its_recall_with_true_scores(spark, data_dir):
     assert np.mean([score >= fifth[search, pos] - 1e-6 for search, pos, _, _, score in found]) >= 0.9
 
 
+def test_the_plot_index_files_every_film_once_under_its_nearest_centre(spark, odd_dir, out_dir):
+    sizes = dict(plots.build_plot_index(spark, odd_dir, out_dir).collect())
+    _, points = Features(odd_dir).movie_plots()
+    centres = plots.stored_index(spark, odd_dir, out_dir).centres
+    assert sizes == Counter(squared_distances(points, centres).argmin(axis=1))
+
+
 def squared_distances(points, centres):
     return np.maximum(1 - 2 * points @ centres.T + (centres**2).sum(axis=1), 0)
 
@@ -53,7 +60,8 @@ def test_clusters_are_settled_and_as_tight_as_plain_k_means(spark, data_dir, out
     assert np.allclose(distances, np.linalg.norm(points - centres[clusters], axis=1))
     assert np.mean(squared_distances(points, centres).min(axis=1) >= distances**2 - 1e-9) >= 0.98
     assert (distances**2).sum() <= 1.1 * np.median([plain_k_means_error(points, seed) for seed in range(3)]) + 1e-9
-    assert len({(*point.round(9), cluster) for point, cluster in zip(points, clusters)}) == len(np.unique(points.round(9), axis=0))
+    distinct, same_as = np.unique(points.round(9), axis=0, return_inverse=True)
+    assert len(set(zip(same_as, clusters))) == len(distinct)
 
 
 def labels_of(film):
@@ -62,7 +70,8 @@ def labels_of(film):
 
 def split_by_year(data_dir):
     films = [film for film in read_records(data_dir, "movies") if film["plot_summary"]]
-    training = {film["movie_id"]: film for film in films if labels_of(film) and film["year"] is not None and film["year"] < 2023}
+    older = [film for film in films if film["year"] is not None and film["year"] < 2023]
+    training = {film["movie_id"]: film for film in older if labels_of(film)}
     return training, {film["movie_id"]: film for film in films if film["movie_id"] not in training}
 
 

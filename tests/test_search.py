@@ -34,7 +34,8 @@ def stop_list(spark):
 
 @pytest.fixture(scope="module")
 def encoder(spark):
-    return WordVectorEncoder(literal_frame(spark, WORD_VECTORS.items(), "word string, vector array<float>"), dimension=2)
+    vectors = literal_frame(spark, WORD_VECTORS.items(), "word string, vector array<float>")
+    return WordVectorEncoder(vectors, dimension=2)
 
 
 @pytest.fixture(scope="module")
@@ -112,10 +113,8 @@ def test_stored_indexes_answer_without_the_source_tables(spark, odd_dir, out_dir
     hybrid.build_hybrid_index(spark, data_dir, out_dir)
     write_tables(data_dir, **{name: [] for name in TABLES})
 
-    by_keywords = LexicalIndex.load(StoredSet(spark, f"{out_dir}/lexical_index")).recommend(lexical.DEFAULT_SEARCH)
-    by_both = HybridIndex.load(StoredSet(spark, f"{out_dir}/hybrid_index")).recommend(hybrid.DEFAULT_SEARCH)
-    for answers, key, sql in (by_keywords, "movie_id", lexical_sql), (by_both, "films_id", hybrid_sql):
-        assert_same_rows(records(answers.withColumnRenamed("id", key)), run_sql(odd_dir, sql.RECOMMENDATIONS))
+    for job, sql in (lexical.recommend_lexical, lexical_sql), (hybrid.recommend_hybrid, hybrid_sql):
+        assert_same_rows(records(job(spark, data_dir, out_dir)), run_sql(odd_dir, sql.RECOMMENDATIONS))
 
 
 def test_conditions_with_an_unknown_field_are_reported(spark, odd_dir, out_dir):
@@ -139,7 +138,7 @@ def test_searches_too_many_to_broadcast_get_the_same_answers(spark, odd_dir, mon
     assert_same_rows(records(job(spark, odd_dir)), run_sql(odd_dir, sql))
 
 
-def test_recommenders_are_judged_by_the_links(spark):
+def test_recommenders_are_checked_against_the_links(spark):
     searches = one_search(spark, {"Genres": "war, Drama", "Stars": "Ann"})
     facts = [(1, "genres", "war"), (1, "genres", "drama"), (2, "genres", "drama"), (3, "stars", "ann")]
     answers = [(False, 0, False, 1), (False, 0, False, 3), (True, 0, False, 1), (True, 0, False, 2)]

@@ -11,7 +11,6 @@ from reelwright.operators.facets import Selection
 from reelwright.plans import clouds_sql, ingest, lexical_sql, pages, shared_sql
 from reelwright.sources.sheets import first_sheet
 from reelwright.sources.store import StoredTable
-from reelwright.sources.workbooks import read_sheets, scan_workbooks, sheet_films, unreadable_files
 from tests.helpers import assert_same_rows, read_records, records, run_sql, sheet, tuples, workbook_file
 
 
@@ -50,14 +49,16 @@ def test_the_load_report_covers_every_file(spark, odd_dir):
     ]
 
 
-def test_a_folder_of_files(spark, tmp_path):
-    (tmp_path / "good.xlsx").write_bytes(workbook_file(sheet([["Title"], ["One"]])))
+def test_a_folder_of_files(spark, tmp_path, out_dir):
+    folder = tmp_path / "workbooks"
+    folder.mkdir()
+    (folder / "good.xlsx").write_bytes(workbook_file(sheet([["Title"], ["One"]])))
     # Made up for the test: a sheet that breaks off after a good row.
-    (tmp_path / "bad.xlsx").write_bytes(workbook_file(sheet([["Title"], ["Lost"]]) + "<row><c>"))
-    (tmp_path / "notes.txt").write_text("not a workbook")
-    sheets = read_sheets(scan_workbooks(spark, str(tmp_path)))
-    assert tuples(sheet_films(sheets).select("title")) == [("One",)]
-    assert [row.file_name.rsplit("/")[-1] for row in unreadable_files(sheets).collect()] == ["bad.xlsx"]
+    (folder / "bad.xlsx").write_bytes(workbook_file(sheet([["Title"], ["Lost"]]) + "<row><c>"))
+    (folder / "notes.txt").write_text("not a workbook")
+    assert tuples(ingest.load_workbooks(spark, str(tmp_path), out_dir).select("title")) == [("One",)]
+    (unreadable,) = StoredTable(spark, f"{out_dir}/unreadable_workbooks").read().collect()
+    assert unreadable.file_name.endswith("/bad.xlsx")
 
 
 def rows_by_pattern(workbook):
@@ -72,7 +73,8 @@ def rows_by_pattern(workbook):
     largest = max((text for name, text in parts.items() if "worksheets/" in name), key=len)
     grid = defaultdict(dict)
     for column, row, kind, body in re.findall(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', largest, re.S):
-        grid[int(row)][column] = shared[int(plain(body))] if '"s"' in kind else plain(body).removesuffix("" if kind else ".0")
+        value = plain(body) if kind else plain(body).removesuffix(".0")
+        grid[int(row)][column] = shared[int(value)] if '"s"' in kind else value
     header = {name: column for column, name in grid.pop(1).items()}
     for number, cells in grid.items():
         yield workbook["workbook_id"], number, *(cells.get(header[name]) for name in ("Title", "Plot_Summary", "Votes"))
@@ -146,10 +148,11 @@ def test_insights_page(spark, data_dir):
     minutes = [film["minutes"] for film in selected if film["minutes"] is not None]
     bands = Counter("short" if length < 90 else "long" if length > 120 else "middle" for length in minutes)
     votes = {name: sum(film["votes"] or 0 for film in group) for name, group in grouped(selected, "director").items()}
+    ratings = {genre: mean(group, "rating") for genre, group in grouped(films, "genres").items()}
     panels = {
         "top_mpaa": best([(mpaa, len(group)) for mpaa, group in grouped(selected, "mpaa").items()], 5),
         "minutes_by_mpaa": best([(mpaa, mean(group, "minutes")) for mpaa, group in grouped(selected, "mpaa").items()]),
-        "top_rated_genres": best([(name, mean(group, "rating")) for name, group in grouped(films, "genres").items()], 10),
+        "top_rated_genres": best(ratings.items(), 10),
         "duration_bands": [(band, bands[band]) for band in ("short", "middle", "long")],
         "top_directors": best(votes.items(), 10),
         "top_titles": best([(film["title"], film["votes"]) for film in selected if film["title"] is not None], 10),
@@ -173,6 +176,7 @@ def test_recommendation_page(spark, data_dir):
         {shared_sql.TFIDF}, {lexical_sql.SCORES}
         SELECT rank, unnest(movie_id), title, score FROM answers"""
     form = [{"search_id": 0, "pos": pos, "text": text} for pos, text in enumerate(pages.DEFAULT_FORM.values()) if text]
-    expected = run_sql(data_dir, sql, loaded=ingest.load_workbooks(spark, data_dir).toArrow(), valid=pa.Table.from_pylist(form))
+    loaded = ingest.load_workbooks(spark, data_dir).toArrow()
+    expected = run_sql(data_dir, sql, loaded=loaded, valid=pa.Table.from_pylist(form))
     assert len(expected) == 5
     assert_same_rows(records(pages.recommendation_page(spark, data_dir)), expected)
