@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -51,33 +52,52 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in _MODULES for name in module.__all__
 }
 
-_READERS_BY_DEFAULT: dict[type, Callable[[str], object]] = {
-    int: int,
-    float: float,
-    str: str,
-    datetime: datetime.fromisoformat,
-    Mapping: json.loads,
-    tuple: json.loads,
-    Selection: lambda text: Selection(**json.loads(text)),
+
+def json_text(text: str) -> object:
+    """A list or mapping written as JSON."""
+    return json.loads(text)
+
+
+def selection(text: str) -> Selection:
+    """A JSON object with any of the lists years, mpaas and genres."""
+    return Selection(**json.loads(text))
+
+
+def timestamp(text: str) -> datetime:
+    """A time in ISO format."""
+    return datetime.fromisoformat(text)
+
+
+# How to read a parameter, by the first word of its annotation. Others can only be passed in Python.
+_READERS = {
+    "int": int,
+    "float": float,
+    "str": str,
+    "datetime": timestamp,
+    "Mapping": json_text,
+    "Sequence": json_text,
+    "tuple": json_text,
+    "Selection": selection,
 }
-_READERS_BY_ANNOTATION = {"str": str, "str | None": str, "int | None": int, "datetime": datetime.fromisoformat}
+
+
+def _as_typed(default: object) -> str:
+    return default.isoformat() if isinstance(default, datetime) else json.dumps(default, default=vars)
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """Ask for the folder that the job reads, and offer each parameter that can be written as text or JSON."""
+    """Ask for the folder that the job reads, and offer each parameter that can be written as text."""
     _, folder, *parameters = inspect.signature(job).parameters.values()
     command.add_argument(folder.name, help="the folder to read")
     for parameter in parameters:
-        readers = (read for kind, read in _READERS_BY_DEFAULT.items() if isinstance(parameter.default, kind))
-        read = next(readers, _READERS_BY_ANNOTATION.get(parameter.annotation))
-        if read:
+        if read := _READERS.get(re.match(r"\w+", parameter.annotation)[0]):
             required = parameter.default is parameter.empty
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 type=read,
                 required=required,
                 default=argparse.SUPPRESS,
-                help=None if required or parameter.default is None else f"default: {parameter.default}",
+                help=None if required or parameter.default is None else f"default: {_as_typed(parameter.default)}",
             )
 
 

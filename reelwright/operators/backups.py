@@ -149,7 +149,7 @@ class BackupArchive:
     def _latest_full(self, as_of: datetime) -> str:
         for entry in self._usable(FULL, as_of):
             return entry.backup_name
-        raise NoBackup(f"{self.root} has no full backup up to {as_of}")
+        raise NoBackup(f"{self.root} has no usable full backup")
 
     def _expire(self, name: str) -> list[str]:
         folder = self._folder(name)

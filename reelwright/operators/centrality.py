@@ -56,7 +56,7 @@ class CostarGraph:
         casts = members.select("circle", F.explode("films").alias("films_id")).distinct()
         links = casts.join(casts.withColumnRenamed("circle", "linked_circle"), "films_id")
         self._circles = members.select("star_id", "circle")
-        self._circle_links = materialise(links.select("circle", "linked_circle").distinct())
+        self._circle_links = broadcast_if_small(links.select("circle", "linked_circle").distinct())
 
     def _outside_circles(self, edges: DataFrame) -> DataFrame:
         """The edges between stars who don't also share a large cast."""

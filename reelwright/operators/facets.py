@@ -50,13 +50,13 @@ def per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
         values = F.when(F.array_contains(ticked, ALL), F.lit([ALL])).otherwise(F.array_distinct(ticked))
         filed = filed.withColumn(key, F.explode(values)).drop(ticked)
 
-    def with_all(values: Column) -> Column:
-        return F.array_append(F.array_remove(values, ALL), ALL)
+    def itself_and_all(value: Column) -> Column:
+        return F.explode(F.array(F.nullif(value, F.lit(ALL)), F.lit(ALL)))
 
     lookups = (
-        rows.select("*", F.posexplode(with_all(F.col("genres"))).alias("_place", "_genre"))
-        .withColumn("_year", F.explode(with_all(F.array(F.col("year").cast("string")))))
-        .withColumn("_mpaa", F.explode(with_all(F.array("mpaa"))))
+        rows.select("*", F.posexplode(F.array_append(F.array_remove("genres", ALL), ALL)).alias("_place", "_genre"))
+        .withColumn("_year", itself_and_all(F.col("year").cast("string")))
+        .withColumn("_mpaa", itself_and_all(F.col("mpaa")))
     )
     # A row with several ticked genres finds the selection through each, and only the first counts.
     is_first = f"_genre = '{ALL}' OR _place = 0 OR NOT arrays_overlap(slice(genres, 1, _place), _ticked)"

@@ -13,7 +13,7 @@ from reelwright.functions.lists import joined_names, split_list
 from reelwright.operators.joins import lookup
 from reelwright.operators.ranking import number_in_order, reserve_ids
 from reelwright.runtime import literal_frame
-from reelwright.sources.store import Edition, StoredSet
+from reelwright.sources.store import Edition, StoredSet, scratch_table
 
 FACT_FIELDS = ("title", "year", "duration", "rating", "plot_summary", "votes", "minutes")
 
@@ -111,27 +111,35 @@ def members_ignoring_case(films: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def number_films(films: DataFrame, key: Sequence[str], bridged: Sequence[Dimension] = ()) -> DataFrame:
+def outline(films: DataFrame, key: Sequence[str], dimensions: Sequence[Dimension]) -> DataFrame:
+    """Just each film's unique `key`, as the struct `film_key`, and its fields for the `dimensions`.
+
+    Numbering and linking take several passes, and these shouldn't have to read the plots.
+    """
+    return scratch_table(films.select(F.struct(*key).alias("film_key"), *(each.table for each in dimensions)))
+
+
+def number_films(outlined: DataFrame, bridged: Sequence[Dimension] = ()) -> DataFrame:
     """Add `films_id` and, per `bridged` dimension, the id of the film's first link."""
     links = {dimension.bridge_key: F.size(dimension.entries()) for dimension in bridged}
-    return reserve_ids(films, key, {"films_id": F.lit(1), **links})
+    return reserve_ids(outlined, ["film_key"], {"films_id": F.lit(1), **links})
 
 
-def with_dimension_keys(films: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `mpaa_id` and `director_id`, and widen the rating as the fact table holds it."""
+def with_keys(films: DataFrame, numbered: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `films_id`, `mpaa_id` and `director_id`, and widen the rating as the fact table holds it."""
     for dimension in SCALAR_DIMENSIONS:
-        films = lookup(films, tables[dimension.table], dimension.member, "films_id", "left")
-    return films.withColumn("rating", F.col("rating").cast("double"))
+        numbered = lookup(numbered, tables[dimension.table], dimension.member, "films_id", "left")
+    key = F.struct(*numbered.select("film_key.*").columns)
+    facts = films.withColumns({"film_key": key, "rating": F.col("rating").cast("double")})
+    return facts.join(numbered.select("film_key", "films_id", MPAA.key, DIRECTOR.key), "film_key")
 
 
-def link_films(numbered: DataFrame, dimension: Dimension, members: DataFrame, *carry: str) -> DataFrame:
-    """One row per list entry, repeats included: link id, films_id, member id, `carry`, member."""
-    entries = numbered.select(
-        dimension.bridge_key, "films_id", *carry, F.posexplode(dimension.entries()).alias("pos", dimension.member)
-    )
+def link_films(numbered: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """One row per list entry, repeats included: link id, films_id, member id, film_key and the member."""
+    entries = numbered.select("*", F.posexplode(dimension.entries()).alias("pos", dimension.member))
     link_id = (F.col(dimension.bridge_key) + F.col("pos")).alias(dimension.bridge_key)
     links = lookup(entries, members, dimension.member, "films_id")
-    return links.select(link_id, "films_id", dimension.key, *carry, dimension.member)
+    return links.select(link_id, "films_id", dimension.key, "film_key", dimension.member)
 
 
 def measure_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -177,12 +185,13 @@ def write_model(films: DataFrame, key: Sequence[str], target: StoredSet, label:
     don't hold, `BrokenModel` is raised and the earlier model stays current.
     """
     with target.replacing(label) as edition:
-        tables = write_dimensions(films, DIMENSIONS, edition)
-        numbered = number_films(films, key, LIST_DIMENSIONS)
-        fact = with_dimension_keys(numbered, tables).select("films_id", MPAA.key, DIRECTOR.key, *FACT_FIELDS)
+        outlined = outline(films, key, DIMENSIONS)
+        tables = write_dimensions(outlined, DIMENSIONS, edition)
+        numbered = number_films(outlined, LIST_DIMENSIONS)
+        fact = with_keys(films, numbered, tables).select("films_id", MPAA.key, DIRECTOR.key, *FACT_FIELDS)
         bridges = {
-            dimension.bridge: link_films(numbered, dimension, tables[dimension.table]).drop(dimension.member)
-            for dimension in LIST_DIMENSIONS
+            each.bridge: link_films(numbered, each, tables[each.table]).drop("film_key", each.member)
+            for each in LIST_DIMENSIONS
         }
         tables |= edition.write({"films": fact, **bridges})
         _require_sound(tables, edition.table("integrity").replace(measure_integrity(tables)))

@@ -7,6 +7,7 @@ valid ones. A field only decides how its text is read, not where in a film it mu
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ LEXICAL_FIELDS = ("title", "genres", "stars", "director", "plot_summary")
 HYBRID_FIELDS = ("title", "genres", "stars", "plot_summary")
 PLOT_FIELD = "plot_summary"
 
+logger = logging.getLogger(__name__)
+
 
 def full_text() -> Column:
     """All five text fields of a film whose genres and stars are lists."""
@@ -44,8 +47,11 @@ def credits_text() -> Column:
     return space_joined(F.col("title"), F.col("genres"), F.col("stars"))
 
 
-def one_search(spark: SparkSession, conditions: Mapping[str, str]) -> DataFrame:
-    """A table of searches that holds just this one."""
+def one_search(spark: SparkSession, conditions: Mapping[str, str], fields: Sequence[str] = LEXICAL_FIELDS) -> DataFrame:
+    """A table of searches that holds just this one. Warns of conditions that name none of `fields`."""
+    for label in conditions:
+        if label.strip().replace(" ", "_").lower() not in fields:
+            logger.warning("Ignoring the condition %r; the fields are %s", label, ", ".join(fields))
     listed = [{"field": field, "text": text} for field, text in conditions.items()]
     return literal_frame(spark, [(0, None, listed)], TABLES["searches"])
 
@@ -199,7 +205,7 @@ class HybridIndex:
 
     def recommend(self, conditions: Mapping[str, str], top_n: int = TOP_N, skip: int = SKIP) -> DataFrame:
         """(rank, id, title, score) for one search."""
-        answers = self.recommend_all(one_search(self.films.sparkSession, conditions), top_n, skip)
+        answers = self.recommend_all(one_search(self.films.sparkSession, conditions, HYBRID_FIELDS), top_n, skip)
         return answers.drop("search_id", "lexical_weight")
 
     def recommend_all(

@@ -18,6 +18,8 @@ from reelwright.sources.store import StoredSet
 MAX_CELLS = 4096
 DESCRIPTION_KEY = ["search_id", "pos"]
 
+_SHARDS_PER_CELL = 16
+
 
 def plot_descriptions(searches: DataFrame, encoder: Encoder) -> DataFrame:
     """The searches' plot conditions that the encoder makes something of, embedded."""
@@ -58,10 +60,11 @@ class PlotIndex:
         return cls(encoder or load_encoder(edition), centres, edition.read("plots"))
 
     def save(self, target: StoredSet) -> None:
-        """Replace the index at `target`. Cells are stored together, and a large one over many files."""
+        """Replace the index at `target`. A cell lies in a few runs of rows, so a scan can skip the rest."""
         encoder_settings, encoder_tables = self.encoder.stored_form()
         centres = clustering.centres_frame(self.plots.sparkSession, self.centres)
-        plots = self.plots.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        sharded = self.plots.withColumn("shard", F.pmod(F.hash("id"), F.lit(_SHARDS_PER_CELL)))
+        plots = sharded.hint("rebalance", "bucket", "shard").drop("shard").sortWithinPartitions("bucket")
         with target.replacing() as edition:
             edition.write({"centres": centres, "plots": plots, **encoder_tables})
             edition.properties.update(encoder=encoder_settings)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from reelwright.functions.text import cloud_words, search_terms, singular, without_last_letter
 from reelwright.operators.joins import lookup
 from reelwright.operators.ranking import top_k
-from reelwright.runtime import fetch_if_small, materialise, output_folder
-from reelwright.sources.store import StoredTable
+from reelwright.runtime import broadcast_if_small, fetch_if_small, materialise
+from reelwright.sources.store import scratch_table
 
 CLOUD_SIZE = 200
 PHRASE_THRESHOLD = 30.0
@@ -107,8 +107,8 @@ class WordCounts:
         self._steps = materialise(grouped.agg(F.sum("copies").alias("count")))
 
         words, totals = self._merged("word"), self._steps.groupBy(*by).agg(F.sum("count").alias("total"))
-        words = words.join(totals, self.by) if by else words.withColumn("total", totals.scalar())
-        self._words = StoredTable(rows.sparkSession, output_folder(rows.sparkSession)).replace(words)
+        words = words.join(broadcast_if_small(totals), self.by) if by else words.withColumn("total", totals.scalar())
+        self._words = scratch_table(words)
 
     def _merged(self, column: str, *within: str) -> DataFrame:
         """(stem, term, frequency) of the words in `column`. A plural keeps its s if no singular occurs."""

@@ -13,7 +13,7 @@ from reelwright.plans.inputs import workbook_files
 from reelwright.runtime import materialise, output_folder
 from reelwright.sources.database import Database, append_rows, embedded_database, read_query
 from reelwright.sources.listings import extract_records, split_listing
-from reelwright.sources.store import StoredSet, StoredTable
+from reelwright.sources.store import StoredSet, StoredTable, scratch_table
 from reelwright.sources.tables import read_table
 from reelwright.sources.workbooks import load_summary, read_sheets, sheet_films, unreadable_files
 
@@ -116,7 +116,7 @@ def upsert_ratings_and_votes(spark: SparkSession, data_dir: str, out_dir: str |
 
 def load_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the exported workbooks as typed films, and store a report of the unreadable files."""
-    sheets = materialise(read_sheets(workbook_files(spark, data_dir)))
+    sheets = scratch_table(read_sheets(workbook_files(spark, data_dir)))
     StoredTable(spark, f"{output_folder(spark, out_dir)}/unreadable_workbooks").replace(unreadable_files(sheets))
     return sheet_films(sheets)
 

@@ -51,25 +51,27 @@ def list_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each film an id and the keys of its age rating and director, shown beside their names."""
     films = cleaned_films(spark, data_dir)
-    dimensions = modelling.write_dimensions(films, SCALAR_DIMENSIONS, Edition(spark, output_folder(spark)))
-    fact = modelling.with_dimension_keys(modelling.number_films(films, FILM_KEY), dimensions)
+    outlined = modelling.outline(films, FILM_KEY, SCALAR_DIMENSIONS)
+    dimensions = modelling.write_dimensions(outlined, SCALAR_DIMENSIONS, Edition(spark, output_folder(spark)))
+    fact = modelling.with_keys(films, modelling.number_films(outlined), dimensions)
     return fact.select("movie_id", "films_id", "mpaa_id", "director_id", "mpaa", "director", *modelling.FACT_FIELDS)
 
 
-def _bridge(films: DataFrame, dimension: Dimension) -> DataFrame:
-    scratch = Edition(films.sparkSession, output_folder(films.sparkSession))
-    members = modelling.write_dimensions(films, [dimension], scratch)[dimension.table]
-    return modelling.link_films(modelling.number_films(films, FILM_KEY, [dimension]), dimension, members, "title")
+def _bridge(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    outlined = modelling.outline(cleaned_films(spark, data_dir), [*FILM_KEY, "title"], [dimension])
+    members = modelling.write_dimensions(outlined, [dimension], Edition(spark, output_folder(spark)))[dimension.table]
+    links = modelling.link_films(modelling.number_films(outlined, [dimension]), dimension, members)
+    return links.select(dimension.bridge_key, "films_id", dimension.key, "film_key.title", dimension.member)
 
 
 def genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link films to genres, one row per list entry, with the title and genre that the ids stand for."""
-    return _bridge(cleaned_films(spark, data_dir), GENRES)
+    return _bridge(spark, data_dir, GENRES)
 
 
 def star_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link films to stars, one row per list entry, with the title and star that the ids stand for."""
-    return _bridge(cleaned_films(spark, data_dir), STARS)
+    return _bridge(spark, data_dir, STARS)
 
 
 def extend_star_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

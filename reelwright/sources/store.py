@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelwright.runtime import run_together
+from reelwright.runtime import output_folder, run_together
 from reelwright.sources import files
 
 _MARKER = "_COMMIT.json"
@@ -136,6 +136,11 @@ class StoredTable(_Versioned):
         return self.spark.read.schema(schema).parquet(*folders)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder. Unlike a checkpoint, it has a size and prunes columns."""
+    return StoredTable(rows.sparkSession, output_folder(rows.sparkSession)).replace(rows)
+
+
 @dataclass(frozen=True)
 class Edition:
     """One version of a `StoredSet`: its tables, and a few JSON properties."""

@@ -74,10 +74,8 @@ def test_the_stored_genres_name_the_flags(spark, odd_dir, out_dir):
 def test_a_broken_model_is_not_published(spark, odd_dir, out_dir, monkeypatch):
     target, films = StoredSet(spark, out_dir), cleaned_films(spark, odd_dir)
     sound = model.write_model(films, ["movie_id"], target)
-    with_keys = model.with_dimension_keys
-    monkeypatch.setattr(
-        model, "with_dimension_keys", lambda *args: with_keys(*args).withColumn("mpaa_id", F.col("mpaa_id") + 1)
-    )
+    with_keys = model.with_keys
+    monkeypatch.setattr(model, "with_keys", lambda *args: with_keys(*args).withColumn("mpaa_id", F.col("mpaa_id") + 1))
     with pytest.raises(model.BrokenModel, match="films"):
         model.write_model(films, ["movie_id"], target)
     assert target.current().folder.endswith(sound.folder)

@@ -1,4 +1,5 @@
 import shutil
+from itertools import product
 
 import numpy as np
 import pytest
@@ -139,25 +140,28 @@ def test_searches_too_many_to_broadcast_get_the_same_answers(spark, odd_dir, mon
 
 
 def test_recommenders_are_checked_against_the_links(spark):
-    searches = one_search(spark, {"Genres": "war, Drama", "Stars": "Ann"})
-    facts = [(1, "genres", "war"), (1, "genres", "drama"), (2, "genres", "drama"), (3, "stars", "ann")]
-    answers = [(False, 0, False, 1), (False, 0, False, 3), (True, 0, False, 1), (True, 0, False, 2)]
-    answers += [(False, 0, True, 4), (True, 0, True, 2)]
+    facts = [(1, "genres", "war"), (1, "genres", "drama"), (2, "genres", "drama"), (3, "stars", "war")]
+    recommended = {False: (1, 3), True: (1, 2)}
+    trials = [
+        (test, is_hybrid, search, film, "genres", name)
+        for test, searches in {"once": [0], "twice": [1, 2]}.items()
+        for search, is_hybrid, name in product(searches, recommended, ("war", "drama"))
+        for film in recommended[is_hybrid]
+    ]
+    fact_columns = "id int, field string, name string"
     verdicts = evaluation.compare_recommenders(
-        literal_frame(spark, answers, "is_hybrid boolean, saved_id bigint, plot_only boolean, id bigint"),
-        searches,
-        literal_frame(spark, facts, "id bigint, field string, name string"),
+        literal_frame(spark, trials, f"test string, is_hybrid boolean, search_id int, {fact_columns}"),
+        literal_frame(spark, facts, fact_columns),
     )
     assert tuples(verdicts.select("test", "keyword_precision", "hybrid_precision", "hybrid_wins", "better")) == [
-        ("hidden_genres", 0.0, 1.0, 1, "undecided"),
-        ("requested_genres", 0.5, 1.0, 1, "undecided"),
-        ("requested_stars", 0.5, 0.0, 0, "undecided"),
+        ("once", 0.5, 1.0, 1, "undecided"),
+        ("twice", 0.5, 1.0, 2, "hybrid"),
     ]
 
 
 def test_both_recommenders_find_the_requested_genres(spark, sample_dir):
     verdicts = {row.test: row for row in evaluation.recommendation_quality(spark, sample_dir).collect()}
-    assert verdicts.keys() == {"requested_genres", "requested_stars", "hidden_genres"}
+    assert verdicts.keys() == {"requested_genres", "requested_stars", "genres_from_plot"}
     genres = verdicts["requested_genres"]
     assert genres.searches > 50 and min(genres.keyword_precision, genres.hybrid_precision) > 0.5
     assert genres.gain == pytest.approx(genres.hybrid_precision - genres.keyword_precision)
