@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.numbers import highest_first
 from reelwright.operators.cleaning import UNKNOWN
 from reelwright.operators.facets import mean, total
+from reelwright.operators.quality import distinct_values
 from reelwright.operators.ranking import top_k
 
 By = Sequence[str]
@@ -46,13 +47,8 @@ def headline_metrics(totals: DataFrame, by: By = (), rounded: bool = False) -> D
 def distinct_names(films: DataFrame) -> DataFrame:
     """One row: unique_directors, unique_genres and unique_stars, from one scan."""
     lists = {"directors": F.array("director"), "genres": F.col("genres"), "stars": F.col("stars")}
-    names = (
-        films.select(F.posexplode(F.array(*lists.values())).alias("kind", "names"))
-        .select("kind", F.explode_outer("names").alias("name"))
-        .where(F.col("name").isNotNull())
-        .distinct()
-    )
-    return names.agg(*(F.count_if(F.col("kind") == kind).alias(f"unique_{name}") for kind, name in enumerate(lists)))
+    counts = (F.count_if(F.col("label") == label).alias(f"unique_{label}") for label in lists)
+    return distinct_values(films, lists).agg(*counts)
 
 
 def estimated_people(films: DataFrame) -> DataFrame:

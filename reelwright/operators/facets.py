@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import has_any
+from reelwright.operators.quality import distinct_values
 from reelwright.operators.ranking import number_in_order
 from reelwright.runtime import broadcast_if_small
 
@@ -93,17 +94,8 @@ def mean(field: str, kind: str = "double") -> Column:
 
 def facet_values(films: DataFrame) -> DataFrame:
     """(facet, value, pos): what each filter offers, years in numeric and text in code-point order."""
-    offered = F.create_map(
-        *(F.lit("year"), F.array(F.col("year").cast("string"))),
-        *(F.lit("mpaa"), F.array("mpaa")),
-        *(F.lit("genre"), F.col("genres")),
-    )
-    values = (
-        films.select(F.explode(offered).alias("facet", "values"))
-        .select("facet", F.explode_outer("values").alias("value"))
-        .where(F.col("value").isNotNull())
-        .distinct()
-    )
+    offered = {"year": F.array(F.col("year").cast("string")), "mpaa": F.array("mpaa"), "genre": F.col("genres")}
+    values = distinct_values(films, offered).toDF("facet", "value")
     as_year = F.when(F.col("facet") == "year", F.col("value").try_cast("int"))
     numbered = number_in_order(values, "pos", [as_year, "value"], within="facet")
     return numbered.withColumn("pos", F.col("pos").cast("int"))

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.sketches import frequent_values
 from reelwright.runtime import shuffle_partitions
 from reelwright.sources.tables import reads_at_most
 
 MAX_BROADCAST_FILE_BYTES = 10 * 2**20
 
-_MAX_HOT_KEYS = 1000
+# Rarer keys than this are left to Spark's adaptive skew handling.
+_MIN_HOT_SHARE = 0.001
+
+# Salts are hashed to partitions, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def is_small(table: DataFrame) -> bool:
@@ -20,29 +25,21 @@ def is_small(table: DataFrame) -> bool:
     return reads_at_most(table, MAX_BROADCAST_FILE_BYTES)
 
 
-def _hot_values(rows: DataFrame, value: Column, partitions: int) -> list[int]:
-    """The values with more than half a partition's fair share of `rows`, by a sketch and no shuffle."""
-    commonest, total = (
-        rows.select(value.alias("value")).selectExpr(f"approx_top_k(value, {_MAX_HOT_KEYS})", "count(*)").first()
-    )
-    return [item for item, count in commonest if count > total / partitions / 2]
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to a stored `table` that is unique on `key`.
 
     A small table is broadcast. Otherwise the hot keys are salted: their rows are dealt out by
-    the column `spread_by`, and their one row of `table` is copied to each share.
+    the column `spread_by`, and their one row of `table` is copied for each salt.
     """
     key = [key] if isinstance(key, str) else list(key)
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    shares = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*key).isin(_hot_values(rows, F.xxhash64(*key), shares))
-    # Shares are hashed to partitions, so it takes several per partition to load them evenly.
-    salts = F.when(is_hot, 8 * shares).otherwise(1)
+    partitions, hashed = shuffle_partitions(rows.sparkSession), F.xxhash64(*key)
+    hot_share = max(0.5 / partitions, _MIN_HOT_SHARE)
+    hot = [row.value for row in frequent_values(rows, hashed, hot_share, hot_share / 4).collect()]
+    salts = F.when(hashed.isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")

@@ -139,8 +139,8 @@ def _in_tiles(rows: DataFrame, scoring: _Scoring) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             asks, offers = (batch[role].to_numpy(zero_copy_only=False) for role in ("is_query", "is_item"))
-            blocks = [(tile[asks[tile]], tile[offers[tile]]) for tile in _grouped(batch["tile"]).values()]
-            yield from scoring.run(batch, batch, blocks)
+            shared = (tile for tile in _grouped(batch["tile"]).values() if len(tile) > 1)
+            yield from scoring.run(batch, batch, [(tile[asks[tile]], tile[offers[tile]]) for tile in shared])
 
     # Scoring costs far more than the bytes suggest, so the partitions must not be coalesced by size.
     return (

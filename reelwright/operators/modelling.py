@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.lists import joined_names, split_list
 from reelwright.operators.joins import lookup
+from reelwright.operators.quality import distinct_values
 from reelwright.operators.ranking import number_in_order, reserve_ids
 from reelwright.runtime import literal_frame
 from reelwright.sources.store import Edition, StoredSet, scratch_table
@@ -65,14 +66,8 @@ class BrokenModel(RuntimeError):
 
 def number_members(films: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """(dimension, name, member_id) for several dimensions from one scan; ids follow the names."""
-    entries = F.create_map(*(part for each in dimensions for part in (F.lit(each.member), each.entries())))
-    members = (
-        films.select(F.explode(entries).alias("dimension", "names"))
-        .select("dimension", F.explode_outer("names").alias("name"))
-        .where(F.col("name").isNotNull())
-        .distinct()
-    )
-    return number_in_order(members, "member_id", ["name"], within="dimension")
+    members = distinct_values(films, {dimension.member: dimension.entries() for dimension in dimensions})
+    return number_in_order(members.toDF("dimension", "name"), "member_id", ["name"], within="dimension")
 
 
 def write_dimensions(films: DataFrame, dimensions: Sequence[Dimension], edition: Edition) -> dict[str, DataFrame]:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.joins import lookup
@@ -19,6 +19,17 @@ def count_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.agg(*(F.count_if(F.col(name).isNull()).alias(f"{name}_nulls") for name in columns))
 
 
+def distinct_values(rows: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
+    """(label, value): the distinct non-null entries of each labelled array of text, from one scan."""
+    labelled = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
+    return (
+        rows.select(F.explode(labelled).alias("label", "entries"))
+        .select("label", F.explode_outer("entries").alias("value"))
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )
+
+
 def padded_rows(rows: DataFrame, columns: Sequence[str] = AUDITED_FIELDS, trailing: bool = True) -> DataFrame:
     """The rows in which one of `columns` begins with a space or, if `trailing`, ends with one."""
     tests = [F.col(name).startswith(" ") for name in columns]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.text import cloud_words, search_terms, singular, without_last_letter
 from reelwright.operators.joins import lookup
 from reelwright.operators.ranking import top_k
+from reelwright.operators.sketches import frequent_values
 from reelwright.runtime import broadcast_if_small, fetch_if_small, materialise
 from reelwright.sources.store import scratch_table
 
@@ -19,7 +19,6 @@ PHRASE_THRESHOLD = 30.0
 
 _MIN_PROBABILITY = 1e-10
 _MAX_INLINE_STOP_WORDS = 10_000
-_SKETCH_MERGERS = 256
 
 
 def without_stop_words(rows: DataFrame, word: Column, stop_words: DataFrame) -> DataFrame:
@@ -151,21 +150,6 @@ class WordCounts:
 
 
 def frequent_terms(rows: DataFrame, text: str, stop_words: DataFrame, share: float, error: float) -> DataFrame:
-    """(term, estimate, total_terms) of the terms estimated at `share` or more of all occurrences.
-
-    Each task fills a frequent-items sketch, so no term is shuffled. A sketch that tracks m items
-    is off by at most 3.5 / m of the total, which sets m from `error`.
-    """
-    tracked, reported = math.ceil(3.5 / error), math.ceil(1 / (share - error))
-    terms = rows.select(F.explode(search_terms(F.col(text))).alias("term"))
-    sketches = (
-        without_stop_words(terms, F.col("term"), stop_words)
-        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
-        .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("terms"))
-        # With a key, no terms give no row; Spark can't combine an empty set of sketches.
-        .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("terms").alias("total_terms"))
-    )
-    estimates = sketches.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_terms")
-    return estimates.where(F.col("count") >= share * F.col("total_terms")).toDF("term", "estimate", "total_terms")
+    """(term, estimate, total_terms) of the terms with about `share` or more of all occurrences, ± `error`."""
+    terms = without_stop_words(rows.select(F.explode(search_terms(F.col(text)))), F.col("col"), stop_words)
+    return frequent_values(terms, F.col("col"), share, error).toDF("term", "estimate", "total_terms")

@@ -13,6 +13,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelwright.operators.cleaning import REQUIRED_FIELDS, clean
 from reelwright.operators.merging import first_per_key, new_rows
@@ -28,8 +29,12 @@ def append_unseen(table: StoredTable, arrivals: DataFrame, key: str, order: Sequ
     """Append the first arrival of each `key` that `table` lacks, and return the rows this batch added."""
     if not table.exists():
         return table.append(first_per_key(arrivals, key, order), label)
+    stored = table.read()
+    if isinstance(stored.schema[key].dataType, IntegralType):
+        # Ids rise with time, so Parquet's statistics let the scan skip most of the table.
+        stored = stored.where(F.col(key).between(*arrivals.agg(F.min(key), F.max(key)).first()))
     # Looking up just the batch's keys lets Spark scan the large table instead of shuffling it.
-    known = table.read().join(arrivals.select(key).distinct(), key, "left_semi")
+    known = stored.join(arrivals.select(key).distinct(), key, "left_semi")
     return table.append(new_rows(arrivals, known, key, order), label)
 
 

@@ -37,6 +37,10 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, nothing_is_small, h
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_looking_up_no_rows_gives_none(spark, nothing_is_small):
+    assert joins.lookup(spark.range(9).where("id * id < 0"), spark.range(9), "id", "id").collect() == []
+
+
 @pytest.mark.parametrize(
     "job",
     [refresh.refresh_catalogue, cleaning.orphan_report, reports.star_popularity, clouds.director_word_cloud],
