@@ -2,12 +2,17 @@
 
 A small cast becomes ordinary edges. A large one does not: stars in exactly the same large
 casts form a *circle*, a circle passes on the sum of its stars' values, and circles that share
-a film are linked. So a cast of a million stars costs a million rows, not a trillion, and two
-stars still count as neighbours once however many films they share.
+a film are linked. So a cast of a million stars costs a million rows, not a trillion.
+
+Large casts are taken in size classes, largest first, so that many middling ones can't splinter
+a huge one into single stars. Two stars count as neighbours once, in the first class they share.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,94 +23,124 @@ ITERATIONS = 20
 SMALL_CAST = 256
 COSTARS_PER_PART = 8192
 
+# Each size class holds casts up to this many times larger than the one before.
+CLASS_RATIO = 16
+
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-class CostarGraph:
-    """Stars as neighbours of everyone they share a film with, from distinct (films_id, star_id) rows."""
+def _not_yet_linked(pairs: DataFrame, layers: Sequence[_Circles]) -> DataFrame:
+    """The rows of (star_id, costar_id) whose stars aren't neighbours in one of `layers`."""
+    for layer in layers:
+        pairs = materialise(pairs)
+        linked = (
+            pairs.select("star_id", "costar_id")
+            .join(layer.members, "star_id")
+            .join(layer.members.toDF("costar_id", "linked_circle"), "costar_id")
+            .join(layer.links, ["circle", "linked_circle"], "left_semi")
+        )
+        pairs = pairs.join(linked, ["star_id", "costar_id"], "left_anti")
+    return pairs
 
-    def __init__(self, credits: DataFrame, small_cast: int = SMALL_CAST) -> None:
-        credits = materialise(credits)
-        sizes = credits.groupBy("films_id").count()
-        large = broadcast_if_small(sizes.where(F.col("count") > small_cast).select("films_id"))
-        casts = credits.join(large, "films_id", "left_anti").groupBy("films_id")
-        edges = (
-            casts.agg(F.collect_list("star_id").alias("cast"))
+
+class _Circles:
+    """The neighbours that one size class of large casts adds to those of the `larger` classes."""
+
+    def __init__(self, credits: DataFrame, size_class: int, larger: Sequence[_Circles]) -> None:
+        per_star = credits.where(F.col("size_class") >= size_class).groupBy("star_id")
+        circle = F.unhex(F.sha2(F.sort_array(F.collect_list("films_id")).cast("string"), 256))
+        signed = per_star.agg(circle.alias("circle"), F.min("size_class").alias("smallest"))
+        self.members = materialise(signed.where(F.col("smallest") == size_class).drop("smallest"))
+
+        # A circle's stars are alike in all larger classes too, so any one can stand for them there.
+        casts = (
+            credits.where(F.col("size_class") == size_class)
+            .join(self.members, "star_id")
+            .groupBy("films_id", "circle")
+            .agg(F.min("star_id").alias("star_id"))
+        )
+        pairs = casts.join(casts.toDF("films_id", "linked_circle", "costar_id"), "films_id").drop("films_id").distinct()
+        self.links = broadcast_if_small(_not_yet_linked(pairs, larger).select("circle", "linked_circle"))
+
+    def pass_on(self, values: DataFrame) -> DataFrame:
+        own = self.members.join(values, "star_id")
+        sent = own.groupBy(F.col("circle").alias("linked_circle")).agg(
+            F.sum("value").alias("total"), F.count("*").alias("stars")
+        )
+        heard = (
+            sent.join(self.links, "linked_circle")
+            .selectExpr("circle", "total", "stars", "int(circle = linked_circle) AS itself")
+            .groupBy("circle")
+            .agg(*(F.sum(name).alias(name) for name in ("total", "stars", "itself")))
+        )
+        received = own.join(broadcast_if_small(heard), "circle")
+        return received.selectExpr("star_id", "total - itself * value AS total", "stars - itself AS costars")
+
+
+class _Edges:
+    """The neighbours that small casts add, as a list per star. A busy star's list is cut into parts."""
+
+    def __init__(self, credits: DataFrame, larger: Sequence[_Circles]) -> None:
+        pairs = (
+            credits.groupBy("films_id")
+            .agg(F.collect_list("star_id").alias("cast"))
             .select("cast", F.explode("cast").alias("star_id"))
             .select("star_id", F.explode(F.array_remove("cast", F.col("star_id"))).alias("costar_id"))
             .distinct()
         )
-        self._circles = self._circle_links = None
-        if not large.isEmpty():
-            self._find_circles(credits.join(large, "films_id"))
-            edges = self._outside_circles(edges)
-        self._list_edges(materialise(edges))
-
-    def _list_edges(self, edges: DataFrame) -> None:
-        """Keep edges as lists, so that each step joins few rows. A busy star's list is cut into parts."""
+        edges = materialise(_not_yet_linked(pairs, larger))
         sizes = edges.groupBy("star_id").agg(F.ceil(F.count("*") / COSTARS_PER_PART).alias("parts"))
-        self._busy = broadcast_if_small(sizes.where("parts > 1"))
-        self._has_busy = not self._busy.isEmpty()
+        busy = broadcast_if_small(sizes.where("parts > 1"))
         part = F.pmod(F.xxhash64("costar_id"), F.coalesce("parts", F.lit(1)))
-        lists = edges.join(self._busy, "star_id", "left").groupBy("star_id", part.alias("part"))
-        self._edges = materialise(lists.agg(F.collect_list("costar_id").alias("costar_ids")))
-
-    def _find_circles(self, large_credits: DataFrame) -> None:
-        films = large_credits.groupBy("star_id").agg(F.sort_array(F.collect_list("films_id")).alias("films"))
-        members = materialise(films.withColumn("circle", F.unhex(F.sha2(F.col("films").cast("string"), 256))))
-        casts = members.select("circle", F.explode("films").alias("films_id")).distinct()
-        links = casts.join(casts.withColumnRenamed("circle", "linked_circle"), "films_id")
-        self._circles = members.select("star_id", "circle")
-        self._circle_links = broadcast_if_small(links.select("circle", "linked_circle").distinct())
-
-    def _outside_circles(self, edges: DataFrame) -> DataFrame:
-        """The edges between stars who don't also share a large cast."""
-        covered = (
-            edges.join(self._circles, "star_id")
-            .join(self._circles.toDF("costar_id", "linked_circle"), "costar_id")
-            .join(self._circle_links, ["circle", "linked_circle"], "left_semi")
-        )
-        return edges.join(covered, ["star_id", "costar_id"], "left_anti")
+        parts = edges.join(busy, "star_id", "left").groupBy("star_id", part.alias("part"))
+        self.members = materialise(parts.agg(F.collect_list("costar_id").alias("costar_ids")))
+        self._busy = None if busy.isEmpty() else busy
+
+    def pass_on(self, values: DataFrame) -> DataFrame:
+        # Without busy stars, the join reuses the previous step's partitioning by star.
+        key = ["star_id"]
+        if self._busy is not None:
+            each_part = F.expr("explode(sequence(0, coalesce(parts, 1) - 1))")
+            values, key = values.join(self._busy, key, "left").withColumn("part", each_part), [*key, "part"]
+        sent = self.members.join(values.hint("merge"), key)
+        return sent.selectExpr("explode(costar_ids) AS star_id", "value AS total", "1L AS costars")
+
+
+class CostarGraph:
+    """Stars as neighbours of everyone they share a film with, from distinct (films_id, star_id) rows."""
 
-    def _with_lists(self, values: DataFrame) -> DataFrame:
-        # Without busy stars, `values` is still partitioned by star from the previous step.
-        if not self._has_busy:
-            return self._edges.join(values.hint("merge"), "star_id")
-        parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
-        copies = values.join(self._busy, "star_id", "left").withColumn("part", F.explode(parts))
-        return self._edges.join(copies.hint("merge"), ["star_id", "part"])
+    def __init__(self, credits: DataFrame, small_cast: int = SMALL_CAST) -> None:
+        credits = materialise(credits)
+        sizes = credits.groupBy("films_id").count().where(F.col("count") > small_cast)
+        size_class = F.floor(F.log(float(CLASS_RATIO), F.col("count") / small_cast))
+        large = broadcast_if_small(sizes.select("films_id", size_class.alias("size_class")))
+
+        self.circles: list[_Circles] = []
+        for (each_class,) in sorted(large.select("size_class").distinct().collect(), reverse=True):
+            self.circles.append(_Circles(credits.join(large, "films_id"), each_class, self.circles))
+        self._layers = [_Edges(credits.join(large, "films_id", "left_anti"), self.circles), *self.circles]
 
     def stars(self) -> DataFrame:
         """The `star_id` of everyone who has a neighbour."""
-        ids = self._edges.select("star_id")
-        return (ids if self._circles is None else ids.union(self._circles.select("star_id"))).distinct()
+        return reduce(DataFrame.union, (layer.members.select("star_id") for layer in self._layers)).distinct()
 
     def sum_over_neighbours(self, values: DataFrame) -> DataFrame:
         """From (star_id, value) for all stars: per star, its neighbours' `total` and number, `costars`."""
-        received = self._with_lists(values).select(
-            F.explode("costar_ids").alias("star_id"), F.col("value").alias("total"), F.lit(1).alias("costars")
-        )
-        sums = F.sum("total").alias("total"), F.sum("costars").alias("costars")
-        if self._circles is not None:
-            own = self._circles.join(values, "star_id")
-            sent = own.groupBy("circle").agg(F.sum("value").alias("total"), F.count("*").alias("costars"))
-            heard = sent.join(self._circle_links, "circle").groupBy(F.col("linked_circle").alias("circle")).agg(*sums)
-            others = own.join(broadcast_if_small(heard), "circle")
-            received = received.union(others.selectExpr("star_id", "total - value", "costars - 1"))
-        return received.groupBy("star_id").agg(*sums)
+        received = reduce(DataFrame.union, (layer.pass_on(values) for layer in self._layers))
+        return received.groupBy("star_id").agg(F.sum("total").alias("total"), F.sum("costars").alias("costars"))
 
     def page_rank(self, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
         """(star_id, costars, centrality) after exactly `iterations` steps from equal values."""
         degrees = materialise(self.sum_over_neighbours(self.stars().withColumn("value", F.lit(0.0))))
         start = 1 / max(degrees.count(), 1)
+        share = (F.col("centrality") / F.col("costars")).alias("value")
+        centrality = ((1 - damping) * start + damping * F.col("total")).alias("centrality")
+        # With circles, a step reads the previous one several times, so the plan is cut after each.
+        interval = 1 if self.circles else _ITERATIONS_PER_CHECKPOINT
+
         ranks = degrees.select("star_id", "costars", F.lit(start).alias("centrality"))
-        # With circles, a step reads the previous one three times, so the plan is cut after each.
-        interval = _ITERATIONS_PER_CHECKPOINT if self._circles is None else 1
         for done in range(iterations):
             if done and done % interval == 0:
                 ranks = materialise(ranks)
-            shares = ranks.select("star_id", (F.col("centrality") / F.col("costars")).alias("value"))
-            ranks = self.sum_over_neighbours(shares).select(
-                "star_id", "costars", ((1 - damping) * start + damping * F.col("total")).alias("centrality")
-            )
+            ranks = self.sum_over_neighbours(ranks.select("star_id", share)).select("star_id", "costars", centrality)
         return ranks

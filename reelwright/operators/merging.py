@@ -1,4 +1,7 @@
-"""Merging new rows into a table that is unique on a key."""
+"""Merging new rows into a table that is unique on a key.
+
+The key is one column. To tell remakes apart, make it a struct of title and year.
+"""
 
 from __future__ import annotations
 

@@ -3,6 +3,7 @@
 import pytest
 
 from reelwright.operators.cleaning import clean
+from reelwright.operators.merging import new_rows
 from reelwright.operators.quality import padded_rows
 from reelwright.plans import cleaning, dashboard, ingest, lexical, modelling
 from reelwright.runtime import literal_frame
@@ -50,6 +51,15 @@ def test_all_loaders_share_one_staging_table_that_stays_unique(spark, odd_dir, o
     assert len(titles) == len(set(titles)) and {"Film 0", "Tom & Jo", "Twice"} <= set(titles)
 
 
+def test_a_struct_key_tells_remakes_apart(spark):
+    def keyed(rows):
+        films = literal_frame(spark, rows, "id int, title string, year int")
+        return films.selectExpr("id", "struct(title, year) AS film")
+
+    arrivals = keyed([(1, "Heat", 1986), (3, "Heat", 1995), (2, "Heat", 1995), (4, "Heat", None)])
+    assert tuples(new_rows(arrivals, keyed([(0, "Heat", 1986)]), "film", ["id"]).select("id")) == [(2,), (4,)]
+
+
 def test_each_record_is_accepted_or_quarantined_whole(spark, odd_dir, out_dir):
     offenders = {row.record_id for row in ingest.validate_records(spark, odd_dir, out_dir).collect()}
     verdicts = StoredSet(spark, f"{out_dir}/validation").current()
