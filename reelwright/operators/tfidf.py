@@ -42,10 +42,11 @@ class Vocabulary:
             F.posexplode(F.concat("terms", F.array_distinct("terms"), F.lit([_EVERY_TEXT]))).alias("pos", "term"),
         )
         is_occurrence = F.col("pos") < F.col("size")
-        counts = without_stop_words(listed, F.col("term"), stop_words).groupBy("term").agg(
+        counts = listed.groupBy("term").agg(
             F.count_if(is_occurrence).alias("occurrences"), F.count_if(~is_occurrence).alias("df")
         )
-        kept = counts.orderBy(F.col("term") != _EVERY_TEXT, F.desc("occurrences"), "term").limit(size + 1)
+        usable = without_stop_words(counts, F.col("term"), stop_words)
+        kept = usable.orderBy(F.col("term") != _EVERY_TEXT, F.desc("occurrences"), "term").limit(size + 1)
         terms = kept.toArrow().sort_by("term")
         df = terms["df"].to_numpy()
         return cls(rows.sparkSession, terms.append_column("idf", [np.log((1 + df[:1]) / (1 + df)) + 1]).slice(1))

@@ -23,7 +23,9 @@ _MAX_INLINE_STOP_WORDS = 10_000
 
 def without_stop_words(rows: DataFrame, word: Column, stop_words: DataFrame) -> DataFrame:
     """The rows whose lower-case `word` is not a stop word."""
-    return rows.join(stop_words.toDF("_stop"), word == F.col("_stop"), "left_anti")
+    # Spark would move an anti-join ahead of an aggregate, and test each occurrence instead of each word.
+    marked = rows.join(stop_words.toDF("_stop"), word == F.col("_stop"), "left")
+    return marked.where(F.col("_stop").isNull()).drop("_stop")
 
 
 def with_terms(

@@ -37,7 +37,7 @@ def refresh_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     staging = open_staging(spark, data_dir, out_dir)
     records = read_table(spark, data_dir, "scraped_records")
     unseen = conform(new_rows(records, staging.read(), "title", ["record_id"]), "record_id")
-    staging.append(unseen, label=fingerprint(spark, data_dir, "scraped_records"))
+    staging.append(unseen, label=fingerprint(records))
     source = f"staging-{staging.version()}"
 
     def run_stage(name: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import posixpath
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -14,14 +15,9 @@ from reelwright.sources import files
 _BYTES_PER_SPLIT = 128 * 2**20
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the input table `name` lies."""
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Scan an input table with its declared schema. Ask to `spread` it before costly per-row work."""
-    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    table = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     return spread_if_small(table) if spread else table
 
 
@@ -39,7 +35,13 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_lumpy else rows
 
 
-def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """A short label that changes whenever a file of the named tables does."""
-    listings = [files.listing(spark, table_path(data_dir, name)) for name in names]
-    return hashlib.sha256(repr(listings).encode()).hexdigest()[:16]
+def fingerprint(rows: DataFrame) -> str:
+    """A short label for exactly the files that `rows` reads: their paths, sizes and times."""
+    sources = {posixpath.split(unquote(source)) for source in rows.inputFiles()}
+    state = [
+        file
+        for folder in sorted({folder for folder, _ in sources})
+        for file in files.listing(rows.sparkSession, folder)
+        if (folder, posixpath.basename(file.path)) in sources
+    ]
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]

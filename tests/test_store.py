@@ -5,7 +5,8 @@ import pytest
 
 from reelwright import runtime
 from reelwright.sources.store import StoredSet, StoredTable
-from tests.helpers import failing, tuples
+from reelwright.sources.tables import fingerprint
+from tests.helpers import failing, tuples, write_tables
 
 
 def test_replace_and_append(spark, out_dir):
@@ -64,6 +65,22 @@ def test_a_set_is_replaced_whole_or_not_at_all(spark, out_dir):
     assert stored.current().properties == {"size": 1}
 
 
+def test_a_fingerprint_follows_the_files_that_were_read(spark, tmp_path):
+    def scan():
+        return spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+
+    nested = tmp_path / "day 1"
+    nested.mkdir()
+    write_tables(nested, movies=[{"movie_id": 1}])
+    early = scan()
+    labels = [fingerprint(early)]
+    write_tables(nested, films=[])
+    assert fingerprint(early) == labels[0]
+    labels.append(fingerprint(scan()))
+    write_tables(nested, movies=[{"movie_id": 1}, {"movie_id": 2}])
+    assert len({*labels, fingerprint(scan())}) == 3
+
+
 def test_default_output_lies_in_the_shared_folder(spark):
     first, second = runtime.output_folder(spark), runtime.output_folder(spark)
     assert first != second and first.startswith(runtime.shared_root(spark))
