@@ -119,22 +119,22 @@ class BackupArchive:
                 return target.replace(apply_difference(rows, backup.read(table)))
         return target.replace(rows)
 
-    def clean_up(self, at: datetime, retention: Mapping[str, timedelta] = RETENTION) -> list[str]:
-        """Expire the backups that have reached their retention age, keeping their log rows.
-
-        An expired backup is no longer restored or built upon. Its data folders are returned,
-        for the storage's own housekeeping to remove.
-        """
-        released, status = [], FAILED
+    def clean_up(self, at: datetime, retention: Mapping[str, timedelta] = RETENTION) -> None:
+        """Expire the backups that have reached their age: they keep their log rows, but are never used again."""
+        status = FAILED
         try:
             for backup_type, age in retention.items():
                 for entry in self._usable(backup_type, at):
                     if at.date() - entry.backup_time.date() >= age:
-                        released += self._expire(entry.backup_name)
+                        self._expire(entry.backup_name)
             status = SUCCESS
         finally:
             self._record(CLEANUP, at, None, "N/A", status)
-        return released
+
+    def superseded(self) -> list[str]:
+        """The data folders of expired and replaced backups, for housekeeping to remove."""
+        names = {entry.backup_name for entry in self.entries if entry.backup_name and entry.status == SUCCESS}
+        return [folder for name in sorted(names) for folder in self._folder(name).superseded()]
 
     def _folder(self, name: str) -> StoredSet:
         return StoredSet(self.spark, f"{self.root}/{name}")
@@ -151,11 +151,10 @@ class BackupArchive:
             return entry.backup_name
         raise NoBackup(f"{self.root} has no usable full backup")
 
-    def _expire(self, name: str) -> list[str]:
+    def _expire(self, name: str) -> None:
         folder = self._folder(name)
         with folder.replacing("expired") as emptied:
             emptied.properties.update(folder.current().properties, expired=True)
-        return folder.superseded()
 
     def _take(self, backup_type: str, at: datetime, fill: Callable[[Edition], None]) -> LogEntry:
         name = self.name(backup_type, at)

@@ -35,11 +35,12 @@ def new_rows(arrivals: DataFrame, stored: DataFrame, key: str, order: Sequence[s
     return first_per_key(arrivals, key, order).join(stored.select(key), key, "left_anti").select(*arrivals.columns)
 
 
-def upsert(stored: DataFrame, readings: DataFrame, key: str, refreshed: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, readings: DataFrame, key: str, refreshed: Sequence[str], read_at: str) -> DataFrame:
     """`stored` merged with `readings`, which must be unique on `key`, plus an `action` column.
 
     A known key takes the reading's non-null values in the `refreshed` columns and is 'updated'
     if that changes anything, else 'kept'. An unknown key is 'inserted' with all its fields.
+    The column `read_at` is stored too, so that an older reading never wins in a later merge.
     """
     stored = stored.unionByName(readings.limit(0), allowMissingColumns=True)
     readings = stored.limit(0).unionByName(readings, allowMissingColumns=True)
@@ -48,8 +49,8 @@ def upsert(stored: DataFrame, readings: DataFrame, key: str, refreshed: Sequence
     old, new = F.col("old"), F.col("new")
 
     def merged(name: str) -> Column:
-        if name in refreshed:
-            return F.coalesce(new[name], old[name])
+        if name in (*refreshed, read_at):
+            return F.when(new[read_at] < old[read_at], old[name]).otherwise(F.coalesce(new[name], old[name]))
         return F.when(old.isNull(), new[name]).otherwise(old[name])
 
     changed = reduce(or_, (~merged(name).eqNullSafe(old[name]) for name in refreshed))

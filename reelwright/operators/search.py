@@ -108,11 +108,14 @@ class LexicalIndex:
             edition.properties.update(vocabulary_size=len(self.vocabulary.terms), fields=LEXICAL_FIELDS)
 
     @classmethod
-    def extend(cls, stored: StoredSet, films: DataFrame) -> LexicalIndex:
-        """Append the `films`, unique on title, that the stored index lacks, under new ids and its old vocabulary."""
+    def extend(cls, stored: StoredSet, films: DataFrame, taken_ids: DataFrame) -> LexicalIndex:
+        """Append the `films`, unique on title, that the stored index lacks, weighed by its old vocabulary.
+
+        They get ids beyond the index's own and beyond the one-column frame `taken_ids`.
+        """
         index = cls.load(stored)
         unseen = films.join(index.films, "title", "left_anti")
-        largest = index.films.agg(F.max("id")).first()[0] or 0
+        largest = index.films.select("id").union(taken_ids).agg(F.max("id")).first()[0] or 0
         table = stored.current().table("films")
         table.append(index.vocabulary.vectorise(reserve_ids(unseen, ["title"], {"id": F.lit(1)}, largest), "text"))
         return cls(index.vocabulary, table.read())
@@ -176,7 +179,7 @@ class HybridIndex:
         """The index last saved to `stored`. Only a custom encoder has to be passed again."""
         edition = stored.current()
         vocabulary, films = Vocabulary.load(edition.read("vocabulary")), edition.read("films")
-        return cls(vocabulary, encoder or load_encoder(edition), films, edition.properties["lexical_weight"])
+        return cls(vocabulary, load_encoder(edition, encoder), films, edition.properties["lexical_weight"])
 
     def save(self, target: StoredSet) -> None:
         """Replace the index at `target` as a whole."""

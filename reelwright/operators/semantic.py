@@ -57,7 +57,7 @@ class PlotIndex:
         """The index last saved to `stored`. Only a custom encoder has to be passed again."""
         edition = stored.current()
         centres = clustering.centres_matrix(edition.read("centres"))
-        return cls(encoder or load_encoder(edition), centres, edition.read("plots"))
+        return cls(load_encoder(edition, encoder), centres, edition.read("plots"))
 
     def save(self, target: StoredSet) -> None:
         """Replace the index at `target`. A cell lies in a few runs of rows, so a scan can skip the rest."""

@@ -20,7 +20,7 @@ CATALOGUE_TABLES = ("movies", "films", "films_genres", "genre_names", "films_sta
 
 
 def open_archive(spark: SparkSession, out_dir: str | None = None) -> BackupArchive:
-    """The backups kept under `out_dir`."""
+    """The backups of the catalogue under `out_dir`."""
     return BackupArchive(spark, f"{output_folder(spark, out_dir)}/backups")
 
 
@@ -69,10 +69,11 @@ def scheduled_backups(
 ) -> DataFrame:
     """Catch up the monthly and weekly backups of the crawler records, then expire the old ones.
 
-    The table only grows, so its state at a past time is the rows scraped before it. Returns per
-    backup its base, the rows it holds or adds, and whether the cleanup at `end` kept it.
+    They have an archive of their own, `record_backups`. The table only grows, so its state at a
+    past time is the rows scraped before it. Returns per backup its base, the rows it holds or
+    adds, and whether the cleanup at `end` kept it.
     """
-    archive = open_archive(spark, out_dir)
+    archive = BackupArchive(spark, f"{output_folder(spark, out_dir)}/record_backups")
     records = read_table(spark, data_dir, "scraped_records")
 
     def tables_at(at: datetime) -> Mapping[str, DataFrame]:

@@ -109,8 +109,9 @@ def upsert_ratings_and_votes(spark: SparkSession, data_dir: str, out_dir: str |
     """
     staging = StoredTable(spark, f"{output_folder(spark, out_dir)}/staging")
     stored = staging.read().drop("action") if staging.exists() else read_table(spark, data_dir, "movies")
-    latest = last_per_key(read_table(spark, data_dir, "scraped_records"), "title", ["scraped_at", "record_id"])
-    merged = staging.replace(upsert(stored, conform(latest, "record_id"), "title", ["rating", "votes"]))
+    records = read_table(spark, data_dir, "scraped_records").withColumn("read_at", F.struct("scraped_at", "record_id"))
+    latest = conform(last_per_key(records, "title", ["read_at"]), "record_id", "read_at")
+    merged = staging.replace(upsert(stored, latest, "title", ["rating", "votes"], "read_at"))
     return merged.select("movie_id", "title", "year", "rating", "votes", "action")
 
 

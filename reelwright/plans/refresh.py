@@ -31,19 +31,21 @@ def refresh_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Take new crawler records through staging, cleaning and the model to the recommender's input.
 
     Each stage is stored under `out_dir` with a label of what it was made from. A stopped run
-    therefore resumes at its first unfinished stage, and new records redo every stage.
+    therefore resumes at its first unfinished stage, and new records redo every stage. `movies`
+    only seeds the staging table, on the first run.
     """
     out_dir = output_folder(spark, out_dir)
     staging = open_staging(spark, data_dir, out_dir)
     records = read_table(spark, data_dir, "scraped_records")
     unseen = conform(new_rows(records, staging.read(), "title", ["record_id"]), "record_id")
     staging.append(unseen, label=fingerprint(records))
-    source = f"staging-{staging.version()}"
+    staged = staging.read()
+    source = fingerprint(staged)
 
     def run_stage(name: str) -> None:
         table = StoredTable(spark, f"{out_dir}/{name}")
         if not table.is_from(source):
-            table.replace(STAGES[name](staging.read()), source)
+            table.replace(STAGES[name](staged), source)
 
     run_together(spark, run_stage, STAGES)
     model = StoredSet(spark, f"{out_dir}/model")

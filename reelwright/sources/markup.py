@@ -10,6 +10,9 @@ from xml.etree.ElementTree import HTML_EMPTY, Element, SubElement, tostring
 # Start tags that end an open element of their own kind, and the containers that stop them.
 _SELF_ENDING = {"li": {"ul", "ol", "menu"}, "p": {"div", "li", "td", "button"}}
 
+# As in a browser, elements nested deeper than this become siblings.
+_MAX_DEPTH = 512
+
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
@@ -20,7 +23,7 @@ class _TreeBuilder(HTMLParser):
         if tag in _SELF_ENDING:
             self._end(tag, _SELF_ENDING[tag])
         element = SubElement(self.unclosed[-1], tag, {name: value or "" for name, value in reversed(attrs)})
-        if tag not in HTML_EMPTY:
+        if tag not in HTML_EMPTY and len(self.unclosed) < _MAX_DEPTH:
             self.unclosed.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -33,6 +36,10 @@ class _TreeBuilder(HTMLParser):
         else:
             parent.text = (parent.text or "") + data
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        # The inherited method raises on markup such as <![foo]>, which HTML treats as a comment.
+        return self.parse_bogus_comment(start, report)
+
     def _end(self, tag: str, containers) -> None:
         for depth in range(len(self.unclosed) - 1, 0, -1):
             if self.unclosed[depth].tag == tag:
@@ -89,7 +96,8 @@ class Selector:
 def parse_page(html: str | None) -> Element:
     """The element tree of a page, without its comments. Missing end tags are implied."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    # A character code of thousands of digits would make the parser raise instead of giving U+FFFD.
+    builder.feed(re.sub(r"&#\d{100,}", "&#65533", html or ""))
     builder.close()
     return builder.unclosed[0]
 

@@ -50,9 +50,9 @@ class _Versioned:
         """Whether any write has finished here."""
         return bool(self._commits())
 
-    def version(self) -> int:
-        """A number that grows with every finished write."""
-        return self._current()[-1].number
+    def has(self, label: str) -> bool:
+        """Whether any finished write carried `label`."""
+        return any(commit.label == label for commit in self._commits())
 
     def is_from(self, label: str) -> bool:
         """Whether the latest finished write carried `label`."""

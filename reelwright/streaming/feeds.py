@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelwright.schemas import TABLES
+from reelwright.sources.store import StoredTable
+from reelwright.sources.tables import fingerprint
 
 # Takes a batch and its label. Spark repeats an unfinished batch under the same label.
 Handler = Callable[[DataFrame, str], None]
@@ -30,7 +32,8 @@ class Feed:
 
     def start(self, handler: Handler, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Polls at the interval `every`, or else ends when caught up."""
-        arrivals = self.spark.readStream.schema(TABLES[self.table]).option("recursiveFileLookup", True)
+        # By default Spark passes over a file that is a week older than the newest, however late it came.
+        arrivals = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.max_files_per_batch:
             arrivals = arrivals.option("maxFilesPerTrigger", self.max_files_per_batch)
 
@@ -39,7 +42,7 @@ class Feed:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handler(batch, f"{query_id}-{batch_id}")
 
-        writer = arrivals.parquet(self.inbox).writeStream.foreachBatch(on_batch)
+        writer = arrivals.schema(TABLES[self.table]).parquet(self.inbox).writeStream.foreachBatch(on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=self.checkpoint)
 
@@ -48,11 +51,18 @@ class Feed:
         self.start(handler).awaitTermination()
 
     def replay(self, rows: DataFrame, arrival: str, handler: Handler, deliveries: int = DELIVERIES) -> None:
-        """Deliver stored `rows` in ranges of the column `arrival`, stopping and resuming between them."""
+        """Deliver stored `rows` in ranges of the column `arrival`, stopping and resuming between them.
+
+        Deliveries are labelled, so a stopped replay goes on with the first that is incomplete.
+        """
+        inbox, source = StoredTable(self.spark, self.inbox), fingerprint(rows)
         shares = [step / deliveries for step in range(deliveries)]
         starts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
         for low, high in pairwise([None, *sorted(set(starts))[1:], None]):
+            label = f"{source}-{low}-{high}"
+            if inbox.has(label) and high is not None:
+                continue
             delivery = rows if low is None else rows.where(F.col(arrival) >= low)
-            delivery = delivery if high is None else delivery.where(F.col(arrival) < high)
-            delivery.write.parquet(self.inbox, mode="append")
-            self.catch_up(handler)
+            inbox.append(delivery if high is None else delivery.where(F.col(arrival) < high), label)
+            # A delivery's files are in no order, so they must all go into one batch.
+            replace(self, max_files_per_batch=None).catch_up(handler)

@@ -30,6 +30,17 @@ def test_end_tags_are_implied_but_nested_lists_stay_nested():
     assert texts("<ul><li>a<ul><li>b<li>c</ul>d<li>e</span></ul>f", "li") == ["abcd", "b", "c", "e"]
 
 
+# Damaged markup, made up for the test.
+@pytest.mark.parametrize(
+    ("damage", "text"),
+    [("<![ endif]>", ""), ("<![foo]>", ""), (f"&#{'9' * 5000};", "\ufffd"), ("<b>" * 5000, "")],
+    ids=["conditional", "section", "character", "nesting"],
+)
+def test_damaged_markup_does_not_stop_a_page(damage, text):
+    items = Selector("li").find(parse_page(f"<ul><li>a{damage}b<li>c</ul>"))
+    assert [text_of(parse_page(markup_of(item))) for item in items] == [f"a{text}b", "c"]
+
+
 def test_markup_survives_a_round_trip():
     (item,) = Selector("li").find(parse_page("<li title='\"a\"'>x &lt; y<br>z<!-- gone --></li> after"))
     assert markup_of(item) == '<li title="&quot;a&quot;">x &lt; y<br>z</li>'

@@ -1,5 +1,7 @@
 """The jobs that write the staging and cleaned tables can be run again without harm."""
 
+from datetime import datetime
+
 import pytest
 
 from reelwright.operators.cleaning import clean
@@ -11,7 +13,8 @@ from reelwright.schemas import FILM_FIELDS
 from reelwright.sources.database import Database, append_rows, embedded_database, read_query
 from reelwright.sources.store import StoredSet, StoredTable
 from reelwright.sources.tables import read_table
-from tests.helpers import assert_same_rows, records, tuples
+from tests.helpers import assert_same_rows, records, tuples, write_tables
+from tests.odd_catalogue import MOVIES, TABLES
 
 
 @pytest.mark.parametrize(
@@ -44,6 +47,26 @@ def test_merging_the_same_readings_again_keeps_every_row(spark, odd_dir, out_dir
     assert FILM_FIELDS.items() <= dict(StoredTable(spark, f"{out_dir}/staging").read().dtypes).items()
 
 
+def test_an_older_reading_loses_even_in_a_later_merge(spark, tmp_path, out_dir):
+    def merge(day, votes):
+        reading = {"record_id": 1, "scraped_at": datetime(2024, 12, day), "title": "Heat", "votes": votes}
+        data_dir = write_tables(tmp_path, movies=[{"movie_id": 1, "title": "Heat"}], scraped_records=[reading])
+        return tuples(ingest.upsert_ratings_and_votes(spark, data_dir, out_dir).select("votes", "action"))
+
+    assert merge(10, "5000") == [(5000, "updated")]
+    assert merge(1, "100") == [(5000, "kept")]
+    assert merge(11, "5001") == [(5001, "updated")]
+
+
+def test_a_newly_indexed_film_never_takes_the_id_of_a_staged_one(spark, tmp_path, out_dir):
+    movies = [{**MOVIES[0], "movie_id": 1}, {"movie_id": 2, "title": "Cleaned away"}]
+    crawled = [{**TABLES["scraped_records"][0], "title": "New"}]
+    data_dir = write_tables(tmp_path, movies=movies, scraped_records=crawled, lexicon=[])
+    lexical.index_new_films(spark, data_dir, out_dir)
+    found = lexical.recommend_lexical(spark, data_dir, out_dir, skip=0)
+    assert tuples(found.select("movie_id", "title")) == [(1, "Film 0"), (3, "New")]
+
+
 def test_all_loaders_share_one_staging_table_that_stays_unique(spark, odd_dir, out_dir):
     for load in (ingest.crawl_to_staging, ingest.upsert_ratings_and_votes, ingest.load_scraped_records):
         load(spark, odd_dir, out_dir)

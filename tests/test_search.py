@@ -99,12 +99,14 @@ def test_a_film_without_text_stops_the_hybrid_fit(films, stop_list, encoder):
         HybridIndex.fit(films.replace("the comedy", None), stop_list, encoder)
 
 
-def test_an_index_with_a_custom_encoder_needs_it_again(spark, films, stop_list, out_dir):
+def test_an_index_with_a_custom_encoder_needs_it_again(spark, films, stop_list, encoder, out_dir):
     custom = ModelEncoder(lambda: lambda texts: np.array([WORD_VECTORS[text] for text in texts]), dimension=2)
     stored = StoredSet(spark, out_dir)
     HybridIndex.fit(films, stop_list, custom).save(stored)
     with pytest.raises(ValueError, match="custom encoder"):
         HybridIndex.load(stored)
+    with pytest.raises(ValueError, match="another encoder"):
+        HybridIndex.load(stored, encoder)
     assert HybridIndex.load(stored, custom).recommend({"plot_summary": "west"}, top_n=1, skip=0).first().title == "Four"
 
 

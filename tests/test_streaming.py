@@ -1,5 +1,9 @@
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reelwright.operators.cleaning import clean
 from reelwright.operators.merging import first_per_key
@@ -8,7 +12,7 @@ from reelwright.plans import ingest
 from reelwright.sources.store import StoredTable
 from reelwright.sources.tables import read_table
 from reelwright.streaming import backfills, backfills_sql, handlers
-from reelwright.streaming.feeds import Feed
+from reelwright.streaming.feeds import DELIVERIES, Feed
 from tests.helpers import assert_same_rows, records, run_sql, tuples
 
 
@@ -38,7 +42,7 @@ def test_records_are_stored_once_whatever_the_order_and_overlap(spark, odd_dir,
     for condition in ("record_id > 20", "record_id < 40", "record_id < 0"):
         deliver(condition)
     feed.catch_up(handlers.store_records(stored))
-    assert stored.version() == 3
+    assert len(list(Path(stored.path).iterdir())) == 3
     assert_same_rows(records(stored.read()), run_sql(odd_dir, backfills_sql.INGESTED_RECORDS))
 
 
@@ -79,6 +83,31 @@ def test_a_second_backfill_changes_nothing(spark, odd_dir, out_dir):
     backfills.stream_yearly_trend(spark, odd_dir, out_dir)
     again = backfills.stream_yearly_trend(spark, odd_dir, out_dir)
     assert_same_rows(records(again), run_sql(odd_dir, backfills_sql.TITLES_BY_YEAR))
+    assert len(list(Path(out_dir, "counted_titles").iterdir())) == DELIVERIES
+
+
+def test_a_half_written_delivery_is_not_handled_before_the_rest_of_it(spark, odd_dir, out_dir, feed):
+    staging, rows = ingest.open_staging(spark, odd_dir, out_dir), read_table(spark, odd_dir, "scraped_records")
+    renamed = rows.withColumn("title", F.when(F.col("record_id") > 10, "Late").otherwise("Early"))
+    handler = handlers.stage_new_titles(staging)
+    with pytest.raises(StreamingQueryException):
+        feed.replay(renamed, "record_id", crashing_after(handler))
+    # The second delivery holds the ids from 1 to 29, and only its last row got written.
+    renamed.where("record_id = 29").write.parquet(f"{feed.inbox}/00000002-part")
+    feed.replay(renamed, "record_id", handler)
+    assert tuples(staging.read().dropna(subset="record_id").select("record_id")) == [(-20,), (15,)]
+
+
+def test_a_file_that_arrives_weeks_after_it_was_written_is_handled(spark, odd_dir, out_dir, feed, deliver):
+    stored = StoredTable(spark, f"{out_dir}/records")
+    deliver("record_id < 20")
+    feed.catch_up(handlers.store_records(stored))
+    handled = set(Path(feed.inbox).iterdir())
+    deliver("record_id >= 20")
+    for late in set(Path(feed.inbox).iterdir()) - handled:
+        os.utime(late, (late.stat().st_mtime - 30 * 86400,) * 2)
+    feed.catch_up(handlers.store_records(stored))
+    assert_same_rows(records(stored.read()), run_sql(odd_dir, backfills_sql.INGESTED_RECORDS))
 
 
 def test_a_title_whose_first_result_has_no_votes_stays_out(spark, odd_dir):
