@@ -17,6 +17,7 @@ from reelwright.operators.cleaning import UNKNOWN
 from reelwright.operators.facets import mean, total
 from reelwright.operators.quality import distinct_values
 from reelwright.operators.ranking import top_k
+from reelwright.runtime import literal_frame
 
 By = Sequence[str]
 
@@ -65,6 +66,8 @@ def estimated_people(films: DataFrame) -> DataFrame:
     yearly = credits.groupBy("year").agg(
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("film_count"), sketch("director"), sketch("star")
     )
+    # A row of nulls adds nothing, but gives an empty catalogue its overall row.
+    yearly = yearly.unionByName(literal_frame(films.sparkSession, [(None,)], "year int"), allowMissingColumns=True)
     return _per_label(
         yearly.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("All")))),
         "period",
