@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.sketches import frequent_values
-from reelwright.runtime import shuffle_partitions
+from reelwright.runtime import MAX_BROADCAST_ROWS, shuffle_partitions
 from reelwright.sources.tables import reads_at_most
 
 MAX_BROADCAST_FILE_BYTES = 10 * 2**20
@@ -19,6 +19,9 @@ _MIN_HOT_SHARE = 0.001
 # Salts are hashed to partitions, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 8
 
+_MAX_HOT_KEYS = 2**16
+_MIN_ROWS_PER_SALT = 128
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether the files behind `table`, a scan or a summary of scans, are small enough to broadcast."""
@@ -43,3 +46,21 @@ def lookup(
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def lookup_counted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to stored `groups`, which are unique on `key` and count its rows in `n_rows`.
+
+    Few groups are broadcast. Otherwise each key gets salts in proportion to its count. A salt
+    stands for a fixed share of all rows, which bounds the list of keys that have several.
+    """
+    n_groups, n_rows = groups.agg(F.count("*"), F.sum("n_rows")).first()
+    if n_groups <= MAX_BROADCAST_ROWS and is_small(groups):
+        return rows.join(F.broadcast(groups), key, how)
+    salts = F.ceil(F.col("n_rows") / max((n_rows or 0) / _MAX_HOT_KEYS, _MIN_ROWS_PER_SALT))
+    hot = groups.where(salts > 1).select(key, salts.alias("_salt"))
+    dealt = rows.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(spread_by), F.coalesce("_salt", F.lit(1)))
+    )
+    copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.greatest(salts, F.lit(1)) - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -55,6 +55,14 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `materialise`, but as Parquet: later steps read only their columns and know the true size."""
+    spark = frame.sparkSession
+    path = output_folder(spark)
+    frame.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def fetch_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of `frame`, or None if it has more than `max_rows`. Never fetches beyond that."""
     rows = frame.limit(max_rows + 1).toArrow()
