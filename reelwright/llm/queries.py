@@ -2,16 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm.chats import format_chats
+from reelwright.llm.decontamination import find_contamination
 from reelwright.llm.exact_dedup import find_copies, squeezed
+from reelwright.llm.jaccard import find_near_duplicates
 from reelwright.llm.license_rules import FIRST_PLAIN_PHRASE
 from reelwright.llm.licenses import find_licenses
 from reelwright.llm.mixing import Mix, cycling_weights, plan_mix
+from reelwright.llm.quality import score_quality
 from reelwright.llm.secret_scan import PATTERN_KINDS, find_secrets
+from reelwright.llm.substrings import remove_repeats
 from reelwright.llm.tables import read_documents, read_table
+from reelwright.llm.token_shards import read_token_shards, write_token_shards
+from reelwright.runtime import output_folder
+
+TOKENIZER_NAME = "byte_bpe_50k.json"
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from: all but the fifth that is held out to measure it."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def export_tokens(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token shards, read them back, and list each document's place in them with a checksum of its ids.
+
+    The tokenizer is taken from `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
+    """
+    folder = output_folder(docs.sparkSession, out_dir)
+    write_token_shards(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
+    written = read_token_shards(docs.sparkSession, folder)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def production_mix(docs: DataFrame) -> Mix:
@@ -70,6 +100,38 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(docs).join(digests, "doc_id")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, and the digest of what is left."""
+    trimmed = remove_repeats(read_documents(spark, data_dir), min_words=50)
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other one repeats or continues, in ChatML, with the spans to train on."""
     return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out from training."""
+    scored = score_quality(read_documents(spark, data_dir), training_labels(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a Jaccard similarity of 0.9 on three-word shingles."""
+    return find_near_duplicates(read_documents(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, which ones, and the fewest edits that any took."""
+    docs = read_documents(spark, data_dir)
+    found = find_contamination(docs, read_table(spark, data_dir, "benchmark")).groupBy("doc_id")
+    items = F.array_join(F.sort_array(F.collect_list("item_id")).cast("array<string>"), ",")
+    summary = found.agg(F.count("*").alias("n_items"), items.alias("item_ids"), F.min("edits").alias("min_edits"))
+    joined = docs.select("doc_id").join(summary, "doc_id", "left").fillna({"n_items": 0, "item_ids": ""})
+    return joined.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_ids", "min_edits")
+
+
+def token_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each document's place, length and checksum in the token shards, as read back from their files."""
+    return export_tokens(read_table(spark, data_dir, "documents"), out_dir)
