@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.sketches import frequent_values
@@ -21,6 +21,10 @@ _SALTS_PER_PARTITION = 8
 
 _MAX_HOT_KEYS = 2**16
 _MIN_ROWS_PER_SALT = 128
+_FILTER_CELLS = 2**18
+
+# Lists the `xxhash64` of each hot key. It is called only if a join has to be salted.
+HotKeys = Callable[[], list[int]]
 
 
 def is_small(table: DataFrame) -> bool:
@@ -28,21 +32,36 @@ def is_small(table: DataFrame) -> bool:
     return reads_at_most(table, MAX_BROADCAST_FILE_BYTES)
 
 
+def hot_share(rows: DataFrame) -> float:
+    """The share of `rows` from which on a key is salted: what would fill half a partition."""
+    return max(0.5 / shuffle_partitions(rows.sparkSession), _MIN_HOT_SHARE)
+
+
+def _sketch_hot_keys(rows: DataFrame, hashed: Column) -> list[int]:
+    share = hot_share(rows)
+    return [row.value for row in frequent_values(rows, hashed, share, share / 4).collect()]
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join `rows` to a stored `table` that is unique on `key`.
+    """Join `rows` to a stored `table` that has one row, or a few, per `key`.
 
     A small table is broadcast. Otherwise the hot keys are salted: their rows are dealt out by
-    the column `spread_by`, and their one row of `table` is copied for each salt.
+    the column `spread_by`, and their rows of `table` are copied for each salt. A caller that can
+    tell the `hot` keys from counts that it has spares a pass over `rows`.
     """
     key = [key] if isinstance(key, str) else list(key)
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    partitions, hashed = shuffle_partitions(rows.sparkSession), F.xxhash64(*key)
-    hot_share = max(0.5 / partitions, _MIN_HOT_SHARE)
-    hot = [row.value for row in frequent_values(rows, hashed, hot_share, hot_share / 4).collect()]
-    salts = F.when(hashed.isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    hashed = F.xxhash64(*key)
+    is_hot = hashed.isin(hot() if hot else _sketch_hot_keys(rows, hashed))
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
@@ -64,3 +83,25 @@ def lookup_counted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str,
     )
     copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.greatest(salts, F.lit(1)) - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be among `keys`, and those whose key certainly isn't, without a shuffle.
+
+    The keys travel as a Bloom filter of fixed size. The more keys there are, the more other rows
+    join the first part, which costs time but never changes a result.
+    """
+
+    def probe(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        first, second = (
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, by).bitwiseAND(63).cast("int"))
+            for by in (40, 50)
+        )
+        return F.pmod(hashed, F.lit(_FILTER_CELLS)), first.bitwiseOR(second)
+
+    cell, bits = probe(keys[key].cast(rows.schema[key].dataType))
+    bloom = keys.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    cell, bits = probe(rows[key])
+    passes = (bloom["cell"] == cell) & (bloom["bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")

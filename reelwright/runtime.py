@@ -55,7 +55,7 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def scratch_table(frame: DataFrame) -> DataFrame:
     """Like `materialise`, but as Parquet: later steps read only their columns and know the true size."""
     spark = frame.sparkSession
     path = output_folder(spark)
@@ -69,14 +69,20 @@ def fetch_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     return rows if rows.num_rows <= max_rows else None
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """A frame of short rows as a join side: broadcast if it measures small, else joined by a shuffle."""
+def broadcast_or_none(frame: DataFrame) -> DataFrame | None:
+    """A frame of short rows as a broadcast join side, or None unless it measures small."""
     rows = fetch_if_small(frame, MAX_BROADCAST_ROWS)
     if rows is None or rows.nbytes > MAX_BROADCAST_BYTES:
-        return materialise(frame).hint("merge")
+        return None
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """A frame of short rows as a join side: broadcast if it measures small, else joined by a shuffle."""
+    small = broadcast_or_none(frame)
+    return materialise(frame).hint("merge") if small is None else small
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A frame of a few given rows, such as a log entry, made without starting Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -21,7 +21,24 @@ def _locate(spark: SparkSession, path: str):
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    if not (found := file_system.globStatus(location)):
+        return []
+    # Joined in the JVM, since fetching the paths one by one takes three calls each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make the folder if it is absent, and return its full address as a URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def listing(spark: SparkSession, path: str) -> list[FileInfo]:

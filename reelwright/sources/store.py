@@ -17,12 +17,13 @@ import posixpath
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelwright.runtime import output_folder, run_together
+from reelwright.runtime import run_together
 from reelwright.sources import files
 
 _MARKER = "_COMMIT.json"
@@ -48,15 +49,15 @@ class _Versioned:
 
     def exists(self) -> bool:
         """Whether any write has finished here."""
-        return bool(self._commits())
+        return any(self._commits())
 
     def has(self, label: str) -> bool:
         """Whether any finished write carried `label`."""
-        return any(commit.label == label for commit in self._commits())
+        return any(self._commits(label))
 
     def is_from(self, label: str) -> bool:
         """Whether the latest finished write carried `label`."""
-        return [commit.label for commit in self._commits()[-1:]] == [label]
+        return [commit.label for commit in islice(self._commits(), 1)] == [label]
 
     def superseded(self) -> list[str]:
         """The folders that a later replacement has made needless, for housekeeping to remove."""
@@ -66,16 +67,21 @@ class _Versioned:
     def _attempts(self) -> list[_Commit]:
         return [_Commit.at(folder) for folder in files.matching(self.spark, f"{self.path}/[0-9]*-*")]
 
-    def _commits(self) -> list[_Commit]:
-        markers = files.matching(self.spark, f"{self.path}/[0-9]*-*/{_MARKER}")
-        return [_Commit.at(posixpath.dirname(marker)) for marker in markers]
-
-    def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        if not commits:
+    def _commits(self, label: str | None = None) -> Iterator[_Commit]:
+        """The finished writes, newest first. Markers are looked at only as far as the caller reads."""
+        wanted = (attempt for attempt in reversed(self._attempts()) if label in (None, attempt.label))
+        return (attempt for attempt in wanted if files.exists(self.spark, f"{attempt.folder}/{_MARKER}"))
+
+    def _current(self, after: int = 0) -> list[_Commit]:
+        """The finished writes from the last replacement on whose numbers are beyond `after`, oldest first."""
+        commits = []
+        for commit in takewhile(lambda commit: commit.number > after, self._commits()):
+            commits.append(commit)
+            if commit.kind == _FULL:
+                break
+        if not commits and not after:
             raise FileNotFoundError(f"Nothing is stored at {self.path}")
-        start = max((place for place, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[start:]
+        return commits[::-1]
 
     def _new_folder(self, kind: str, label: str) -> str:
         number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
@@ -88,6 +94,15 @@ class _Versioned:
         return json.loads(files.read_text(self.spark, f"{commit.folder}/{_MARKER}"))
 
 
+class Writes(NamedTuple):
+    """The latest writes to a table. If one `replaced` it, their `rows` are the whole table."""
+
+    rows: DataFrame
+    folders: int
+    last_number: int
+    replaced: bool
+
+
 class StoredTable(_Versioned):
     """One table that can be replaced or appended to."""
 
@@ -96,6 +111,13 @@ class StoredTable(_Versioned):
         current = self._current()
         return self._scan(self._schema(current[-1]), *(commit.folder for commit in current))
 
+    def writes_after(self, number: int) -> Writes:
+        """What has been written since the write of that `number`, or since the table was last replaced."""
+        commits = self._current(number)
+        newest = commits[-1] if commits else next(self._commits())
+        rows = self._scan(self._schema(newest), *(commit.folder for commit in commits))
+        return Writes(rows, len(commits), newest.number, any(commit.kind == _FULL for commit in commits))
+
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with `rows` unless it exists."""
         if not self.exists():
@@ -111,11 +133,9 @@ class StoredTable(_Versioned):
         Columns that only one side has read as null on the other. A `label` is written once:
         appending under it again returns what the first call stored.
         """
-        commits = self._commits()
-        schema = self._schema(commits[-1]) if commits else StructType()
-        for commit in commits:
-            if label and commit.label == label:
-                return self._scan(schema, commit.folder)
+        schema = next(map(self._schema, self._commits()), StructType())
+        if label and (earlier := next(self._commits(label), None)):
+            return self._scan(schema, earlier.folder)
         for column in rows.schema:
             if column.name not in schema.names:
                 schema.add(column)
@@ -136,11 +156,6 @@ class StoredTable(_Versioned):
         return self.spark.read.schema(schema).parquet(*folders)
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder. Unlike a checkpoint, it has a size and prunes columns."""
-    return StoredTable(rows.sparkSession, output_folder(rows.sparkSession)).replace(rows)
-
-
 @dataclass(frozen=True)
 class Edition:
     """One version of a `StoredSet`: its tables, and a few JSON properties."""

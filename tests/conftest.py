@@ -18,6 +18,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """A catalogue of 4,000 films, enough to overflow the vocabulary."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
