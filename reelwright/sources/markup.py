@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from html import escape
 from html.parser import HTMLParser
 from typing import NamedTuple
-from xml.etree.ElementTree import HTML_EMPTY, Element, SubElement, tostring
+from xml.etree.ElementTree import HTML_EMPTY, Element, SubElement
 
 # Start tags that end an open element of their own kind, and the containers that stop them.
 _SELF_ENDING = {"li": {"ul", "ol", "menu"}, "p": {"div", "li", "td", "button"}}
-
-# As in a browser, elements nested deeper than this become siblings.
-_MAX_DEPTH = 512
+_RAW_TEXT = HTMLParser.CDATA_CONTENT_ELEMENTS
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.unclosed = [Element("#document")]
+        # Per tag, the depths at which it is open, so that ending one costs no walk up a deep page.
+        self.depths = defaultdict(lambda: [0])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _SELF_ENDING:
             self._end(tag, _SELF_ENDING[tag])
         element = SubElement(self.unclosed[-1], tag, {name: value or "" for name, value in reversed(attrs)})
-        if tag not in HTML_EMPTY and len(self.unclosed) < _MAX_DEPTH:
+        if tag not in HTML_EMPTY:
+            self.depths[tag].append(len(self.unclosed))
             self.unclosed.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -41,12 +44,10 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def _end(self, tag: str, containers) -> None:
-        for depth in range(len(self.unclosed) - 1, 0, -1):
-            if self.unclosed[depth].tag == tag:
-                del self.unclosed[depth:]
-                return
-            if self.unclosed[depth].tag in containers:
-                return
+        depth = self.depths[tag][-1]
+        if depth and all(self.depths[container][-1] < depth for container in containers):
+            while len(self.unclosed) > depth:
+                self.depths[self.unclosed.pop().tag].pop()
 
 
 class _Step(NamedTuple):
@@ -109,7 +110,16 @@ def text_of(element: Element) -> str:
 
 def markup_of(element: Element) -> str:
     """`element` as HTML, without the text that follows it."""
-    alone = Element(element.tag, element.attrib)
-    alone.text = element.text
-    alone.extend(element)
-    return tostring(alone, encoding="unicode", method="html")
+    pieces, pending = [], [element]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, str):
+            pieces.append(node)
+            continue
+        attributes = "".join(f' {name}="{escape(value)}"' for name, value in node.items())
+        text = node.text or ""
+        pieces += f"<{node.tag}{attributes}>", text if node.tag in _RAW_TEXT else escape(text, quote=False)
+        pending.append("" if node.tag in HTML_EMPTY else f"</{node.tag}>")
+        for child in reversed(node):
+            pending += escape(child.tail or "", quote=False), child
+    return "".join(pieces)

@@ -7,7 +7,8 @@ import pytest
 from reelwright.plans import ingest
 from reelwright.sources.markup import Selector, markup_of, parse_page, text_of
 from reelwright.sources.store import StoredTable
-from tests.helpers import assert_same_rows, read_records, records, tuples
+from reelwright.streaming import backfills
+from tests.helpers import assert_same_rows, read_records, records, result_item, tuples, write_tables
 from tests.odd_catalogue import MOVIES
 
 
@@ -125,3 +126,27 @@ def test_crawling_twice_stages_nothing_twice(spark, odd_dir, out_dir):
             ("Tom & Jo", 0, 2020, Decimal("7.5"), 10),
         ]
     assert StoredTable(spark, f"{out_dir}/staging").read().count() == len(MOVIES) + 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.split_listing_pages,
+        ingest.extract_film_fields,
+        ingest.crawl_to_staging,
+        backfills.stream_pages_to_catalogue,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_thousands_of_unclosed_tags_lose_no_film(spark, tmp_path_factory, job):
+    def rows(opening):
+        page = {"page_id": 1, "html": f"<body>{opening}<ul>{result_item('One')}{result_item('Two')}</ul>"}
+        return tuples(job(spark, write_tables(tmp_path_factory.mktemp("pages"), listing_pages=[page], movies=[])))
+
+    plain = rows("")
+    assert len(plain) == 2 and rows("<font>" * 5000) == plain
+
+
+def test_a_deeply_nested_item_is_written_out_whole():
+    (item,) = Selector("li").find(parse_page("<li>" + "<b>" * 50_000 + "a &amp; b" + "</i>" * 50_000))
+    assert markup_of(item) == "<li>" + "<b>" * 50_000 + "a &amp; b" + "</b>" * 50_000 + "</li>"
