@@ -6,7 +6,7 @@ import calendar
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from datetime import datetime, time, timedelta
+from datetime import datetime, time, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,6 +49,10 @@ class NoBackup(LookupError):
     """There is no backup to build on or to restore from."""
 
 
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def due_backups(start: datetime, end: datetime) -> list[tuple[str, datetime]]:
     """(type, time) of each planned backup: full monthly on the 1st at 00:00, differential Sundays at 01:00."""
     days = [start.date() + timedelta(days=offset) for offset in range((end.date() - start.date()).days + 1)]
@@ -80,16 +84,17 @@ class BackupArchive:
         """The named backup. Its property `rows` has the rows held or added per table."""
         return self._folder(name).current()
 
-    def full(self, tables: Tables, at: datetime) -> LogEntry:
-        """Copy all `tables`. A failure is logged and returned, not raised."""
+    def full(self, tables: Tables, at: datetime | None = None) -> LogEntry:
+        """Copy all `tables`, under the time `at` or the current one. A failure is logged and returned, not raised."""
 
         def copy(backup: Edition) -> None:
             backup.properties.update(base_id=uuid.uuid4().hex, rows=_write_counting(backup, tables, F.lit(1)))
 
-        return self._take(FULL, at, copy)
+        return self._take(FULL, at or _now(), copy)
 
-    def differential(self, tables: Tables, at: datetime) -> LogEntry:
-        """Store how `tables` differ from the latest full backup. A failure is logged and returned."""
+    def differential(self, tables: Tables, at: datetime | None = None) -> LogEntry:
+        """Like `full`, but store only each table's columns and how its rows differ from the latest full backup."""
+        at = at or _now()
 
         def compare(backup: Edition) -> None:
             base_name = self._latest_full(at)
@@ -101,12 +106,14 @@ class BackupArchive:
         return self._take(DIFFERENTIAL, at, compare)
 
     def catch_up(self, due: Iterable[tuple[str, datetime]], tables_at: Callable[[datetime], Tables]) -> None:
-        """Take, in order, each `due` backup that isn't logged as successful; stop at a failure."""
-        done = {entry.backup_name for entry in self.entries if entry.status == SUCCESS}
+        """Take, in order, each `due` backup that isn't logged as successful. Failures raise at the end."""
+        done, failed = {entry.backup_name for entry in self.entries if entry.status == SUCCESS}, []
         for backup_type, at in due:
             take = self.full if backup_type == FULL else self.differential
             if self.name(backup_type, at) not in done and take(tables_at(at), at).status == FAILED:
-                raise BackupFailed(self.name(backup_type, at))
+                failed.append(self.name(backup_type, at))
+        if failed:
+            raise BackupFailed(", ".join(failed))
 
     def restore(self, table: str, target: StoredTable, as_of: datetime = datetime.max) -> DataFrame:
         """Replace `target` with `table` as the latest full backup and its latest differential hold it."""

@@ -4,26 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelwright.operators.joins import is_small
+from reelwright.operators.joins import split_by_keys
+from reelwright.runtime import scratch_table
 
 _COPIES_PER_CHUNK = 100_000
 
+# By default JSON would cut times to milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.to_json("row", _EXACT_TIMES), 256))
+
+
+def _digested(table: DataFrame, columns: StructType) -> DataFrame:
+    """(row, digest) of each row as it reads with `columns`. One that `table` lacks, or has as another type, is null."""
+    own = dict(table.dtypes)
+    values = (
+        table[column.name] if own.get(column.name) == column.dataType.simpleString() else F.lit(None)
+        for column in columns
+    )
+    return table.select(F.struct(*values).cast(columns.toNullable()).alias("row")).withColumn("digest", _digest())
+
 
 def difference(base: DataFrame, current: DataFrame) -> DataFrame:
     """(row, before, after): each distinct row that the two states hold a different number of times.
 
-    Rows compare in all columns, null equal to null. Copies are counted before the shuffle.
+    Rows compare in all of `current`'s columns, null equal to null, and a column that `base` lacks is
+    null there. Only 256-bit digests are counted; a second scan then picks out the rows that differ.
     """
-    if base.dtypes != current.dtypes:
-        raise ValueError(f"The columns have changed from {base.dtypes} to {current.dtypes}")
-    both = base.withColumn("_is_base", F.lit(True)).union(current.withColumn("_is_base", F.lit(False)))
-    counts = both.groupBy(*base.columns).agg(
-        F.count_if("_is_base").alias("_before"), F.count_if(~F.col("_is_base")).alias("_after")
-    )
-    return counts.where("_before <> _after").select(
-        F.struct(*base.columns).alias("row"), F.col("_before").alias("before"), F.col("_after").alias("after")
+    earlier, later = _digested(base, current.schema), _digested(current, current.schema)
+    both = earlier.withColumn("is_base", F.lit(True)).union(later.withColumn("is_base", F.lit(False)))
+    counts = both.groupBy("digest").agg(
+        F.count_if("is_base").alias("before"), F.count_if(~F.col("is_base")).alias("after")
     )
+    changed = scratch_table(counts.where("before <> after"))
+    suspects, _ = split_by_keys(both, changed, "digest")
+    return suspects.dropDuplicates(["digest"]).join(changed, "digest").select("row", "before", "after")
 
 
 def changed_rows(changes: DataFrame) -> DataFrame:
@@ -34,14 +57,13 @@ def changed_rows(changes: DataFrame) -> DataFrame:
 
 
 def apply_difference(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The later state of a table, from its `base` and their stored `difference`."""
-    rows = base.select(F.struct(*base.columns).alias("row"))
-    if is_small(changes):
-        untouched = rows.join(F.broadcast(changes.where("before > 0").select("row")), "row", "left_anti")
-        return untouched.union(_repeated(changes, F.col("after")).select("row")).select("row.*")
+    """The later state of a table, with the columns it had then, from its `base` and their stored `difference`."""
+    rows = _digested(base, changes.schema["row"].dataType)
+    suspects, untouched = split_by_keys(rows, changes.where("before > 0").withColumn("digest", _digest()), "digest")
     # Counting instead of joining keeps the copies of one row from meeting in one task.
-    amounts = rows.withColumn("copies", F.lit(1)).union(changes.selectExpr("row", "after - before"))
-    return _repeated(amounts.groupBy("row").agg(F.sum("copies").alias("copies")), F.col("copies")).select("row.*")
+    amounts = suspects.select("row", F.lit(1).alias("copies")).union(changes.selectExpr("row", "after - before"))
+    recounted = _repeated(amounts.groupBy("row").agg(F.sum("copies").alias("copies")), F.col("copies"))
+    return untouched.select("row.*").union(recounted.select("row.*"))
 
 
 def _repeated(rows: DataFrame, times: Column) -> DataFrame:

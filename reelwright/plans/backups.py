@@ -14,9 +14,10 @@ from reelwright.runtime import literal_frame, output_folder
 from reelwright.sources.store import StoredTable
 from reelwright.sources.tables import read_table
 
-__all__ = ["full_backup", "back_up_changes", "restore_table", "scheduled_backups"]
+__all__ = ["full_backup", "back_up_changes", "restore_table", "first_planned_backup", "scheduled_backups"]
 
 CATALOGUE_TABLES = ("movies", "films", "films_genres", "genre_names", "films_stars", "star_names")
+PLAN_START = datetime(2024, 11, 1)
 
 
 def open_archive(spark: SparkSession, out_dir: str | None = None) -> BackupArchive:
@@ -42,14 +43,14 @@ def _stored_rows(archive: BackupArchive, entry: LogEntry) -> DataFrame:
 
 
 def full_backup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime = datetime(2024, 11, 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """Take a logged, compressed backup of the staging and normalised tables, named after the time `at`."""
+    """Take a logged, compressed backup of the staging and normalised tables, named after `at` or the time in UTC."""
     archive = open_archive(spark, out_dir)
     return _stored_rows(archive, archive.full(_catalogue(spark, data_dir), at))
 
 
-def back_up_changes(spark: SparkSession, data_dir: str, out_dir: str, at: datetime) -> DataFrame:
+def back_up_changes(spark: SparkSession, data_dir: str, out_dir: str, at: datetime | None = None) -> DataFrame:
     """Take a differential backup: only the rows that have changed since the latest full backup."""
     archive = open_archive(spark, out_dir)
     return _stored_rows(archive, archive.differential(_catalogue(spark, data_dir), at))
@@ -60,11 +61,16 @@ def restore_table(spark: SparkSession, out_dir: str, table: str, as_of: datetime
     return open_archive(spark, out_dir).restore(table, StoredTable(spark, f"{out_dir}/restored/{table}"), as_of)
 
 
+def first_planned_backup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the full backup with which the backup plan begins, in place of any earlier attempt at it."""
+    return full_backup(spark, data_dir, out_dir, PLAN_START)
+
+
 def scheduled_backups(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    start: datetime = datetime(2024, 11, 1),
+    start: datetime = PLAN_START,
     end: datetime = datetime(2025, 1, 1),
 ) -> DataFrame:
     """Catch up the monthly and weekly backups of the crawler records, then expire the old ones.
