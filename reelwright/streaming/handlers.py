@@ -13,7 +13,6 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from reelwright.operators.cleaning import REQUIRED_FIELDS, clean
 from reelwright.operators.merging import first_per_key, new_rows
@@ -23,19 +22,14 @@ from reelwright.runtime import materialise
 from reelwright.sources.listings import extract_records
 from reelwright.sources.store import StoredTable
 from reelwright.streaming.feeds import Handler
+from reelwright.streaming.keys import known_keys
 
 
 def append_unseen(table: StoredTable, arrivals: DataFrame, key: str, order: Sequence[str], label: str) -> DataFrame:
     """Append the first arrival of each `key` that `table` lacks, and return the rows this batch added."""
     if not table.exists():
         return table.append(first_per_key(arrivals, key, order), label)
-    stored = table.read()
-    if isinstance(stored.schema[key].dataType, IntegralType):
-        # Ids rise with time, so Parquet's statistics let the scan skip most of the table.
-        stored = stored.where(F.col(key).between(*arrivals.agg(F.min(key), F.max(key)).first()))
-    # Looking up just the batch's keys lets Spark scan the large table instead of shuffling it.
-    known = stored.join(arrivals.select(key).distinct(), key, "left_semi")
-    return table.append(new_rows(arrivals, known, key, order), label)
+    return table.append(new_rows(arrivals, known_keys(table, arrivals, key), key, order), label)
 
 
 def add_to_totals(totals: StoredTable, amounts: DataFrame, key: str, label: str) -> None:
@@ -112,7 +106,8 @@ def answer_searches(index: LexicalIndex, answers: StoredTable, top_n: int = TOP_
     """Append the recommendations for each search that has none yet, all from the one loaded index."""
 
     def handle(batch: DataFrame, label: str) -> None:
-        waiting = batch.join(answers.read(), "search_id", "left_anti") if answers.exists() else batch
-        answers.append(index.recommend_all(waiting, top_n, skip), label)
+        if answers.exists():
+            batch = batch.join(known_keys(answers, batch, "search_id"), "search_id", "left_anti")
+        answers.append(index.recommend_all(batch, top_n, skip), label)
 
     return handle

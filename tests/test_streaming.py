@@ -11,7 +11,7 @@ from reelwright.operators.records import conform
 from reelwright.plans import ingest
 from reelwright.sources.store import StoredTable
 from reelwright.sources.tables import read_table
-from reelwright.streaming import backfills, backfills_sql, handlers
+from reelwright.streaming import backfills, backfills_sql, handlers, keys
 from reelwright.streaming.feeds import DELIVERIES, Feed
 from tests.helpers import assert_same_rows, records, run_sql, tuples
 
@@ -123,3 +123,22 @@ def test_streamed_pages_give_the_same_catalogue_as_one_batch(spark, sample_dir):
     streamed = backfills.stream_pages_to_catalogue(spark, sample_dir)
     firsts = first_per_key(ingest.extract_film_fields(spark, sample_dir), "title", ["page_id", "pos"])
     assert_same_rows(records(streamed), records(clean(conform(firsts, "page_id")).select(streamed.columns)))
+
+
+def test_a_small_batch_opens_few_files_however_large_and_old_the_table(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_LOOSE_WRITES", 2)
+    monkeypatch.setattr(keys, "KEYS_PER_PARTITION", 50)
+
+    def titles(*numbers):
+        return spark.range(*numbers, numPartitions=1).selectExpr("concat('Film ', id) AS title", "id")
+
+    table, opened = StoredTable(spark, f"{out_dir}/titles"), []
+    table.replace(titles(1500))
+    for number in range(1500, 1518):
+        batch = titles(number - 1, number + 1).union(titles(number - 1500, number - 1499))
+        opened.append(len(keys.known_keys(table, batch, "title").inputFiles()))
+        assert tuples(handlers.append_unseen(table, batch, "title", ["id"], str(number)).select("id")) == [(number,)]
+    assert max(opened) <= 9 < len(list(Path(f"{table.path}_title_keys").rglob("*.parquet")))
+
+    table.replace(titles(5))
+    assert keys.known_keys(table, titles(10), "title").count() == 5
