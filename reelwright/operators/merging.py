@@ -12,6 +12,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.joins import split_by_keys
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, where rows with equal keys are copies. Rows that come only once are not shuffled."""
+    suspects, single = split_by_keys(rows, rows.groupBy(key).count().where("count > 1"), key)
+    return single.union(suspects.distinct())
+
 
 def _one_per_key(rows: DataFrame, key: str, order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     # An aggregate, not a window: each task cuts a hot key down to one row before the shuffle.

@@ -1,4 +1,4 @@
-"""Getting films in: from stored pages, crawler records and workbooks, and to and from a database."""
+"""Getting films in from stored pages and crawler records, and to and from workbooks and databases."""
 
 from __future__ import annotations
 
@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.numbers import displayed_count, whole_number
 from reelwright.operators.cleaning import REQUIRED_FIELDS
-from reelwright.operators.merging import last_per_key, new_rows, upsert
+from reelwright.operators.merging import last_per_key, new_rows, upsert, without_copies
 from reelwright.operators.records import CrawlScope, conform, with_problems
-from reelwright.plans.inputs import workbook_files
-from reelwright.runtime import materialise, output_folder
+from reelwright.plans.inputs import cleaned_films, workbook_files
+from reelwright.runtime import materialise, output_folder, scratch_table
 from reelwright.sources.database import Database, append_rows, embedded_database, read_query
+from reelwright.sources.exports import unfit_values, write_workbooks
 from reelwright.sources.listings import extract_records, split_listing
-from reelwright.sources.store import StoredSet, StoredTable, scratch_table
-from reelwright.sources.tables import read_table
-from reelwright.sources.workbooks import load_summary, read_sheets, sheet_films, unreadable_files
+from reelwright.sources.store import StoredSet, StoredTable
+from reelwright.sources.tables import read_table, spread_if_small
+from reelwright.sources.workbooks import load_summary, read_sheets, scan_workbooks, sheet_films, unreadable_files
 
 __all__ = [
     "split_listing_pages",
@@ -29,6 +30,7 @@ __all__ = [
     "upsert_ratings_and_votes",
     "load_workbooks",
     "workbook_load_report",
+    "export_workbooks",
     "database_round_trip",
 ]
 
@@ -42,14 +44,18 @@ def open_staging(spark: SparkSession, data_dir: str, out_dir: str) -> StoredTabl
     return staging
 
 
+def _distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_small(without_copies(read_table(spark, data_dir, "listing_pages"), "page_id"))
+
+
 def split_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored listing pages into their result items, and show which have a details dialog."""
-    return split_listing(read_table(spark, data_dir, "listing_pages", spread=True)).distinct()
+    return split_listing(_distinct_pages(spark, data_dir))
 
 
 def extract_film_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the ten raw film fields from every result of the stored listing pages."""
-    return extract_records(read_table(spark, data_dir, "listing_pages", spread=True)).distinct()
+    return extract_records(_distinct_pages(spark, data_dir))
 
 
 def crawl_to_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +83,7 @@ def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the crawler records into `accepted` and `quarantine`, and list each offending value."""
-    checked = with_problems(read_table(spark, data_dir, "scraped_records").distinct())
+    checked = materialise(with_problems(without_copies(read_table(spark, data_dir, "scraped_records"), "record_id")))
     is_sound = F.size("problems") == 0
     with StoredSet(spark, f"{output_folder(spark, out_dir)}/validation").replacing() as verdicts:
         verdicts.write({"accepted": checked.where(is_sound).drop("problems"), "quarantine": checked.where(~is_sound)})
@@ -128,6 +134,19 @@ def workbook_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_summary(workbooks, read_sheets(workbooks))
 
 
+def export_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the cleaned catalogue as .xlsx files for the dashboard, and return the films that they hold.
+
+    The export replaces any earlier one. A film with a value that no cell can hold is left out
+    whole, and listed with the reason in the export's table `set_aside`.
+    """
+    films = cleaned_films(spark, data_dir, spread=True).withColumn("unfit", unfit_values())
+    with StoredSet(spark, f"{output_folder(spark, out_dir)}/export").replacing() as export:
+        export.table("set_aside").replace(films.select("movie_id", F.inline("unfit")))
+        write_workbooks(films.where(F.size("unfit") == 0), "movie_id", f"{export.folder}/workbooks")
+    return sheet_films(read_sheets(scan_workbooks(spark, f"{export.folder}/workbooks"))).drop("workbook_id", "row_no")
+
+
 def database_round_trip(
     spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "movies"
 ) -> DataFrame:
@@ -140,5 +159,4 @@ def database_round_trip(
             return materialise(database_round_trip(spark, data_dir, embedded, table))
     append_rows(read_table(spark, data_dir, "movies"), database, table, "movie_id")
     is_complete = " AND ".join(f"{database.quoted(name)} IS NOT NULL" for name in REQUIRED_FIELDS)
-    # An executor lost just after its commit has its rows inserted again by the retry.
-    return read_query(spark, database, f"SELECT * FROM {table} WHERE {is_complete}", "movie_id").distinct()
+    return read_query(spark, database, f"SELECT * FROM {table} WHERE {is_complete}", "movie_id")

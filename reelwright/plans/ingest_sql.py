@@ -1,6 +1,6 @@
 """The ingest jobs restated as SQL."""
 
-from reelwright.plans.shared_sql import FIELDS, FIRST_RECORDS, IS_COMPLETE, TYPED_RECORDS
+from reelwright.plans.shared_sql import CLEANED, FIELDS, FIRST_RECORDS, IS_COMPLETE, TYPED_RECORDS
 
 RECORDS_IN_SCOPE = """
 SELECT DISTINCT record_id, title, release_date, rating
@@ -76,3 +76,17 @@ SELECT NULL, title, year, rating, votes, 'inserted' FROM latest ANTI JOIN movies
 """
 
 COMPLETE_MOVIES = f"SELECT * FROM movies WHERE {IS_COMPLETE}"
+
+_TRIMMED = r"regexp_replace(entry, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')"
+_IS_UNFIT = r"""regexp_matches(cell, '[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]')
+    OR length(regexp_replace(cell, '[\x{10000}-\x{10FFFF}]', '..', 'g')) > 32767"""
+
+EXPORTED_FILMS = f"""
+WITH {CLEANED}
+SELECT nullif(COLUMNS('^(title|duration|mpaa|director|plot_summary)$'), ''), year, votes, minutes,
+    rating::DOUBLE AS rating,
+    coalesce(list_sort(list_distinct([{_TRIMMED} FOR entry IN string_split(nullif(genres, ''), ',')])), []) AS genres,
+    coalesce([{_TRIMMED} FOR entry IN string_split(nullif(stars, ''), ',')], []) AS stars
+FROM cleaned
+WHERE len([cell FOR cell IN [title, duration, mpaa, genres, director, stars, plot_summary] IF {_IS_UNFIT}]) = 0
+"""

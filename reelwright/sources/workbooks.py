@@ -86,7 +86,9 @@ def sheet_films(sheets: DataFrame) -> DataFrame:
         return F.col(f"cells.{name}.text")
 
     def number(name: str, kind: str) -> Column:
-        return F.when(F.col(f"cells.{name}.is_number"), text(name).try_cast(kind))
+        # Only a number with a fraction goes through a double, which a whole `kind` cuts toward zero.
+        fractional = F.when(text(name).rlike("[.e]"), text(name).try_cast("double").try_cast(kind))
+        return F.when(F.col(f"cells.{name}.is_number"), F.coalesce(text(name).try_cast(kind), fractional))
 
     minutes = F.replace(text("Duration_In_Minutes"), F.lit("min"))
     return sheets.where(F.col("error").isNull()).select(

@@ -38,6 +38,7 @@ SQL_FORMS = {
     ingest.recover_vote_counts: ingest_sql.RECOVERED_VOTES,
     ingest.load_scraped_records: ingest_sql.STAGING_AFTER_LOAD,
     ingest.upsert_ratings_and_votes: ingest_sql.STAGING_AFTER_UPSERT,
+    ingest.export_workbooks: ingest_sql.EXPORTED_FILMS,
     ingest.database_round_trip: ingest_sql.COMPLETE_MOVIES,
     cleaning.null_profile: cleaning_sql.NULL_COUNTS,
     cleaning.whitespace_audit: cleaning_sql.PADDED_MOVIES,
@@ -56,7 +57,7 @@ SQL_FORMS = {
     modelling.denormalise_films: modelling_sql.DENORMALISED_FILMS,
     modelling.film_preview: modelling_sql.FIRST_FILMS,
     refresh.refresh_catalogue: refresh_sql.REFRESHED_CATALOGUE,
-    backups.full_backup: backups_sql.BACKED_UP_TABLES,
+    backups.first_planned_backup: backups_sql.BACKED_UP_TABLES,
     backups.scheduled_backups: backups_sql.PLANNED_BACKUPS,
     dashboard.facet_options: dashboard_sql.FACET_OPTIONS,
     dashboard.facet_filter_films: dashboard_sql.SELECTED_FILMS,

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from reelwright.operators.cleaning import clean
 from reelwright.operators.merging import new_rows
@@ -112,6 +113,24 @@ def test_a_resumed_database_load_adds_only_what_is_missing(spark, odd_dir):
             assert_same_rows(records(read_query(spark, database, "SELECT * FROM movies", split_by)), records(movies))
 
 
+def test_a_stopped_database_load_keeps_its_commits_and_the_key_refuses_copies(spark):
+    rows = spark.range(40).selectExpr("id", "IF(id = 17, -1, 1) AS sign")
+    with embedded_database(spark) as embedded:
+        database = Database(embedded.url, connections=2, rows_per_commit=4)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+        connection.createStatement().execute('CREATE TABLE t ("id" BIGINT NOT NULL, "sign" INT CHECK ("sign" > 0))')
+        connection.close()
+        with pytest.raises(Py4JJavaError):
+            append_rows(rows, database, "t", "id")
+        assert 0 < read_query(spark, database, "SELECT * FROM t").count() < 40
+
+        mended = rows.selectExpr("id", "1 AS sign")
+        append_rows(mended, database, "t", "id")
+        with pytest.raises(Py4JJavaError):
+            mended.limit(1).write.save(format="jdbc", mode="append", dbtable="t", **database.options())
+        assert tuples(read_query(spark, database, "SELECT * FROM t")) == tuples(mended)
+
+
 def test_a_login_is_not_shown():
     # The password is made up for the test.
     assert "hunter2" not in repr(Database("jdbc:example:films", {"password": "hunter2"}))

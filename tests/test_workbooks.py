@@ -10,8 +10,8 @@ import pyarrow as pa
 from reelwright.operators.facets import Selection
 from reelwright.plans import clouds_sql, ingest, lexical_sql, pages, shared_sql
 from reelwright.sources.sheets import first_sheet
-from reelwright.sources.store import StoredTable
-from tests.helpers import assert_same_rows, read_records, records, run_sql, sheet, tuples, workbook_file
+from reelwright.sources.store import StoredSet, StoredTable
+from tests.helpers import assert_same_rows, read_records, records, run_sql, sheet, tuples, workbook_file, write_tables
 
 
 def test_cell_forms():
@@ -180,3 +180,22 @@ def test_recommendation_page(spark, data_dir):
     expected = run_sql(data_dir, sql, loaded=loaded, valid=pa.Table.from_pylist(form))
     assert len(expected) == 5
     assert_same_rows(records(pages.recommendation_page(spark, data_dir)), expected)
+
+
+def test_years_and_votes_lose_their_fraction_or_are_null_if_they_do_not_fit(spark, tmp_path):
+    cells = [["Year", "Votes"], [12.7, -12.7], [1e-5, 2**63 - 1], [2**31 - 0.5, 2**63], [2**31, "7"]]
+    data_dir = write_tables(tmp_path, workbooks=[{"workbook_id": 1, "content": workbook_file(sheet(cells))}])
+    films = ingest.load_workbooks(spark, data_dir).select("row_no", "year", "votes")
+    assert tuples(films) == [(2, 12, -12), (3, 0, 2**63 - 1), (4, 2**31 - 1, None), (5, None, None)]
+
+
+def test_an_export_keeps_awkward_text_sets_unfit_films_aside_and_replaces_the_last(spark, tmp_path, out_dir):
+    titles = ["7341", "=1+1", " a\r\n\tb ", "<&amp;>", "_x0041_x000D_", "Ёж 😀", "😀" * 16_383 + "!"]
+    film = {"genres": "", "plot_summary": "", "votes": 2**63 - 1}
+    movies = [{"movie_id": n, "title": title, **film} for n, title in enumerate([*titles, "😀" * 16_384, "a\x0bb"])]
+    data_dir = write_tables(tmp_path, movies=movies)
+    for _ in range(2):
+        exported = ingest.export_workbooks(spark, data_dir, out_dir).select("title", "genres", "plot_summary", "votes")
+        assert tuples(exported) == [(title, [], None, 2**63 - 1) for title in sorted(titles)]
+    set_aside = StoredSet(spark, f"{out_dir}/export").current().read("set_aside")
+    assert tuples(set_aside) == [(7, "title", "too long"), (8, "title", "forbidden character")]
