@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import joined_names, split_list
-from reelwright.operators.joins import lookup
-from reelwright.operators.quality import distinct_values
+from reelwright.operators.joins import HotKeys, hot_share, lookup
+from reelwright.operators.quality import distinct_values, orphans
 from reelwright.operators.ranking import number_in_order, reserve_ids
-from reelwright.runtime import literal_frame
-from reelwright.sources.store import Edition, StoredSet, scratch_table
+from reelwright.runtime import literal_frame, run_together, scratch_table
+from reelwright.sources.store import Edition, StoredSet, StoredTable
 
 FACT_FIELDS = ("title", "year", "duration", "rating", "plot_summary", "votes", "minutes")
 
+_STRETCH_BITS = 40
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -81,12 +84,23 @@ def write_dimensions(films: DataFrame, dimensions: Sequence[Dimension], edition:
     return edition.write({dimension.table: table(dimension) for dimension in dimensions})
 
 
-def new_members(stored: DataFrame, films: DataFrame, dimension: Dimension) -> DataFrame:
-    """The members in `films` that the `stored` dimension lacks, numbered on from its largest id."""
+def last_taken_id(key: str, *tables: DataFrame) -> int:
+    """An id after which none of the `tables` has a `key` for a long stretch: the largest, if that leaves room."""
+    ids = reduce(DataFrame.union, (table.select(key) for table in tables))
+    largest = ids.agg(F.max(key)).first()[0] or 0
+    if largest < 2**63 - 2**_STRETCH_BITS:
+        return largest
+    used = ids.select(F.shiftright(key, _STRETCH_BITS).alias("stretch")).distinct()
+    unused = used.withColumn("stretch", F.col("stretch") - 1).subtract(used)
+    return (unused.agg(F.max("stretch")).first()[0] << _STRETCH_BITS) - 1
+
+
+def new_members(stored: DataFrame, films: DataFrame, dimension: Dimension, *links: DataFrame) -> DataFrame:
+    """The members in `films` that the `stored` dimension lacks, with ids that neither it nor any `links` use."""
     candidates = films.select(F.explode(dimension.entries()).alias(dimension.member)).distinct()
     unseen = candidates.join(stored, dimension.member, "left_anti")
-    largest = stored.agg(F.max(dimension.key)).first()[0] or 0
-    return number_in_order(unseen, dimension.key, [dimension.member], after=largest)
+    after = last_taken_id(dimension.key, stored, *links)
+    return number_in_order(unseen, dimension.key, [dimension.member], after=after)
 
 
 def members_ignoring_case(films: DataFrame, dimension: Dimension) -> DataFrame:
@@ -120,31 +134,50 @@ def number_films(outlined: DataFrame, bridged: Sequence[Dimension] = ()) -> Data
     return reserve_ids(outlined, ["film_key"], {"films_id": F.lit(1), **links})
 
 
-def with_keys(films: DataFrame, numbered: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _hot_members(outlined: DataFrame, tables: Mapping[str, DataFrame]) -> HotKeys:
+    """The names and ids of the members that most films have, counted once for all the joins of a build."""
+
+    @cache
+    def hashes() -> list[int]:
+        mentions = outlined.select(F.explode(F.concat(*(each.entries() for each in DIMENSIONS))).alias("name"))
+        least = hot_share(outlined) * outlined.agg(F.count("*")).scalar()
+        hot = mentions.groupBy("name").count().where(F.col("count") >= F.greatest(least, F.lit(2)))
+        hottest = hot.orderBy(F.desc("count")).limit(int(len(DIMENSIONS) / hot_share(outlined)))
+        members = reduce(DataFrame.union, (tables[each.table].toDF("id", "name") for each in DIMENSIONS))
+        found = members.join(F.broadcast(hottest), "name").select(F.xxhash64("id"), F.xxhash64("name"))
+        return [hashed for row in found.collect() for hashed in row]
+
+    return hashes
+
+
+def with_keys(
+    films: DataFrame, numbered: DataFrame, tables: Mapping[str, DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
     """Add `films_id`, `mpaa_id` and `director_id`, and widen the rating as the fact table holds it."""
     for dimension in SCALAR_DIMENSIONS:
-        numbered = lookup(numbered, tables[dimension.table], dimension.member, "films_id", "left")
+        numbered = lookup(numbered, tables[dimension.table], dimension.member, "films_id", "left", hot)
     key = F.struct(*numbered.select("film_key.*").columns)
     facts = films.withColumns({"film_key": key, "rating": F.col("rating").cast("double")})
     return facts.join(numbered.select("film_key", "films_id", MPAA.key, DIRECTOR.key), "film_key")
 
 
-def link_films(numbered: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+def link_films(numbered: DataFrame, dimension: Dimension, members: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per list entry, repeats included: link id, films_id, member id, film_key and the member."""
     entries = numbered.select("*", F.posexplode(dimension.entries()).alias("pos", dimension.member))
     link_id = (F.col(dimension.bridge_key) + F.col("pos")).alias(dimension.bridge_key)
-    links = lookup(entries, members, dimension.member, "films_id")
+    links = lookup(entries, members, dimension.member, "films_id", hot=hot)
     return links.select(link_id, "films_id", dimension.key, "film_key", dimension.member)
 
 
-def measure_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
+def measure_integrity(tables: Mapping[str, DataFrame], hot: HotKeys | None = None) -> DataFrame:
     """Per model table: its rows, its distinct and largest ids, and its rows with a null or dangling key."""
 
     def marked(name: str) -> DataFrame:
         rows, parents = tables[name], PARENTS.get(name, ())
         for parent in parents:
             key = PRIMARY_KEYS[parent]
-            rows = lookup(rows, tables[parent].selectExpr(key, f"true AS in_{parent}"), key, PRIMARY_KEYS[name], "left")
+            parent_keys = tables[parent].selectExpr(key, f"true AS in_{parent}")
+            rows = lookup(rows, parent_keys, key, PRIMARY_KEYS[name], "left", hot)
         is_orphan = " OR ".join(f"in_{parent} IS NULL" for parent in parents) or "false"
         return rows.selectExpr(f"'{name}' AS table_name", f"{PRIMARY_KEYS[name]} AS id", f"{is_orphan} AS is_orphan")
 
@@ -163,14 +196,17 @@ def measure_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _refuse(table_names: DataFrame) -> None:
+    if broken := sorted(name for (name,) in table_names.distinct().collect()):
+        raise BrokenModel(f"Keys don't hold in: {', '.join(broken)}")
+
+
 def _require_sound(tables: Mapping[str, DataFrame], integrity: DataFrame) -> None:
     names = (tables[each.table].select(F.lit(each.table), each.member) for each in DIMENSIONS)
     members = reduce(DataFrame.union, names).toDF("table_name", "name")
     repeated = members.groupBy("table_name", "name").count().where("count > 1")
     unsound = integrity.where("row_count <> distinct_ids OR row_count <> max_id OR orphans > 0")
-    broken = unsound.select("table_name").union(repeated.select("table_name")).distinct().collect()
-    if broken:
-        raise BrokenModel(f"Keys don't hold in: {', '.join(sorted(row.table_name for row in broken))}")
+    _refuse(unsound.select("table_name").union(repeated.select("table_name")))
 
 
 def write_model(films: DataFrame, key: Sequence[str], target: StoredSet, label: str = "") -> Edition:
@@ -182,17 +218,73 @@ def write_model(films: DataFrame, key: Sequence[str], target: StoredSet, label:
     with target.replacing(label) as edition:
         outlined = outline(films, key, DIMENSIONS)
         tables = write_dimensions(outlined, DIMENSIONS, edition)
-        numbered = number_films(outlined, LIST_DIMENSIONS)
-        fact = with_keys(films, numbered, tables).select("films_id", MPAA.key, DIRECTOR.key, *FACT_FIELDS)
+        numbered, hot = scratch_table(number_films(outlined, LIST_DIMENSIONS)), _hot_members(outlined, tables)
+        fact = with_keys(films, numbered, tables, hot).select("films_id", MPAA.key, DIRECTOR.key, *FACT_FIELDS)
         bridges = {
-            each.bridge: link_films(numbered, each, tables[each.table]).drop("film_key", each.member)
+            each.bridge: link_films(numbered, each, tables[each.table], hot).drop("film_key", each.member)
             for each in LIST_DIMENSIONS
         }
         tables |= edition.write({"films": fact, **bridges})
-        _require_sound(tables, edition.table("integrity").replace(measure_integrity(tables)))
+        _require_sound(tables, edition.table("integrity").replace(measure_integrity(tables, hot)))
     return edition
 
 
+def _rows_to_append(films: DataFrame, key: str, stored: Mapping[str, DataFrame], load: Edition) -> dict[str, DataFrame]:
+    """Write into `load` the rows that `films` add to each of the `stored` tables."""
+    members = {
+        each.table: new_members(stored[each.table], films, each, stored[each.bridge]) for each in LIST_DIMENSIONS
+    }
+    added = load.write(members)
+    taken = {each.bridge_key: last_taken_id(each.bridge_key, stored[each.bridge]) for each in LIST_DIMENSIONS}
+    taken["films_id"] = last_taken_id("films_id", stored["films"], *(stored[each.bridge] for each in LIST_DIMENSIONS))
+    from_one = number_films(outline(films, [key], LIST_DIMENSIONS), LIST_DIMENSIONS)
+    numbered = scratch_table(from_one.withColumns({name: F.col(name) + last for name, last in taken.items()}))
+
+    facts = films.join(numbered.select("film_key.*", "films_id"), key).withColumn("rating", films.rating.cast("double"))
+    rows = {"films": facts.select("films_id", key, *FACT_FIELDS)}
+    for each in LIST_DIMENSIONS:
+        links = link_films(numbered, each, stored[each.table].unionByName(added[each.table]))
+        rows[each.bridge] = links.drop("film_key", each.member)
+    return added | load.write(rows)
+
+
+def _require_fit(stored: Mapping[str, DataFrame], added: Mapping[str, DataFrame]) -> None:
+    """Raise unless ids stay unique with the `added` rows, and every added link has both its parents."""
+    ids = {
+        name: rows.select(PRIMARY_KEYS[name]).union(added[name].select(PRIMARY_KEYS[name]))
+        for name, rows in stored.items()
+    }
+    faults = [rows.groupBy(rows.columns).count().where("count > 1").select(F.lit(name)) for name, rows in ids.items()]
+    faults += [
+        orphans(added[each.bridge], each.bridge_key, ids[parent], PRIMARY_KEYS[parent]).select(F.lit(each.bridge))
+        for each in LIST_DIMENSIONS
+        for parent in PARENTS[each.bridge]
+    ]
+    _refuse(reduce(DataFrame.union, faults))
+
+
+def extend_model(films: DataFrame, key: str, tables: Mapping[str, StoredTable], loads: StoredSet) -> None:
+    """Append the cleaned `films` whose title is new to the `tables` of films, genres, stars and their links.
+
+    Stored rows never change, and no new id is one that a dangling link points to. All new rows are
+    first checked and stored together as a load, and then appended under that load's label. So
+    the next call finishes a load that was stopped halfway, and doubles nothing.
+    """
+
+    def finish(load: Edition) -> None:
+        run_together(loads.spark, lambda name: tables[name].append(load.read(name), load.properties["label"]), tables)
+
+    if loads.exists():
+        finish(loads.current())
+    stored = {name: table.read() for name, table in tables.items()}
+    unseen = scratch_table(films.join(stored["films"], "title", "left_anti"))
+    if not unseen.isEmpty():
+        with loads.replacing() as load:
+            _require_fit(stored, _rows_to_append(unseen, key, stored, load))
+            load.properties.update(label=uuid.uuid4().hex)
+        finish(load)
+
+
 def with_member_names(films: DataFrame, dimension: Dimension, links: DataFrame, members: DataFrame) -> DataFrame:
     """Add a list dimension back to `films` as text: the distinct linked names, or null if none."""
     names = lookup(links, members, dimension.key, dimension.bridge_key).groupBy("films_id")

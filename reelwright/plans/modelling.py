@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.lists import multi_hot
 from reelwright.operators import modelling
-from reelwright.operators.cleaning import fill_missing
+from reelwright.operators.cleaning import clean, ensure_column, fill_missing
+from reelwright.operators.merging import first_per_key
 from reelwright.operators.modelling import GENRES, LIST_DIMENSIONS, SCALAR_DIMENSIONS, STARS, Dimension
 from reelwright.operators.ranking import top_k
+from reelwright.operators.records import conform
 from reelwright.plans.inputs import cleaned_films, linked_films
-from reelwright.runtime import output_folder
+from reelwright.runtime import output_folder, run_together
 from reelwright.sources.store import Edition, StoredSet, StoredTable
 from reelwright.sources.tables import read_table
 
 __all__ = [
     "build_film_model",
+    "append_to_film_model",
     "scalar_dimensions",
     "list_dimensions",
     "film_fact_table",
@@ -38,6 +41,28 @@ def build_film_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return modelling.write_model(cleaned_films(spark, data_dir), FILM_KEY, target).read("integrity")
 
 
+def append_to_film_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a crawl's new titles into a stored copy of the normalised catalogue, leaving its ids as they are.
+
+    Returns every film with its genres and stars, and with its `record_id` if it came from a crawl.
+    """
+    folder = f"{output_folder(spark, out_dir)}/extended_model"
+    inputs = {"films": "films"} | {each.table: f"{each.member}_names" for each in LIST_DIMENSIONS}
+    inputs |= {each.bridge: each.bridge for each in LIST_DIMENSIONS}
+    tables = {name: StoredTable(spark, f"{folder}/{source}") for name, source in inputs.items()}
+    run_together(spark, lambda name: tables[name].create_if_absent(read_table(spark, data_dir, inputs[name])), tables)
+
+    firsts = first_per_key(read_table(spark, data_dir, "scraped_records"), "title", ["record_id"])
+    crawled = clean(conform(firsts, "record_id")).withColumn("minutes", F.col("minutes_text"))
+    modelling.extend_model(crawled, "record_id", tables, StoredSet(spark, f"{folder}/loads"))
+
+    films = ensure_column(tables["films"].read(), "record_id", F.lit(None).cast("bigint"))
+    for each in LIST_DIMENSIONS:
+        films = modelling.with_member_names(films, each, tables[each.bridge].read(), tables[each.table].read())
+    old_id = F.when(F.col("record_id").isNull(), F.col("films_id")).alias("old_films_id")
+    return films.select(old_id, "record_id", "films_id", *modelling.FACT_FIELDS, GENRES.table, STARS.table)
+
+
 def scalar_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the distinct age ratings and the distinct directors, each from 1."""
     return modelling.number_members(cleaned_films(spark, data_dir), SCALAR_DIMENSIONS)

@@ -1,6 +1,6 @@
 """The modelling jobs restated as SQL. Film and link ids have no set order, so they are left out."""
 
-from reelwright.plans.shared_sql import CLEANED, LINKED, LISTED, entries
+from reelwright.plans.shared_sql import CLEANED, FIRST_RECORDS, LINKED, LISTED, cleaning, entries
 
 _LINKS = f"""{CLEANED},
 genre_links AS (SELECT movie_id, title, unnest({entries("genres")}) AS genre FROM cleaned),
@@ -67,6 +67,17 @@ FROM (SELECT *, (SELECT list_sort(list_distinct(flatten(list(genres)))) FROM lis
 
 DENORMALISED_FILMS = f"WITH {LINKED} SELECT * FROM linked"
 
+EXTENDED_FILMS = f"""
+WITH {FIRST_RECORDS}, {LINKED}, crawled AS (SELECT DISTINCT * FROM firsts ANTI JOIN films USING (title))
+SELECT films_id AS old_films_id, films.* EXCLUDE (films_id), genres, stars FROM films JOIN linked USING (films_id)
+UNION ALL BY NAME
+SELECT record_id, title, year, duration, rating::DOUBLE AS rating, plot_summary, votes,
+    coalesce(minutes::VARCHAR, 'Unknown') AS minutes,
+    list_aggregate(list_sort(list_distinct({entries("genres")})), 'string_agg', ', ') AS genres,
+    list_aggregate(list_sort(list_distinct({entries("stars")})), 'string_agg', ', ') AS stars
+FROM ({cleaning("crawled")})
+"""
+
 FIRST_FILMS = """
 SELECT row_number() OVER (ORDER BY films_id)::INT AS pos, films_id, title, plot_summary FROM films QUALIFY pos <= 5
 """

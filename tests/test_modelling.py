@@ -102,3 +102,25 @@ def test_a_stopped_refresh_resumes_and_new_records_redo_it(spark, odd_dir, out_d
     write_tables(data_dir, scraped_records=[{**odd_catalogue.TABLES["scraped_records"][0], "title": "Latest"}])
     titles = [row.title for row in refresh.refresh_catalogue(spark, data_dir, out_dir).collect()]
     assert sorted(titles) == sorted([film["title"] for film in resumed] + ["Latest"])
+
+
+def test_a_crawl_is_appended_to_the_model_once_even_across_a_stop(spark, data_dir, out_dir, monkeypatch):
+    append = StoredTable.append
+
+    def stop_at_the_star_links(table, *arguments):
+        if table.path.endswith("films_stars"):
+            raise InterruptedError("stopped by the test")
+        return append(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "append", stop_at_the_star_links)
+        modelling.append_to_film_model(spark, data_dir, out_dir)
+    resumed = modelling.append_to_film_model(spark, data_dir, out_dir)
+    assert_same_rows(records(resumed.drop("films_id")), run_sql(data_dir, modelling_sql.EXTENDED_FILMS))
+    assert resumed.select("films_id").distinct().count() == resumed.count()
+    assert tuples(modelling.append_to_film_model(spark, data_dir, out_dir)) == tuples(resumed)
+
+
+def test_new_ids_find_room_when_the_largest_id_is_taken(spark):
+    ids = spark.sql(f"VALUES (5), ({2**63 - 1}), ({2**63 - 2**40 - 7}), (NULL) AS t(id)")
+    assert model.last_taken_id("id", ids) == 2**63 - 3 * 2**40 - 1

@@ -37,13 +37,42 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, nothing_is_small, h
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_known_counts_spread_a_hot_key_without_a_sketch(spark, nothing_is_small):
+    rows = spark.range(90_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    groups = rows.where("key % 2 = 0").groupBy("key").agg(F.count("*").alias("n_rows"))
+    joined = joins.lookup_counted(rows, groups, "key", "id", "left")
+    assert joined.exceptAll(rows.join(groups, "key", "left")).isEmpty()
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 0.2 * sum(sizes)
+
+
+def test_a_key_filter_loses_no_match_and_lets_few_others_through(spark):
+    suspects, others = joins.split_by_keys(
+        spark.range(100_000), spark.range(0, 100_000, 10).selectExpr("int(id)"), "id"
+    )
+    assert others.where("id % 10 = 0").isEmpty()
+    assert suspects.count() + others.count() == 100_000 and suspects.count() < 10_100
+
+
+def test_a_large_model_is_built_without_a_sketch_per_join(spark, odd_dir, nothing_is_small, monkeypatch):
+    monkeypatch.delattr(joins, "_sketch_hot_keys")
+    job = modelling.build_film_model
+    assert_same_rows(records(job(spark, odd_dir)), run_sql(odd_dir, SQL_FORMS[job]))
+
+
 def test_looking_up_no_rows_gives_none(spark, nothing_is_small):
     assert joins.lookup(spark.range(9).where("id * id < 0"), spark.range(9), "id", "id").collect() == []
 
 
 @pytest.mark.parametrize(
     "job",
-    [refresh.refresh_catalogue, cleaning.orphan_report, reports.star_popularity, clouds.director_word_cloud],
+    [
+        refresh.refresh_catalogue,
+        cleaning.orphan_report,
+        reports.star_popularity,
+        clouds.director_word_cloud,
+        clouds.plot_word_cloud_by_filter,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_results_are_the_same_when_no_table_is_broadcast(spark, odd_dir, nothing_is_small, job):
