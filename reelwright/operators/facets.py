@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,15 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import has_any
+from reelwright.operators.joins import lookup
 from reelwright.operators.quality import distinct_values
 from reelwright.operators.ranking import number_in_order
-from reelwright.runtime import broadcast_if_small
+from reelwright.runtime import broadcast_or_none, scratch_table, shuffle_partitions
 
 ALL = "All"
 
 # A film of middle length runs this many minutes, both ends included.
 MIDDLE_MINUTES = (90, 120)
 
+# A year as the filter shows it. Any other entry matches no film.
+_YEAR = r"0|-?[1-9][0-9]{0,9}"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -31,7 +36,7 @@ class Selection:
         """The test for one film."""
         test = F.lit(True)
         if ALL not in self.years:
-            test &= F.col("year").isin([int(year) for year in self.years])
+            test &= F.col("year").isin([int(year) for year in self.years if re.fullmatch(_YEAR, str(year))])
         if ALL not in self.mpaas:
             test &= F.col("mpaa").isin(list(self.mpaas))
         if ALL not in self.genres:
@@ -61,10 +66,32 @@ def per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
     )
     # A row with several ticked genres finds the selection through each, and only the first counts.
     is_first = f"_genre = '{ALL}' OR _place = 0 OR NOT arrays_overlap(slice(genres, 1, _place), _ticked)"
-    matches = lookups.join(broadcast_if_small(filed), ["_year", "_mpaa", "_genre"])
+    key, small = ["_year", "_mpaa", "_genre"], broadcast_or_none(filed)
+    if small is not None:
+        matches = lookups.join(small, key)
+    else:
+        # The combinations for all years each hold a large share of the rows, so they are salted.
+        salts = F.when(F.col("_year") == ALL, shuffle_partitions(rows.sparkSession)).otherwise(1)
+        dealt = lookups.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        matches = dealt.join(filed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*key, "_salt"])
     return matches.where(is_first).select("filter_id", *rows.columns)
 
 
+def by_audience(films: DataFrame, selections: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """The films that any selection matches, once each with an `audience`, and each audience's `filter_id`s.
+
+    Films that match the same selections share an audience. Work that is costly per film can be
+    summed up per audience first, and only the sums copied to the selections.
+    """
+    facets = F.struct("year", "mpaa", "genres").alias("_facets")
+    matched = per_selection(films.select("year", "mpaa", "genres").distinct(), selections)
+    lists = matched.groupBy(facets).agg(F.sort_array(F.collect_list("filter_id")).alias("filter_ids"))
+    audiences = scratch_table(lists.withColumn("audience", F.xxhash64("filter_ids")))
+    members = audiences.select("audience", F.explode("filter_ids").alias("filter_id")).distinct()
+    seated = lookup(films.select("*", facets), audiences.drop("filter_ids"), "_facets", spread_by)
+    return seated.drop("_facets"), members
+
+
 def facet_totals(films: DataFrame, middle: tuple[int, int] = MIDDLE_MINUTES) -> DataFrame:
     """Counts and sums per (year, mpaa, genres): all that most charts need, in far fewer rows."""
     minutes = F.col("minutes")

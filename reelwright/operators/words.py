@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.text import cloud_words, search_terms, singular, without_last_letter
-from reelwright.operators.joins import lookup
+from reelwright.operators.joins import hot_share, lookup
 from reelwright.operators.ranking import top_k
 from reelwright.operators.sketches import frequent_values
-from reelwright.runtime import broadcast_if_small, fetch_if_small, materialise
-from reelwright.sources.store import scratch_table
+from reelwright.runtime import broadcast_if_small, fetch_if_small, materialise, scratch_table
 
 CLOUD_SIZE = 200
 PHRASE_THRESHOLD = 30.0
@@ -90,21 +90,31 @@ class WordCounts:
     """Counts of lower-case words and adjacent pairs per `by` group, from one pass over the texts.
 
     A pair never spans two rows. `copies` says how many texts a row stands for. Counts are
-    keyed by stem, the form without a plural s, so merging plurals takes no self-join.
+    keyed by stem, the form without a plural s, so merging plurals takes no self-join. Where texts
+    belong to several groups, `rows` have an `audience` and `audiences` lists the groups of each.
     """
 
     def __init__(
-        self, rows: DataFrame, text: str, stop_words: DataFrame, by: Sequence[str] = (), copies: str | None = None
+        self,
+        rows: DataFrame,
+        text: str,
+        stop_words: DataFrame,
+        by: Sequence[str] = (),
+        copies: str | None = None,
+        audiences: DataFrame | None = None,
     ) -> None:
-        self.by = list(by)
+        self.by, own = list(by), by if audiences is None else ["audience"]
         listed = rows.select(
-            *by, (F.col(copies) if copies else F.lit(1)).alias("copies"), cloud_words(F.lower(text)).alias("word")
+            *own, (F.col(copies) if copies else F.lit(1)).alias("copies"), cloud_words(F.lower(text)).alias("word")
         )
         following = F.slice("word", 2, F.greatest(F.size("word"), F.lit(0))).alias("next")
-        steps = listed.select(*by, "copies", F.inline(F.arrays_zip("word", following)))
+        steps = listed.select(*own, "copies", F.inline(F.arrays_zip("word", following)))
         kept = without_stop_words(steps, F.col("word"), stop_words)
         marked = kept.join(stop_words.toDF("_stop"), F.col("next") == F.col("_stop"), "left")
-        grouped = marked.groupBy(*by, "word", F.when(F.col("_stop").isNull(), F.col("next")).alias("next"))
+        grouped = marked.groupBy(*own, "word", F.when(F.col("_stop").isNull(), F.col("next")).alias("next"))
+        if audiences is not None:
+            counted = materialise(grouped.agg(F.sum("copies").alias("copies")))
+            grouped = lookup(counted, audiences, "audience", "word").groupBy(*by, "word", "next")
         self._steps = materialise(grouped.agg(F.sum("copies").alias("count")))
 
         words, totals = self._merged("word"), self._steps.groupBy(*by).agg(F.sum("count").alias("total"))
@@ -127,9 +137,15 @@ class WordCounts:
             singular(F.col("word")).alias("first"),
             F.col("stem").alias("second"),
         )
+
+        @cache
+        def commonest() -> list[int]:
+            top = self._words.orderBy(F.desc("frequency")).limit(int(1 / hot_share(pairs)))
+            return [hashed for (hashed,) in top.select(F.xxhash64(*self.by, "stem")).collect()]
+
         for side in ("first", "second"):
             counts = self._words.drop("term").withColumnsRenamed({"stem": side, "frequency": f"{side}_count"})
-            pairs = lookup(pairs.drop("total"), counts, [*self.by, side], "term")
+            pairs = lookup(pairs.drop("total"), counts, [*self.by, side], "term", hot=commonest)
         score = likelihood_ratio(F.col("frequency"), F.col("first_count"), F.col("second_count"), F.col("total"))
         scored = pairs.select(*self.by, "term", "frequency", score.alias("score"), "first", "second")
         return scored.where(F.col("score") > threshold)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.operators.facets import by_audience
 from reelwright.operators.words import CLOUD_SIZE, PHRASE_THRESHOLD, WordCounts, frequent_terms, word_frequencies
 from reelwright.plans.dashboard import SELECTION, selected_films
-from reelwright.plans.inputs import cleaned_films, stop_words
+from reelwright.plans.inputs import cleaned_films, listed_films, stop_words
+from reelwright.sources.tables import read_table
 
 __all__ = [
     "plot_word_frequencies",
@@ -41,8 +43,9 @@ def plot_word_cloud(spark: SparkSession, data_dir: str, size: int = CLOUD_SIZE)
 
 def plot_word_cloud_by_filter(spark: SparkSession, data_dir: str, size: int = CLOUD_SIZE) -> DataFrame:
     """Weigh the words and phrases of the plot cloud, per saved selection."""
-    films = selected_films(spark, data_dir, spread=True)
-    return WordCounts(films, "plot_summary", stop_words(spark, data_dir), SELECTION).cloud(size)
+    selections = read_table(spark, data_dir, "dashboard_filters")
+    films, audiences = by_audience(listed_films(spark, data_dir, spread=True), selections, "movie_id")
+    return WordCounts(films, "plot_summary", stop_words(spark, data_dir), SELECTION, audiences=audiences).cloud(size)
 
 
 def director_word_cloud(spark: SparkSession, data_dir: str, size: int = CLOUD_SIZE) -> DataFrame:

@@ -40,9 +40,9 @@ __all__ = [
 SELECTION = ("filter_id",)
 
 
-def selected_films(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def selected_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films of each saved selection."""
-    return per_selection(listed_films(spark, data_dir, spread), read_table(spark, data_dir, "dashboard_filters"))
+    return per_selection(listed_films(spark, data_dir), read_table(spark, data_dir, "dashboard_filters"))
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:

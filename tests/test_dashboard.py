@@ -14,7 +14,13 @@ from tests.helpers import assert_same_rows, records, run_sql, tuples
 
 @pytest.mark.parametrize(
     "selection",
-    [Selection(), Selection(years=["All", 2020], genres=["War"]), Selection([2020, "0"], ["R"]), Selection(genres=[])],
+    [
+        Selection(),
+        Selection(years=["All", 2020], genres=["War"]),
+        Selection([2020, "0"], ["R"]),
+        Selection(["2020", "TBA", "02019"]),
+        Selection(genres=[]),
+    ],
 )
 def test_one_selection_matches_the_same_films_as_a_saved_one(spark, odd_dir, selection):
     films = listed_films(spark, odd_dir)
