@@ -1,12 +1,10 @@
 """k-means over embeddings scaled to length 1.
 
-Centres are seeded on a sample of fixed size, so that only the last few Lloyd steps have to
-read every row. Rows need a bigint `id` and an `embedding`.
+Seeding and Lloyd steps both read every row, in parallel. Rows need a bigint `id` and an `embedding`.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -16,14 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.functions.numbers import sampled
-from reelwright.operators.blocks import to_lists, to_matrix, unit_rows
+from reelwright.operators.blocks import row_lengths, to_lists, to_matrix, unit_rows
 
-MIN_SEED_SAMPLE = 4096
-SEED_ROWS_PER_CENTRE = 16
-
-_MAX_DRAWS = 32
-_MAX_PASSES = 50
+_ROWS_AT_ONCE = 1024
+_SAME_POINT = 1e-12
 
 
 class Clustering(NamedTuple):
@@ -39,53 +33,58 @@ def sum_vectors(parts: DataFrame, key: str) -> DataFrame:
     return sums.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("vector"))
 
 
-def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, less each point's own squared length."""
-    return points @ (-2 * centres.T) + np.einsum("ij,ij->i", centres, centres)
+def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
+    """Per point, the numbers of its `count` nearest centres."""
+    squares, found = np.einsum("ij,ij->i", centres, centres), []
+    for first in range(0, len(points), _ROWS_AT_ONCE):
+        remoteness = squares - 2 * points[first : first + _ROWS_AT_ONCE] @ centres.T
+        found.append(remoteness.argmin(axis=1)[:, None] if count == 1 else remoteness.argsort(axis=1)[:, :count])
+    return np.concatenate(found)
 
 
-def _cluster_sums(values: np.ndarray, clusters: np.ndarray, count: int) -> np.ndarray:
+def cluster_sums(values: np.ndarray, clusters: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows of `values` in each of `count` clusters."""
     order = np.argsort(clusters, kind="stable")
     groups = np.split(values[order], np.searchsorted(clusters[order], np.arange(1, count)))
     return np.array([group.sum(axis=0) for group in groups])
 
 
-def _seed(points: np.ndarray, count: int, steps: int) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd steps; no returned centre is without a point."""
-    random = np.random.default_rng(0)
-    chosen, gaps = [], np.full(len(points), 4.0)
-    while len(chosen) < count and gaps.max() > 1e-12:
-        drawn = random.choice(len(points), min(count - len(chosen), math.ceil(count / _MAX_DRAWS)), p=gaps / gaps.sum())
-        chosen.extend(drawn)
-        gaps = np.clip(1 + _remoteness(points, points[drawn]).min(axis=1), 0, gaps)
-    centres = np.unique(points[chosen], axis=0)
-    clusters = _remoteness(points, centres).argmin(axis=1)
+def cluster_block(points: np.ndarray, count: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the points of one task: each one's cluster, and the means of the up to `count` clusters."""
+    means = np.unique(np.random.default_rng(0).permutation(points)[:count], axis=0)
     for _ in range(steps):
-        _, before, sizes = np.unique(clusters, return_inverse=True, return_counts=True)
-        centres = _cluster_sums(points, before, len(sizes)) / sizes[:, None]
-        clusters = _remoteness(points, centres).argmin(axis=1)
-        if np.array_equal(clusters, before):
-            break
-    return centres[np.unique(clusters)]
+        _, clusters, sizes = np.unique(_nearest(points, means)[:, 0], return_inverse=True, return_counts=True)
+        means = cluster_sums(points, clusters, len(sizes)) / sizes[:, None]
+    return clusters, means
 
 
-def seed_sample(rows: DataFrame, total: int, count: int) -> DataFrame:
-    """Of `total` rows, as many as seeding `count` centres takes."""
-    wanted = max(MIN_SEED_SAMPLE, SEED_ROWS_PER_CENTRE * count)
-    return rows.where(sampled(F.col("id"), F.lit(wanted / max(total, 1))))
+def _draw(points: DataFrame, chosen: np.ndarray, count: int) -> np.ndarray:
+    """`chosen` and up to `count` new points, drawn in proportion to their squared distance from the nearest chosen."""
 
+    def finalists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unit = unit_rows(to_matrix(batch["embedding"]))
+            gaps = row_lengths(unit - chosen[_nearest(unit, chosen)[:, 0]]) ** 2 if len(chosen) else np.ones(len(unit))
+            apart = np.flatnonzero(gaps > _SAME_POINT)
+            waits = batch["wait"].to_numpy()[apart] / gaps[apart]
+            first = np.argsort(waits)[:count]
+            yield pa.record_batch([waits[first], to_lists(unit[apart[first]])], ["wait", "point"])
 
-def seed_centres(sample: DataFrame, count: int, dimension: int, steps: int = 20) -> np.ndarray:
-    """Up to `count` centres for an embedded `seed_sample`; one at the origin if it has no point."""
+    # The first to finish a race of exponential waits are a weighted sample, however the rows are partitioned.
+    wait = -F.log1p(F.xxhash64("id", F.lit(len(chosen))) / 2.0**64 * (1 - 1e-15) - 0.5)
+    raced = points.select("embedding", wait.alias("wait")).mapInArrow(finalists, "wait double, point array<double>")
+    for _, point in raced.orderBy("wait").take(count):
+        if not len(chosen) or row_lengths(chosen - point).min() ** 2 > _SAME_POINT:
+            chosen = np.vstack([chosen, point])
+    return chosen
 
-    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            points = unit_rows(to_matrix(pa.concat_batches(batches).sort_by("id")["embedding"]))
-            yield pa.record_batch([to_lists(_seed(points, count, steps))], ["centre"])
 
-    points = sample.where("embedding_norm > 0").select("id", "embedding")
-    centres = points.repartition(1).mapInArrow(fit, "centre array<double>").toArrow()
-    return to_matrix(centres["centre"].combine_chunks()) if centres else np.zeros((1, dimension))
+def seed_centres(points: DataFrame, count: int, dimension: int, passes: int = 3) -> np.ndarray:
+    """`count` distinct points, or all there are, spread out by k-means++ in a few passes (Bahmani et al., 2012)."""
+    chosen, before = np.zeros((0, dimension)), -1
+    while before < len(chosen) < count:
+        before, chosen = len(chosen), _draw(points, chosen, min(-(-count // passes), count - len(chosen)))
+    return chosen
 
 
 def _lloyd_pass(points: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
@@ -95,9 +94,9 @@ def _lloyd_pass(points: DataFrame, anchors: np.ndarray, earlier: np.ndarray) ->
         totals = np.zeros((len(anchors), anchors.shape[1] + 2))
         for batch in batches:
             unit = unit_rows(to_matrix(batch["embedding"]))
-            clusters = _remoteness(unit, anchors).argmin(axis=1)
-            moved = clusters != _remoteness(unit, earlier).argmin(axis=1)
-            totals += _cluster_sums(np.column_stack([unit, np.ones(len(unit)), moved]), clusters, len(anchors))
+            clusters = _nearest(unit, anchors)[:, 0]
+            moved = clusters != _nearest(unit, earlier)[:, 0]
+            totals += cluster_sums(np.column_stack([unit, np.ones(len(unit)), moved]), clusters, len(anchors))
         yield pa.record_batch([np.arange(len(anchors)), to_lists(totals)], ["cluster", "vector"])
 
     parts = points.select("embedding").mapInArrow(partial_sums, "cluster bigint, vector array<double>")
@@ -107,18 +106,16 @@ def _lloyd_pass(points: DataFrame, anchors: np.ndarray, earlier: np.ndarray) ->
 
 
 def fit_clusters(points: DataFrame, count: int, dimension: int, unsettled: float = 0.015) -> Clustering:
-    """Cluster non-zero `points` until at most the share `unsettled` is nearer to another cluster's mean."""
-    total = points.count()
-    anchors = seed_centres(seed_sample(points, total, count), count, dimension)
-    if not total:
-        return Clustering(anchors, anchors)
+    """Cluster stored `points` until at most the share `unsettled` is nearer to another cluster's mean."""
+    anchors = seed_centres(points, count, dimension)
+    if not len(anchors):
+        return Clustering(np.zeros((1, dimension)), np.zeros((1, dimension)))
     means, _ = _lloyd_pass(points, anchors, anchors)
-    for _ in range(_MAX_PASSES):
+    while True:
         next_means, moved = _lloyd_pass(points, means, anchors)
         if moved <= unsettled:
-            break
+            return Clustering(anchors, means)
         anchors, means = means, next_means
-    return Clustering(anchors, means)
 
 
 def assign_clusters(points: DataFrame, clustering: Clustering) -> DataFrame:
@@ -128,7 +125,7 @@ def assign_clusters(points: DataFrame, clustering: Clustering) -> DataFrame:
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit = unit_rows(to_matrix(batch["embedding"]))
-            clusters = _remoteness(unit, anchors).argmin(axis=1).astype(np.int32)
+            clusters = _nearest(unit, anchors)[:, 0].astype(np.int32)
             distances = np.linalg.norm(unit - means[clusters], axis=1)
             yield pa.record_batch([batch["id"], clusters, distances], ["id", "cluster_id", "distance"])
 
@@ -141,8 +138,7 @@ def with_nearest_centres(rows: DataFrame, centres: np.ndarray, count: int) -> Da
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            remoteness = _remoteness(unit_rows(to_matrix(batch["embedding"])), shared.value)
-            nearest = np.argpartition(remoteness, min(count, len(shared.value)) - 1, axis=1)[:, :count]
+            nearest = _nearest(unit_rows(to_matrix(batch["embedding"])), shared.value, count)
             yield batch.append_column("centres", to_lists(nearest.astype(np.int32)))
 
     return rows.mapInArrow(assign, StructType(rows.schema.fields + StructType.fromDDL("centres array<int>").fields))

@@ -6,19 +6,28 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators import clustering
+from reelwright.operators.blocks import to_lists, to_matrix, unit_rows
 from reelwright.operators.encoders import Encoder, load_encoder
 from reelwright.operators.matching import best_matches
 from reelwright.operators.search import PLOT_FIELD, list_conditions
+from reelwright.runtime import materialise, scratch_table
 from reelwright.sources.store import StoredSet
 
-MAX_CELLS = 4096
 DESCRIPTION_KEY = ["search_id", "pos"]
 
-_SHARDS_PER_CELL = 16
+# A task clusters one shard of a region, so this bounds its memory however large a region is.
+SHARD_ROWS = 8192
+PROBES_PER_SHARD = 20
+
+_CELL_BITS = 12
+_CELL_STEPS = 4
+_UNSETTLED_REGIONS = 0.25
+_FILED = "bucket bigint, id bigint, embedding array<float>, region int, centre array<float>"
 
 
 def plot_descriptions(searches: DataFrame, encoder: Encoder) -> DataFrame:
@@ -33,44 +42,71 @@ def closest_plots(descriptions: DataFrame, plots: DataFrame, k: int) -> DataFram
     return best.select(*DESCRIPTION_KEY, "rank", "id", "score")
 
 
+def _file_into_cells(shard: pa.Table) -> pa.Table:
+    """Cluster a shard's N plots into about √N cells, and sort them by cell. Each cell's first row has its centre."""
+    shard = shard.sort_by("id")
+    points = unit_rows(to_matrix(shard["embedding"].combine_chunks()))
+    cells, centres = clustering.cluster_block(points, math.isqrt(len(points)), _CELL_STEPS)
+    shard, cells = shard.take(np.argsort(cells, kind="stable")), np.sort(cells)
+    buckets = shard["shard"].to_numpy() << _CELL_BITS | cells
+    leading = pa.array(cells, mask=np.diff(cells, prepend=-1) == 0)
+    filed = shard.select(["id", "embedding", "region"]).add_column(0, "bucket", [buckets])
+    return filed.append_column("centre", to_lists(centres.astype(np.float32)).take(leading))
+
+
 @dataclass(frozen=True)
 class PlotIndex:
-    """Plot embeddings filed under their nearest centre, so that a search reads only a few cells."""
+    """Plot embeddings filed in two levels, so that a search reads a few regions' centres and then a few cells.
+
+    Only the `regions`' centres travel with tasks: the cube root of the number of films. `cells` is a table.
+    """
 
     encoder: Encoder
-    centres: np.ndarray
+    regions: np.ndarray
+    cells: DataFrame
     plots: DataFrame
+    probes: int
 
     @classmethod
     def fit(cls, films: DataFrame, encoder: Encoder) -> PlotIndex:
-        """File N films of (id, plot_summary) into about √N cells."""
-        total = films.count()
-        cells = min(MAX_CELLS, math.isqrt(total) + 1)
-        sample = encoder.encode(clustering.seed_sample(films, total, cells), PLOT_FIELD)
-        centres = clustering.seed_centres(sample, cells, encoder.dimension, steps=3)
-        filed = clustering.with_nearest_centres(encoder.encode(films, PLOT_FIELD).select("id", "embedding"), centres, 1)
-        plots = filed.select(F.get("centres", 0).alias("bucket"), "id", F.col("embedding").cast("array<float>"))
-        return cls(encoder, centres, plots)
+        """Cluster all films of (id, plot_summary) into regions, and all regions side by side into cells."""
+        points = materialise(encoder.encode(films, PLOT_FIELD).select("id", F.col("embedding").cast("array<float>")))
+        total = points.count()
+        regions = clustering.fit_clusters(points, round(total ** (1 / 3)), encoder.dimension, _UNSETTLED_REGIONS).means
+        placed = clustering.with_nearest_centres(points, regions, 1).withColumn("region", F.get("centres", 0))
+        sizes = F.broadcast(placed.groupBy("region").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards")))
+        shard = F.shiftleft(F.col("region").cast("long"), 32) + F.pmod(F.hash("id"), "shards")
+        shards = placed.join(sizes, "region").select(shard.alias("shard"), "id", "embedding", "region").groupBy("shard")
+        filed = scratch_table(shards.applyInArrow(_file_into_cells, _FILED))
+
+        cells = filed.dropna(subset="centre").select("region", "bucket", "centre").toDF("bucket", "id", "embedding")
+        probes = PROBES_PER_SHARD * (total // (len(regions) * SHARD_ROWS) + 1)
+        return cls(encoder, regions, cells, filed.select("bucket", "id", "embedding"), probes)
 
     @classmethod
     def load(cls, stored: StoredSet, encoder: Encoder | None = None) -> PlotIndex:
         """The index last saved to `stored`. Only a custom encoder has to be passed again."""
         edition = stored.current()
-        centres = clustering.centres_matrix(edition.read("centres"))
-        return cls(load_encoder(edition, encoder), centres, edition.read("plots"))
+        regions, probes = clustering.centres_matrix(edition.read("regions")), edition.properties["probes"]
+        return cls(load_encoder(edition, encoder), regions, edition.read("cells"), edition.read("plots"), probes)
 
     def save(self, target: StoredSet) -> None:
-        """Replace the index at `target`. A cell lies in a few runs of rows, so a scan can skip the rest."""
+        """Replace the index at `target`. A cell is one run of rows, so a scan can skip the rest."""
         encoder_settings, encoder_tables = self.encoder.stored_form()
-        centres = clustering.centres_frame(self.plots.sparkSession, self.centres)
-        sharded = self.plots.withColumn("shard", F.pmod(F.hash("id"), F.lit(_SHARDS_PER_CELL)))
-        plots = sharded.hint("rebalance", "bucket", "shard").drop("shard").sortWithinPartitions("bucket")
+        regions = clustering.centres_frame(self.plots.sparkSession, self.regions)
         with target.replacing() as edition:
-            edition.write({"centres": centres, "plots": plots, **encoder_tables})
-            edition.properties.update(encoder=encoder_settings)
+            edition.write({"regions": regions, "cells": self.cells, "plots": self.plots, **encoder_tables})
+            edition.properties.update(encoder=encoder_settings, probes=self.probes)
+
+    def route(self, searches: DataFrame, probes: int | None = None) -> DataFrame:
+        """The embedded descriptions, each with the `probes` nearest cells of its nearest regions as `buckets`."""
+        described = plot_descriptions(searches, self.encoder)
+        near = materialise(clustering.with_nearest_centres(described, self.regions, math.isqrt(len(self.regions)) + 2))
+        cells = best_matches(
+            near.withColumnRenamed("centres", "buckets"), DESCRIPTION_KEY, self.cells, probes or self.probes
+        )
+        return near.join(cells.groupBy(DESCRIPTION_KEY).agg(F.collect_list("id").alias("buckets")), DESCRIPTION_KEY)
 
     def search(self, searches: DataFrame, k: int, probes: int | None = None) -> DataFrame:
-        """Like `closest_plots`, within each description's `probes` nearest cells (default 2√cells)."""
-        probes = probes or max(k, 2 * math.isqrt(len(self.centres)))
-        routed = clustering.with_nearest_centres(plot_descriptions(searches, self.encoder), self.centres, probes)
-        return closest_plots(routed.withColumnRenamed("centres", "buckets"), self.plots, k)
+        """Like `closest_plots`, within the cells that `route` picks."""
+        return closest_plots(self.route(searches, max(k, probes or self.probes)), self.plots, k)

@@ -5,75 +5,93 @@ All labels share one Gram matrix, so training is a single pass however many labe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelwright.operators.blocks import to_lists, to_matrix, unit_rows
-from reelwright.operators.clustering import sum_vectors
+from reelwright.operators.clustering import cluster_sums, sum_vectors
 from reelwright.operators.encoders import Encoder
+from reelwright.runtime import materialise, scratch_table
 
-MAX_LABELS = 1000
 RIDGE = 1.0
 
+# Tasks carry the weights of about this many labels at a time. More labels take more passes.
+LABELS_PER_PASS = 1000
+
 
 def _features(batch: pa.RecordBatch) -> np.ndarray:
     return np.column_stack([unit_rows(to_matrix(batch["embedding"])), np.ones(len(batch))])
 
 
+def _moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch: each `feature`'s line of the Gram matrix, and each `label`'s summed features."""
+    for batch in batches:
+        features, labels = _features(batch), batch["labels"].flatten().dictionary_encode()
+        labelled = features[pc.list_parent_indices(batch["labels"]).to_numpy()]
+        sums = cluster_sums(labelled, labels.indices.to_numpy(), len(labels.dictionary))[: len(labels.dictionary)]
+        keys = [(line, None) for line in range(features.shape[1])] + [
+            (None, name) for name in labels.dictionary.tolist()
+        ]
+        key = pa.array(keys, pa.struct({"feature": pa.int32(), "label": pa.string()}))
+        yield pa.record_batch([key, to_lists(np.vstack([features.T @ features, sums]))], ["key", "vector"])
+
+
+def _improve(model: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's `label` and `estimate` if a label of `model` is likelier."""
+    weights = to_matrix(model["weights"])
+    for batch in batches:
+        estimates = _features(batch) @ weights.T
+        best, so_far = estimates.max(axis=1), batch["estimate"].to_numpy()
+        label = pc.if_else(best > so_far, model["label"].take(estimates.argmax(axis=1)), batch["label"])
+        others = batch.drop_columns(["label", "estimate"])
+        yield others.append_column("label", label).append_column("estimate", pa.array(np.maximum(best, so_far)))
+
+
 @dataclass(frozen=True)
 class LabelModel:
-    """Per label, the weights that estimate from a text's direction whether the label applies."""
+    """A `table` of (label, weights) that estimate from a text's direction whether each label applies.
+
+    The last weight is the intercept. There may be any number of labels.
+    """
 
-    labels: list[str]
-    weights: np.ndarray
+    table: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, text: str, encoder: Encoder, max_labels: int = MAX_LABELS) -> LabelModel:
-        """Learn the `max_labels` commonest entries of the list column `labels` from `text`."""
-        counts = rows.select(F.explode_outer("labels").alias("label")).dropna().groupBy("label").count()
-        labels = [row.label for row in counts.orderBy(F.desc("count"), "label").take(max_labels)]
-        if not labels:
+    def fit(cls, rows: DataFrame, text: str, encoder: Encoder) -> LabelModel:
+        """Learn every entry of the list column `labels` from `text`."""
+        embedded = encoder.encode(rows.select(F.array_compact("labels").alias("labels"), text), text)
+        parts = embedded.mapInArrow(_moments, "key struct<feature: int, label: string>, vector array<double>")
+        moments = scratch_table(sum_vectors(parts, "key").select("key.*", "vector"))
+        gram = moments.dropna(subset="feature").toArrow().sort_by("feature")["vector"].combine_chunks()
+        if not len(gram):
             raise ValueError("There are no labelled rows to learn from")
-        width = encoder.dimension + 1
+        inverse = np.linalg.inv(to_matrix(gram) + RIDGE * np.eye(len(gram)))
 
-        def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros((width, width + len(labels)))
+        def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                places = pc.index_in(batch["labels"].flatten(), pa.array(labels)).fill_null(-1).to_numpy()
-                features, targets = _features(batch), np.zeros((len(batch), len(labels)))
-                targets[pc.list_parent_indices(batch["labels"]).to_numpy()[places >= 0], places[places >= 0]] = 1
-                totals += features.T @ np.column_stack([features, targets])
-            yield pa.record_batch([np.arange(width), to_lists(totals)], ["feature", "vector"])
+                yield pa.record_batch(
+                    [batch["label"], to_lists(to_matrix(batch["vector"]) @ inverse)], ["label", "weights"]
+                )
 
-        embedded = encoder.encode(rows.select("labels", text), text)
-        summed = sum_vectors(embedded.mapInArrow(moments, "feature bigint, vector array<double>"), "feature")
-        totals = to_matrix(summed.toArrow().sort_by("feature")["vector"].combine_chunks())
-        return cls(labels, np.linalg.solve(totals[:, :width] + RIDGE * np.eye(width), totals[:, width:]).T)
-
-    @classmethod
-    def load(cls, stored: DataFrame) -> LabelModel:
-        """The model whose `frame` was stored."""
-        table = stored.toArrow().sort_by("label")
-        return cls(table["label"].to_pylist(), to_matrix(table["weights"].combine_chunks()))
-
-    def frame(self, spark: SparkSession) -> DataFrame:
-        """(label, weights), for storing. The last weight is the intercept."""
-        return spark.createDataFrame(pa.table({"label": self.labels, "weights": to_lists(self.weights)})).coalesce(1)
+        return cls(moments.dropna(subset="label").mapInArrow(solve, "label string, weights array<double>"))
 
     def predict(self, rows: DataFrame, text: str, encoder: Encoder) -> DataFrame:
         """Replace `text` by its likeliest `label`."""
-        kept = [column for column in rows.schema if column.name != text]
-
-        def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                best = pa.array(self.labels).take((_features(batch) @ self.weights.T).argmax(axis=1))
-                yield batch.select([column.name for column in kept]).append_column("label", best)
-
-        return encoder.encode(rows, text).mapInArrow(choose, StructType(list(kept)).add("label", "string"))
+        best = encoder.encode(rows, text).withColumns(
+            {"label": F.lit(None).cast("string"), "estimate": F.lit(-math.inf)}
+        )
+        passes = math.ceil(self.table.count() / LABELS_PER_PASS)
+        for number in range(passes):
+            share = self.table.where(F.pmod(F.hash("label"), F.lit(passes)) == number).toArrow().sort_by("label")
+            if len(share):
+                (model,) = share.combine_chunks().to_batches()
+                best = (materialise(best) if number else best).mapInArrow(partial(_improve, model), best.schema)
+        return best.select(*(name for name in rows.columns if name != text), "label")

@@ -112,7 +112,7 @@ def suggest_genres(
         .withColumn("labelled", F.size("labels") > 0)
     )
     trains = F.coalesce(F.col("labelled") & (F.col("year") < train_before), F.lit(False))
-    model = LabelModel.fit(films.where(trains), PLOT_FIELD, encoder)
-    StoredTable(spark, f"{output_folder(spark, out_dir)}/genre_model").replace(model.frame(spark))
+    fitted = LabelModel.fit(films.where(trains), PLOT_FIELD, encoder)
+    model = LabelModel(StoredTable(spark, f"{output_folder(spark, out_dir)}/genre_model").replace(fitted.table))
     suggested = model.predict(films.where(~trains).select("movie_id", "labelled", PLOT_FIELD), PLOT_FIELD, encoder)
     return suggested.withColumnRenamed("label", "suggested_genre")

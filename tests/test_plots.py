@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from reelwright.operators import clustering, semantic
 from reelwright.operators.clustering import centres_matrix
 from reelwright.operators.tagging import LabelModel
 from reelwright.plans import plots, plots_sql
@@ -10,7 +11,8 @@ from reelwright.plans.inputs import lexicon_encoder
 from reelwright.sources.store import StoredTable
 from reelwright.sources.tables import read_table
 from tests.brute_force import Features, unit
-from tests.helpers import read_records, run_sql, tuples
+from tests.helpers import read_records, run_sql, tuples, write_tables
+from tests.odd_catalogue import TABLES
 
 
 def test_the_plot_index_reaches_its_recall_with_true_scores(spark, data_dir):
@@ -29,11 +31,17 @@ def test_the_plot_index_reaches_its_recall_with_true_scores(spark, data_dir):
     assert np.mean([score >= fifth[search, pos] - 1e-6 for search, pos, _, _, score in found]) >= 0.9
 
 
-def test_the_plot_index_files_every_film_once_under_its_nearest_centre(spark, odd_dir, out_dir):
-    sizes = dict(plots.build_plot_index(spark, odd_dir, out_dir).collect())
-    _, points = Features(odd_dir).movie_plots()
-    centres = plots.stored_index(spark, odd_dir, out_dir).centres
-    assert sizes == Counter(squared_distances(points, centres).argmin(axis=1))
+def test_the_plot_index_files_every_film_once_and_a_search_reads_little_of_it(spark, sample_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(semantic, "SHARD_ROWS", 300)
+    sizes = dict(plots.build_plot_index(spark, sample_dir, out_dir).collect())
+    index, (ids, points) = plots.stored_index(spark, sample_dir, out_dir), Features(sample_dir).movie_plots()
+    cell_of, region_of = dict(tuples(index.plots.select("id", "bucket"))), dict(
+        tuples(index.cells.select("id", "bucket"))
+    )
+    assert sorted(cell_of) == sorted(ids) and sizes == Counter(cell_of.values())
+    assert [region_of[cell_of[film]] for film in ids] == list(squared_distances(points, index.regions).argmin(axis=1))
+    routes = index.route(read_table(spark, sample_dir, "searches")).collect()
+    assert np.mean([sum(sizes[cell] for cell in route.buckets) for route in routes]) < 0.1 * len(ids)
 
 
 def squared_distances(points, centres):
@@ -86,7 +94,7 @@ def test_every_other_film_gets_a_suggestion_from_the_stored_model(spark, data_di
         by_plot[others[key]["plot_summary"]].add(genre)
     assert all(len(genres) == 1 for genres in by_plot.values())
 
-    model = LabelModel.load(StoredTable(spark, f"{out_dir}/genre_model").read())
+    model = LabelModel(StoredTable(spark, f"{out_dir}/genre_model").read())
     movies = read_table(spark, data_dir, "movies").select("movie_id", "plot_summary")
     predicted = dict(model.predict(movies, "plot_summary", lexicon_encoder(spark, data_dir)).collect())
     assert all(predicted[key] == genre for key, _, genre in suggested)
@@ -99,3 +107,18 @@ def test_suggestions_beat_the_commonest_genre_on_held_out_films(spark, sample_di
     accuracy = np.mean([row.suggested_genre in labels_of(others[row.movie_id]) for row in held_out])
     baseline = np.mean([commonest in labels_of(others[row.movie_id]) for row in held_out])
     assert accuracy >= baseline + 0.15
+
+
+def test_the_rarest_of_very_many_labels_can_be_suggested(spark, tmp_path):
+    common = [{"genres": f"Genre {n % 1200}", "plot_summary": "pilot", "year": 2000} for n in range(2400)]
+    films = [*common, {"genres": "Rare", "plot_summary": "rival", "year": 2000}, {"plot_summary": "rival"}]
+    movies = [{"movie_id": n, **film} for n, film in enumerate(films)]
+    data_dir = write_tables(tmp_path, movies=movies, lexicon=TABLES["lexicon"])
+    assert tuples(plots.suggest_genres(spark, data_dir)) == [(2401, False, "Rare")]
+
+
+def test_clustering_takes_as_many_passes_as_it_needs_to_settle(monkeypatch):
+    moving = iter([0.5] * 80 + [0.0])
+    monkeypatch.setattr(clustering, "seed_centres", lambda *_: np.zeros((1, 1)))
+    monkeypatch.setattr(clustering, "_lloyd_pass", lambda points, anchors, earlier: (anchors + 1, next(moving)))
+    assert clustering.fit_clusters(None, 1, 1).means.item() == 80
