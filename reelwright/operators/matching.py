@@ -205,14 +205,19 @@ def best_of_all(chosen: DataFrame, items: DataFrame, k: int, positive: bool = Fa
     return _rank_neighbours(others.where("score > 0") if positive else others, k)
 
 
-def best_bucket_mates(rows: DataFrame, k: int, include_self: bool = False, positive: bool = False) -> DataFrame:
+def best_bucket_mates(
+    rows: DataFrame, k: int, include_self: bool = False, positive: bool = False, so_far: DataFrame | None = None
+) -> DataFrame:
     """(id, rank, similar_id, score): each item's `k` best cosines among those it shares a bucket with.
 
     `rows` has an item's id and vector once per `bucket`, with its roles there: `is_query` if it
     looks for matches, `is_item` if it may be one. With `positive`, a match must score above 0.
+    The neighbours of an earlier result, `so_far`, compete with the new ones.
     """
     scoring = _Scoring(k if include_self else k + 1, ["query_id"], queries_are_items=True, positive=positive)
-    found = _in_tiles(rows.withColumn("query_id", F.col("id")), scoring)
+    found = _in_tiles(rows.withColumn("query_id", F.col("id")), scoring).select("query_id", "id", "score")
+    if so_far is not None:
+        found = found.union(so_far.select("id", "similar_id", "score"))
     return _rank_neighbours(found if include_self else found.where("query_id <> id"), k)
 
 

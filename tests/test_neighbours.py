@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -80,7 +82,44 @@ def test_pivot_buckets_stay_small_when_a_third_are_copies(spark, monkeypatch):
     assert max(size for part in parts for _, size in part.where("is_item").groupBy("bucket").count().collect()) <= 100
 
 
-def test_an_unreachable_recall_falls_back_to_the_exact_answer(spark):
+@pytest.fixture
+def work(monkeypatch):
+    """Totals of the vectors that go into buckets and of the pairs that these score."""
+    totals = Counter()
+
+    def metered(rows, *arguments, **options):
+        sizes = rows.groupBy("bucket").agg(F.count("*"), F.count_if("is_query") * F.count_if("is_item"))
+        for _, copies, pairs in sizes.collect():
+            totals.update(copies=copies, pairs=pairs)
+        return matching.best_bucket_mates(rows, *arguments, **options)
+
+    monkeypatch.setattr(neighbours, "best_bucket_mates", metered)
+    return totals
+
+
+def families_of_long_items(size):
+    """Families of ten with about 80 terms of their own, and a faint last term that every item has."""
+    own = np.kron(np.eye(size // 10), np.ones((10, 100))) * (np.random.default_rng(0).random((size, 10 * size)) < 0.8)
+    return list(range(size)), unit(np.column_stack([own * np.linspace(2, 1, 10 * size), np.full(size, 0.5)]))
+
+
+def test_many_long_items_meet_their_families_and_not_everyone(spark, work):
+    ids, vectors = families_of_long_items(1000)
+    found = tuples(neighbours.exact_keyword_neighbours(as_items(spark, ids, vectors), 3).drop("score"))
+    assert found == exact_neighbours(ids, vectors, 3)
+    assert work["pairs"] < 400 * len(ids) and work["copies"] < 120 * len(ids)
+
+
+def test_neighbours_of_neighbours_make_up_for_short_runs_at_a_bounded_cost(spark, work, monkeypatch):
+    monkeypatch.setattr(neighbours, "RUN_LENGTH", 3)
+    ids, vectors = skewed_keywords(seed=5, size=2000)
+    found = tuples(neighbours.near_keyword_neighbours(as_items(spark, ids, vectors), 5, recall=0.75))
+    assert neighbour_recall(found, ids, vectors, k=5, positive=True) >= 0.7
+    assert work["pairs"] < 400 * len(ids) and work["copies"] < 60 * len(ids)
+
+
+def test_an_unreachable_recall_is_reported(spark, caplog):
     ids, vectors = skewed_keywords(seed=5, size=90)
-    found = neighbours.near_keyword_neighbours(as_items(spark, ids, vectors), 3, recall=1.1)
-    assert tuples(found.drop("score")) == exact_neighbours(ids, vectors, 3)
+    found = tuples(neighbours.near_keyword_neighbours(as_items(spark, ids, vectors), 3, recall=1.1))
+    assert neighbour_recall(found, ids, vectors, k=3, positive=True) == 1
+    assert "where 1.100 was asked for" in caplog.text
