@@ -36,4 +36,5 @@ TABLES = {
     "lexicon": "word string, is_stop boolean, vector array<float>",
     "searches": "search_id bigint, saved_at timestamp_ntz, conditions array<struct<field: string, text: string>>",
     "dashboard_filters": "filter_id bigint, years array<string>, mpaas array<string>, genres array<string>",
+    "relevance_labels": "label_id bigint, search_id bigint, films_id bigint, grade int",
 }

@@ -209,4 +209,5 @@ TABLES = {
         {"filter_id": n, "years": years, "mpaas": mpaas, "genres": genres}
         for n, (years, mpaas, genres) in enumerate(_SELECTIONS)
     ],
+    "relevance_labels": [{"label_id": 0, "search_id": 0, "films_id": 1, "grade": 2}, {"label_id": 1}],
 }

@@ -167,3 +167,7 @@ def test_both_recommenders_find_the_requested_genres(spark, sample_dir):
     genres = verdicts["requested_genres"]
     assert genres.searches > 50 and min(genres.keyword_precision, genres.hybrid_precision) > 0.5
     assert genres.gain == pytest.approx(genres.hybrid_precision - genres.keyword_precision)
+
+    plotted = "SELECT DISTINCT films_id FROM films JOIN films_genres USING (films_id) JOIN genre_names USING (genre_id)"
+    eligible = run_sql(sample_dir, f"{plotted} WHERE plot_summary <> '' AND genre IS NOT NULL")
+    assert verdicts["genres_from_plot"].searches == len(eligible)
