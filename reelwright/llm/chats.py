@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.llm.frames import totals_before, whole_quotient
-from reelwright.runtime import stored
+from reelwright.runtime import scratch_table
 
 # Other names under which logs record the usual roles.
 ROLE_ALIASES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -54,7 +54,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
     The hash adds up one term per turn, which depends on the turn's place, role and text.
     """
-    outlines = stored(_with_digest(turns).drop("text").distinct())
+    outlines = scratch_table(_with_digest(turns).drop("text").distinct())
     placed = totals_before(outlines, ["conv_id"], F.col("part"), _TURN_ORDER, {"position": F.lit(1)})
     terms = {lane: F.xxhash64(F.lit(lane), "position", "role", "digest").cast("decimal(19, 0)") for lane in _LANES}
     rolled = totals_before(placed, ["conv_id"], F.col("part"), _TURN_ORDER, terms)
@@ -65,9 +65,13 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
 def _maximal_parts(turns: DataFrame) -> DataFrame:
     """The `conv_id` and `part`s of the conversations that no other one continues, with their `n_copies`."""
-    hashes = stored(_prefix_hashes(turns))
-    whole = hashes.groupBy("conv_id").agg(F.max_by("after", "position").alias("prefix"), F.collect_set("part").alias("parts"))
-    distinct = whole.groupBy("prefix").agg(F.min(F.struct("conv_id", "parts")).alias("first"), F.count("*").alias("n_copies"))
+    hashes = scratch_table(_prefix_hashes(turns))
+    whole = hashes.groupBy("conv_id").agg(
+        F.max_by("after", "position").alias("prefix"), F.collect_set("part").alias("parts")
+    )
+    distinct = whole.groupBy("prefix").agg(
+        F.min(F.struct("conv_id", "parts")).alias("first"), F.count("*").alias("n_copies")
+    )
     continued = hashes.where(F.col("position") > 0).select(F.col("before").alias("prefix")).distinct()
     maximal = distinct.join(continued, "prefix", "left_anti")
     return maximal.select("first.conv_id", F.explode("first.parts").alias("part"), "n_copies")

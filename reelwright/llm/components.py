@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.joins import lookup_counted
-from reelwright.runtime import stored
+from reelwright.runtime import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,14 +19,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     child, parent, best = F.col("doc_id"), F.col("parent_id"), F.col("component_id")
     while True:
         ends = links.select(F.explode(F.array(child, parent)).alias("doc_id"), parent)
-        nodes = stored(ends.groupBy("doc_id").agg(F.min(parent).alias("component_id"), F.count("*").alias("n_rows")))
+        nodes = scratch_table(
+            ends.groupBy("doc_id").agg(F.min(parent).alias("component_id"), F.count("*").alias("n_rows"))
+        )
         if nodes.where((best != child) & (F.col("n_rows") > 1)).isEmpty():
             return nodes.drop("n_rows")
-        # Looking up both ends leaves the child's best parent in one column and the parent's in another.
         of_parent = nodes.select(child.alias("parent_id"), best.alias("grandparent_id"), "n_rows")
         known = lookup_counted(lookup_counted(links, nodes, "doc_id", "parent_id"), of_parent, "parent_id", "doc_id")
         moved = known.select(
             F.when(parent == best, child).otherwise(parent).alias("doc_id"),
             F.when(parent == best, F.col("grandparent_id")).otherwise(best).alias("parent_id"),
         )
-        links = stored(moved.distinct())
+        links = scratch_table(moved.distinct())

@@ -17,7 +17,7 @@ from reelwright.llm.cgk import WalkHasher, calibrated
 from reelwright.llm.frames import without
 from reelwright.llm.words import NO_PUNCTUATION, RollingHash, Words, list_column, ranges, slices
 from reelwright.operators.joins import lookup, lookup_counted
-from reelwright.runtime import stored
+from reelwright.runtime import scratch_table
 
 MAX_PASSAGE_WORDS = 64
 
@@ -173,28 +173,42 @@ def find_contamination(
     Null and empty texts match nothing. Null ids are reported as null, and rows that share an id are
     reported together. On a tie the earliest occurrence wins. An empty table gives no rows.
     """
-    cut = benchmark.select("item_id", "text").mapInArrow(partial(_cut_items, min_words), "item_id bigint, item_words array<bigint>")
+    cut = benchmark.select("item_id", "text").mapInArrow(
+        partial(_cut_items, min_words), "item_id bigint, item_words array<bigint>"
+    )
     max_edits = F.floor(F.size("item_words") * max_edit_share).cast("int")
-    passages = stored(cut.distinct().withColumns({"passage": F.xxhash64("item_id", "item_words"), "max_edits": max_edits}))
+    passages = scratch_table(
+        cut.distinct().withColumns({"passage": F.xxhash64("item_id", "item_words"), "max_edits": max_edits})
+    )
     shapes = _shapes(passages, recall)
-    hashed = stored(passages.mapInArrow(partial(_hash_passages, shapes), "passage bigint, keys array<bigint>, grams array<bigint>"))
+    hashed = scratch_table(
+        passages.mapInArrow(partial(_hash_passages, shapes), "passage bigint, keys array<bigint>, grams array<bigint>")
+    )
     scanned = docs.select("doc_id", "text").mapInArrow(partial(_hash_windows, shapes, _build_sieve(hashed)), _WINDOWS)
-    places = stored(scanned.withColumn("window", F.xxhash64("words", "keys")))
+    places = scratch_table(scanned.withColumn("window", F.xxhash64("words", "keys")))
 
     # A window that many documents have is matched and verified once.
     keys = places.select("window", "keys").dropDuplicates(["window"]).select("window", F.explode("keys").alias("key"))
     collisions = lookup(keys, hashed.select("passage", F.explode("keys").alias("key")), "key", "window")
     windows = places.groupBy("window").agg(F.first("words").alias("words"), F.count("*").alias("n_rows"))
-    candidates = lookup(collisions.select("window", "passage").distinct().join(windows, "window"), passages, "passage", "window")
+    candidates = lookup(
+        collisions.select("window", "passage").distinct().join(windows, "window"), passages, "passage", "window"
+    )
     measured = candidates.withColumn("closest", _closest_start(F.col("words"), F.col("item_words"), F.col("max_edits")))
-    matches = F.collect_list(F.when(F.col("closest").isNotNull(), F.struct("item_id", "closest.edits", "closest.length")))
-    verified = stored(measured.groupBy("window", "n_rows").agg(matches.alias("matches")).where(F.size("matches") > 0))
+    matches = F.collect_list(
+        F.when(F.col("closest").isNotNull(), F.struct("item_id", "closest.edits", "closest.length"))
+    )
+    verified = scratch_table(
+        measured.groupBy("window", "n_rows").agg(matches.alias("matches")).where(F.size("matches") > 0)
+    )
 
     found = lookup_counted(places, verified, "window", "doc_id").select("doc_id", "start", F.inline("matches"))
     closest = F.min(F.struct("edits", "start", (F.col("start") + F.col("length")).alias("end")))
     return found.groupBy("doc_id", "item_id").agg(closest.alias("closest")).select("doc_id", "item_id", "closest.*")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.15, recall: float = 0.99) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.15, recall: float = 0.99
+) -> DataFrame:
     """The rows of `docs` in which no benchmark item occurs. Rows with the same id, or with none, all go if one does."""
-    return without(docs, stored(find_contamination(docs, benchmark, max_edit_share, recall).select("doc_id")))
+    return without(docs, scratch_table(find_contamination(docs, benchmark, max_edit_share, recall).select("doc_id")))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.frames import split_by_keys
 from reelwright.llm.words import WHITE_SPACE
-from reelwright.operators.joins import lookup_counted
-from reelwright.runtime import stored
+from reelwright.operators.joins import lookup_counted, split_by_keys
+from reelwright.runtime import scratch_table
 
 
 def squeezed(text: Column) -> Column:
@@ -35,12 +34,12 @@ def find_copies(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
     """
     rows = docs.select("doc_id", squeezed(F.col("text")).alias("content"))
     prefix = F.xxhash64(F.substring("content", 1, prefix_chars))
-    outlines = stored(rows.select("doc_id", F.octet_length("content").alias("length"), prefix.alias("prefix")))
-    survivors = stored(_in_company(_in_company(outlines, "length"), "length", "prefix").select("doc_id"))
+    outlines = scratch_table(rows.select("doc_id", F.octet_length("content").alias("length"), prefix.alias("prefix")))
+    survivors = scratch_table(_in_company(_in_company(outlines, "length"), "length", "prefix").select("doc_id"))
 
     suspects, _ = split_by_keys(docs.select("doc_id", "text"), survivors, "doc_id")
     _, unique = split_by_keys(outlines, survivors, "doc_id")
-    hashed = stored(
+    hashed = scratch_table(
         suspects.select(
             "doc_id",
             F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
@@ -48,7 +47,7 @@ def find_copies(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
         )
     )
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id"))["doc_id"]
-    groups = stored(hashed.groupBy("digest").agg(best.alias("keep_id"), F.count("*").alias("n_rows")))
+    groups = scratch_table(hashed.groupBy("digest").agg(best.alias("keep_id"), F.count("*").alias("n_rows")))
 
     grouped = lookup_counted(hashed, groups, "digest", "doc_id").select(
         "doc_id", "keep_id", F.col("n_rows").alias("group_size")

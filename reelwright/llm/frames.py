@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_FILTER_CELLS = 2**18
+from reelwright.operators.joins import split_by_keys
 
 
 def whole_quotient(value: Column | str, divisor: Column | int) -> Column:
@@ -15,28 +15,6 @@ def whole_quotient(value: Column | str, divisor: Column | int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `key` may be among `keys`, and those whose key certainly isn't, without a shuffle.
-
-    The keys travel as a Bloom filter of fixed size. The more keys there are, the more other rows
-    join the first part, which costs time but never changes a result.
-    """
-
-    def probe(value: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(value)
-        first, second = (
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, by).bitwiseAND(63).cast("int"))
-            for by in (40, 50)
-        )
-        return F.pmod(hashed, F.lit(_FILTER_CELLS)), first.bitwiseOR(second)
-
-    cell, bits = probe(keys[key].cast(rows.schema[key].dataType))
-    bloom = keys.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    cell, bits = probe(rows[key])
-    passes = (bloom["cell"] == cell) & (bloom["bits"].bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")
-
-
 def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Add its document's `text` to each of the stored `rows`. Texts that no row asks for are not shuffled."""
     wanted, _ = split_by_keys(docs.select("doc_id", "text"), rows, "doc_id")
@@ -77,6 +55,8 @@ def totals_before(
 
     across, within = Window.partitionBy(*by).orderBy("_section"), Window.partitionBy(*sections).orderBy(*order)
     totals = rows.groupBy(*sections).agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    carried = totals.select(*sections, F.struct(*(before(name, across).alias(name) for name in values)).alias("_carried"))
+    carried = totals.select(
+        *sections, F.struct(*(before(name, across).alias(name) for name in values)).alias("_carried")
+    )
     summed = {name: before(value, within) + F.col("_carried")[name] for name, value in values.items()}
     return rows.join(carried, sections).withColumns(summed).drop("_section", "_carried")

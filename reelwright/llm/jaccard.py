@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.llm.components import connected_components
-from reelwright.llm.frames import one_per_id, split_by_keys, with_texts, without
+from reelwright.llm.frames import one_per_id, with_texts, without
 from reelwright.llm.shingles import RarityOrder, Shingles
 from reelwright.llm.signature_trees import SignatureTree
 from reelwright.llm.words import list_column, slices
-from reelwright.operators.joins import lookup_counted
-from reelwright.runtime import stored
+from reelwright.operators.joins import lookup_counted, split_by_keys
+from reelwright.runtime import scratch_table
 
 # A tile holds two chunks. A document loads a chunk by its shingles, plus a fixed amount that bounds their number.
 _CHUNK_LOAD = 2**19
@@ -72,14 +72,16 @@ class _Similarity:
         before = tile["component_id"].to_numpy()[order]
         after = SignatureTree([sets[at] for at in order]).connect(before, self.threshold)
         merged = dict(zip(before[before != after].tolist(), after[before != after].tolist()))
-        return pa.table({"doc_id": pa.array(merged.keys(), pa.int64()), "parent_id": pa.array(merged.values(), pa.int64())})
+        return pa.table(
+            {"doc_id": pa.array(merged.keys(), pa.int64()), "parent_id": pa.array(merged.values(), pa.int64())}
+        )
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
     """Links from each document to the first one with the same set, which stands in for it in the join."""
     digests = sets.where(F.col("size") > 0).select("doc_id", "digest")
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("parent_id"), F.count("*").alias("n_rows"))
-    joined = lookup_counted(digests, stored(groups.where(F.col("n_rows") > 1)), "digest", "doc_id")
+    joined = lookup_counted(digests, scratch_table(groups.where(F.col("n_rows") > 1)), "digest", "doc_id")
     return joined.select("doc_id", "parent_id").where(F.col("doc_id") != F.col("parent_id"))
 
 
@@ -91,7 +93,7 @@ def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     postings = sets.select("doc_id", "size", "spare", F.posexplode("prefix").alias("place", "token"))
     holders = postings.groupBy("token").agg(F.min("doc_id").alias("block"), F.count("*").alias("n_rows"))
-    shared = stored(holders.where(F.col("n_rows") > 1))
+    shared = scratch_table(holders.where(F.col("n_rows") > 1))
     suspects, _ = split_by_keys(postings, shared, "token")
     votes = (
         lookup_counted(suspects, shared, "token", "doc_id")
@@ -107,13 +109,15 @@ def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
             "load": F.col("size") + _LOAD_PER_DOCUMENT,
         }
     )
-    members = stored(weighed.where(F.col("spent") > F.col("spare")).select("doc_id", "block", "size", "most_overlap", "load"))
+    members = scratch_table(
+        weighed.where(F.col("spent") > F.col("spare")).select("doc_id", "block", "size", "most_overlap", "load")
+    )
     blocks = members.groupBy("block").agg(
         F.count("*").alias("n_rows"), F.min("size").alias("smallest"), _chunks(F.sum("load")).alias("chunks")
     )
     least, of = threshold.as_integer_ratio()
     may_link = F.col("most_overlap") * (least + of) >= least * (F.col("size") + F.col("smallest"))
-    joined = lookup_counted(members, stored(blocks.where(F.col("n_rows") > 1)), "block", "doc_id")
+    joined = lookup_counted(members, scratch_table(blocks.where(F.col("n_rows") > 1)), "block", "doc_id")
     return joined.where(may_link).select("doc_id", "block", "load", "chunks")
 
 
@@ -134,7 +138,9 @@ def _neighbouring_tiles(members: DataFrame) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame, known: DataFrame) -> DataFrame:
     """Tiles for all pairs of a block but those within its main component, which can't add anything."""
-    labelled = stored(members.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    labelled = scratch_table(
+        members.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    )
     parts = labelled.groupBy("block", "component_id").agg(F.sum("load").alias("load"), F.count("*").alias("n_rows"))
     blocks = parts.groupBy("block").agg(
         F.max_by("component_id", "load").alias("main_id"),
@@ -145,7 +151,9 @@ def _remaining_tiles(members: DataFrame, known: DataFrame) -> DataFrame:
     is_main, mains, strays = F.col("component_id") == F.col("main_id"), F.col("main_chunks"), F.col("stray_chunks")
     chunk = F.when(is_main, strays + _chunk_among(mains)).otherwise(_chunk_among(strays))
     partners = F.sequence(F.lit(0), F.when(is_main, strays).otherwise(strays + mains) - 1)
-    paired = lookup_counted(labelled, stored(blocks.where(strays > 0)), "block", "doc_id").withColumn("partner", F.explode(partners))
+    paired = lookup_counted(
+        labelled, scratch_table(blocks.where(strays > 0)), "block", "doc_id"
+    ).withColumn("partner", F.explode(partners))
     tile = F.least(chunk, "partner") * (strays + mains) + F.greatest(chunk, "partner")
     return paired.where(chunk != F.col("partner")).select("doc_id", "component_id", "block", tile.alias("tile"))
 
@@ -157,18 +165,22 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
 
     def links_in(tiles: DataFrame) -> DataFrame:
         grouped = with_texts(tiles, docs).groupBy("block", "tile")
-        return stored(grouped.applyInArrow(lambda tile: similarity.link(tile), "doc_id bigint, parent_id bigint"))
+        return scratch_table(
+            grouped.applyInArrow(lambda tile: similarity.link(tile), "doc_id bigint, parent_id bigint")
+        )
 
     order = RarityOrder.measure(docs, shingle_words)
-    sets = stored(docs.select("doc_id", "text").mapInArrow(partial(similarity.outline, order), _SETS))
-    copies = stored(_equal_sets(sets))
-    members = stored(_blocks(without(sets, copies), similarity.threshold))
+    sets = scratch_table(docs.select("doc_id", "text").mapInArrow(partial(similarity.outline, order), _SETS))
+    copies = scratch_table(_equal_sets(sets))
+    members = scratch_table(_blocks(without(sets, copies), similarity.threshold))
     links = links_in(_neighbouring_tiles(members))
     crowded = members.where(F.col("chunks") > 2)
     if not crowded.isEmpty():
         links = links.union(links_in(_remaining_tiles(crowded, connected_components(links))))
     joined = sets.join(connected_components(links.union(copies)), "doc_id", "left")
-    return joined.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return joined.select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    )
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -190,4 +202,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """One row of `docs` per component of `find_near_duplicates`, that of its smallest id. Rows without an id stay."""
     named = one_per_id(docs)
     later = _components(named, shingle_words, threshold).where(F.col("doc_id") != F.col("component_id"))
-    return without(named, stored(later)).union(docs.where(F.col("doc_id").isNull()))
+    return without(named, scratch_table(later)).union(docs.where(F.col("doc_id").isNull()))

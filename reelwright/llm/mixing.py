@@ -11,7 +11,7 @@ from reelwright.llm.frames import one_per_id, totals_before, whole_quotient
 from reelwright.llm.words import split_words
 from reelwright.operators.joins import lookup_counted
 from reelwright.operators.ranking import number_in_order
-from reelwright.runtime import shuffle_partitions, stored
+from reelwright.runtime import scratch_table, shuffle_partitions
 
 _SOURCES_PER_SECTION = 4096
 _SECTIONS_PER_PARTITION = 8
@@ -88,7 +88,8 @@ def _slots(sources: DataFrame, sections: int) -> DataFrame:
     points = sources.sparkSession.range(2**bits).toDF("slot").withColumn("point", _van_der_corput(F.col("slot"), bits))
     owned = points.withColumn("cell", whole_quotient("point", cell_width)).join(cells, "cell")
     slots = owned.where(F.col("point").between(low, F.col("high"))).select("slot", "source_rank")
-    return totals_before(slots, ["source_rank"], whole_quotient("slot", 2**bits // sections + 1), ["slot"], {"block": F.lit(1)})
+    stretch = whole_quotient("slot", 2**bits // sections + 1)
+    return totals_before(slots, ["source_rank"], stretch, ["slot"], {"block": F.lit(1)})
 
 
 def _stretches(documents: DataFrame, block_words: int, sections: int, seed: int) -> DataFrame:
@@ -98,8 +99,8 @@ def _stretches(documents: DataFrame, block_words: int, sections: int, seed: int)
         "source_rank", "source", "quota", "doc_id", "size", F.explode(epochs).alias("epoch")
     )
     draws = draws.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "epoch", F.lit(seed)), 2))
-    section = whole_quotient("draw", 2**62 // sections + 1)
-    stream = totals_before(draws, ["source_rank"], F.struct("epoch", section.alias("of_epoch")), ["draw", "doc_id"], {"begin": F.col("size")})
+    section = F.struct("epoch", whole_quotient("draw", 2**62 // sections + 1))
+    stream = totals_before(draws, ["source_rank"], section, ["draw", "doc_id"], {"begin": F.col("size")})
 
     begin, end = F.col("begin"), F.least(F.col("begin") + F.col("size"), "quota")
     spanned = F.sequence(whole_quotient(begin, block_words), whole_quotient(end - 1, block_words))
@@ -126,20 +127,20 @@ def plan_mix(
     """
     sections = shuffle_partitions(docs.sparkSession) * _SECTIONS_PER_PARTITION
     name = F.struct(F.col("source").isNull().alias("is_null"), F.coalesce("source", F.lit("")).alias("value"))
-    sizes = stored(
-        one_per_id(docs).select("doc_id", name.alias("name"), F.size(split_words(F.col("text"))).cast("long").alias("size"))
-    )
-    totals = stored(sizes.groupBy("name").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
+    size = F.size(split_words(F.col("text"))).cast("long")
+    sizes = scratch_table(one_per_id(docs).select("doc_id", name.alias("name"), size.alias("size")))
+    totals = scratch_table(sizes.groupBy("name").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
     ranked = number_in_order(totals, "source_rank", ["name"], after=-1)
     named = ranked.withColumn("source", F.when(~F.col("name.is_null"), F.col("name.value")))
-    weighed = stored(named.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
+    weighed = scratch_table(named.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
     quota = F.round("target").cast("long")
     sources = _with_targets(weighed, budget, max_epochs).withColumns(
         {"quota": quota, "blocks": whole_quotient(quota + block_words - 1, block_words)}
     )
 
     documents = lookup_counted(sizes, sources, "name", "doc_id")
-    schedule = _stretches(documents, block_words, sections, seed).join(_slots(sources, sections), ["source_rank", "block"])
+    stretches = _stretches(documents, block_words, sections, seed)
+    schedule = stretches.join(_slots(sources, sections), ["source_rank", "block"])
     return Mix(
         documents.select("doc_id", "source", "size", "source_size", "target"),
         schedule.select("slot", "position", "source", "doc_id", "epoch", "first_word", "n_words"),

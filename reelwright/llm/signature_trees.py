@@ -15,7 +15,7 @@ _MAX_BYTES_AT_ONCE = 2**22
 
 
 class _Level(NamedTuple):
-    """Per node: the OR of its sets' bitmaps, the most tokens that a set hides behind shared bits, and its size range."""
+    """Per node: the OR of its sets' bitmaps, the most tokens that one hides behind shared bits, and its size range."""
 
     bitmaps: np.ndarray
     hidden: np.ndarray
@@ -72,7 +72,9 @@ class SignatureTree:
             low, high = np.minimum.reduceat(labels, firsts), np.maximum.reduceat(labels, firsts)
             is_open = (low[left] != high[right]) | (high[left] != low[right])
             left, right = left[is_open], right[is_open]
-            may_link = _is_similar(level.most_overlap(left, right), level.smallest[left] + level.smallest[right], threshold)
+            may_link = _is_similar(
+                level.most_overlap(left, right), level.smallest[left] + level.smallest[right], threshold
+            )
             if depth:
                 pending += self._children(depth, left[may_link], right[may_link])
             else:

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.llm.frames import one_per_id, split_by_keys, with_texts
+from reelwright.llm.frames import one_per_id, with_texts
 from reelwright.llm.words import RollingHash, Words, list_column, ranges, slices, split_words
-from reelwright.operators.joins import lookup_counted
-from reelwright.runtime import stored
+from reelwright.operators.joins import lookup_counted, split_by_keys
+from reelwright.runtime import scratch_table
 
 _ANCHORS = "doc_id bigint, anchor bigint, reach bigint, before int, length int, starts array<bigint>"
 _PLACE_BITS = 32
@@ -63,28 +63,33 @@ def _anchors(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
     """The anchors that several documents share, each occurrence joined to the `lead`: the earliest one."""
-    anchors = stored(docs.mapInArrow(partial(_anchors, min_words), _ANCHORS))
+    anchors = scratch_table(docs.mapInArrow(partial(_anchors, min_words), _ANCHORS))
     earliest = F.min(F.struct("doc_id", F.col("starts")[0].alias("start"), "before", "length", "reach"))
     groups = anchors.groupBy("anchor").agg(earliest.alias("lead"), F.count("*").alias("n_rows"))
-    shared = stored(groups.where(F.col("n_rows") > 1))
+    shared = scratch_table(groups.where(F.col("n_rows") > 1))
     suspects, _ = split_by_keys(anchors, shared, "anchor")
-    return stored(lookup_counted(suspects, shared, "anchor", "doc_id").drop("n_rows"))
+    return scratch_table(lookup_counted(suspects, shared, "anchor", "doc_id").drop("n_rows"))
 
 
 def _with_passages(seeds: DataFrame, docs: DataFrame) -> DataFrame:
     """Give each seed the words of its reach, as `passage`, and those of its lead's, in one pass over the texts."""
     own = seeds.select("doc_id", "anchor", "before", "length", "starts", F.col("lead.doc_id").alias("lead_id"))
     leads = seeds.groupBy("anchor", "lead").agg(F.count("*").alias("n_rows"))
-    leads = leads.select("lead.doc_id", "anchor", "lead.before", "lead.length", F.array("lead.start").alias("starts"), "n_rows")
+    leads = leads.select(
+        "lead.doc_id", "anchor", "lead.before", "lead.length", F.array("lead.start").alias("starts"), "n_rows"
+    )
     requests = own.unionByName(leads, allowMissingColumns=True)
-    per_doc = stored(requests.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("requests")))
+    per_doc = scratch_table(requests.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("requests")))
 
     def answers(words: Column) -> Column:
-        return F.transform(
-            "requests", lambda ask: ask.withField("passage", F.array_join(F.slice(words, ask["starts"][0] + 1, ask["length"]), " "))
-        )
+        def answer(ask: Column) -> Column:
+            return ask.withField("passage", F.array_join(F.slice(words, ask["starts"][0] + 1, ask["length"]), " "))
 
-    passages = stored(with_texts(per_doc, docs).select(F.inline(F.flatten(F.transform(F.array(split_words(F.col("text"))), answers)))))
+        return F.transform("requests", answer)
+
+    # Going through a one-element array keeps Spark from splitting the text again for every request.
+    answered = F.flatten(F.transform(F.array(split_words(F.col("text"))), answers))
+    passages = scratch_table(with_texts(per_doc, docs).select(F.inline(answered)))
     is_lead = F.col("n_rows").isNotNull()
     lead_passages = passages.where(is_lead).select(
         "anchor", "n_rows", F.col("before").alias("lead_before"), F.col("passage").alias("lead_passage")
@@ -114,7 +119,9 @@ def _extend(seeds: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
         fingerprint = F.xxhash64(F.slice("ours", first + 1, min_words))
         return F.struct(first.alias("first"), F.struct("anchor", fingerprint.alias("words")).alias("window"))
 
-    paired = _with_passages(seeds, docs).withColumns({"ours": F.split("passage", " "), "theirs": F.split("lead_passage", " ")})
+    paired = _with_passages(seeds, docs).withColumns(
+        {"ours": F.split("passage", " "), "theirs": F.split("lead_passage", " ")}
+    )
     matched = paired.withColumns(
         {
             "first": F.col("before") - _agreeing(leftwards("ours", "before"), leftwards("theirs", "lead_before")),
@@ -125,14 +132,16 @@ def _extend(seeds: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
         F.sequence(F.lit(0), F.col("length") - min_words),
         lambda first: (first < F.col("first")) | (first + min_words > F.col("stop")),
     )
-    return matched.select("doc_id", "lead_id", "starts", "first", "stop", F.transform(uncovered, window).alias("open_windows"))
+    return matched.select(
+        "doc_id", "lead_id", "starts", "first", "stop", F.transform(uncovered, window).alias("open_windows")
+    )
 
 
 def _repeated_without_lead(extended: DataFrame, min_words: int) -> DataFrame:
     """Later documents may agree with each other beyond where the lead does, so compare the open windows too."""
     windows = extended.select("doc_id", "starts", F.inline("open_windows"))
     groups = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
-    joined = lookup_counted(windows, stored(groups.where(F.col("n_rows") > 1)), "window", "doc_id")
+    joined = lookup_counted(windows, scratch_table(groups.where(F.col("n_rows") > 1)), "window", "doc_id")
     return joined.where(F.col("doc_id") > F.col("first_id")).withColumn("stop", F.col("first") + min_words)
 
 
@@ -144,15 +153,19 @@ def _maximal(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     after_gap = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     chained = placed.withColumn("after_gap", after_gap).withColumn("chain", F.count_if("after_gap").over(in_order))
-    return chained.groupBy("doc_id", "chain").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("chain")
+    return chained.groupBy("doc_id", "chain").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    ).drop("chain")
 
 
 def _repeats(docs: DataFrame, min_words: int) -> DataFrame:
     seeds, columns = _seeds(docs, min_words), ["doc_id", "starts", "first", "stop"]
     # Where the fingerprints of two reaches agree, the match extends over all of it and no text is needed.
     agrees = F.col("reach") == F.col("lead.reach")
-    whole = seeds.where(agrees & (F.col("doc_id") > F.col("lead.doc_id"))).withColumns({"first": F.lit(0), "stop": F.col("length")})
-    extended = stored(_extend(seeds.where(~agrees), docs, min_words))
+    whole = seeds.where(agrees & (F.col("doc_id") > F.col("lead.doc_id"))).withColumns(
+        {"first": F.lit(0), "stop": F.col("length")}
+    )
+    extended = scratch_table(_extend(seeds.where(~agrees), docs, min_words))
     long_enough = extended.where((F.col("stop") - F.col("first") >= min_words) & (F.col("doc_id") > F.col("lead_id")))
     others = _repeated_without_lead(extended, min_words)
     return _maximal(whole.select(columns).union(long_enough.select(columns)).union(others.select(columns)))
@@ -172,10 +185,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     docs = one_per_id(docs.select("doc_id", "text"))
     spans = F.sort_array(F.collect_list(F.struct("start", "end")))
-    found = stored(_repeats(docs, min_words).groupBy("doc_id").agg(spans.alias("repeats")))
+    found = scratch_table(_repeats(docs, min_words).groupBy("doc_id").agg(spans.alias("repeats")))
     suspects, untouched = split_by_keys(docs, found, "doc_id")
     marked = suspects.join(found, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
-    split = marked.select("doc_id", F.coalesce("repeats", F.array()).alias("repeats"), split_words(F.col("text")).alias("words"))
+    split = marked.select(
+        "doc_id", F.coalesce("repeats", F.array()).alias("repeats"), split_words(F.col("text")).alias("words")
+    )
 
     n_words = F.size("words").cast("long")
     gaps = F.zip_with(
@@ -185,5 +200,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
     n_removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return split.select(
-        "doc_id", n_words.alias("n_words"), n_removed.alias("n_removed"), "repeats", F.array_join(F.flatten(gaps), " ").alias("text")
+        "doc_id", n_words.alias("n_words"), n_removed.alias("n_removed"), "repeats", F.array_join(
+            F.flatten(gaps), " "
+        ).alias("text")
     )

@@ -40,7 +40,9 @@ _FILE_OPTIONS = {
 }
 
 
-def _pack(definition: str, end_id: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    definition: str, end_id: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder, offset = TextEncoder(definition), 0
     for rows in slices(batches, shard_bytes):
         ids, bounds = encoder.encode(rows["text"])
@@ -62,7 +64,9 @@ def _pack(definition: str, end_id: int, shard_bytes: int, batches: Iterable[pa.R
         offset += len(ids)
 
 
-def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, shard_bytes: int = 2**22) -> None:
+def write_token_shards(
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, shard_bytes: int = 2**22
+) -> None:
     """Encode every text, append `end_id`, and write the ids to a new `folder` in ascending order of `doc_id`.
 
     `tokenizer_file` is a JSON definition of the `tokenizers` library; only the submitting machine
@@ -80,7 +84,9 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id
 
     written = docs.sparkSession.read.schema(_SHARDS).parquet(f"{folder}/shards")
     sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
-    parts = totals_before(sizes, [], whole_quotient("part", _PARTS_PER_SECTION), ["part"], {"origin": F.col("n_tokens")})
+    parts = totals_before(
+        sizes, [], whole_quotient("part", _PARTS_PER_SECTION), ["part"], {"origin": F.col("n_tokens")}
+    )
     parts.select("part", "origin").write.parquet(f"{folder}/parts")
 
 
@@ -95,8 +101,12 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar
     for batch in batches:
         for at in range(len(batch)):
             (shard,) = batch.slice(at, 1).to_pylist()
-            rules, symbols = (np.frombuffer(shard[name], symbol_type(shard["terminals"])) for name in ("rules", "symbols"))
-            yield shard, Grammar(shard["terminals"], rules.reshape(-1, 2), np.frombuffer(shard["lengths"], "<u4"), symbols)
+            rules, symbols = (
+                np.frombuffer(shard[name], symbol_type(shard["terminals"])) for name in ("rules", "symbols")
+            )
+            yield shard, Grammar(
+                shard["terminals"], rules.reshape(-1, 2), np.frombuffer(shard["lengths"], "<u4"), symbols
+            )
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,13 @@ def test_spans_cover_the_replies_and_markers_in_a_text_are_defused(spark):
 
 def test_nulls_gaps_ties_and_repeated_rows(spark):
     rows = [(1, 7, " GPT", None), (1, 3, "Human", "hi"), (1, 3, "Human", "hi"), (1, None, None, "?")]
-    rows += [(2, 0, "", "?"), (2, 1, "user", "hi"), (None, 0, "user", "lost"), (3, 0, "user", "b"), (3, 0, "system", "a")]
+    rows += [
+        (2, 0, "", "?"),
+        (2, 1, "user", "hi"),
+        (None, 0, "user", "lost"),
+        (3, 0, "user", "b"),
+        (3, 0, "system", "a"),
+    ]
     assert tuples(format_chats(frame(spark, rows, TURNS), BRIEF).select("conv_id", "text")) == [
         (1, "[unknown:?][user:hi][assistant:]"),
         (3, "[system:a][user:b]"),

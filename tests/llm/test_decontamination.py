@@ -40,12 +40,16 @@ def test_edited_items_are_found_at_the_target_recall_with_their_true_distance(sp
     for length, item in items.items():
         for extra in (0, 0, 0, 0, 1, 4):
             allowed = int(length * 0.15)
-            words = invented_words(-len(docs) - 100, len(docs) % 7) + edited(item, allowed + extra, draw) + ["end"] * (len(docs) % 2)
+            words = invented_words(
+                -len(docs) - 100, len(docs) % 7
+            ) + edited(item, allowed + extra, draw) + ["end"] * (len(docs) % 2)
             if (distance := fewest_edits(item, words)) <= allowed:
                 distances[len(docs), length] = distance
             docs.append((len(docs), " ".join(words)))
     benchmark = frame(spark, [(length, " ".join(item)) for length, item in items.items()], ITEMS)
-    found = {(row.doc_id, row.item_id): row.edits for row in find_contamination(frame(spark, docs), benchmark).collect()}
+    found = {
+        (row.doc_id, row.item_id): row.edits for row in find_contamination(frame(spark, docs), benchmark).collect()
+    }
     assert found.keys() <= distances.keys() and len(found) >= 0.98 * len(distances)
     assert all(edits >= distances[pair] for pair, edits in found.items())
     assert sum(edits == distances[pair] for pair, edits in found.items()) >= 0.98 * len(found)
@@ -60,7 +64,9 @@ def test_the_embedding_keeps_close_runs_close_and_more_recall_takes_more_walks()
 
 
 def test_nulls_repeats_formatting_short_and_long_items_and_a_very_long_text(spark):
-    item, long_item, filler = "Über den Fluss führt keine Brücke, sagt Anna’s Vater", invented_words(1, 200), prose(2, 200_000)
+    item, long_item, filler = "Über den Fluss führt keine Brücke, sagt Anna’s Vater", invented_words(1, 200), prose(
+        2, 200_000
+    )
     benchmark = [(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, " ".join(long_item))]
     rows = [(1, None), (2, ""), (3, "far too short"), (4, f"{filler} {item} {item}"), (5, " ".join(long_item[40:110]))]
     rows += [(None, "ÜBER DEN\nFLUSS FÜHRT KEINE BRÜCKE – sagt Anna's Vater!"), (6, item), (6, item)]

@@ -24,9 +24,15 @@ def test_the_sample_corpus_matches_a_plain_phrase_search(spark, sample_dir):
     assert len(found) == len(docs) and not runs_python(result)
     for doc in docs:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (doc["text"] or "").encode().lower().decode())
-        places = [(at, PHRASES[run]) for at in range(len(words)) for run in PHRASES if tuple(words[at : at + len(run)]) == run]
+        places = [
+            (at, PHRASES[run]) for at in range(len(words)) for run in PHRASES if tuple(words[at : at + len(run)]) == run
+        ]
         row, starts, labels = found[doc["doc_id"]], [at for at, _ in places], {label for _, label in places}
-        assert (row["n_words"], row["n_base"], row["base_labels"]) == (len(words), len(places), ",".join(sorted(labels)))
+        assert (row["n_words"], row["n_base"], row["base_labels"]) == (
+            len(words),
+            len(places),
+            ",".join(sorted(labels)),
+        )
         assert (row["first_word"], row["last_word"]) == (min(starts, default=None), max(starts, default=None))
         assert labels <= set(row["labels"].split(",")) and 0 <= row["score"] <= 1
     assert {"mit", "apache-2.0", "cc-by,cc-by-nc"} <= {row["labels"] for row in found.values()}
@@ -46,7 +52,13 @@ def test_the_most_specific_statement_wins(spark):
 
 
 def test_containment_comes_before_priority_and_priority_settles_the_rest(spark):
-    signatures = [("inner", "b", "b"), ("left", "a", "a b c"), ("right", "d", "c d"), ("twin", "d", "c d"), ("shut", "z", "e")]
+    signatures = [
+        ("inner", "b", "b"),
+        ("left", "a", "a b c"),
+        ("right", "d", "c d"),
+        ("twin", "d", "c d"),
+        ("shut", "z", "e"),
+    ]
     rules = [Rule(label, (keyword,), pattern, 1.0) for label, keyword, pattern in signatures]
     assert detected(spark, ["a b c d", "b c d", "e", "e z"], rules) == [
         [("left", 0, 3)],

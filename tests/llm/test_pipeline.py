@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from reelwright.llm.tables import SCHEMAS
 from reelwright.llm.token_shards import read_token_shards
-from reelwright.runtime import literal_frame, stored
+from reelwright.runtime import literal_frame, scratch_table
 from tests.llm.corpora import frame, prose
 
 ITEM = prose(1000, 30)
@@ -35,7 +35,7 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_the_columns(spark, corpus_
     columns, kept = docs.dtypes, [Counter(row.doc_id for row in docs.collect())]
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        docs = stored(stage(spark, docs, corpus_dir))
+        docs = scratch_table(stage(spark, docs, corpus_dir))
         kept.append(Counter(row.doc_id for row in docs.collect()))
     given, good, distinct, clean, mixed, written = kept
     assert set(given - good) == JUNK.keys()

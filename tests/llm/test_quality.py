@@ -26,7 +26,9 @@ def test_held_out_documents_are_judged_well_and_their_labels_teach_nothing(spark
     is_tested = F.col("doc_id").isin([row["doc_id"] for row in tested])
     flipped = F.when(is_tested, 1 - F.col("quality")).otherwise(F.col("quality"))
     read_table(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, sample_dir, "documents").select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    read_table(spark, sample_dir, "documents").select("doc_id", "text").repartition(3).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert tuples(queries.quality_classifier(spark, str(tmp_path))) == tuples(result)
 
 

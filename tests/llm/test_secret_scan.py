@@ -49,7 +49,9 @@ KEYS = {
     "ec_key": der(0x30, der(2, b"\1"), der(4, bytes(32)), der(0xA0, der(6, b"\x2b\x81\x04\x00\x0a"))),
     "pkcs8_key": der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, bytes(32)))),
     "encrypted_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, bytes(64))),
-    "openssh_key": b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1" + ssh_strings(b"a", b"b" * 40),
+    "openssh_key": b"openssh-key-v1\0" + ssh_strings(
+        b"none", b"none", b""
+    ) + b"\0\0\0\1" + ssh_strings(b"a", b"b" * 40),
 }
 
 
@@ -90,10 +92,17 @@ def test_pattern_spans_count_code_points_and_obey_the_minimum_lengths(spark):
 
 
 def test_keys_are_confirmed_in_every_wrapping(spark):
-    wrappings = (armoured, lambda key: armoured(key, line_break="\\n"), lambda key: base64.b64encode(key).decode(), bytes.hex)
+    wrappings = (
+        armoured,
+        lambda key: armoured(key, line_break="\\n"),
+        lambda key: base64.b64encode(key).decode(),
+        bytes.hex,
+    )
     cases = [(kind, wrap(key)) for kind, key in KEYS.items() for wrap in wrappings]
     cases += [("signed_token", token({"alg": "HS256", "typ": "JWT"}, 32))]
-    cases += [("encoded_secret", base64.b64encode(text.encode()).decode()) for text in ("password: hunter22", armoured(RSA))]
+    cases += [
+        ("encoded_secret", base64.b64encode(text.encode()).decode()) for text in ("password: hunter22", armoured(RSA))
+    ]
     found = scanned(spark, [f"é {text} end" for _, text in cases], confirmed=True)
     assert found == [[(kind, 2, 2 + len(text))] for kind, text in cases]
 

@@ -38,7 +38,11 @@ def test_copies_of_copies_and_periodic_texts_match_brute_force(spark, either_pla
 
 def test_the_length_threshold_nulls_repeated_rows_and_a_very_long_text(spark):
     passage, long = invented_words(1, 120), prose(2, 150_000)
-    rows = [(1, " ".join(passage * 2)), (2, "x " + "\n\t".join(passage[:49])), (3, "y  " + "\n".join(passage[9:59]) + " z")]
+    rows = [
+        (1, " ".join(passage * 2)),
+        (2, "x " + "\n\t".join(passage[:49])),
+        (3, "y  " + "\n".join(passage[9:59]) + " z"),
+    ]
     rows += [(4, None), (5, ""), (6, long), (6, long), (6, "A"), (7, f"before {long} after"), (None, long)]
     found = {row.doc_id: row for row in remove_repeats(frame(spark, rows)).collect()}
     assert {doc_id: [tuple(span) for span in row.repeats] for doc_id, row in found.items()} == {

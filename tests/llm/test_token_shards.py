@@ -46,7 +46,11 @@ def test_cutting_texts_into_pieces_changes_no_id(name, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=5), st.integers(1, 40))), st.sampled_from([4, 70_000]), st.data())
+@given(
+    st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=5), st.integers(1, 40))),
+    st.sampled_from([4, 70_000]),
+    st.data(),
+)
 def test_any_stretch_of_a_grammar_decodes_to_its_ids(runs, terminals, data):
     ids = np.array([terminals - 1 - value for run, times in runs for value in run * times], np.uint32)
     first, stop = sorted(data.draw(st.integers(0, len(ids))) for _ in range(2))
