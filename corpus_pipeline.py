@@ -14,7 +14,7 @@ from reelwright.llm.jaccard import drop_near_duplicates
 from reelwright.llm.quality import drop_low_quality
 from reelwright.llm.queries import export_tokens, production_mix, training_labels
 from reelwright.llm.tables import read_documents, read_table
-from reelwright.runtime import stored
+from reelwright.runtime import scratch_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     *selections, (_, export) = STAGES
     docs = read_documents(spark, sf_dir)
     for _, select in selections:
-        docs = stored(select(spark, docs, sf_dir))
+        docs = scratch_table(select(spark, docs, sf_dir))
     return export(spark, docs, sf_dir, out_dir)
