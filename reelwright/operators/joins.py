@@ -32,6 +32,11 @@ def is_small(table: DataFrame) -> bool:
     return reads_at_most(table, MAX_BROADCAST_FILE_BYTES)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Like `is_small`, but counting the rows too, since ids compress so well that files understate them."""
+    return is_small(table) and table.count() <= MAX_BROADCAST_ROWS
+
+
 def hot_share(rows: DataFrame) -> float:
     """The share of `rows` from which on a key is salted: what would fill half a partition."""
     return max(0.5 / shuffle_partitions(rows.sparkSession), _MIN_HOT_SHARE)
@@ -73,9 +78,9 @@ def lookup_counted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str,
     Few groups are broadcast. Otherwise each key gets salts in proportion to its count. A salt
     stands for a fixed share of all rows, which bounds the list of keys that have several.
     """
-    n_groups, n_rows = groups.agg(F.count("*"), F.sum("n_rows")).first()
-    if n_groups <= MAX_BROADCAST_ROWS and is_small(groups):
+    if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), key, how)
+    (n_rows,) = groups.agg(F.sum("n_rows")).first()
     salts = F.ceil(F.col("n_rows") / max((n_rows or 0) / _MAX_HOT_KEYS, _MIN_ROWS_PER_SALT))
     hot = groups.where(salts > 1).select(key, salts.alias("_salt"))
     dealt = rows.join(F.broadcast(hot), key, "left").withColumn(
