@@ -73,13 +73,18 @@ def lookup(
 
 
 def lookup_counted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Like `salted_join`, but the `groups` are broadcast if they turn out to be few."""
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), key, how)
+    return salted_join(rows, groups, key, spread_by, how)
+
+
+def salted_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join `rows` to stored `groups`, which are unique on `key` and count its rows in `n_rows`.
 
-    Few groups are broadcast. Otherwise each key gets salts in proportion to its count. A salt
-    stands for a fixed share of all rows, which bounds the list of keys that have several.
+    Each key gets salts in proportion to its count. A salt stands for a fixed share of all rows,
+    which bounds the broadcast list of the keys that have several.
     """
-    if fits_broadcast(groups):
-        return rows.join(F.broadcast(groups), key, how)
     (n_rows,) = groups.agg(F.sum("n_rows")).first()
     salts = F.ceil(F.col("n_rows") / max((n_rows or 0) / _MAX_HOT_KEYS, _MIN_ROWS_PER_SALT))
     hot = groups.where(salts > 1).select(key, salts.alias("_salt"))
