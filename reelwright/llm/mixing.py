@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.frames import one_per_id, totals_before, whole_quotient
-from reelwright.llm.words import split_words
+from reelwright.llm.words import WORD, split_words
 from reelwright.operators.joins import lookup_counted
 from reelwright.operators.ranking import number_in_order
 from reelwright.runtime import scratch_table, shuffle_partitions
@@ -22,17 +22,30 @@ def cycling_weights(*weights: float) -> Column:
     return F.lit([float(weight) for weight in weights])[(F.col("source_rank") % len(weights)).cast("int")]
 
 
+def _source_name() -> Column:
+    """The source as a key that joins even if it is null, and then sorts last."""
+    source = F.col("source")
+    return F.struct(source.isNull().alias("is_null"), F.coalesce(source, F.lit("")).alias("value")).alias("name")
+
+
+def _draw(epoch: Column, seed: int) -> Column:
+    """A document's place in its source's shuffled stream: by epoch, and then by a random `ticket` below 2 ** 62."""
+    ticket = F.shiftrightunsigned(F.xxhash64("doc_id", epoch, F.lit(seed)), 2)
+    return F.struct(epoch.alias("epoch"), ticket.alias("ticket"), "doc_id")
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix.
 
     `documents` has `doc_id, source, size, source_size, target`, with sizes and targets in words.
-    `schedule` has `slot, position, source, doc_id, epoch, first_word, n_words`: a row per stretch of
-    a document in a block. Reading it in the order of `slot` and `position` gives the training order.
+    `schedule` has `slot, position, source, doc_id, size, epoch, first_word, n_words`: a row per stretch
+    of a document in a block. Reading it in the order of `slot` and `position` gives the training order.
     """
 
     documents: DataFrame
     schedule: DataFrame
+    seed: int
 
     def taken(self) -> DataFrame:
         """`documents` with `taken`: how many of its words the mix holds, repeats counted."""
@@ -43,11 +56,17 @@ class Mix:
         """The rows of `docs`, each as often as the mix takes it.
 
         The one document of a source in which its target is reached counts if half of it is taken.
+        A row can tell its copies from its source's last draw, so texts needn't be joined to the schedule.
         """
-        copies = F.round(F.try_divide("taken", "size")).cast("int")
-        chosen = self.taken().select("doc_id", copies.alias("copies")).where(F.col("copies") > 0)
-        rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(chosen, "doc_id")
-        return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))
+        counted = self.schedule.where(2 * (F.col("first_word") + F.col("n_words")) >= F.col("size"))
+        last_draws = counted.groupBy(_source_name()).agg(
+            F.max(_draw(F.col("epoch"), self.seed)).alias("last"), F.count("*").alias("n_rows")
+        )
+        worded = one_per_id(docs).where(F.col("text").rlike(WORD))
+        rows = worded.select("doc_id", _source_name(), F.struct("*").alias("row"))
+        joined = lookup_counted(rows, scratch_table(last_draws), "name", "doc_id")
+        copies = F.col("last.epoch") + (_draw(F.col("last.epoch"), self.seed) <= F.col("last")).cast("int")
+        return joined.select(F.inline(F.array_repeat("row", copies.cast("int"))))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -98,9 +117,9 @@ def _stretches(documents: DataFrame, block_words: int, sections: int, seed: int)
     draws = documents.where((F.col("size") > 0) & (F.col("quota") > 0)).select(
         "source_rank", "source", "quota", "doc_id", "size", F.explode(epochs).alias("epoch")
     )
-    draws = draws.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "epoch", F.lit(seed)), 2))
-    section = F.struct("epoch", whole_quotient("draw", 2**62 // sections + 1))
-    stream = totals_before(draws, ["source_rank"], section, ["draw", "doc_id"], {"begin": F.col("size")})
+    draws = draws.withColumn("draw", _draw(F.col("epoch"), seed))
+    section = F.struct("epoch", whole_quotient("draw.ticket", 2**62 // sections + 1))
+    stream = totals_before(draws, ["source_rank"], section, ["draw"], {"begin": F.col("size")})
 
     begin, end = F.col("begin"), F.least(F.col("begin") + F.col("size"), "quota")
     spanned = F.sequence(whole_quotient(begin, block_words), whole_quotient(end - 1, block_words))
@@ -126,9 +145,8 @@ def plan_mix(
     with the greatest text stands for all. An empty table gives an empty mix.
     """
     sections = shuffle_partitions(docs.sparkSession) * _SECTIONS_PER_PARTITION
-    name = F.struct(F.col("source").isNull().alias("is_null"), F.coalesce("source", F.lit("")).alias("value"))
     size = F.size(split_words(F.col("text"))).cast("long")
-    sizes = scratch_table(one_per_id(docs).select("doc_id", name.alias("name"), size.alias("size")))
+    sizes = scratch_table(one_per_id(docs).select("doc_id", _source_name(), size.alias("size")))
     totals = scratch_table(sizes.groupBy("name").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
     ranked = number_in_order(totals, "source_rank", ["name"], after=-1)
     named = ranked.withColumn("source", F.when(~F.col("name.is_null"), F.col("name.value")))
@@ -143,5 +161,6 @@ def plan_mix(
     schedule = stretches.join(_slots(sources, sections), ["source_rank", "block"])
     return Mix(
         documents.select("doc_id", "source", "size", "source_size", "target"),
-        schedule.select("slot", "position", "source", "doc_id", "epoch", "first_word", "n_words"),
+        schedule.select("slot", "position", "source", "doc_id", "size", "epoch", "first_word", "n_words"),
+        seed,
     )

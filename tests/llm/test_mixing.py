@@ -44,7 +44,7 @@ def test_the_schedule_has_equal_blocks_keeps_the_weights_throughout_and_ignores_
         assert tuples(plan_mix(docs.repartition(5), cycling_weights(5, 2, 1), block_words=16).schedule) == schedule
 
     filled, sources, words = Counter(), {}, Counter()
-    for slot, position, source, doc_id, epoch, first_word, n_words in schedule:
+    for slot, position, source, doc_id, _, epoch, first_word, n_words in schedule:
         assert position == filled[slot] and sources.setdefault(slot, source) == source
         filled[slot] += n_words
         words.update((doc_id, epoch, word) for word in range(first_word, first_word + n_words))
@@ -55,6 +55,14 @@ def test_the_schedule_has_equal_blocks_keeps_the_weights_throughout_and_ignores_
         assert all(abs(seen[name] - seen.total() * weight / 8) < 4 for name, weight in zip("abc", (5, 2, 1)))
 
 
+def test_each_document_is_repeated_as_often_as_the_schedule_takes_it(spark):
+    docs = frame(spark, [(i, prose(i, 1 + i % 50), "abcde"[i % 5]) for i in range(300)], SOURCED)
+    mix = plan_mix(docs, cycling_weights(9, 2, 0), budget=1.2, max_epochs=3, block_words=16, seed=7)
+    expected = Counter({row.doc_id: int(row.taken / row.size + 0.5) for row in mix.taken().collect()})
+    assert Counter(row.doc_id for row in mix.apply(docs).collect()) == expected
+    assert set(expected.values()) == {0, 1, 2, 3}
+
+
 def test_nulls_empty_sources_repeated_rows_and_a_very_long_text(spark, either_plan):
     rows = [(1, "a b", "Z"), (1, "a b", "Z"), (2, None, "a"), (3, prose(3, 100_000), "b"), (4, "a b c d", None)]
     docs = frame(spark, [*rows, (4, "a", None), (None, "no id", "b"), (5, "", "b")], SOURCED)
