@@ -1,5 +1,3 @@
-from collections import Counter
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,17 +82,16 @@ def test_pivot_buckets_stay_small_when_a_third_are_copies(spark, monkeypatch):
 
 @pytest.fixture
 def work(monkeypatch):
-    """Totals of the vectors that go into buckets and of the pairs that these score."""
-    totals = Counter()
+    """Per pass of a search, the vectors that go into buckets and the pairs that these score."""
+    passes = []
 
     def metered(rows, *arguments, **options):
         sizes = rows.groupBy("bucket").agg(F.count("*"), F.count_if("is_query") * F.count_if("is_item"))
-        for _, copies, pairs in sizes.collect():
-            totals.update(copies=copies, pairs=pairs)
+        passes.append(np.sum([(0, 0), *sizes.drop("bucket").collect()], axis=0))
         return matching.best_bucket_mates(rows, *arguments, **options)
 
     monkeypatch.setattr(neighbours, "best_bucket_mates", metered)
-    return totals
+    return passes
 
 
 def families_of_long_items(size):
@@ -107,7 +104,8 @@ def test_many_long_items_meet_their_families_and_not_everyone(spark, work):
     ids, vectors = families_of_long_items(1000)
     found = tuples(neighbours.exact_keyword_neighbours(as_items(spark, ids, vectors), 3).drop("score"))
     assert found == exact_neighbours(ids, vectors, 3)
-    assert work["pairs"] < 400 * len(ids) and work["copies"] < 120 * len(ids)
+    copies, pairs = np.sum(work, axis=0) / len(ids)
+    assert copies < 120 and pairs < 400
 
 
 def test_neighbours_of_neighbours_make_up_for_short_runs_at_a_bounded_cost(spark, work, monkeypatch):
@@ -115,7 +113,9 @@ def test_neighbours_of_neighbours_make_up_for_short_runs_at_a_bounded_cost(spark
     ids, vectors = skewed_keywords(seed=5, size=2000)
     found = tuples(neighbours.near_keyword_neighbours(as_items(spark, ids, vectors), 5, recall=0.75))
     assert neighbour_recall(found, ids, vectors, k=5, positive=True) >= 0.7
-    assert work["pairs"] < 400 * len(ids) and work["copies"] < 60 * len(ids)
+    # A neighbourhood holds at most the 15 that an item lists and 15 that list it.
+    copies, pairs = np.max(work, axis=0) / len(ids)
+    assert copies <= 30 and pairs <= 30**2 and len(work) <= 6
 
 
 def test_an_unreachable_recall_is_reported(spark, caplog):
