@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -48,9 +48,9 @@ _MODULES = (
     backfills,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _MODULES for name in module.__all__
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
 
 
 def json_text(text: str) -> object:
@@ -101,11 +101,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("reelwright", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         _add_options(command, job)
@@ -113,10 +113,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, target = JOBS[options.pop("job")], options.pop("save")
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    """Run the one of `jobs` that the arguments name."""
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, target = jobs[options.pop("job")], options.pop("save")
     spark = build_session()
     result = job(spark, **options)
     if target:
