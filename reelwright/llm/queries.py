@@ -21,6 +21,19 @@ from reelwright.llm.tables import read_documents, read_table
 from reelwright.llm.token_shards import read_token_shards, write_token_shards
 from reelwright.runtime import output_folder
 
+__all__ = [
+    "secret_scan",
+    "source_mix",
+    "license_scan",
+    "exact_dedup",
+    "substring_dedup",
+    "chat_formatting",
+    "quality_classifier",
+    "jaccard_join",
+    "decontamination",
+    "token_shards",
+]
+
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
 

@@ -44,7 +44,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     n_phrases = np.maximum(words.counts - _PHRASE_WORDS + 1, 0)
     phrases = RollingHash(hashes).sliding(_PHRASE_WORDS)[ranges(words.offsets[:-1], n_phrases)]
     distinct_phrases, _ = _repetition(np.repeat(numbers, n_phrases), phrases, n_texts)
-    per_word = (words.lengths, words.lengths <= _SHORT_WORD_BYTES, words.lengths >= _LONG_WORD_BYTES)
+    is_echo = (hashes == np.roll(hashes, 1)) & (np.diff(owners, prepend=-1) == 0)
+    per_word = (words.lengths, words.lengths <= _SHORT_WORD_BYTES, words.lengths >= _LONG_WORD_BYTES, is_echo)
 
     return np.column_stack(
         [
