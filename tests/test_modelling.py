@@ -118,7 +118,7 @@ def test_a_crawl_is_appended_to_the_model_once_even_across_a_stop(spark, data_di
     resumed = modelling.append_to_film_model(spark, data_dir, out_dir)
     assert_same_rows(records(resumed.drop("films_id")), run_sql(data_dir, modelling_sql.EXTENDED_FILMS))
     assert resumed.select("films_id").distinct().count() == resumed.count()
-    assert tuples(modelling.append_to_film_model(spark, data_dir, out_dir)) == tuples(resumed)
+    assert_same_rows(records(modelling.append_to_film_model(spark, data_dir, out_dir)), records(resumed))
 
 
 def test_new_ids_find_room_when_the_largest_id_is_taken(spark):
