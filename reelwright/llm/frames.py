@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.operators.joins import split_by_keys
+from reelwright.operators.joins import fits_broadcast, split_by_keys
 
 
 def whole_quotient(value: Column | str, divisor: Column | int) -> Column:
@@ -15,16 +15,32 @@ def whole_quotient(value: Column | str, divisor: Column | int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
 
 
+def _join_sides(docs: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents to join with the stored `notes`, those that no note can be about, and the notes to join.
+
+    Few notes are broadcast. Otherwise only the documents that pass a filter of their ids are shuffled.
+    """
+    if fits_broadcast(notes):
+        return docs, docs.limit(0), F.broadcast(notes)
+    return *split_by_keys(docs, notes, "doc_id"), notes
+
+
 def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add its document's `text` to each of the stored `rows`. Texts that no row asks for are not shuffled."""
-    wanted, _ = split_by_keys(docs.select("doc_id", "text"), rows, "doc_id")
+    """Add its document's `text` to each of the stored `rows`."""
+    wanted, _, rows = _join_sides(docs.select("doc_id", "text"), rows)
     return wanted.join(rows, "doc_id")
 
 
+def with_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """Add to `docs` the columns of stored `notes` on some of them; they are null for the others."""
+    suspects, others, notes = _join_sides(docs, notes)
+    return suspects.join(notes, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in the stored `ids`. Null counts as an id like any other."""
-    suspects, others = split_by_keys(docs, ids, "doc_id")
-    listed = ids.select(F.col("doc_id").alias("listed_id"))
+    suspects, others, ids = _join_sides(docs, ids.select("doc_id"))
+    listed = ids.toDF("listed_id")
     return others.union(suspects.join(listed, F.col("doc_id").eqNullSafe(listed["listed_id"]), "left_anti"))
 
 

@@ -23,7 +23,7 @@ from reelwright.llm.frames import one_per_id, with_texts, without
 from reelwright.llm.shingles import RarityOrder, Shingles
 from reelwright.llm.signature_trees import SignatureTree
 from reelwright.llm.words import list_column, slices
-from reelwright.operators.joins import lookup_counted, split_by_keys
+from reelwright.operators.joins import lookup_counted, salted_join, split_by_keys
 from reelwright.runtime import scratch_table
 
 # A tile holds two chunks. A document loads a chunk by its shingles, plus a fixed amount that bounds their number.
@@ -96,7 +96,7 @@ def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = scratch_table(holders.where(F.col("n_rows") > 1))
     suspects, _ = split_by_keys(postings, shared, "token")
     votes = (
-        lookup_counted(suspects, shared, "token", "doc_id")
+        salted_join(suspects, shared, "token", "doc_id")
         .groupBy("doc_id", "size", "spare", "block")
         .agg(F.count("*").alias("tokens"), F.min("place").alias("place"))
     )
