@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.llm.frames import one_per_id, with_texts
+from reelwright.llm.frames import one_per_id, with_notes, with_texts
 from reelwright.llm.words import RollingHash, Words, list_column, ranges, slices, split_words
-from reelwright.operators.joins import lookup_counted, split_by_keys
+from reelwright.operators.joins import salted_join, split_by_keys
 from reelwright.runtime import scratch_table
 
 _ANCHORS = "doc_id bigint, anchor bigint, reach bigint, before int, length int, starts array<bigint>"
@@ -68,7 +68,7 @@ def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
     groups = anchors.groupBy("anchor").agg(earliest.alias("lead"), F.count("*").alias("n_rows"))
     shared = scratch_table(groups.where(F.col("n_rows") > 1))
     suspects, _ = split_by_keys(anchors, shared, "anchor")
-    return scratch_table(lookup_counted(suspects, shared, "anchor", "doc_id").drop("n_rows"))
+    return scratch_table(salted_join(suspects, shared, "anchor", "doc_id").drop("n_rows"))
 
 
 def _with_passages(seeds: DataFrame, docs: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _with_passages(seeds: DataFrame, docs: DataFrame) -> DataFrame:
     lead_passages = passages.where(is_lead).select(
         "anchor", "n_rows", F.col("before").alias("lead_before"), F.col("passage").alias("lead_passage")
     )
-    return lookup_counted(passages.where(~is_lead).drop("n_rows"), lead_passages, "anchor", "doc_id")
+    return salted_join(passages.where(~is_lead).drop("n_rows"), lead_passages, "anchor", "doc_id")
 
 
 def _agreeing(ours: Column, theirs: Column) -> Column:
@@ -141,7 +141,9 @@ def _repeated_without_lead(extended: DataFrame, min_words: int) -> DataFrame:
     """Later documents may agree with each other beyond where the lead does, so compare the open windows too."""
     windows = extended.select("doc_id", "starts", F.inline("open_windows"))
     groups = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
-    joined = lookup_counted(windows, scratch_table(groups.where(F.col("n_rows") > 1)), "window", "doc_id")
+    shared = scratch_table(groups.where(F.col("n_rows") > 1))
+    suspects, _ = split_by_keys(windows, shared, "window")
+    joined = salted_join(suspects, shared, "window", "doc_id")
     return joined.where(F.col("doc_id") > F.col("first_id")).withColumn("stop", F.col("first") + min_words)
 
 
@@ -186,9 +188,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     docs = one_per_id(docs.select("doc_id", "text"))
     spans = F.sort_array(F.collect_list(F.struct("start", "end")))
     found = scratch_table(_repeats(docs, min_words).groupBy("doc_id").agg(spans.alias("repeats")))
-    suspects, untouched = split_by_keys(docs, found, "doc_id")
-    marked = suspects.join(found, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
-    split = marked.select(
+    split = with_notes(docs, found).select(
         "doc_id", F.coalesce("repeats", F.array()).alias("repeats"), split_words(F.col("text")).alias("words")
     )
 
