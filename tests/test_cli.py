@@ -31,5 +31,5 @@ def test_jobs_without_a_sql_form_also_run_on_an_empty_catalogue(spark, empty_dir
     need_more = {"embed_plots_pretrained", "suggest_genres", "back_up_changes", "restore_table"}
     names = [name for name, job in cli.JOBS.items() if job not in SQL_FORMS and name not in need_more]
     sizes = run_together(spark, lambda name: len(cli.JOBS[name](spark, empty_dir).collect()), names)
-    fixed_rows = {"approx_distinct_people": 1, "overview_page": 7, "insights_page": 3}
+    fixed_rows = {"full_backup": 6, "approx_distinct_people": 1, "overview_page": 7, "insights_page": 3}
     assert {name: size for name, size in zip(names, sizes) if size} == fixed_rows
