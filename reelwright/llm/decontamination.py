@@ -25,6 +25,8 @@ _WIDE_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 _GRAM_WORDS = 3
 _SIEVE_BYTES = 2**22
 _WINDOWS_AT_ONCE = 4096
+_PASSAGES = "item_id bigint, item_words array<bigint>"
+_HASHED = "passage bigint, keys array<bigint>, grams array<bigint>"
 _WINDOWS = "doc_id bigint, start bigint, words array<bigint>, keys array<bigint>"
 
 
@@ -158,6 +160,18 @@ def _closest_start(window: Column, passage: Column, max_edits: Column) -> Column
     return F.transform(F.array(F.array(spelt(passage), spelt(window))), closest)[0]
 
 
+def _verified(places: DataFrame, hashed: DataFrame, passages: DataFrame) -> DataFrame:
+    """The `matches` of each window that is close to a passage. One that many documents have is verified once."""
+    keys = places.select("window", "keys").dropDuplicates(["window"]).select("window", F.explode("keys").alias("key"))
+    collisions = lookup(keys, hashed.select("passage", F.explode("keys").alias("key")), "key", "window")
+    windows = places.groupBy("window").agg(F.first("words").alias("words"), F.count("*").alias("n_rows"))
+    candidates = collisions.select("window", "passage").distinct().join(windows, "window")
+    closest = _closest_start(F.col("words"), F.col("item_words"), F.col("max_edits"))
+    measured = lookup(candidates, passages, "passage", "window").withColumn("closest", closest)
+    match = F.when(F.col("closest").isNotNull(), F.struct("item_id", "closest.edits", "closest.length"))
+    return measured.groupBy("window", "n_rows").agg(F.collect_list(match).alias("matches")).where(F.size("matches") > 0)
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.15, recall: float = 0.99, min_words: int = 8
 ) -> DataFrame:
@@ -173,35 +187,15 @@ def find_contamination(
     Null and empty texts match nothing. Null ids are reported as null, and rows that share an id are
     reported together. On a tie the earliest occurrence wins. An empty table gives no rows.
     """
-    cut = benchmark.select("item_id", "text").mapInArrow(
-        partial(_cut_items, min_words), "item_id bigint, item_words array<bigint>"
-    )
+    cut = benchmark.select("item_id", "text").mapInArrow(partial(_cut_items, min_words), _PASSAGES).distinct()
     max_edits = F.floor(F.size("item_words") * max_edit_share).cast("int")
-    passages = scratch_table(
-        cut.distinct().withColumns({"passage": F.xxhash64("item_id", "item_words"), "max_edits": max_edits})
-    )
+    passages = scratch_table(cut.withColumns({"passage": F.xxhash64("item_id", "item_words"), "max_edits": max_edits}))
     shapes = _shapes(passages, recall)
-    hashed = scratch_table(
-        passages.mapInArrow(partial(_hash_passages, shapes), "passage bigint, keys array<bigint>, grams array<bigint>")
-    )
+    hashed = scratch_table(passages.mapInArrow(partial(_hash_passages, shapes), _HASHED))
     scanned = docs.select("doc_id", "text").mapInArrow(partial(_hash_windows, shapes, _build_sieve(hashed)), _WINDOWS)
     places = scratch_table(scanned.withColumn("window", F.xxhash64("words", "keys")))
 
-    # A window that many documents have is matched and verified once.
-    keys = places.select("window", "keys").dropDuplicates(["window"]).select("window", F.explode("keys").alias("key"))
-    collisions = lookup(keys, hashed.select("passage", F.explode("keys").alias("key")), "key", "window")
-    windows = places.groupBy("window").agg(F.first("words").alias("words"), F.count("*").alias("n_rows"))
-    candidates = lookup(
-        collisions.select("window", "passage").distinct().join(windows, "window"), passages, "passage", "window"
-    )
-    measured = candidates.withColumn("closest", _closest_start(F.col("words"), F.col("item_words"), F.col("max_edits")))
-    matches = F.collect_list(
-        F.when(F.col("closest").isNotNull(), F.struct("item_id", "closest.edits", "closest.length"))
-    )
-    verified = scratch_table(
-        measured.groupBy("window", "n_rows").agg(matches.alias("matches")).where(F.size("matches") > 0)
-    )
-
+    verified = scratch_table(_verified(places, hashed, passages))
     found = lookup_counted(places, verified, "window", "doc_id").select("doc_id", "start", F.inline("matches"))
     closest = F.min(F.struct("edits", "start", (F.col("start") + F.col("length")).alias("end")))
     return found.groupBy("doc_id", "item_id").agg(closest.alias("closest")).select("doc_id", "item_id", "closest.*")

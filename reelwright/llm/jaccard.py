@@ -30,16 +30,24 @@ from reelwright.runtime import scratch_table
 _CHUNK_LOAD = 2**19
 _LOAD_PER_DOCUMENT = 512
 
+_LINKS = "doc_id bigint, parent_id bigint"
 _SETS = "doc_id bigint, size bigint, spare bigint, digest binary, prefix array<bigint>"
 
 
 @dataclass(frozen=True)
 class _Similarity:
-    """What makes two texts similar, and the two steps that read texts for it."""
+    """What makes two texts similar, and the steps that read texts for it."""
 
     width: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, shingle_words: int, threshold: float) -> _Similarity:
+        """With the threshold as a fraction, so that ties are decided in whole numbers."""
+        if not 0 < threshold <= 1:
+            raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
+        return cls(shingle_words, Fraction(threshold).limit_denominator(10**6))
+
     def outline(self, order: RarityOrder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document: its set's `size`, its `digest` and the `prefix` of its rarest shingles.
 
@@ -63,18 +71,31 @@ class _Similarity:
                 }
             )
 
-    def link(self, tile: pa.Table) -> pa.Table:
-        """The links that join the components of a tile's documents: fewer than it has documents."""
+    def _tree(self, tile: pa.Table) -> tuple[SignatureTree, pa.Table]:
+        """The tree over a tile's documents, and their other columns in the order of its leaves."""
         shingles = Shingles(tile["text"].combine_chunks(), self.width)
         sets = shingles.sets(shingles.hashes)
         # Sets with the same lowest hash are likely to be similar, so they go under the same nodes.
         order = sorted(range(len(sets)), key=lambda at: (sets[at][0], len(sets[at])))
-        before = tile["component_id"].to_numpy()[order]
-        after = SignatureTree([sets[at] for at in order]).connect(before, self.threshold)
-        merged = dict(zip(before[before != after].tolist(), after[before != after].tolist()))
-        return pa.table(
-            {"doc_id": pa.array(merged.keys(), pa.int64()), "parent_id": pa.array(merged.values(), pa.int64())}
-        )
+        return SignatureTree([sets[at] for at in order]), tile.drop_columns("text").take(order)
+
+    def link(self, tile: pa.Table) -> pa.Table:
+        """The links that join the components of a tile's documents: fewer than it has documents."""
+        tree, leaves = self._tree(tile)
+        before = leaves["component_id"].to_numpy()
+        after = tree.connect(before, self.threshold)
+        merged, firsts = np.unique(before[before != after], return_index=True)
+        return pa.table({"doc_id": merged, "parent_id": after[before != after][firsts]})
+
+    def count(self, tile: pa.Table) -> pa.Table:
+        """Per set, the documents that it links with in the tile's other `chunk`, or in its own if that is the tile."""
+        tree, leaves = self._tree(tile)
+        chunks, partners, copies = (leaves[name].to_numpy() for name in ("chunk", "partner", "copies"))
+        labels, counts = np.where(chunks == partners, np.arange(len(leaves)), chunks), np.zeros(len(leaves), np.int64)
+        for one, other in tree.similar_pairs(labels, self.threshold):
+            counts[one] += copies[other]
+            counts[other] += copies[one]
+        return pa.table({"digest": leaves["digest"], "n_links": counts})
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -151,25 +172,18 @@ def _remaining_tiles(members: DataFrame, known: DataFrame) -> DataFrame:
     is_main, mains, strays = F.col("component_id") == F.col("main_id"), F.col("main_chunks"), F.col("stray_chunks")
     chunk = F.when(is_main, strays + _chunk_among(mains)).otherwise(_chunk_among(strays))
     partners = F.sequence(F.lit(0), F.when(is_main, strays).otherwise(strays + mains) - 1)
-    paired = lookup_counted(
-        labelled, scratch_table(blocks.where(strays > 0)), "block", "doc_id"
-    ).withColumn("partner", F.explode(partners))
+    with_strays = lookup_counted(labelled, scratch_table(blocks.where(strays > 0)), "block", "doc_id")
+    paired = with_strays.withColumn("partner", F.explode(partners))
     tile = F.least(chunk, "partner") * (strays + mains) + F.greatest(chunk, "partner")
     return paired.where(chunk != F.col("partner")).select("doc_id", "component_id", "block", tile.alias("tile"))
 
 
-def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    if not 0 < threshold <= 1:
-        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    similarity = _Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
-
+def _components(docs: DataFrame, similarity: _Similarity) -> DataFrame:
     def links_in(tiles: DataFrame) -> DataFrame:
         grouped = with_texts(tiles, docs).groupBy("block", "tile")
-        return scratch_table(
-            grouped.applyInArrow(lambda tile: similarity.link(tile), "doc_id bigint, parent_id bigint")
-        )
+        return scratch_table(grouped.applyInArrow(lambda tile: similarity.link(tile), _LINKS))
 
-    order = RarityOrder.measure(docs, shingle_words)
+    order = RarityOrder.measure(docs, similarity.width)
     sets = scratch_table(docs.select("doc_id", "text").mapInArrow(partial(similarity.outline, order), _SETS))
     copies = scratch_table(_equal_sets(sets))
     members = scratch_table(_blocks(without(sets, copies), similarity.threshold))
@@ -178,9 +192,8 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
     if not crowded.isEmpty():
         links = links.union(links_in(_remaining_tiles(crowded, connected_components(links))))
     joined = sets.join(connected_components(links.union(copies)), "doc_id", "left")
-    return joined.select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    component = F.coalesce("component_id", "doc_id")
+    return joined.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), "digest")
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -195,11 +208,39 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     nothing. Rows without an id are left out, and of rows that share an id the greatest text stands
     for all. An empty table gives no rows.
     """
-    return _components(one_per_id(docs.select("doc_id", "text")), shingle_words, threshold)
+    similarity = _Similarity.of(shingle_words, threshold)
+    return _components(one_per_id(docs.select("doc_id", "text")), similarity).drop("digest")
+
+
+def count_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The result of `find_near_duplicates` with `n_links`: how many other documents each one links with.
+
+    Equal sets are counted by their number, but the different sets of a component have to be compared
+    in pairs. That is spread over tiles and no pair leaves its task, yet the time grows with their square.
+    """
+    docs, similarity = one_per_id(docs.select("doc_id", "text")), _Similarity.of(shingle_words, threshold)
+    found = scratch_table(_components(docs, similarity))
+    sets = scratch_table(
+        found.where(F.col("n_shingles") > 0)
+        .groupBy("digest", F.col("component_id").alias("block"), "n_shingles")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    load = F.sum(F.col("n_shingles") + _LOAD_PER_DOCUMENT)
+    blocks = sets.groupBy("block").agg(F.count("*").alias("n_rows"), _chunks(load).alias("chunks"))
+    members = lookup_counted(sets, scratch_table(blocks.where(F.col("n_rows") > 1)), "block", "doc_id")
+    partner = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    seats = scratch_table(members.select("*", _chunk_among(F.col("chunks")).alias("chunk"), partner.alias("partner")))
+    tiles = with_texts(seats, docs).groupBy("block", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
+    with_others = tiles.applyInArrow(lambda tile: similarity.count(tile), "digest binary, n_links bigint")
+
+    with_copies = sets.select("digest", (F.col("copies") - 1).alias("n_links"), "copies")
+    counts = with_copies.unionByName(with_others, allowMissingColumns=True).groupBy("digest")
+    totals = scratch_table(counts.agg(F.sum("n_links").alias("n_links"), F.sum("copies").alias("n_rows")))
+    return lookup_counted(found, totals, "digest", "doc_id", "left").drop("digest", "n_rows").fillna(0, ["n_links"])
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of `docs` per component of `find_near_duplicates`, that of its smallest id. Rows without an id stay."""
-    named = one_per_id(docs)
-    later = _components(named, shingle_words, threshold).where(F.col("doc_id") != F.col("component_id"))
+    named, similarity = one_per_id(docs), _Similarity.of(shingle_words, threshold)
+    later = _components(named, similarity).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return without(named, scratch_table(later)).union(docs.where(F.col("doc_id").isNull()))

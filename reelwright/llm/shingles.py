@@ -79,9 +79,8 @@ class RarityOrder:
     def measure(cls, docs: DataFrame, width: int) -> RarityOrder:
         """Count the words and shingles of all documents into hashed counters."""
         schema = "part bigint, counts binary"
-        summed = docs.select("text").mapInArrow(
-            partial(_count, width), schema
-        ).repartition("part").mapInArrow(_add_up, schema)
+        per_task = docs.select("text").mapInArrow(partial(_count, width), schema)
+        summed = per_task.repartition("part").mapInArrow(_add_up, schema)
         counts = np.zeros((_PARTS, 2 * _COUNTERS // _PARTS), np.int64)
         for part, total in summed.collect():
             counts[part] = np.frombuffer(total, np.int64)

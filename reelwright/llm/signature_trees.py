@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -59,12 +59,20 @@ class SignatureTree:
             self.levels.append(self.levels[-1].parents())
 
     def connect(self, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """Merge the `labels` of every two sets whose Jaccard similarity reaches `threshold` into the smaller one.
+        """Merge the `labels` of every two similar sets into the smaller one. Each merge prunes the further search."""
+        labels = labels.copy()
+        for one, other in self.similar_pairs(labels, threshold):
+            low, high = sorted((labels[one], labels[other]))
+            labels[labels == high] = low
+        return labels
+
+    def similar_pairs(self, labels: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int]]:
+        """The pairs of sets with different `labels` whose Jaccard similarity reaches `threshold`.
 
         The tree is traversed against itself, depth first. A pair of nodes is dropped if its largest
-        possible overlap is too small, or if all its sets have one label already.
+        possible overlap is too small, or if all its sets have one label.
         """
-        labels, root = labels.copy(), np.zeros(1, np.int64)
+        root = np.zeros(1, np.int64)
         pending = [(len(self.levels) - 1, root, root)]
         while pending:
             depth, left, right = pending.pop()
@@ -72,14 +80,14 @@ class SignatureTree:
             low, high = np.minimum.reduceat(labels, firsts), np.maximum.reduceat(labels, firsts)
             is_open = (low[left] != high[right]) | (high[left] != low[right])
             left, right = left[is_open], right[is_open]
-            may_link = _is_similar(
-                level.most_overlap(left, right), level.smallest[left] + level.smallest[right], threshold
-            )
+            least_sizes = level.smallest[left] + level.smallest[right]
+            may_link = _is_similar(level.most_overlap(left, right), least_sizes, threshold)
             if depth:
                 pending += self._children(depth, left[may_link], right[may_link])
-            else:
-                self._verify(left[may_link], right[may_link], labels, threshold)
-        return labels
+                continue
+            for one, other in zip(left[may_link].tolist(), right[may_link].tolist()):
+                if labels[one] != labels[other] and self._are_similar(one, other, threshold):
+                    yield one, other
 
     def _children(self, depth: int, left: np.ndarray, right: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
         bitmaps = self.levels[depth - 1].bitmaps
@@ -90,11 +98,6 @@ class SignatureTree:
         step = min(_MAX_PAIRS_AT_ONCE, _MAX_BYTES_AT_ONCE // bitmaps[0].nbytes + 1)
         return [(depth - 1, left[at : at + step], right[at : at + step]) for at in range(0, len(left), step)]
 
-    def _verify(self, left: np.ndarray, right: np.ndarray, labels: np.ndarray, threshold: Fraction) -> None:
-        for one, other in zip(left.tolist(), right.tolist()):
-            if labels[one] != labels[other]:
-                ours, theirs = self.sets[one], self.sets[other]
-                overlap = len(np.intersect1d(ours, theirs, assume_unique=True))
-                if _is_similar(overlap, len(ours) + len(theirs), threshold):
-                    low, high = sorted((labels[one], labels[other]))
-                    labels[labels == high] = low
+    def _are_similar(self, one: int, other: int, threshold: Fraction) -> bool:
+        ours, theirs = self.sets[one], self.sets[other]
+        return _is_similar(len(np.intersect1d(ours, theirs, assume_unique=True)), len(ours) + len(theirs), threshold)

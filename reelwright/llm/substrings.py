@@ -62,7 +62,7 @@ def _anchors(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
-    """The anchors that several documents share, each occurrence joined to the `lead`: the earliest one."""
+    """The anchors that occur more than once, each occurrence joined to the `lead`: the earliest one."""
     anchors = scratch_table(docs.mapInArrow(partial(_anchors, min_words), _ANCHORS))
     earliest = F.min(F.struct("doc_id", F.col("starts")[0].alias("start"), "before", "length", "reach"))
     groups = anchors.groupBy("anchor").agg(earliest.alias("lead"), F.count("*").alias("n_rows"))
@@ -155,9 +155,8 @@ def _maximal(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     after_gap = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     chained = placed.withColumn("after_gap", after_gap).withColumn("chain", F.count_if("after_gap").over(in_order))
-    return chained.groupBy("doc_id", "chain").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
-    ).drop("chain")
+    chains = chained.groupBy("doc_id", "chain").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return chains.drop("chain")
 
 
 def _repeats(docs: DataFrame, min_words: int) -> DataFrame:
@@ -199,8 +198,5 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         lambda first, stop: F.slice("words", first + 1, stop - first),
     )
     n_removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return split.select(
-        "doc_id", n_words.alias("n_words"), n_removed.alias("n_removed"), "repeats", F.array_join(
-            F.flatten(gaps), " "
-        ).alias("text")
-    )
+    text = F.array_join(F.flatten(gaps), " ")
+    return split.select("doc_id", n_words.alias("n_words"), n_removed.alias("n_removed"), "repeats", text.alias("text"))

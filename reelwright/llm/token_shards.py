@@ -84,9 +84,8 @@ def write_token_shards(
 
     written = docs.sparkSession.read.schema(_SHARDS).parquet(f"{folder}/shards")
     sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
-    parts = totals_before(
-        sizes, [], whole_quotient("part", _PARTS_PER_SECTION), ["part"], {"origin": F.col("n_tokens")}
-    )
+    section = whole_quotient("part", _PARTS_PER_SECTION)
+    parts = totals_before(sizes, [], section, ["part"], {"origin": F.col("n_tokens")})
     parts.select("part", "origin").write.parquet(f"{folder}/parts")
 
 
@@ -101,12 +100,9 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar
     for batch in batches:
         for at in range(len(batch)):
             (shard,) = batch.slice(at, 1).to_pylist()
-            rules, symbols = (
-                np.frombuffer(shard[name], symbol_type(shard["terminals"])) for name in ("rules", "symbols")
-            )
-            yield shard, Grammar(
-                shard["terminals"], rules.reshape(-1, 2), np.frombuffer(shard["lengths"], "<u4"), symbols
-            )
+            terminals, lengths = shard["terminals"], np.frombuffer(shard["lengths"], "<u4")
+            rules, symbols = (np.frombuffer(shard[name], symbol_type(terminals)) for name in ("rules", "symbols"))
+            yield shard, Grammar(terminals, rules.reshape(-1, 2), lengths, symbols)
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:

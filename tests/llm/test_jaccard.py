@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from reelwright.llm import queries
 from reelwright.llm.components import connected_components
-from reelwright.llm.jaccard import drop_near_duplicates, find_near_duplicates
+from reelwright.llm.jaccard import count_links, drop_near_duplicates, find_near_duplicates
 from reelwright.llm.signature_trees import SignatureTree
 from reelwright.runtime import literal_frame
 from tests.helpers import read_records, tuples
@@ -26,11 +26,16 @@ def plain_components(sets, percent):
     return labels
 
 
-def plain_join(rows, width, percent):
+def plain_sets(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = words_of((text or "").encode().lower().decode())
         sets[doc_id] = {" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+    return sets
+
+
+def plain_join(rows, width, percent):
+    sets = plain_sets(rows, width)
     return sorted((doc_id, len(sets[doc_id]), label) for doc_id, label in plain_components(sets, percent).items())
 
 
@@ -49,8 +54,14 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
     assert tuples(queries.jaccard_join(spark, sample_dir)) == expected
 
 
-def test_families_of_near_copies_match_brute_force(spark):
-    assert tuples(find_near_duplicates(frame(spark, families(1)))) == plain_join(families(1), 5, 80)
+def test_families_of_near_copies_and_their_link_counts_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("reelwright.llm.jaccard._CHUNK_LOAD", 15_000)
+    rows = [*families(1), (1000, None), (1001, "")]
+    sets, counted = plain_sets(rows, 5), tuples(count_links(frame(spark, rows)))
+    assert [row[:3] for row in counted] == plain_join(rows, 5, 80)
+    for doc_id, _, _, n_links in counted:
+        ours, others = sets[doc_id], (theirs for other, theirs in sets.items() if other != doc_id and theirs)
+        assert n_links == sum(5 * len(ours & theirs) >= 4 * len(ours | theirs) for theirs in others)
 
 
 @pytest.mark.parametrize("either_plan", ["shuffled"], indirect=True)
