@@ -1,6 +1,6 @@
 """Which of a batch's keys a stored table has, at a cost that follows the batch and not the table.
 
-The table's keys are copied into *runs* beside it. A run is partitioned by the leading bits of the
+The table's keys are copied into *runs* in its folder. A run is partitioned by the leading bits of the
 key's hash, so a batch opens only the partitions that its own keys fall into. A new run takes in
 the earlier ones up to twice its size, which leaves a logarithmic number of them. The latest few
 small writes are read from the table itself.
@@ -9,6 +9,7 @@ small writes are read from the table itself.
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -53,9 +54,22 @@ def _add_run(index: StoredSet, runs: list[_Run], keys: DataFrame, last_write: in
     return runs
 
 
+def _index(table: StoredTable, key: str) -> StoredSet:
+    return StoredSet(table.spark, f"{table.path}/keys-{key}")
+
+
+def superseded_runs(table: StoredTable, key: str) -> list[str]:
+    """The folders of the runs that later ones have taken in, for housekeeping to remove."""
+    index = _index(table, key)
+    if not index.exists():
+        return []
+    live = {PurePosixPath(_Run(*run).folder).parent.name for run in index.current().properties["runs"]}
+    return [folder for folder in index.superseded() if PurePosixPath(folder).name not in live]
+
+
 def known_keys(table: StoredTable, batch: DataFrame, key: str) -> DataFrame:
     """The values of `key` in `batch` that `table` has, whichever job wrote them."""
-    index = StoredSet(table.spark, f"{table.path}_{key}_keys")
+    index = _index(table, key)
     state = index.current().properties if index.exists() else {"runs": [], "last_write": 0}
     latest = table.writes_after(state["last_write"])
     runs, loose = [] if latest.replaced else [_Run(*run) for run in state["runs"]], [latest.rows.select(key)]

@@ -138,7 +138,9 @@ def test_a_small_batch_opens_few_files_however_large_and_old_the_table(spark, ou
         batch = titles(number - 1, number + 1).union(titles(number - 1500, number - 1499))
         opened.append(len(keys.known_keys(table, batch, "title").inputFiles()))
         assert tuples(handlers.append_unseen(table, batch, "title", ["id"], str(number)).select("id")) == [(number,)]
-    assert max(opened) <= 9 < len(list(Path(f"{table.path}_title_keys").rglob("*.parquet")))
+    assert max(opened) <= 9 < len(list(Path(table.path, "keys-title").rglob("*.parquet")))
+    in_use, released = keys.known_keys(table, titles(1518), "title").inputFiles(), keys.superseded_runs(table, "title")
+    assert released and not any(f"keys-title/{Path(folder).name}/" in file for folder in released for file in in_use)
 
     table.replace(titles(5))
     assert keys.known_keys(table, titles(10), "title").count() == 5
