@@ -22,7 +22,9 @@ DESCRIPTION_KEY = ["search_id", "pos"]
 
 # A task clusters one shard of a region, so this bounds its memory however large a region is.
 SHARD_ROWS = 8192
-PROBES_PER_SHARD = 20
+
+# A search reads as many cells as a region has on average, and at least this many.
+MIN_PROBES = 20
 
 _CELL_BITS = 12
 _CELL_STEPS = 4
@@ -80,7 +82,7 @@ class PlotIndex:
         filed = scratch_table(shards.applyInArrow(_file_into_cells, _FILED))
 
         cells = filed.dropna(subset="centre").select("region", "bucket", "centre").toDF("bucket", "id", "embedding")
-        probes = PROBES_PER_SHARD * (total // (len(regions) * SHARD_ROWS) + 1)
+        probes = max(MIN_PROBES, cells.count() // len(regions))
         return cls(encoder, regions, cells, filed.select("bucket", "id", "embedding"), probes)
 
     @classmethod
