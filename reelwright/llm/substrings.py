@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.llm.frames import one_per_id, with_notes, with_texts
+from reelwright.llm.frames import one_per_id, with_notes
 from reelwright.llm.words import RollingHash, Words, list_column, ranges, slices, split_words
 from reelwright.operators.joins import salted_join, split_by_keys
 from reelwright.runtime import scratch_table
@@ -89,7 +89,8 @@ def _with_passages(seeds: DataFrame, docs: DataFrame) -> DataFrame:
 
     # Going through a one-element array keeps Spark from splitting the text again for every request.
     answered = F.flatten(F.transform(F.array(split_words(F.col("text"))), answers))
-    passages = scratch_table(with_texts(per_doc, docs).select(F.inline(answered)))
+    wanted, _ = split_by_keys(docs, per_doc, "doc_id")
+    passages = scratch_table(wanted.join(per_doc, "doc_id").select(F.inline(answered)))
     is_lead = F.col("n_rows").isNotNull()
     lead_passages = passages.where(is_lead).select(
         "anchor", "n_rows", F.col("before").alias("lead_before"), F.col("passage").alias("lead_passage")
