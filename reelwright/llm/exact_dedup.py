@@ -21,12 +21,13 @@ def _in_company(rows: DataFrame, *key: str) -> DataFrame:
     return rows.join(groups.where(F.col("n_rows") == 1), ["doc_id", *key], "left_anti")
 
 
-def find_copies(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
+def find_copies(docs: DataFrame, prefix_chars: int = 64, with_digests: bool = False) -> DataFrame:
     """Group the documents whose texts are equal but for white space: `doc_id, keep_id, group_size, kept`.
 
     Documents are grouped by length, those with company by a hash of their first `prefix_chars`
     characters, and only those that still have company are read again for a SHA-256 of the whole
     text. No text is shuffled. A group keeps its longest original text, and then its smallest id.
+    `with_digests` adds that hash as `digest`, at the price of reading the lone documents again too.
 
     Null, empty and blank texts form one group. There is one result per input row: a repeated row
     counts towards its group's size each time, and `kept` is true for all rows of the id that stays.
@@ -37,20 +38,15 @@ def find_copies(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
     outlines = scratch_table(rows.select("doc_id", F.octet_length("content").alias("length"), prefix.alias("prefix")))
     survivors = scratch_table(_in_company(_in_company(outlines, "length"), "length", "prefix").select("doc_id"))
 
-    suspects, _ = split_by_keys(docs.select("doc_id", "text"), survivors, "doc_id")
-    _, unique = split_by_keys(outlines, survivors, "doc_id")
-    hashed = scratch_table(
-        suspects.select(
-            "doc_id",
-            F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
-            F.unhex(F.sha2(squeezed(F.col("text")), 256)).alias("digest"),
-        )
-    )
+    suspects, lone = split_by_keys(docs.select("doc_id", "text"), survivors, "doc_id")
+    digest = F.unhex(F.sha2(squeezed(F.col("text")), 256)).alias("digest")
+    hashed = scratch_table(suspects.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), digest))
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id"))["doc_id"]
     groups = scratch_table(hashed.groupBy("digest").agg(best.alias("keep_id"), F.count("*").alias("n_rows")))
 
     grouped = lookup_counted(hashed, groups, "digest", "doc_id").select(
-        "doc_id", "keep_id", F.col("n_rows").alias("group_size")
+        "doc_id", "keep_id", F.col("n_rows").alias("group_size"), "digest"
     )
-    verdicts = grouped.union(unique.select("doc_id", "doc_id", F.lit(1)))
-    return verdicts.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    verdicts = grouped.union(lone.select("doc_id", "doc_id", F.lit(1), digest))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+    return verdicts.select("doc_id", "keep_id", "group_size", kept, *(["digest"] if with_digests else []))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.chats import format_chats
 from reelwright.llm.decontamination import find_contamination
-from reelwright.llm.exact_dedup import find_copies, squeezed
+from reelwright.llm.exact_dedup import find_copies
 from reelwright.llm.jaccard import find_near_duplicates
 from reelwright.llm.license_rules import FIRST_PLAIN_PHRASE
 from reelwright.llm.licenses import find_licenses
@@ -108,9 +108,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact copies, the copy that stays, and the digest of the compared text."""
-    docs = read_documents(spark, data_dir)
-    digests = docs.select("doc_id", F.sha2(squeezed(F.col("text")), 256).alias("text_sha256"))
-    return find_copies(docs).join(digests, "doc_id")
+    copies = find_copies(read_documents(spark, data_dir), with_digests=True)
+    return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +135,16 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, which ones, and the fewest edits that any took."""
+    """Whether each document holds a benchmark item, which ones, and the fewest edits that any took.
+
+    Rows with the same id, or with none, share their findings.
+    """
     docs = read_documents(spark, data_dir)
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark")).groupBy("doc_id")
+    found = find_contamination(docs, read_table(spark, data_dir, "benchmark")).groupBy(F.col("doc_id").alias("leak_id"))
     items = F.array_join(F.sort_array(F.collect_list("item_id")).cast("array<string>"), ",")
     summary = found.agg(F.count("*").alias("n_items"), items.alias("item_ids"), F.min("edits").alias("min_edits"))
-    joined = docs.select("doc_id").join(summary, "doc_id", "left").fillna({"n_items": 0, "item_ids": ""})
+    same_id = F.col("doc_id").eqNullSafe(F.col("leak_id"))
+    joined = docs.select("doc_id").join(summary, same_id, "left").fillna({"n_items": 0, "item_ids": ""})
     return joined.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_ids", "min_edits")
 
 
