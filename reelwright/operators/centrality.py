@@ -16,12 +16,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.runtime import broadcast_if_small, materialise
+from reelwright.runtime import broadcast_if_small, materialise, shuffle_partitions
 
 DAMPING = 0.85
 ITERATIONS = 20
 SMALL_CAST = 256
 COSTARS_PER_PART = 8192
+CIRCLES_PER_PART = 512
 
 # Each size class holds casts up to this many times larger than the one before.
 CLASS_RATIO = 16
@@ -43,6 +44,22 @@ def _not_yet_linked(pairs: DataFrame, layers: Sequence[_Circles]) -> DataFrame:
     return pairs
 
 
+def _pair_circles(casts: DataFrame) -> DataFrame:
+    """The circles that share a film. A film with many is cut into tiles, so that no task lists all its pairs."""
+    casts = materialise(casts)
+    sizes = casts.groupBy("films_id").agg(F.ceil(F.count("*") / CIRCLES_PER_PART).alias("parts"))
+    seats = (
+        casts.join(broadcast_if_small(sizes.where("parts > 1")), "films_id", "left")
+        .fillna(1, ["parts"])
+        .withColumn("own", F.pmod(F.xxhash64("circle"), F.col("parts")))
+        .selectExpr("films_id", "circle", "star_id", "own", "explode(sequence(0, parts - 1)) AS other")
+    )
+    partners = seats.toDF("films_id", "linked_circle", "costar_id", "other", "own")
+    # Tiles are small going in and large coming out, so Spark must not merge their partitions.
+    tile = ["films_id", "own", "other"]
+    return seats.repartition(shuffle_partitions(casts.sparkSession), *tile).join(partners, tile).drop(*tile).distinct()
+
+
 class _Circles:
     """The neighbours that one size class of large casts adds to those of the `larger` classes."""
 
@@ -59,8 +76,7 @@ class _Circles:
             .groupBy("films_id", "circle")
             .agg(F.min("star_id").alias("star_id"))
         )
-        pairs = casts.join(casts.toDF("films_id", "linked_circle", "costar_id"), "films_id").drop("films_id").distinct()
-        self.links = broadcast_if_small(_not_yet_linked(pairs, larger).select("circle", "linked_circle"))
+        self.links = broadcast_if_small(_not_yet_linked(_pair_circles(casts), larger).select("circle", "linked_circle"))
 
     def pass_on(self, values: DataFrame) -> DataFrame:
         own = self.members.join(values, "star_id")

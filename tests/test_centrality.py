@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, records
 @pytest.mark.parametrize("small_cast", [1, 4, 100])
 def test_page_rank_is_the_same_whichever_casts_count_as_large(spark, monkeypatch, small_cast):
     monkeypatch.setattr(centrality, "COSTARS_PER_PART", 5)
+    monkeypatch.setattr(centrality, "CIRCLES_PER_PART", 2)
     monkeypatch.setattr(centrality, "CLASS_RATIO", 3)
     chance = random.Random(3)
     casts = [chance.sample(range(40), size) for size in (1, 2, 2, 3, 3, 4, 4, 4, 6, 12, 12, 20)] + [[77]]
