@@ -22,6 +22,19 @@ def test_plots_get_the_mean_of_their_word_vectors(spark, data_dir, monkeypatch,
     assert np.allclose(embeddings, features.embed(texts), rtol=1e-6, atol=1e-9)
 
 
+def test_a_much_repeated_text_or_word_is_salted_without_losing_rows(spark, monkeypatch):
+    monkeypatch.setattr(encoders, "MAX_BROADCAST_NUMBERS", 2)
+    vectors = literal_frame(spark, [("storm", [1.0, 0.0]), ("calm", [0.0, 1.0])], "word string, vector array<float>")
+    text = "CASE id % 3 WHEN 0 THEN 'storm calm' WHEN 1 THEN concat('storm unknown', id) END AS text"
+    rows = spark.range(0, 3000, 1, 6).selectExpr("id % 3 AS n_rows", text)
+    encoded = encoders.WordVectorEncoder(vectors, dimension=2).encode(rows, "text")
+    assert tuples(encoded.groupBy("n_rows", "known_terms", "embedding").count()) == [
+        (0, 2, [0.5, 0.5], 1000),
+        (1, 1, [1.0, 0.0], 1000),
+        (2, 0, [0.0, 0.0], 1000),
+    ]
+
+
 def test_a_model_sees_batches_of_at_most_32_texts(spark):
     encoder = encoders.ModelEncoder(lambda: lambda texts: np.array([[len(texts), len(t)] for t in texts]), dimension=2)
     texts = spark.range(0, 70, 1, 1).selectExpr("id", "nullif(repeat('x', int(69 - id)), '') AS text")
