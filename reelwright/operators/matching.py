@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from reelwright.functions.numbers import highest_first
 from reelwright.operators.blocks import VECTOR_COLUMNS, Vectors, best_in_block
 from reelwright.operators.ranking import top_k
-from reelwright.runtime import broadcast_if_small, fetch_if_small, materialise, shuffle_partitions
+from reelwright.runtime import MAX_BROADCAST_BYTES, broadcast_if_small, fetch_if_small, materialise, shuffle_partitions
 
 EVEN_BALANCE = 0.5
 
@@ -179,7 +179,7 @@ def best_matches(
     queries = queries.select("buckets", *key, *vector_columns(items))
     items = items.select("bucket", *scoring.item_columns, *vector_columns(items))
     asked = fetch_if_small(queries, MAX_BROADCAST_QUERIES)
-    if asked is not None:
+    if asked is not None and asked.nbytes <= MAX_BROADCAST_BYTES:
         found = _by_broadcast(asked, items, scoring, scoring.schema(queries, items))
     else:
         asking = as_queries(materialise(queries).withColumn("bucket", F.explode("buckets")))
