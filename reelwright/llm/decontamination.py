@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.cgk import WalkHasher, calibrated
 from reelwright.llm.frames import without
+from reelwright.llm.sieve import Sieve
 from reelwright.llm.words import NO_PUNCTUATION, RollingHash, Words, list_column, ranges, slices
 from reelwright.operators.joins import lookup, lookup_counted
 from reelwright.runtime import scratch_table
@@ -23,7 +24,6 @@ MAX_PASSAGE_WORDS = 64
 
 _WIDE_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 _GRAM_WORDS = 3
-_SIEVE_BYTES = 2**22
 _WINDOWS_AT_ONCE = 4096
 _PASSAGES = "item_id bigint, item_words array<bigint>"
 _HASHED = "passage bigint, keys array<bigint>, grams array<bigint>"
@@ -92,24 +92,8 @@ def _hash_passages(shapes: Sequence[_Shape], batches: Iterable[pa.RecordBatch])
             )
 
 
-def _build_sieve(hashed: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit for every n-gram and key of the benchmark."""
-    hashes = hashed.select(F.explode(F.concat("keys", "grams")).alias("hash"))
-    cell = F.pmod(F.shiftright("hash", 6), F.lit(_SIEVE_BYTES // 8))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("hash").bitwiseAND(63).cast("int"))
-    cells, bits = hashes.groupBy(cell).agg(F.bit_or(bit)).toArrow().columns
-    sieve = np.zeros(_SIEVE_BYTES // 8, np.int64)
-    sieve[cells.to_numpy()] = bits.to_numpy()
-    return sieve
-
-
-def _may_be_in(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    hashes = hashes.view(np.int64)
-    return (sieve.take(hashes >> 6 & (len(sieve) - 1)) >> (hashes & 63) & 1).astype(bool)
-
-
 def _hash_windows(
-    shapes: Sequence[_Shape], sieve: np.ndarray, batches: Iterable[pa.RecordBatch]
+    shapes: Sequence[_Shape], known_grams: Sieve, known_keys: Sieve, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Slide each size of window over the texts, word by word, and keep those with a key that the benchmark may have.
 
@@ -120,7 +104,7 @@ def _hash_windows(
         words = _words(rows["text"])
         n_words = words.offsets[-1]
         hashes = np.pad(words.fingerprints(), (0, 2 * MAX_PASSAGE_WORDS + _GRAM_WORDS))
-        is_known = _may_be_in(sieve, RollingHash(hashes).sliding(_GRAM_WORDS))
+        is_known = known_grams.passes(RollingHash(hashes).sliding(_GRAM_WORDS))
         known_before = np.cumsum(is_known, dtype=np.int32) - is_known
         for hasher, shortest, longest, min_grams in shapes:
             known = known_before[max(longest - _GRAM_WORDS + 1, 0) :][:n_words] - known_before[:n_words]
@@ -132,7 +116,7 @@ def _hash_windows(
                 in_text = places < words.offsets[owners + 1, None]
                 windows = hashes[places] * in_text
                 keys = hasher.keys(windows)
-                hits = _may_be_in(sieve, keys)
+                hits = known_keys.passes(keys)
                 columns = {
                     "doc_id": rows["doc_id"].take(owners),
                     "start": starts - words.offsets[owners],
@@ -192,7 +176,8 @@ def find_contamination(
     passages = scratch_table(cut.withColumns({"passage": F.xxhash64("item_id", "item_words"), "max_edits": max_edits}))
     shapes = _shapes(passages, recall)
     hashed = scratch_table(passages.mapInArrow(partial(_hash_passages, shapes), _HASHED))
-    scanned = docs.select("doc_id", "text").mapInArrow(partial(_hash_windows, shapes, _build_sieve(hashed)), _WINDOWS)
+    scan = partial(_hash_windows, shapes, Sieve.of(hashed, "grams"), Sieve.of(hashed, "keys"))
+    scanned = docs.select("doc_id", "text").mapInArrow(scan, _WINDOWS)
     places = scratch_table(scanned.withColumn("window", F.xxhash64("words", "keys")))
 
     verified = scratch_table(_verified(places, hashed, passages))

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from reelwright.llm import queries
+from reelwright.llm import decontamination, queries
 from reelwright.llm.cgk import WalkHasher, calibrated
 from reelwright.llm.decontamination import find_contamination
 from tests.helpers import read_records, records, tuples
@@ -40,9 +40,8 @@ def test_edited_items_are_found_at_the_target_recall_with_their_true_distance(sp
     for length, item in items.items():
         for extra in (0, 0, 0, 0, 1, 4):
             allowed = int(length * 0.15)
-            words = invented_words(
-                -len(docs) - 100, len(docs) % 7
-            ) + edited(item, allowed + extra, draw) + ["end"] * (len(docs) % 2)
+            lead = invented_words(-len(docs) - 100, len(docs) % 7)
+            words = lead + edited(item, allowed + extra, draw) + ["end"] * (len(docs) % 2)
             if (distance := fewest_edits(item, words)) <= allowed:
                 distances[len(docs), length] = distance
             docs.append((len(docs), " ".join(words)))
@@ -64,9 +63,8 @@ def test_the_embedding_keeps_close_runs_close_and_more_recall_takes_more_walks()
 
 
 def test_nulls_repeats_formatting_short_and_long_items_and_a_very_long_text(spark):
-    item, long_item, filler = "Über den Fluss führt keine Brücke, sagt Anna’s Vater", invented_words(1, 200), prose(
-        2, 200_000
-    )
+    item = "Über den Fluss führt keine Brücke, sagt Anna’s Vater"
+    long_item, filler = invented_words(1, 200), prose(2, 200_000)
     benchmark = [(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, " ".join(long_item))]
     rows = [(1, None), (2, ""), (3, "far too short"), (4, f"{filler} {item} {item}"), (5, " ".join(long_item[40:110]))]
     rows += [(None, "ÜBER DEN\nFLUSS FÜHRT KEINE BRÜCKE – sagt Anna's Vater!"), (6, item), (6, item)]
@@ -79,5 +77,20 @@ def test_nulls_repeats_formatting_short_and_long_items_and_a_very_long_text(spar
     ]
 
 
+def test_a_large_benchmark_sends_hardly_any_unrelated_window_on_to_verification(spark, monkeypatch):
+    sent, verify = [], decontamination._verified
+
+    def metered(places, *tables):
+        sent.append(places.count())
+        return verify(places, *tables)
+
+    monkeypatch.setattr(decontamination, "_verified", metered)
+    items = [(item_id, prose(item_id, 8 + item_id % 57)) for item_id in range(20_000)]
+    unrelated = " ".join(f"w{number}" for number in range(200_000))
+    docs = frame(spark, [(1, unrelated), (2, items[77][1])])
+    assert tuples(find_contamination(docs, frame(spark, items, ITEMS)).select("doc_id", "item_id")) == [(2, 77)]
+    assert sum(sent) < 200
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert find_contamination(frame(spark, [(1, prose(1, 50))]), frame(spark, [], ITEMS)).isEmpty()
