@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from reelwright.operators.sketches import frequent_values
-from reelwright.runtime import MAX_BROADCAST_ROWS, shuffle_partitions
+from reelwright.runtime import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, shuffle_partitions
 from reelwright.sources.tables import reads_at_most
 
 MAX_BROADCAST_FILE_BYTES = 10 * 2**20
@@ -22,19 +23,42 @@ _SALTS_PER_PARTITION = 8
 _MAX_HOT_KEYS = 2**16
 _MIN_ROWS_PER_SALT = 128
 _FILTER_CELLS = 2**18
+_BYTES_PER_VALUE = 8
 
 # Lists the `xxhash64` of each hot key. It is called only if a join has to be salted.
 HotKeys = Callable[[], list[int]]
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the files behind `table`, a scan or a summary of scans, are small enough to broadcast."""
+    """Whether the files behind `table`, a scan or a summary of scans, are so small that it may fit a broadcast."""
     return reads_at_most(table, MAX_BROADCAST_FILE_BYTES)
 
 
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    """About what `value` takes in memory: a word of its own, and whatever it contains."""
+    contents = nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        contents = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        contents = sum((_decoded_bytes(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        contents = F.aggregate(value, nothing, lambda total, entry: total + _decoded_bytes(entry, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        contents = _decoded_bytes(F.map_entries(value), ArrayType(entry))
+    return _BYTES_PER_VALUE + F.coalesce(contents, nothing)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Like `is_small`, but counting the rows too, since ids compress so well that files understate them."""
-    return is_small(table) and table.count() <= MAX_BROADCAST_ROWS
+    """Whether `table` has few enough rows and decoded bytes to broadcast.
+
+    Ids and repeated texts compress so well that small files prove nothing, so these are read and measured.
+    """
+    if not is_small(table):
+        return False
+    size = sum(_decoded_bytes(table[at], field.dataType) for at, field in enumerate(table.schema))
+    [(n_rows, n_bytes)] = table.coalesce(1).agg(F.count("*"), F.sum(size)).collect()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
 def hot_share(rows: DataFrame) -> float:
@@ -62,7 +86,7 @@ def lookup(
     tell the `hot` keys from counts that it has spares a pass over `rows`.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if is_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hashed = F.xxhash64(*key)
     is_hot = hashed.isin(hot() if hot else _sketch_hot_keys(rows, hashed))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators import joins
 from reelwright.plans import cleaning, clouds, dashboard, ingest, lexical, modelling, refresh, reports
+from reelwright.runtime import scratch_table
 from tests.helpers import assert_same_rows, records, run_sql, settings, tuples
 from tests.test_against_sql import SQL_FORMS
 
@@ -46,6 +47,24 @@ def test_known_counts_spread_a_hot_key_without_a_sketch(spark, nothing_is_small)
     assert sum(sizes) == 90_000 and max(sizes) < 0.2 * sum(sizes)
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "value", "fits"),
+    [
+        (0, "'short'", True),
+        (1000, "IF(id % 2 = 0, array('short', NULL), NULL)", True),
+        (300_000, "0", False),
+        (1000, "repeat('long', 10000)", False),
+        (1000, "array(named_struct('texts', map(1, repeat('long', 10000))))", False),
+    ],
+)
+def test_small_files_are_broadcast_only_if_their_rows_are_small_too(spark, capsys, n_rows, value, fits):
+    table = scratch_table(spark.range(n_rows).selectExpr("id", f"{value} AS value"))
+    assert joins.is_small(table)
+    with settings(spark, NO_SHORTCUTS):
+        joins.lookup(spark.range(9), table, "id", "id").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == fits
+
+
 def test_a_key_filter_loses_no_match_and_lets_few_others_through(spark):
     suspects, others = joins.split_by_keys(
         spark.range(100_000), spark.range(0, 100_000, 10).selectExpr("int(id)"), "id"
