@@ -108,6 +108,15 @@ def test_many_long_items_meet_their_families_and_not_everyone(spark, work):
     assert copies < 120 and pairs < 400
 
 
+def test_short_items_that_have_found_their_family_do_not_ask_under_a_common_term(spark, work):
+    own = np.kron(np.eye(200), np.ones((10, 2))) * np.random.default_rng(0).uniform(1, 2, (2000, 400))
+    ids, vectors = list(range(2000)), unit(np.column_stack([own, np.full(2000, 0.5)]))
+    found = tuples(neighbours.exact_keyword_neighbours(as_items(spark, ids, vectors), 3).drop("score"))
+    assert found == exact_neighbours(ids, vectors, 3)
+    copies, pairs = np.sum(work, axis=0) / len(ids)
+    assert copies <= 5 and pairs <= 40
+
+
 def test_neighbours_of_neighbours_make_up_for_short_runs_at_a_bounded_cost(spark, work, monkeypatch):
     monkeypatch.setattr(neighbours, "RUN_LENGTH", 3)
     ids, vectors = skewed_keywords(seed=5, size=2000)
