@@ -57,7 +57,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     if not is_small(table):
         return False
     size = sum(_decoded_bytes(table[at], field.dataType) for at, field in enumerate(table.schema))
-    [(n_rows, n_bytes)] = table.coalesce(1).agg(F.count("*"), F.sum(size)).collect()
+    [(n_rows, n_bytes)] = table.agg(F.count("*"), F.sum(size)).collect()
     return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
