@@ -127,6 +127,44 @@ def test_neighbours_of_neighbours_make_up_for_short_runs_at_a_bounded_cost(spark
     assert copies <= 30 and pairs <= 30**2 and len(work) <= 6
 
 
+def scattered_keywords(size=400, terms=120):
+    """Vectors of a few random terms, so that a neighbour's neighbours are seldom one's own."""
+    chance = np.random.default_rng(0)
+    weights = chance.uniform(1, 2, (size, terms)) * (chance.random((size, terms)) < 0.03)
+    return list(range(size)), unit(weights)
+
+
+def test_runs_grow_when_neighbours_of_neighbours_fall_short(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "RUN_LENGTH", 1)
+    ids, vectors = scattered_keywords()
+    found = tuples(neighbours.near_keyword_neighbours(as_items(spark, ids, vectors), 1, recall=0.95))
+    assert neighbour_recall(found, ids, vectors, k=1, positive=True) >= 0.95
+
+
+def test_neighbours_that_share_only_their_lightest_terms_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_ROUTE", 23)
+    ids, shared = scattered_keywords(size=100)
+    vectors = unit(np.column_stack([np.kron(np.eye(100), np.full(20, 2)), shared]))
+    found = tuples(neighbours.near_keyword_neighbours(as_items(spark, ids, vectors), 3, recall=0.87).drop("score"))
+    assert found == exact_neighbours(ids, vectors, 3)
+
+
+def embedded_items(spark, embeddings):
+    return literal_frame(spark, enumerate(embeddings), "id bigint, embedding array<double>")
+
+
+def in_buckets(bucket):
+    """A stand-in for `pivot_buckets` that deals the items out by the SQL expression `bucket`."""
+    return lambda items, width, k: [items.selectExpr("*", f"{bucket} AS bucket", "true AS is_query", "true AS is_item")]
+
+
+def test_fused_neighbours_reach_their_recall_when_the_pivots_part_them(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "pivot_buckets", in_buckets("id DIV 10"))
+    embeddings = np.random.default_rng(0).normal(size=(200, 8))
+    found = tuples(neighbours.near_fused_neighbours(embedded_items(spark, embeddings), 5, recall=0.87))
+    assert neighbour_recall(found, range(200), unit(embeddings), k=5, positive=False) >= 0.87
+
+
 def test_an_unreachable_recall_is_reported(spark, caplog):
     ids, vectors = skewed_keywords(seed=5, size=90)
     found = tuples(neighbours.near_keyword_neighbours(as_items(spark, ids, vectors), 3, recall=1.1))
