@@ -165,6 +165,25 @@ def test_fused_neighbours_reach_their_recall_when_the_pivots_part_them(spark, mo
     assert neighbour_recall(found, range(200), unit(embeddings), k=5, positive=False) >= 0.87
 
 
+@pytest.mark.parametrize("max_broadcast", [4096, 2])
+def test_items_that_meet_too_few_others_get_their_exact_neighbours(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(neighbours, "pivot_buckets", in_buckets("IF(id < 5, id DIV 2, -1)"))
+    monkeypatch.setattr(matching, "MAX_BROADCAST_QUERIES", max_broadcast)
+    embeddings = np.random.default_rng(0).normal(size=(300, 8))
+    found = neighbours.near_fused_neighbours(embedded_items(spark, embeddings), 5, recall=0.87)
+    assert tuples(found.where("id < 5").drop("score")) == exact_neighbours(range(300), unit(embeddings), 5)[:25]
+
+
+def test_a_bucket_that_no_pivot_can_divide_is_scored_whole(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PIVOT_CROWD", 20)
+    monkeypatch.setattr(matching, "TILE_ROWS", 25)
+    # The embeddings differ only in length, so all choose the same pivot.
+    embeddings = np.outer(np.arange(1, 61), [0.6, 0.8])
+    *_, crowded = neighbours.pivot_buckets(embedded_items(spark, embeddings), width=1, k=3)
+    found = tuples(matching.best_bucket_mates(crowded, 3).drop("score"))
+    assert found == exact_neighbours(range(60), unit(embeddings), 3)
+
+
 def test_an_unreachable_recall_is_reported(spark, caplog):
     ids, vectors = skewed_keywords(seed=5, size=90)
     found = tuples(neighbours.near_keyword_neighbours(as_items(spark, ids, vectors), 3, recall=1.1))
