@@ -52,6 +52,18 @@ class WalkHasher:
         return scramble(np.concatenate(keys))
 
 
+class ExactHasher:
+    """One key for each window of `size` word fingerprints, for runs that must match without an edit."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self._factors = np.random.default_rng(size).integers(2**64, size=size, dtype=np.uint64) | 1
+
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """A row of one key per window, which equal windows share."""
+        return scramble((windows[:, : self.size] * self._factors).sum(axis=1, keepdims=True))
+
+
 def _edited(words: list[int], edits: int, draw: random.Random) -> list[int]:
     words = words.copy()
     for _ in range(edits):

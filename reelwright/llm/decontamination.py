@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.cgk import WalkHasher, calibrated
+from reelwright.llm.cgk import ExactHasher, WalkHasher, calibrated
 from reelwright.llm.frames import without
 from reelwright.llm.sieve import Sieve
 from reelwright.llm.words import NO_PUNCTUATION, RollingHash, Words, list_column, ranges, slices
@@ -23,6 +23,8 @@ from reelwright.runtime import scratch_table
 MAX_PASSAGE_WORDS = 64
 
 _WIDE_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
+_FULL_WIDTH_PUNCTUATION = r"[\x{30fb}\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff20}\x{ff3b}-\x{ff40}\x{ff5b}-\x{ff65}]"
+_UNSPACED_SCRIPTS = r"[\p{Han}\x{3040}-\x{30ff}\x{ff66}-\x{ff9f}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 _GRAM_WORDS = 3
 _WINDOWS_AT_ONCE = 4096
 _PASSAGES = "item_id bigint, item_words array<bigint>"
@@ -36,14 +38,16 @@ class _Shape(NamedTuple):
     An occurrence takes from `shortest` to `longest` words, and keeps `min_grams` of its passage's n-grams.
     """
 
-    hasher: WalkHasher
+    hasher: WalkHasher | ExactHasher
     shortest: int
     longest: int
     min_grams: int
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), NO_PUNCTUATION)
+    """Words without case and punctuation. In scripts that are written without spaces, each character is one."""
+    breaks = f"{_WIDE_PUNCTUATION}|{_FULL_WIDTH_PUNCTUATION}|({_UNSPACED_SCRIPTS})"
+    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), breaks, r" \1 "), NO_PUNCTUATION)
 
 
 def _window_size(length: int) -> int:
@@ -52,11 +56,11 @@ def _window_size(length: int) -> int:
     return length >> dropped << dropped
 
 
-def _cut_items(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The word fingerprints of each item, those of a long one in several passages of equal length."""
     for rows in slices(batches):
         words = _words(rows["text"])
-        parts = np.where(words.counts >= min_words, -(-words.counts // MAX_PASSAGE_WORDS), 0)
+        parts = -(-words.counts // MAX_PASSAGE_WORDS)
         items, part = np.repeat(np.arange(len(rows)), parts), ranges(np.zeros_like(parts), parts)
         firsts, stops = (words.offsets[items] + at * words.counts[items] // parts[items] for at in (part, part + 1))
         passages = list_column(words.fingerprints()[ranges(firsts, stops - firsts)], stops - firsts)
@@ -68,7 +72,8 @@ def _shapes(passages: DataFrame, recall: float) -> list[_Shape]:
     for size, group in groupby(kinds, lambda kind: _window_size(kind[0])):
         lengths, edits = np.array(list(group)).T
         hardest = (edits / lengths).argmax()
-        hasher = calibrated(size, int(lengths[hardest]), int(edits[hardest]), recall)
+        length, most_edits = int(lengths[hardest]), int(edits[hardest])
+        hasher = calibrated(size, length, most_edits, recall) if most_edits else ExactHasher(size)
         min_grams = lengths + 1 - _GRAM_WORDS * (edits + 1)
         shapes.append(_Shape(hasher, int(min(lengths - edits)), int(max(lengths + edits)), int(min(min_grams))))
     return shapes
@@ -166,13 +171,15 @@ def find_contamination(
     `max_edit_share` of its words makes it a part of the document. Unedited occurrences are always
     found, and the walks are repeated until the share `recall` of the most heavily edited ones is.
     Every occurrence is verified. An item of more than `MAX_PASSAGE_WORDS` is cut into passages, any
-    of which counts. One of fewer than `min_words` would match by chance and is not looked for.
+    of which counts. One of fewer than `min_words` would match by chance if edited, so it counts only
+    unedited. In scripts that are written without spaces, each character is a word.
 
     Null and empty texts match nothing. Null ids are reported as null, and rows that share an id are
     reported together. On a tie the earliest occurrence wins. An empty table gives no rows.
     """
-    cut = benchmark.select("item_id", "text").mapInArrow(partial(_cut_items, min_words), _PASSAGES).distinct()
-    max_edits = F.floor(F.size("item_words") * max_edit_share).cast("int")
+    cut = benchmark.select("item_id", "text").mapInArrow(_cut_items, _PASSAGES).distinct()
+    n_words = F.size("item_words")
+    max_edits = F.when(n_words >= min_words, F.floor(n_words * max_edit_share)).otherwise(0).cast("int")
     passages = scratch_table(cut.withColumns({"passage": F.xxhash64("item_id", "item_words"), "max_edits": max_edits}))
     shapes = _shapes(passages, recall)
     hashed = scratch_table(passages.mapInArrow(partial(_hash_passages, shapes), _HASHED))
@@ -187,7 +194,8 @@ def find_contamination(
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.15, recall: float = 0.99
+    docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.15, recall: float = 0.99, min_words: int = 8
 ) -> DataFrame:
     """The rows of `docs` in which no benchmark item occurs. Rows with the same id, or with none, all go if one does."""
-    return without(docs, scratch_table(find_contamination(docs, benchmark, max_edit_share, recall).select("doc_id")))
+    found = find_contamination(docs, benchmark, max_edit_share, recall, min_words)
+    return without(docs, scratch_table(found.select("doc_id")))

@@ -5,7 +5,7 @@ import numpy as np
 
 from reelwright.llm import decontamination, queries
 from reelwright.llm.cgk import WalkHasher, calibrated
-from reelwright.llm.decontamination import find_contamination
+from reelwright.llm.decontamination import decontaminate, find_contamination
 from tests.helpers import read_records, records, tuples
 from tests.llm.corpora import edited, frame, invented_words, prose
 
@@ -70,6 +70,7 @@ def test_nulls_repeats_formatting_short_and_long_items_and_a_very_long_text(spar
     rows += [(None, "ÜBER DEN\nFLUSS FÜHRT KEINE BRÜCKE – sagt Anna's Vater!"), (6, item), (6, item)]
     rows += [(7, "Über den Fluss führt keine"), (8, "Brücke, sagt Anna’s Vater")]
     assert tuples(find_contamination(frame(spark, rows).coalesce(1), frame(spark, benchmark, ITEMS))) == [
+        (3, 4, 0, 1, 3),
         (4, 1, 0, 200_000, 200_010),
         (5, None, 0, 10, 60),
         (6, 1, 0, 0, 10),
@@ -77,6 +78,25 @@ def test_nulls_repeats_formatting_short_and_long_items_and_a_very_long_text(spar
     ]
 
 
+def test_short_items_count_only_unedited(spark):
+    # Made-up items of one to seven words, each in one document as it is and in another with its last word changed.
+    items = {length: " ".join(f"w{length}n{at}" for at in range(length)) for length in range(1, 8)}
+    rows = [(length, f"Before: {item.upper()}") for length, item in items.items()]
+    rows += [(-length, f"before {item}x after") for length, item in items.items()]
+    docs, benchmark = frame(spark, rows), frame(spark, items.items(), ITEMS)
+    found = tuples(find_contamination(docs, benchmark, max_edit_share=0.3))
+    assert found == [(length, length, 0, 1, 1 + length) for length in items]
+    assert {row.doc_id for row in decontaminate(docs, benchmark).collect()} == {-length for length in items}
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_a_sentence(spark):
+    # The questions and documents are made up for this test.
+    items = [(1, "河上有几座桥？"), (2, "コーヒーはどこでのめますか"), (3, "แม่น้ำมีสะพานกี่แห่ง")]
+    rows = [(1, "请问河上有几座桥？3座"), (2, "ではコーヒーはどこでのみますかと聞いた"), (3, "ถามว่าแม่น้ำมีสะพานกี่แห่งครับ")]
+    found = find_contamination(frame(spark, [*rows, (4, "河上有几条船？")]), frame(spark, items, ITEMS))
+    assert tuples(found.select("doc_id", "item_id", "edits")) == [(1, 1, 0), (2, 2, 1), (3, 3, 0)]
+
+
 def test_a_large_benchmark_sends_hardly_any_unrelated_window_on_to_verification(spark, monkeypatch):
     sent, verify = [], decontamination._verified
 
