@@ -64,10 +64,10 @@ class ExactHasher:
         return scramble((windows[:, : self.size] * self._factors).sum(axis=1, keepdims=True))
 
 
-def _edited(words: list[int], edits: int, draw: random.Random) -> list[int]:
+def _edited(words: list[int], size: int, edits: int, draw: random.Random) -> list[int]:
     words = words.copy()
-    for _ in range(edits):
-        at, new = draw.randrange(len(words)), [draw.getrandbits(64)]
+    for at in sorted(draw.sample(range(size), min(edits, size)), reverse=True):
+        new = [draw.getrandbits(64)]
         removed, inserted = draw.choice([(0, new), (1, []), (1, new)])
         words[at : at + removed] = inserted
     return words
@@ -75,10 +75,13 @@ def _edited(words: list[int], edits: int, draw: random.Random) -> list[int]:
 
 @cache
 def calibrated(size: int, length: int, edits: int, recall: float) -> WalkHasher:
-    """A hasher with enough walks to find the share `recall` of runs of `length` words after `edits` random edits."""
+    """A hasher with enough walks to find the share `recall` of runs of `length` words after `edits` random edits.
+
+    Keys see only a run's first `size` words. Edits hurt most when all fall on those, so that is the case tried.
+    """
     draw = random.Random(length)
     runs = np.random.default_rng(length).integers(1, 2**64, size=(_TRIALS, length), dtype=np.uint64)
-    damaged = np.array([(_edited(run, edits, draw) + [0] * edits)[:size] for run in runs.tolist()], np.uint64)
+    damaged = np.array([(_edited(run, size, edits, draw) + [0] * edits)[:size] for run in runs.tolist()], np.uint64)
     walks = 1
     while walks <= _MAX_WALKS:
         hasher = WalkHasher(size, walks)

@@ -71,7 +71,7 @@ def _shapes(passages: DataFrame, recall: float) -> list[_Shape]:
     shapes, kinds = [], sorted(passages.select(F.size("item_words"), "max_edits").distinct().collect())
     for size, group in groupby(kinds, lambda kind: _window_size(kind[0])):
         lengths, edits = np.array(list(group)).T
-        hardest = (edits / lengths).argmax()
+        hardest = edits.argmax()
         length, most_edits = int(lengths[hardest]), int(edits[hardest])
         hasher = calibrated(size, length, most_edits, recall) if most_edits else ExactHasher(size)
         min_grams = lengths + 1 - _GRAM_WORDS * (edits + 1)
@@ -170,7 +170,8 @@ def find_contamination(
     places count such words. An item occurs where inserting, deleting or replacing at most
     `max_edit_share` of its words makes it a part of the document. Unedited occurrences are always
     found, and the walks are repeated until the share `recall` of the most heavily edited ones is.
-    Every occurrence is verified. An item of more than `MAX_PASSAGE_WORDS` is cut into passages, any
+    Keys cover at least the first two thirds of an item, so that share is measured with all edits there.
+    Every occurrence is verified in full. An item of more than `MAX_PASSAGE_WORDS` is cut into passages, any
     of which counts. One of fewer than `min_words` would match by chance if edited, so it counts only
     unedited. In scripts that are written without spaces, each character is a word.
 

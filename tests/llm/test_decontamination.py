@@ -54,6 +54,17 @@ def test_edited_items_are_found_at_the_target_recall_with_their_true_distance(sp
     assert sum(edits == distances[pair] for pair, edits in found.items()) >= 0.98 * len(found)
 
 
+def test_the_recall_holds_when_all_edits_fall_on_the_words_that_are_hashed(spark):
+    # Made-up items of 47 words, each in one document with 7 of its first 32 words replaced.
+    draw, items, docs = random.Random(0), [], []
+    for number in range(1000):
+        words, changed = [f"w{number}n{at}" for at in range(47)], draw.sample(range(32), 7)
+        items.append((number, " ".join(words)))
+        docs.append((number, " ".join(word + "x" * (at in changed) for at, word in enumerate(words))))
+    found = find_contamination(frame(spark, docs), frame(spark, items, ITEMS))
+    assert found.where("doc_id = item_id AND edits = 7").count() >= 990
+
+
 def test_the_embedding_keeps_close_runs_close_and_more_recall_takes_more_walks():
     run, other = np.random.default_rng(0).integers(1, 2**64, (2, 49), np.uint64)
     written = WalkHasher(48, 200).embed(np.stack([run[:48], np.delete(run, 5), other[:48]]))
