@@ -57,7 +57,7 @@ KEYS = {
 
 def pattern_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -88,7 +88,12 @@ def test_pattern_spans_count_code_points_and_obey_the_minimum_lengths(spark):
         "token=token: abcdefgh, toKen=abcdefgh",
     ]
     assert scanned(spark, texts, confirmed=False) == [pattern_spans(text) for text in texts]
-    assert pattern_spans(texts[1]) == [("assign", 6, 30), ("hex", 6, 30)]
+    assert pattern_spans(texts[1]) == [("assign", 0, 30), ("hex", 6, 30)]
+
+
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_for_the_length(spark):
+    texts = ["😀 my_Token = 'abcdef' password=abcde"]
+    assert scanned(spark, texts, confirmed=False) == [[("assign", 5, 20)]]
 
 
 def test_keys_are_confirmed_in_every_wrapping(spark):
@@ -132,6 +137,6 @@ def test_no_bytes_make_the_parsers_raise(data):
 def test_every_row_gets_a_result_whatever_its_id_or_length(spark, ids):
     long = prose(1, 300_000) + " " + "ey" * 200_000 + " passwd=hunter22"
     rows = list(zip(ids, [None, "", "", long]))
-    expected = [(doc_id, [len(long) - 8] if text else []) for doc_id, text in rows]
+    expected = [(doc_id, [len(long) - 15] if text else []) for doc_id, text in rows]
     found = [(row.doc_id, [span.start for span in row.secrets]) for row in find_secrets(frame(spark, rows)).collect()]
     assert found == expected
