@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from reelwright import runtime
 from reelwright.operators import matching, neighbours
 from reelwright.plans import hybrid, lexical
 from reelwright.runtime import literal_frame
@@ -189,3 +191,35 @@ def test_an_unreachable_recall_is_reported(spark, caplog):
     found = tuples(neighbours.near_keyword_neighbours(as_items(spark, ids, vectors), 3, recall=1.1))
     assert neighbour_recall(found, ids, vectors, k=3, positive=True) == 1
     assert "where 1.100 was asked for" in caplog.text
+
+
+@pytest.fixture
+def scratch(spark, monkeypatch, tmp_path):
+    """An empty folder that takes the scratch tables of one test."""
+    runtime.shared_root(spark)
+    monkeypatch.setattr(runtime, "shared_root", lambda _: str(tmp_path))
+    return tmp_path
+
+
+def stored_columns(folder):
+    """The column names of each table under `folder`."""
+    return list({part.parent: pq.read_schema(part).names for part in folder.rglob("*.parquet")}.values())
+
+
+def test_the_matrix_is_found_without_storing_embeddings(spark, odd_dir, scratch):
+    found = tuples(hybrid.recommendation_matrix(spark, odd_dir))
+    assert neighbour_recall(found, *Features(odd_dir).fused_films(), k=5, positive=False) >= 0.8
+    assert stored_columns(scratch) and not any("embedding" in names for names in stored_columns(scratch))
+
+
+def test_waves_shuffle_a_part_of_the_tiles_each_and_leave_one_table(spark, monkeypatch, scratch):
+    monkeypatch.setattr(matching, "MANY_ITEMS", 1)
+    monkeypatch.setattr(matching, "MIN_WAVE_ROWS", 1500)
+    monkeypatch.setattr(matching, "TILE_ROWS", 50)
+    shuffled, in_tiles = [], matching._in_tiles
+    monkeypatch.setattr(matching, "_in_tiles", lambda rows, how: shuffled.append(rows.count()) or in_tiles(rows, how))
+    ids, vectors = skewed_keywords(seed=3)
+    (rows,) = in_buckets("0")(as_items(spark, ids, vectors), 1, 3)
+    found = matching.best_bucket_mates(rows, 3, positive=True, waves=matching.Waves(len(ids)))
+    assert tuples(found.drop("score")) == exact_neighbours(ids, vectors, 3)
+    assert max(shuffled) < sum(shuffled) / 2 and len(stored_columns(scratch)) == 1
