@@ -223,3 +223,13 @@ def test_waves_shuffle_a_part_of_the_tiles_each_and_leave_one_table(spark, monke
     found = matching.best_bucket_mates(rows, 3, positive=True, waves=matching.Waves(len(ids)))
     assert tuples(found.drop("score")) == exact_neighbours(ids, vectors, 3)
     assert max(shuffled) < sum(shuffled) / 2 and len(stored_columns(scratch)) == 1
+
+
+def test_a_large_catalogue_reaches_its_recall_with_few_copies_of_each_item(spark, work, monkeypatch):
+    monkeypatch.setattr(matching, "MANY_ITEMS", 1000)
+    monkeypatch.setattr(neighbours, "RUN_LENGTH", 8)
+    ids, vectors = scattered_keywords(size=2000)
+    found = tuples(neighbours.near_keyword_neighbours(as_items(spark, ids, vectors), 5, recall=0.87))
+    assert neighbour_recall(found, ids, vectors, k=5, positive=True) >= 0.87
+    copies, _ = np.sum(work, axis=0) / len(ids)
+    assert copies <= 3
