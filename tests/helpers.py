@@ -2,6 +2,7 @@
 
 import io
 import math
+import tracemalloc
 from contextlib import contextmanager
 from xml.sax.saxutils import escape
 from zipfile import ZipFile
@@ -82,6 +83,17 @@ def settings(spark, changes):
             spark.conf.unset(name)
 
 
+@contextmanager
+def allocating_under(megabytes):
+    """Fails if Python and NumPy hold more than this much new memory at any time inside the block."""
+    tracemalloc.start()
+    try:
+        yield
+        assert tracemalloc.get_traced_memory()[1] < megabytes * 2**20
+    finally:
+        tracemalloc.stop()
+
+
 def result_item(title, facts=("2020", "1h 30min", "R"), genres=("Drama",), rating="7.5", plot="A plot", **people):
     """The markup of one search result with its details dialog."""
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -6,7 +7,7 @@ from reelwright.operators import encoders
 from reelwright.plans import plots
 from reelwright.runtime import literal_frame
 from tests.brute_force import Features
-from tests.helpers import read_records, tuples
+from tests.helpers import allocating_under, read_records, tuples
 
 
 @pytest.mark.parametrize("by_join", [False, True], ids=["broadcast", "joined"])
@@ -35,6 +36,16 @@ def test_a_much_repeated_text_or_word_is_salted_without_losing_rows(spark, monke
     ]
 
 
+def test_the_embeddings_of_a_large_batch_are_not_held_at_once(spark, monkeypatch):
+    vectors = literal_frame(spark, [("storm", [1.0] * 384)], "word string, vector array<float>")
+    monkeypatch.setattr(type(vectors), "mapInArrow", lambda rows, task, schema: task)
+    task = encoders.WordVectorEncoder(vectors).encode(vectors.select("word"), "word")
+    batch = pa.record_batch({"word": [["storm", "unknown"], [], ["storm", "storm"]] * 4000})
+    with allocating_under(megabytes=16):
+        known = [count for part in task([batch]) for count in part["known_terms"].to_pylist()]
+    assert known == [1, 0, 2] * 4000
+
+
 def test_a_model_sees_batches_of_at_most_32_texts(spark):
     encoder = encoders.ModelEncoder(lambda: lambda texts: np.array([[len(texts), len(t)] for t in texts]), dimension=2)
     texts = spark.range(0, 70, 1, 1).selectExpr("id", "nullif(repeat('x', int(69 - id)), '') AS text")
