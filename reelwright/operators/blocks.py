@@ -147,3 +147,13 @@ def best_in_block(
         best_scores[rows] = np.take_along_axis(scores, best[rows], axis=1)
     is_kept = best_scores > (0 if positive else -np.inf)
     return is_kept.nonzero()[0], best[is_kept], best_scores[is_kept]
+
+
+def best_per_query(
+    rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the joined results of `best_in_block`, each query's `k` best; the earlier entry wins a tie."""
+    order = np.lexsort((-np.floor(scores * RANK_SCALE + 0.5), rows))
+    places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+    kept = order[places < k]
+    return rows[kept], columns[kept], scores[kept]

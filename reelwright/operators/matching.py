@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.functions.numbers import highest_first
-from reelwright.operators.blocks import VECTOR_COLUMNS, Embed, Vectors, best_in_block
+from reelwright.operators.blocks import VECTOR_COLUMNS, Embed, Vectors, best_in_block, best_per_query
 from reelwright.operators.ranking import top_k
 from reelwright.runtime import (
     MAX_BROADCAST_BYTES,
     RollingTable,
     broadcast_if_small,
     fetch_if_small,
+    in_slices,
     materialise,
     release_shuffles,
     shuffle_partitions,
@@ -38,6 +39,7 @@ MAX_BROADCAST_QUERIES = 4096
 TILE_ROWS = 4096
 _TERMS_PER_ROW = 256
 _VECTORS_PER_ROW = 4
+_ITEMS_AT_ONCE = 2048
 
 # Below these sizes, saving disk isn't worth the additional jobs.
 MANY_ITEMS = 50_000
@@ -97,13 +99,12 @@ class _Scoring:
         item_vectors = Vectors.of(items, self.embed)
         query_vectors = item_vectors if queries is items else Vectors.of(queries, self.embed)
         for weight in self.lexical_weights:
-            right = item_vectors.fused(weight)
-            left = query_vectors.fused(weight) if self.queries_are_items else query_vectors
             found = []
             for asking, offered in blocks:
-                offered = offered[np.argsort(ids[offered])]
-                rows, columns, scores = best_in_block(left.take(asking), right.take(offered), self.k, self.positive)
-                found.append((asking[rows], offered[columns], scores))
+                left = query_vectors.take(asking)
+                left = left.fused(weight) if self.queries_are_items else left
+                rows, columns, scores = self._best(left, item_vectors, offered[np.argsort(ids[offered])], weight)
+                found.append((asking[rows], columns, scores))
             rows, columns, scores = (np.concatenate(part) for part in zip(*found, strict=True))
             asked, matched = queries.select(self.key).take(rows), items.select(self.item_columns).take(columns)
             yield pa.record_batch(
@@ -111,6 +112,15 @@ class _Scoring:
                 [*self.key, *self.item_columns, "lexical_weight", "score"],
             )
 
+    def _best(self, queries: Vectors, items: Vectors, offered: Rows, weight: float) -> tuple[Rows, Rows, np.ndarray]:
+        """(query row, item row, score) of the best `offered` items, of which only a strip is copied at a time."""
+        best = None
+        for strip in np.array_split(offered, -(-len(offered) // _ITEMS_AT_ONCE)):
+            rows, columns, scores = best_in_block(queries, items.take(strip).fused(weight), self.k, self.positive)
+            new = rows, strip[columns], scores
+            best = new if best is None else best_per_query(*map(np.concatenate, zip(best, new)), self.k)
+        return best
+
 
 def _grouped(keys: pa.Array, rows: Rows | None = None) -> dict[int, Rows]:
     """The row numbers under each of `keys`; `rows` gives them where they aren't the keys' positions."""
@@ -182,7 +192,7 @@ def _in_tiles(rows: DataFrame, scoring: _Scoring) -> DataFrame:
     """Score the `is_query` rows of each tile against its `is_item` rows."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_tiles(batches):
+        for batch in _whole_tiles(in_slices(batches)):
             asks, offers = (batch[role].to_numpy(zero_copy_only=False) for role in ("is_query", "is_item"))
             shared = (tile for tile in _grouped(batch["tile"]).values() if len(tile) > 1)
             yield from scoring.run(batch, batch, [(tile[asks[tile]], tile[offers[tile]]) for tile in shared])

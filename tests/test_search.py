@@ -2,9 +2,11 @@ import shutil
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelwright.operators import matching
+from reelwright.operators.blocks import to_lists, unit_rows
 from reelwright.operators.encoders import ModelEncoder, WordVectorEncoder
 from reelwright.operators.search import HybridIndex, LexicalIndex, one_search
 from reelwright.operators.tfidf import Vocabulary
@@ -12,7 +14,7 @@ from reelwright.plans import evaluation, hybrid, hybrid_sql, lexical, lexical_sq
 from reelwright.runtime import literal_frame
 from reelwright.schemas import TABLES
 from reelwright.sources.store import StoredSet, StoredTable
-from tests.helpers import assert_same_rows, records, run_sql, tuples, write_tables
+from tests.helpers import allocating_under, assert_same_rows, records, run_sql, tuples, write_tables
 
 FILMS = [
     (1, "One", "space war space", "slanted"),
@@ -171,3 +173,15 @@ def test_both_recommenders_find_the_requested_genres(spark, sample_dir):
     plotted = "SELECT DISTINCT films_id FROM films JOIN films_genres USING (films_id) JOIN genre_names USING (genre_id)"
     eligible = run_sql(sample_dir, f"{plotted} WHERE plot_summary <> '' AND genre IS NOT NULL")
     assert verdicts["genres_from_plot"].searches == len(eligible)
+
+
+def test_a_large_batch_of_films_is_scored_without_copying_it_and_ties_go_to_the_lower_id():
+    embeddings = np.random.default_rng(0).normal(size=(10_000, 384))
+    embeddings[::1000] = embeddings[0]
+    ids, wanted = np.arange(10_000)[::-1], unit_rows(embeddings[:20])
+    films = pa.record_batch({"id": ids, "embedding": to_lists(embeddings)})
+    searches = pa.record_batch({"search_id": np.arange(20), "embedding": to_lists(wanted)})
+    with allocating_under(megabytes=20):
+        (found,) = matching._Scoring(5, ["search_id"]).run(searches, films, [(np.arange(20), np.arange(10_000))])
+    scores = (wanted @ unit_rows(embeddings).T).round(6)
+    assert found["id"].to_pylist() == [film for row in scores for film in ids[np.lexsort((ids, -row))[:5]]]
