@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelwright.operators.blocks import to_lists, to_matrix, unit_rows
 from reelwright.operators.clustering import cluster_sums, sum_vectors
 from reelwright.operators.encoders import Encoder
-from reelwright.runtime import materialise, scratch_table
+from reelwright.runtime import in_slices, materialise, scratch_table
 
 RIDGE = 1.0
 
@@ -31,23 +31,29 @@ def _features(batch: pa.RecordBatch) -> np.ndarray:
     return np.column_stack([unit_rows(to_matrix(batch["embedding"])), np.ones(len(batch))])
 
 
+def _keyed(keys: list[tuple[int | None, str | None]], vectors: np.ndarray) -> pa.RecordBatch:
+    key = pa.array(keys, pa.struct({"feature": pa.int32(), "label": pa.string()}))
+    return pa.record_batch([key, to_lists(vectors)], ["key", "vector"])
+
+
 def _moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch: each `feature`'s line of the Gram matrix, and each `label`'s summed features."""
-    for batch in batches:
+    """Per slice of rows, each `label`'s summed features; per task, each `feature`'s line of the Gram matrix."""
+    gram = None
+    for batch in in_slices(batches):
         features, labels = _features(batch), batch["labels"].flatten().dictionary_encode()
-        labelled = features[pc.list_parent_indices(batch["labels"]).to_numpy()]
-        sums = cluster_sums(labelled, labels.indices.to_numpy(), len(labels.dictionary))[: len(labels.dictionary)]
-        keys = [(line, None) for line in range(features.shape[1])] + [
-            (None, name) for name in labels.dictionary.tolist()
-        ]
-        key = pa.array(keys, pa.struct({"feature": pa.int32(), "label": pa.string()}))
-        yield pa.record_batch([key, to_lists(np.vstack([features.T @ features, sums]))], ["key", "vector"])
+        gram = features.T @ features + (0 if gram is None else gram)
+        labelled = np.repeat(features, batch["labels"].value_lengths().fill_null(0).to_numpy(), axis=0)
+        if names := labels.dictionary.tolist():
+            sums = cluster_sums(labelled, labels.indices.to_numpy(), len(names))
+            yield _keyed([(None, name) for name in names], sums)
+    if gram is not None:
+        yield _keyed([(line, None) for line in range(len(gram))], gram)
 
 
 def _improve(model: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each row's `label` and `estimate` if a label of `model` is likelier."""
     weights = to_matrix(model["weights"])
-    for batch in batches:
+    for batch in in_slices(batches):
         estimates = _features(batch) @ weights.T
         best, so_far = estimates.max(axis=1), batch["estimate"].to_numpy()
         label = pc.if_else(best > so_far, model["label"].take(estimates.argmax(axis=1)), batch["label"])

@@ -1,9 +1,11 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelwright.operators import clustering, semantic
+from reelwright.operators import clustering, semantic, tagging
+from reelwright.operators.blocks import to_lists, to_matrix
 from reelwright.operators.clustering import centres_matrix
 from reelwright.operators.tagging import LabelModel
 from reelwright.plans import plots, plots_sql
@@ -11,7 +13,7 @@ from reelwright.plans.inputs import lexicon_encoder
 from reelwright.sources.store import StoredTable
 from reelwright.sources.tables import read_table
 from tests.brute_force import Features, unit
-from tests.helpers import read_records, run_sql, tuples, write_tables
+from tests.helpers import allocating_under, read_records, run_sql, tuples, write_tables
 from tests.odd_catalogue import TABLES
 
 
@@ -122,3 +124,18 @@ def test_clustering_takes_as_many_passes_as_it_needs_to_settle(monkeypatch):
     monkeypatch.setattr(clustering, "seed_centres", lambda *_: np.zeros((1, 1)))
     monkeypatch.setattr(clustering, "_lloyd_pass", lambda points, anchors, earlier: (anchors + 1, next(moving)))
     assert clustering.fit_clusters(None, 1, 1).means.item() == 80
+
+
+def test_labels_are_learned_from_a_large_batch_without_a_copy_of_it_per_label():
+    embeddings = np.random.default_rng(0).normal(size=(9000, 384))
+    batch = pa.record_batch({"labels": [["Drama", "War"], None, ["War"]] * 3000, "embedding": to_lists(embeddings)})
+    with allocating_under(megabytes=24):
+        parts = list(tagging._moments([batch]))
+    sums = defaultdict(float)
+    for part in parts:
+        for key, vector in zip(part["key"].to_pylist(), to_matrix(part["vector"]), strict=True):
+            sums[key["label"] or key["feature"]] += vector
+    features = np.column_stack([unit(embeddings), np.ones(9000)])
+    assert np.allclose([sums[line] for line in range(385)], features.T @ features)
+    assert np.allclose(sums["Drama"], features[::3].sum(axis=0))
+    assert np.allclose(sums["War"], features[::3].sum(axis=0) + features[2::3].sum(axis=0))
