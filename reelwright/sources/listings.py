@@ -4,7 +4,7 @@ Pages are parsed where they are scanned, so the bulky HTML is never shuffled. Py
 finds the elements; what their texts mean is decided by column expressions.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from reelwright.functions.lists import entry_at, join_list
 from reelwright.functions.numbers import decimal_number
+from reelwright.runtime import in_slices
 from reelwright.sources.markup import Selector, markup_of, parse_page, text_of
 
 # Where a listing page shows a result, its details dialog and its fields, as CSS selectors.
@@ -31,6 +32,9 @@ DIALOG_FIELDS = {
     "stars": "div.sc-1582ce06-3.iWfkOS > div:nth-child(2) > ul li",
 }
 
+# Results take many times more memory as Python objects than in Arrow, so only a few pages' are held as such.
+_PAGES_AT_ONCE = 16
+
 
 def _describe_items(pages: DataFrame, items: Selector, describe: Callable[[Element], dict], columns: str) -> DataFrame:
     """One row per result item: page_id, pos from 1, and the `columns` that `describe` fills."""
@@ -38,9 +42,10 @@ def _describe_items(pages: DataFrame, items: Selector, describe: Callable[[Eleme
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
-    def result_items(html: pa.Array) -> pa.Array:
-        trees = (parse_page(page.as_py()) for page in html)
-        return pa.array([[describe(item) for item in items.find(tree)] for tree in trees], arrow_type)
+    def result_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for html in in_slices(batches, _PAGES_AT_ONCE):
+            trees = (parse_page(page.as_py()) for page in html)
+            yield pa.array([[describe(item) for item in items.find(tree)] for tree in trees], arrow_type)
 
     return pages.select("page_id", F.posexplode(result_items("html")).alias("pos", "item")).select(
         "page_id", (F.col("pos") + 1).alias("pos"), "item.*"

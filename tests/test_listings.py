@@ -1,10 +1,12 @@
 import html
 import re
+import sys
 from decimal import Decimal
 
 import pytest
 
 from reelwright.plans import ingest
+from reelwright.sources import listings
 from reelwright.sources.markup import Selector, markup_of, parse_page, text_of
 from reelwright.sources.store import StoredTable
 from reelwright.streaming import backfills
@@ -150,3 +152,15 @@ def test_thousands_of_unclosed_tags_lose_no_film(spark, tmp_path_factory, job):
 def test_a_deeply_nested_item_is_written_out_whole():
     (item,) = Selector("li").find(parse_page("<li>" + "<b>" * 50_000 + "a &amp; b" + "</i>" * 50_000))
     assert markup_of(item) == "<li>" + "<b>" * 50_000 + "a &amp; b" + "</b>" * 50_000 + "</li>"
+
+
+def test_only_a_few_pages_results_are_held_as_python_objects(spark):
+    pages = spark.range(0, 500, 1, 1).selectExpr("id AS page_id", "concat('<li>', id, '</li>') AS html")
+    marker = []
+
+    def describe(item):
+        return {"number": int(text_of(item)), "held": sys.getrefcount(marker), "marker": marker}
+
+    found = records(listings._describe_items(pages, Selector("li"), describe, "number bigint, held bigint"))
+    assert [(row["page_id"], row["number"]) for row in found] == [(page, page) for page in range(500)]
+    assert max(row["held"] for row in found) < 50
