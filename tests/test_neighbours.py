@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright import runtime
 from reelwright.operators import matching, neighbours
-from reelwright.plans import hybrid, lexical
+from reelwright.plans import evaluation, hybrid, lexical
 from reelwright.runtime import literal_frame
 from tests.brute_force import Features, exact_neighbours, neighbour_recall, unit
 from tests.helpers import settings, tuples
@@ -212,6 +212,11 @@ def test_the_matrix_is_found_without_storing_embeddings(spark, odd_dir, scratch)
     assert stored_columns(scratch) and not any("embedding" in names for names in stored_columns(scratch))
 
 
+def test_recommenders_are_compared_without_storing_embeddings(spark, odd_dir, scratch):
+    assert "genres_from_plot" in {row.test for row in evaluation.recommendation_quality(spark, odd_dir).collect()}
+    assert stored_columns(scratch) and not any("embedding" in names for names in stored_columns(scratch))
+
+
 def test_waves_shuffle_a_part_of_the_tiles_each_and_leave_one_table(spark, monkeypatch, scratch):
     monkeypatch.setattr(matching, "MANY_ITEMS", 1)
     monkeypatch.setattr(matching, "MIN_WAVE_ROWS", 1500)
