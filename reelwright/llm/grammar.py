@@ -13,6 +13,8 @@ _MIN_USES = 5
 _PAIRS_PER_SWEEP = 2048
 _MIN_GAIN = 0.02
 _TABLE_BITS = 17
+# Few enough for a lookup's working arrays to stay in the processor's cache.
+_PAIRS_PER_BLOCK = 2**16
 
 
 def symbol_type(terminals: int) -> np.dtype:
@@ -54,9 +56,10 @@ class Grammar:
 
 def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
     ordered = np.sort(pairs)
-    recurring = ordered[_MIN_USES - 1 :][ordered[_MIN_USES - 1 :] == ordered[: 1 - _MIN_USES]]
-    firsts = np.flatnonzero(recurring != np.concatenate([~recurring[:1], recurring[:-1]]))
-    return recurring[firsts[np.argsort(-np.diff(firsts, append=len(recurring)), kind="stable")[:limit]]]
+    recurs = ordered[_MIN_USES - 1 :] == ordered[: 1 - _MIN_USES]
+    firsts, stops = np.flatnonzero(np.diff(recurs, prepend=False, append=False)).reshape(-1, 2).T
+    # One integer orders the runs by falling length, then by place, which is much cheaper than a stable argsort.
+    return ordered[np.sort((firsts - stops) * len(ordered) + firsts)[:limit] % len(ordered)]
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,14 +72,14 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
     # A pair that loses its slot to a commoner one waits for the next sweep.
     table = np.zeros(2**_TABLE_BITS, np.uint16)
     table[slot(chosen)[::-1]] = np.arange(len(chosen))[::-1]
-    ranks = table.take(slot(pairs))
-    wins = chosen.take(ranks) == pairs
-    claims = ranks * 2 + ~wins * np.uint16(2 * _PAIRS_PER_SWEEP)
-    claims[1::2] += 1
-    wins[1:] &= claims[1:] < claims[:-1]
-    wins[:-1] &= claims[:-1] < claims[1:]
-    places = np.flatnonzero(wins)
-    return places, ranks[places].astype(np.int64)
+    holders, blocks = chosen.take(table), np.split(pairs, range(_PAIRS_PER_BLOCK, len(pairs), _PAIRS_PER_BLOCK))
+    places = np.flatnonzero(np.concatenate([holders.take(slot(block)) == block for block in blocks]))
+    ranks = table.take(slot(pairs.take(places)))
+    claims = ranks * 2 + (places.astype(np.uint16) & 1)
+    wins, apart = np.ones(len(places), bool), np.diff(places) > 1
+    wins[1:] &= apart | (claims[1:] < claims[:-1])
+    wins[:-1] &= apart | (claims[:-1] < claims[1:])
+    return places.compress(wins), ranks.compress(wins).astype(np.int64)
 
 
 def compress(ids: np.ndarray, terminals: int) -> Grammar:

@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +41,18 @@ _FILE_OPTIONS = {
 }
 
 
+def _worker_encoder(tokenizer: Broadcast) -> TextEncoder:
+    """A Python worker keeps its copy of a broadcast from task to task, and with it the words encoded so far."""
+    own = tokenizer.value
+    if "encoder" not in own:
+        own["encoder"] = TextEncoder(own["definition"])
+    return own["encoder"]
+
+
 def _pack(
-    definition: str, end_id: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]
+    tokenizer: Broadcast, end_id: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, offset = TextEncoder(definition), 0
+    encoder, offset = _worker_encoder(tokenizer), 0
     for rows in slices(batches, shard_bytes):
         ids, bounds = encoder.encode(rows["text"])
         ids = np.insert(ids, bounds[1:], end_id)
@@ -78,7 +87,8 @@ def write_token_shards(
     """
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    pack = partial(_pack, Path(tokenizer_file).read_text("utf-8"), end_id, shard_bytes)
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    pack = partial(_pack, tokenizer, end_id, shard_bytes)
     shards = ordered.withColumn("part", F.spark_partition_id().cast("long")).mapInArrow(pack, _SHARDS)
     shards.write.options(**_FILE_OPTIONS).parquet(f"{folder}/shards")
 

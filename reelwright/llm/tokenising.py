@@ -5,6 +5,8 @@ from __future__ import annotations
 import codecs
 import re
 import string
+from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,25 +78,38 @@ class TextEncoder:
         cuts[offsets] = True
         return np.flatnonzero(cuts)
 
-    def _encode_new(self, pieces: pa.Array) -> None:
-        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
-        is_word = pc.and_(pc.match_substring_regex(pieces, _ONE_WORD), self._may_cut)
-        words, others = pieces.filter(is_word), pieces.filter(pc.invert(is_word))
-        data, offsets = flat_bytes(words)
-        spelt, bounds = codecs.charmap_decode(data.tobytes(), "strict", _BYTE_SPELLING)[0], offsets.tolist()
-        ids = [[token.id for token in merge(spelt[first:stop])] for first, stop in zip(bounds, bounds[1:])]
-        ids += [encode(piece, add_special_tokens=False).ids for piece in others.to_pylist()]
-        self._pieces = pa.concat_arrays([self._pieces, words, others])
-        self._ids = pa.concat_arrays([self._ids, pa.array(ids, _IDS)])
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        merge, (data, offsets) = self._tokenizer.model.tokenize, flat_bytes(words)
+        spelt = codecs.charmap_decode(data.tobytes(), "strict", _BYTE_SPELLING)[0]
+        ids, bounds = array("I"), array("i", [0])
+        for first, stop in pairwise(offsets.tolist()):
+            ids.fromlist([token.id for token in merge(spelt[first:stop])])
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids), _IDS)
+
+    def _remember(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each of these distinct pieces among the remembered ones. New ones are encoded and added."""
+        # Arrow builds a hash table of the second argument at each call, so that must not be the growing one.
+        found = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(found >= 0), np.full(len(pieces), -1)
+        places[found[known]] = known
+        new = np.flatnonzero(places < 0)
+        is_word = np.asarray(pc.match_substring_regex(pieces.take(new), _ONE_WORD)) & self._may_cut
+        words, others = pieces.take(new[is_word]), pieces.take(new[~is_word])
+        places[np.concatenate([new[is_word], new[~is_word]])] = len(self._pieces) + np.arange(len(new))
+        other_ids = [self._tokenizer.encode(piece, add_special_tokens=False).ids for piece in others.to_pylist()]
+        ids = pa.concat_arrays([self._ids, self._encode_words(words), pa.array(other_ids, _IDS)])
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, words, others]), ids
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which those of each begin and the last end."""
-        if len(self._pieces) > _MAX_REMEMBERED or self._pieces.nbytes > 32 * _MAX_REMEMBERED:
-            self._forget()
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
-        self._encode_new(coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, self._pieces))))
-        ids = self._ids.take(pc.index_in(coded.dictionary, self._pieces)).take(coded.indices)
+        places = self._remember(coded.dictionary)
+        ids = self._ids.take(places).take(coded.indices)
+        if len(self._pieces) > _MAX_REMEMBERED or self._pieces.nbytes + self._ids.nbytes > 32 * _MAX_REMEMBERED:
+            self._forget()
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelwright.llm import queries
+from reelwright.llm import queries, token_shards, tokenising
 from reelwright.llm.grammar import compress
 from reelwright.llm.token_shards import read_token_range, read_token_shards, write_token_shards
 from reelwright.llm.tokenising import TextEncoder
@@ -87,3 +87,42 @@ def test_nulls_repeated_rows_a_very_long_text_and_random_access(spark, out_dir):
     for first, stop in ((1234, 23_456), (90_000, 90_001), (10**9, 10**10)):
         stretches = helpers.tuples(read_token_range(spark, out_dir, first, stop))
         assert b"".join(part for _, part in stretches) == np.concatenate(ids)[first:stop].tobytes()
+
+
+def test_a_worker_keeps_one_encoder_for_all_its_tasks(spark, out_dir, tmp_path, monkeypatch):
+    log, tasks = tmp_path / "workers", 8 * spark.sparkContext.defaultParallelism
+
+    def logged_encoder(definition):
+        with log.open("a") as file:
+            print(os.getpid(), file=file)
+        return TextEncoder(definition)
+
+    monkeypatch.setattr(token_shards, "TextEncoder", logged_encoder)
+    rows = [(doc_id, prose(doc_id, 30)) for doc_id in range(4 * tasks)]
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with helpers.settings(spark, many_tasks):
+        write_token_shards(frame(spark, rows), out_dir, tokenizer_file())
+    workers = log.read_text().split()
+    assert len(workers) == len(set(workers)) < tasks
+    written = read_token_shards(spark, out_dir).orderBy("start").collect()
+    assert [row.ids for row in written] == [own.tobytes() for own in plain_ids(text for _, text in rows)]
+
+
+def test_each_write_uses_its_own_tokenizer(spark, tmp_path):
+    rows = [(doc_id, prose(doc_id, 30)) for doc_id in range(40)]
+    for name in (queries.TOKENIZER_NAME, "word_bpe_49k.json"):
+        with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            write_token_shards(frame(spark, rows), str(tmp_path / name), tokenizer_file(name))
+        written = read_token_shards(spark, str(tmp_path / name)).orderBy("start").collect()
+        expected = [[*encoders(name)[0].encode(text, add_special_tokens=False).ids, 0] for _, text in rows]
+        assert [np.frombuffer(row.ids, "<u4").tolist() for row in written] == expected
+
+
+def test_an_encoder_remembers_a_bounded_number_of_words_between_calls(monkeypatch):
+    monkeypatch.setattr(tokenising, "_MAX_REMEMBERED", 50)
+    encoder = TextEncoder(Path(tokenizer_file()).read_text("utf-8"))
+    for first in range(0, 200, 10):
+        text = " ".join(f"{number} and wörd{'s' * (number % 7)}" for number in range(first, first + 20))
+        ids, _ = encoder.encode(pa.array([text]))
+        assert [*ids.tolist(), 0] == plain_ids([text])[0].tolist()
+        assert len(encoder._pieces) <= 50
