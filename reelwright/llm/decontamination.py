@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.cgk import ExactHasher, WalkHasher, calibrated
 from reelwright.llm.frames import without
+from reelwright.llm.memory import small_batches
 from reelwright.llm.sieve import Sieve
 from reelwright.llm.words import NO_PUNCTUATION, RollingHash, Words, list_column, ranges, slices
 from reelwright.operators.joins import lookup, lookup_counted
@@ -186,7 +187,8 @@ def find_contamination(
     hashed = scratch_table(passages.mapInArrow(partial(_hash_passages, shapes), _HASHED))
     scan = partial(_hash_windows, shapes, Sieve.of(hashed, "grams"), Sieve.of(hashed, "keys"))
     scanned = docs.select("doc_id", "text").mapInArrow(scan, _WINDOWS)
-    places = scratch_table(scanned.withColumn("window", F.xxhash64("words", "keys")))
+    with small_batches(docs.sparkSession):
+        places = scratch_table(scanned.withColumn("window", F.xxhash64("words", "keys")))
 
     verified = scratch_table(_verified(places, hashed, passages))
     found = lookup_counted(places, verified, "window", "doc_id").select("doc_id", "start", F.inline("matches"))

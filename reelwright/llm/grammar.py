@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelwright.llm.words import offsets_of, ranges
+from reelwright.llm.words import offsets_of, take_runs
 
 # A rule takes the room of four symbols, so it pays from its fifth use.
 _MIN_USES = 5
@@ -37,9 +37,9 @@ class Grammar:
         widths = np.concatenate([np.ones(self.terminals, np.int64), self.lengths])
         offsets = offsets_of(widths[self.symbols])
         low, high = np.searchsorted(offsets, first, side="right") - 1, np.searchsorted(offsets, stop)
-        wanted = self.symbols[low:high].astype(np.int64)
+        wanted = self.symbols[low:high]
         ids, places = self._expand(np.flatnonzero(np.bincount(wanted)), widths)
-        return ids[ranges(places[wanted], widths[wanted])][first - offsets[low] : stop - offsets[low]]
+        return take_runs(ids, places, widths, wanted)[first - offsets[low] : stop - offsets[low]]
 
     def _expand(self, symbols: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct symbols in a row, and per symbol where its own begin."""

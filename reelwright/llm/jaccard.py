@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.components import connected_components
 from reelwright.llm.frames import one_per_id, with_texts, without
+from reelwright.llm.memory import small_batches
 from reelwright.llm.shingles import RarityOrder, Shingles
 from reelwright.llm.signature_trees import SignatureTree
 from reelwright.llm.words import list_column, slices
@@ -183,8 +184,9 @@ def _components(docs: DataFrame, similarity: _Similarity) -> DataFrame:
         grouped = with_texts(tiles, docs).groupBy("block", "tile")
         return scratch_table(grouped.applyInArrow(lambda tile: similarity.link(tile), _LINKS))
 
-    order = RarityOrder.measure(docs, similarity.width)
-    sets = scratch_table(docs.select("doc_id", "text").mapInArrow(partial(similarity.outline, order), _SETS))
+    with small_batches(docs.sparkSession):
+        order = RarityOrder.measure(docs, similarity.width)
+        sets = scratch_table(docs.select("doc_id", "text").mapInArrow(partial(similarity.outline, order), _SETS))
     copies = scratch_table(_equal_sets(sets))
     members = scratch_table(_blocks(without(sets, copies), similarity.threshold))
     links = links_in(_neighbouring_tiles(members))

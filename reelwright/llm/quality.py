@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.frames import without
+from reelwright.llm.memory import small_batches
 from reelwright.llm.text_features import text_features
 from reelwright.llm.words import slices
 from reelwright.runtime import literal_frame, scratch_table
@@ -150,7 +151,8 @@ def score_quality(
     labels = labels.select("doc_id", "quality")
     pairs = preference_pairs(scratch_table(labels.join(docs.select("doc_id"), "doc_id", "left_semi")), max_per_label)
     n_pairs = pairs.count()
-    strengths = scratch_table(fit_ranker(docs, pairs, n_pairs).strengths(docs))
+    with small_batches(docs.sparkSession):
+        strengths = scratch_table(fit_ranker(docs, pairs, n_pairs).strengths(docs))
     threshold = _threshold(strengths, labels, reject_share if n_pairs else 0.0)
     log_odds = F.col("strength") - threshold + math.log(PASS_MARK / (1 - PASS_MARK))
     scored = strengths.withColumn("score", 1 / (1 + F.exp(-log_odds)))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.frames import totals_before, whole_quotient
 from reelwright.llm.grammar import Grammar, compress, symbol_type
+from reelwright.llm.memory import release_freed_memory, small_batches
 from reelwright.llm.tokenising import TextEncoder
 from reelwright.llm.words import offsets_of, slices
 
@@ -90,7 +91,8 @@ def write_token_shards(
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     pack = partial(_pack, tokenizer, end_id, shard_bytes)
     shards = ordered.withColumn("part", F.spark_partition_id().cast("long")).mapInArrow(pack, _SHARDS)
-    shards.write.options(**_FILE_OPTIONS).parquet(f"{folder}/shards")
+    with small_batches(docs.sparkSession, shard_bytes):
+        shards.write.options(**_FILE_OPTIONS).parquet(f"{folder}/shards")
 
     written = docs.sparkSession.read.schema(_SHARDS).parquet(f"{folder}/shards")
     sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -113,6 +115,7 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar
             terminals, lengths = shard["terminals"], np.frombuffer(shard["lengths"], "<u4")
             rules, symbols = (np.frombuffer(shard[name], symbol_type(terminals)) for name in ("rules", "symbols"))
             yield shard, Grammar(terminals, rules.reshape(-1, 2), lengths, symbols)
+    release_freed_memory()
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from reelwright.llm.words import flat_bytes
+from reelwright.llm.words import flat_bytes, offsets_of, take_runs
 
 _MAX_REMEMBERED = 2**20
+_PIECES_PER_CHUNK = 2**15
+_BYTES_PER_BLOCK = 2**18
+# Whether a text is cut at a place depends on no more than so many bytes on either side.
+_CONTEXT_BYTES = 2
 _IDS = pa.list_(pa.uint32())
 
 # Letters of the Latin, Greek and Cyrillic alphabets, which a byte-level tokenizer keeps together with a leading space.
@@ -34,6 +38,14 @@ def _between(data: np.ndarray, low: int, high: int) -> np.ndarray:
     return data - np.uint8(low) <= high - low
 
 
+def _extended(column: pa.ChunkedArray, more: list[pa.Array]) -> pa.ChunkedArray:
+    """`column` followed by `more`. Of what it holds already, only a short last chunk is copied."""
+    chunks = column.chunks
+    if chunks and len(chunks[-1]) < _PIECES_PER_CHUNK:
+        more = [chunks.pop(), *more]
+    return pa.chunked_array([*chunks, pa.concat_arrays(more)])
+
+
 class TextEncoder:
     """Gives the ids that `Tokenizer.encode` gives without added special tokens, padding or truncation.
 
@@ -60,10 +72,10 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._pieces, self._ids = pa.chunked_array([], pa.large_string()), pa.chunked_array([], _IDS)
 
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The offsets in `data` at which a text or a piece begins or ends."""
+    def _is_cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Per offset in `data`, whether a text or a piece begins or ends there."""
         cuts = np.zeros(len(data) + 1, bool)
         if self._may_cut and len(data):
             visible, space, line_break = _between(data, 0x21, 0x7E), data == ord(" "), data == ord("\n")
@@ -76,7 +88,17 @@ class TextEncoder:
             cuts[1:-1] |= visible[:-1] & (space | line_break)[1:] | letter[:-1] & _among(data, self._marks)[1:]
             cuts[2:-1] |= visible[:-2] & line_break[1:-1] & (visible | opens_word)[2:]
         cuts[offsets] = True
-        return np.flatnonzero(cuts)
+        return cuts
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The offsets at which `data` is cut. The masks take nine times its room, so it is read a block at a time."""
+        found = []
+        for first in range(0, len(data) + 1, _BYTES_PER_BLOCK):
+            low, high = max(first - _CONTEXT_BYTES, 0), first + _BYTES_PER_BLOCK + _CONTEXT_BYTES
+            within = offsets[slice(*np.searchsorted(offsets, [low, high + 1]))]
+            is_cut = self._is_cut(data[low:high], within - low)
+            found.append(first + np.flatnonzero(is_cut[first - low :][:_BYTES_PER_BLOCK]))
+        return np.concatenate(found)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         merge, (data, offsets) = self._tokenizer.model.tokenize, flat_bytes(words)
@@ -87,29 +109,33 @@ class TextEncoder:
             bounds.append(len(ids))
         return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids), _IDS)
 
-    def _remember(self, pieces: pa.Array) -> np.ndarray:
-        """The place of each of these distinct pieces among the remembered ones. New ones are encoded and added."""
+    def _ids_of(self, pieces: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of these distinct pieces, and each piece's place among them. New ones are encoded and remembered."""
         # Arrow builds a hash table of the second argument at each call, so that must not be the growing one.
-        found = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        known, places = np.flatnonzero(found >= 0), np.full(len(pieces), -1)
-        places[found[known]] = known
+        found = pc.index_in(self._pieces, pieces, memory_pool=pa.system_memory_pool())
+        known, known_ids = found.drop_null().to_numpy(), self._ids.filter(found.is_valid())
+        places = np.full(len(pieces), -1)
+        places[known] = np.arange(len(known))
         new = np.flatnonzero(places < 0)
         is_word = np.asarray(pc.match_substring_regex(pieces.take(new), _ONE_WORD)) & self._may_cut
         words, others = pieces.take(new[is_word]), pieces.take(new[~is_word])
-        places[np.concatenate([new[is_word], new[~is_word]])] = len(self._pieces) + np.arange(len(new))
+        places[np.concatenate([new[is_word], new[~is_word]])] = len(known) + np.arange(len(new))
         other_ids = [self._tokenizer.encode(piece, add_special_tokens=False).ids for piece in others.to_pylist()]
-        ids = pa.concat_arrays([self._ids, self._encode_words(words), pa.array(other_ids, _IDS)])
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, words, others]), ids
-        return places
+        new_ids = [self._encode_words(words), pa.array(other_ids, _IDS)]
+        self._pieces, self._ids = _extended(self._pieces, [words, others]), _extended(self._ids, new_ids)
+        return pa.concat_arrays(known_ids.chunks + new_ids), places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which those of each begin and the last end."""
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = pieces.dictionary_encode()
-        places = self._remember(coded.dictionary)
-        ids = self._ids.take(places).take(coded.indices)
+        # Hash tables come from the allocator that NumPy uses, so that each can reuse what the other has freed.
+        coded = pc.dictionary_encode(pieces, memory_pool=pa.system_memory_pool())
+        ids, places = self._ids_of(coded.dictionary)
         if len(self._pieces) > _MAX_REMEMBERED or self._pieces.nbytes + self._ids.nbytes > 32 * _MAX_REMEMBERED:
             self._forget()
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
+        firsts, sizes = ids.offsets.to_numpy()[places], ids.value_lengths().to_numpy()[places]
+        runs = coded.indices.to_numpy()
+        bounds = offsets_of(sizes[runs])[np.searchsorted(cuts, offsets)]
+        return take_runs(ids.values.to_numpy(), firsts, sizes, runs), bounds

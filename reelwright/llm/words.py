@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelwright.llm.memory import release_freed_memory
+
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,6 +30,7 @@ LOWER_CASE = _spelling(string.whitespace, lower_case=True)
 NO_PUNCTUATION = _spelling(string.whitespace + string.punctuation)
 
 _SLICE_BYTES = 2**20
+_RUNS_PER_BLOCK = 2**15
 _LOAD_BYTES = 8
 _MAX_LOADED_BYTES = 32
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(_LOAD_BYTES + 1)], np.uint64)
@@ -40,12 +43,16 @@ def split_words(text: Column, pattern: str = WORD) -> Column:
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about `max_bytes` of text, which bounds a task's working memory."""
+    """The same rows in slices of about `max_bytes` of text, which bounds a task's working memory.
+
+    After the last one, the memory that the task has freed goes back to the system.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
         for first, stop in pairwise([*firsts, len(sizes)]):
             yield batch.slice(first, stop - first)
+    release_freed_memory()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +74,13 @@ def ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], sizes)
 
 
+def take_runs(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The values of the numbered `runs` in a row. Run i has `sizes[i]` of them, from `firsts[i]` on."""
+    # The places of the values take several times their room, so they are listed a block at a time.
+    blocks = np.split(runs, range(_RUNS_PER_BLOCK, len(runs), _RUNS_PER_BLOCK))
+    return np.concatenate([values.take(ranges(firsts.take(block), sizes.take(block))) for block in blocks])
+
+
 def list_column(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Runs of fingerprints as a column that Spark reads as array<bigint>."""
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values.view(np.int64))
