scheduled_backups: compare the differentials of one base together

Symptom: Catching up read the full backup and the table twice for every differential, and shuffled the same added rows week after week.
Evidence: On 200,000 records the nine differentials read 5,915,776 of 6,515,776 rows, in 54 of 57 scans, and wrote all 173 MB of shuffle.
Fix: Due differentials with the same base and columns share one digest count, and each changed row is fetched once, from the last state that holds it; if that fails, each is compared on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1279 -> 945 s, shuffle 1.73 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 4.02 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 118 -> 79 MB; at 6 GB of input CPU 4739 -> 2950 s, shuffle 12.07 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 40.18 -> 23.99 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 229 -> 229 MB; with hot keys, at 1 GB of input CPU 1384 -> 896 s, shuffle 1.73 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 3.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 118 -> 81 MB.

@@ -5,14 +5,16 @@ from __future__ import annotations
 import calendar
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime, time, timedelta, timezone
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.operators.snapshots import apply_difference, difference
+from reelwright.operators.snapshots import apply_difference, difference, differences
 from reelwright.runtime import literal_frame
 from reelwright.sources.store import Edition, StoredSet, StoredTable
 
@@ -96,14 +98,20 @@ class BackupArchive:
 
         return self._take(FULL, at or _now(), copy)
 
-    def differential(self, tables: Tables, at: datetime | None = None) -> LogEntry:
-        """Like `full`, but store only each table's columns and how its rows differ from the latest full backup."""
-        at = at or _now()
+    def differential(self, tables: Tables, at: datetime | None = None, known: Tables | None = None) -> LogEntry:
+        """Like `full`, but store only each table's columns and how its rows differ from the latest full backup.
+
+        A table whose `difference` from that backup is already `known` is not compared again.
+        """
+        at, known = at or _now(), known or {}
 
         def compare(backup: Edition) -> None:
             base_name = self._latest_full(at)
             base = self.open(base_name)
-            changes = {name: difference(base.read(name), rows) for name, rows in tables.items()}
+            changes = {
+                name: known[name] if name in known else difference(base.read(name), rows)
+                for name, rows in tables.items()
+            }
             added = F.greatest(F.col("after") - F.col("before"), F.lit(0))
             totals = _write_counting(backup, changes, rows=added, covered=F.col("before"))
             backup.properties.update(totals, base_id=base.properties["base_id"], base_name=base_name)
@@ -111,13 +119,20 @@ class BackupArchive:
         return self._take(DIFFERENTIAL, at, compare)
 
     def catch_up(self, due: Iterable[tuple[str, datetime]], tables_at: Callable[[datetime], Tables]) -> None:
-        """Take, in order, each `due` backup that isn't logged as successful. Failures raise at the end."""
-        done, failed = {entry.backup_name for entry in self.entries if entry.status == SUCCESS}, []
-        for backup_type, at in due:
-            take = self.full if backup_type == FULL else self.differential
-            if self.name(backup_type, at) not in done and take(tables_at(at), at).status == FAILED:
-                failed.append(self.name(backup_type, at))
-        if failed:
+        """Take, in order, each `due` backup that isn't logged as successful. Failures raise at the end.
+
+        Differentials that follow each other are compared together, so their tables are asked for at once.
+        """
+        done, taken = {entry.backup_name for entry in self.entries if entry.status == SUCCESS}, []
+        pending = (backup for backup in due if self.name(*backup) not in done)
+        for backup_type, run in groupby(pending, key=lambda backup: backup[0]):
+            if backup_type == FULL:
+                taken += [self.full(tables_at(at), at) for _, at in run]
+            else:
+                states = {at: tables_at(at) for _, at in run}
+                known = self._compare_together(states)
+                taken += [self.differential(tables, at, known[at]) for at, tables in states.items()]
+        if failed := [entry.backup_name for entry in taken if entry.status == FAILED]:
             raise BackupFailed(", ".join(failed))
 
     def restore(self, table: str, target: StoredTable, as_of: datetime = datetime.max) -> DataFrame:
@@ -164,6 +179,23 @@ class BackupArchive:
             return entry.backup_name
         raise NoBackup(f"{self.root} has no usable full backup")
 
+    def _compare_together(self, states: Mapping[datetime, Tables]) -> dict[datetime, dict[str, DataFrame]]:
+        """Per time, the changes of those tables that have the same base and columns at another of the times."""
+        alike, known = defaultdict(dict), {at: {} for at in states}
+        try:
+            for at, tables in states.items():
+                for name, rows in tables.items():
+                    alike[self._latest_full(at), name, tuple(rows.dtypes)][at] = rows
+            for (base_name, name, _), versions in alike.items():
+                if len(versions) > 1:
+                    found = differences(self.open(base_name).read(name), list(versions.values()))
+                    for at, changes in zip(versions, found, strict=True):
+                        known[at][name] = changes
+        except Exception:
+            # One unreadable state must fail only its own backup.
+            logger.exception("Could not compare the due backups together, so each is compared on its own")
+        return known
+
     def _expire(self, name: str) -> None:
         folder = self._folder(name)
         with folder.replacing("expired") as emptied:

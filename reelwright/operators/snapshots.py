@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,24 +36,42 @@ def _digested(table: DataFrame, columns: StructType) -> DataFrame:
     return table.select(F.struct(*values).cast(columns.toNullable()).alias("row")).withColumn("digest", _digest())
 
 
-def difference(base: DataFrame, current: DataFrame) -> DataFrame:
-    """(row, before, after): each distinct row that the two states hold a different number of times.
+def difference(base: DataFrame, current: DataFrame, *later: DataFrame) -> DataFrame:
+    """(row, before, after): each distinct row that the states hold a different number of times.
 
-    Rows compare in all of `current`'s columns, null equal to null, and a column that `base` lacks is
-    null there. Only 256-bit digests are counted; a second scan then picks out the rows that differ.
+    Each `later` state adds a column with its own count. Rows compare in all of `current`'s columns, null
+    equal to null, and a column that `base` lacks is null there. Only 256-bit digests are counted. The rows
+    that differ are then picked from the last state that holds them, and no other state is read again.
     """
-    earlier, later = _digested(base, current.schema), _digested(current, current.schema)
-    both = earlier.withColumn("is_base", F.lit(True)).union(later.withColumn("is_base", F.lit(False)))
-    counts = both.groupBy("digest").agg(
-        F.count_if("is_base").alias("before"), F.count_if(~F.col("is_base")).alias("after")
-    )
-    meter = Observation()
-    changed = scratch_table(counts.observe(meter, F.expr("max(before + after) AS copies")).where("before <> after"))
+    tables = (base, current, *later)
+    states = [_digested(table, current.schema).withColumn("state", F.lit(n)) for n, table in enumerate(tables)]
+    names = ["before", "after", *(f"after_{n}" for n in range(2, len(states)))]
+    is_in = {name: F.col("state") == n for n, name in enumerate(names)}
+    rows = reduce(DataFrame.union, states)
+    counts = rows.groupBy("digest").agg(*(F.count_if(is_in[name]).alias(name) for name in names))
+
+    last_holder = F.greatest(*(F.when(F.col(name) > 0, n) for n, name in enumerate(names)))
+    counts = counts.withColumn("state", F.when(F.least(*names) != F.greatest(*names), last_holder))
+    meter, most_copies = Observation(), F.max(sum(map(F.col, names))).alias("copies")
+    to_pick = (F.count_if(is_in[name]).alias(name) for name in names)
+    changed = scratch_table(counts.observe(meter, most_copies, *to_pick).where("state IS NOT NULL"))
     if meter.get["copies"] == 1:
-        # No row has an equal in either state, as after a filled column was added, so there is nothing to pick out.
-        return both.selectExpr("row", "bigint(is_base) AS before", "bigint(NOT is_base) AS after")
-    suspects, _ = split_by_keys(both, changed, "digest")
-    return suspects.dropDuplicates(["digest"]).join(changed, "digest").select("row", "before", "after")
+        # No row has an equal in any state, as after a filled column was added, so there is nothing to pick out.
+        return rows.select("row", *(is_in[name].cast("long").alias(name) for name in names))
+
+    holders = rows.where(F.col("state").isin([n for n, name in enumerate(names) if meter.get[name]]))
+    place = F.xxhash64("state", "digest")
+    suspects, _ = split_by_keys(holders.withColumn("place", place), changed.withColumn("place", place), "place")
+    return suspects.dropDuplicates(["digest"]).join(changed, "digest").select("row", *names)
+
+
+def differences(base: DataFrame, states: Sequence[DataFrame]) -> list[DataFrame]:
+    """The `difference` of `base` to each of several `states` with the same columns, from one comparison."""
+    shared = scratch_table(difference(base, *states))
+    return [
+        shared.select("row", "before", F.col(count).alias("after")).where("before <> after")
+        for count in shared.drop("row", "before").columns
+    ]
 
 
 def changed_rows(changes: DataFrame) -> DataFrame:
