@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.lists import joined_names, split_list
-from reelwright.operators.joins import HotKeys, hot_share, lookup
+from reelwright.operators.joins import HotKeys, fits_broadcast, hot_share, lookup
 from reelwright.operators.quality import distinct_values, orphans
 from reelwright.operators.ranking import number_in_order, reserve_ids
 from reelwright.runtime import literal_frame, run_together, scratch_table
@@ -63,19 +63,40 @@ PRIMARY_KEYS = {
 PARENTS = {"films": ("mpaa", "director"), "films_genres": ("films", "genres"), "films_stars": ("films", "stars")}
 
 
+@dataclass(frozen=True)
+class JoinHints:
+    """What the joins of a model needn't find out again: per table whether it `fits` a broadcast, and the `hot` keys."""
+
+    fits: Mapping[str, bool]
+    hot: HotKeys | None = None
+
+
+NO_HINTS = JoinHints({})
+
+
 class BrokenModel(RuntimeError):
     """A written model failed its key checks and was not published."""
 
 
-def number_members(films: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """(dimension, name, member_id) for several dimensions from one scan; ids follow the names."""
-    members = distinct_values(films, {dimension.member: dimension.entries() for dimension in dimensions})
-    return number_in_order(members.toDF("dimension", "name"), "member_id", ["name"], within="dimension")
+def number_members(films: DataFrame, dimensions: Sequence[Dimension], counted: bool = False) -> DataFrame:
+    """(dimension, name, member_id) for several dimensions from one scan; ids follow the names.
+
+    If `counted`, a column `mentions` says how often the films name each member.
+    """
+    values = distinct_values(films, {dimension.member: dimension.entries() for dimension in dimensions}, counted)
+    members = values.withColumnsRenamed({"label": "dimension", "value": "name"})
+    return number_in_order(members, "member_id", ["name"], within="dimension")
 
 
-def write_dimensions(films: DataFrame, dimensions: Sequence[Dimension], edition: Edition) -> dict[str, DataFrame]:
-    """Store each dimension as a table. Its true size then decides how it is joined."""
-    members = number_members(films, dimensions)
+def write_dimensions(
+    films: DataFrame, dimensions: Sequence[Dimension], edition: Edition, members: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Store each dimension as a table. Its true size then decides how it is joined.
+
+    A caller that has numbered the `members` already spares a pass over `films`.
+    """
+    if members is None:
+        members = number_members(films, dimensions)
 
     def table(dimension: Dimension) -> DataFrame:
         own = members.where(F.col("dimension") == dimension.member)
@@ -120,12 +141,14 @@ def members_ignoring_case(films: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def outline(films: DataFrame, key: Sequence[str], dimensions: Sequence[Dimension]) -> DataFrame:
+def outline(films: DataFrame, key: Sequence[str], dimensions: Sequence[Dimension], stored: bool = False) -> DataFrame:
     """Just each film's unique `key`, as the struct `film_key`, and its fields for the `dimensions`.
 
-    Numbering and linking take several passes, and these shouldn't have to read the plots.
+    Numbering and linking take several passes, and these shouldn't have to read the plots. So the
+    outline is copied, unless `films` is itself a `stored` table, whose columns can be read alone.
     """
-    return scratch_table(films.select(F.struct(*key).alias("film_key"), *(each.table for each in dimensions)))
+    outlined = films.select(F.struct(*key).alias("film_key"), *(each.table for each in dimensions))
+    return outlined if stored else scratch_table(outlined)
 
 
 def number_films(outlined: DataFrame, bridged: Sequence[Dimension] = ()) -> DataFrame:
@@ -134,50 +157,67 @@ def number_films(outlined: DataFrame, bridged: Sequence[Dimension] = ()) -> Data
     return reserve_ids(outlined, ["film_key"], {"films_id": F.lit(1), **links})
 
 
-def _hot_members(outlined: DataFrame, tables: Mapping[str, DataFrame]) -> HotKeys:
-    """The names and ids of the members that most films have, counted once for all the joins of a build."""
+def _hot_members(members: DataFrame, edition: Edition) -> HotKeys:
+    """The names and ids of the counted `members` that most films have, picked once for all the joins of a build.
+
+    The ids are noted in the `edition` too, for the joins that read it back.
+    """
 
     @cache
     def hashes() -> list[int]:
-        mentions = outlined.select(F.explode(F.concat(*(each.entries() for each in DIMENSIONS))).alias("name"))
-        least = hot_share(outlined) * outlined.agg(F.count("*")).scalar()
-        hot = mentions.groupBy("name").count().where(F.col("count") >= F.greatest(least, F.lit(2)))
-        hottest = hot.orderBy(F.desc("count")).limit(int(len(DIMENSIONS) / hot_share(outlined)))
-        members = reduce(DataFrame.union, (tables[each.table].toDF("id", "name") for each in DIMENSIONS))
-        found = members.join(F.broadcast(hottest), "name").select(F.xxhash64("id"), F.xxhash64("name"))
-        return [hashed for row in found.collect() for hashed in row]
+        share = hot_share(members)
+        # Every film has exactly one age rating.
+        n_films = members.where(F.col("dimension") == MPAA.member).agg(F.sum("mentions")).scalar()
+        hot = members.where(F.col("mentions") >= F.greatest(share * n_films, F.lit(2)))
+        hottest = hot.orderBy(F.desc("mentions")).limit(int(len(DIMENSIONS) / share))
+        found = hottest.selectExpr("dimension", "xxhash64(member_id) AS id", "xxhash64(name) AS name").collect()
+        ids = {each.table: [row.id for row in found if row.dimension == each.member] for each in DIMENSIONS}
+        edition.properties.update(hot_ids=ids)
+        return [hashed for row in found for hashed in (row.id, row.name)]
 
     return hashes
 
 
+def _noted_hints(edition: Edition, dimension: Dimension) -> JoinHints:
+    """What the build of the `edition` noted for joins on the ids of one dimension."""
+    hot_ids = edition.properties.get("hot_ids")
+    hot = (lambda: hot_ids[dimension.table]) if hot_ids else None
+    return JoinHints(edition.properties.get("fits_broadcast", {}), hot)
+
+
 def with_keys(
-    films: DataFrame, numbered: DataFrame, tables: Mapping[str, DataFrame], hot: HotKeys | None = None
+    films: DataFrame, numbered: DataFrame, tables: Mapping[str, DataFrame], hints: JoinHints = NO_HINTS
 ) -> DataFrame:
     """Add `films_id`, `mpaa_id` and `director_id`, and widen the rating as the fact table holds it."""
     for dimension in SCALAR_DIMENSIONS:
-        numbered = lookup(numbered, tables[dimension.table], dimension.member, "films_id", "left", hot)
+        members, fits = tables[dimension.table], hints.fits.get(dimension.table)
+        numbered = lookup(numbered, members, dimension.member, "films_id", "left", hints.hot, fits)
     key = F.struct(*numbered.select("film_key.*").columns)
     facts = films.withColumns({"film_key": key, "rating": F.col("rating").cast("double")})
     return facts.join(numbered.select("film_key", "films_id", MPAA.key, DIRECTOR.key), "film_key")
 
 
-def link_films(numbered: DataFrame, dimension: Dimension, members: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def link_films(numbered: DataFrame, dimension: Dimension, members: DataFrame, hints: JoinHints = NO_HINTS) -> DataFrame:
     """One row per list entry, repeats included: link id, films_id, member id, film_key and the member."""
     entries = numbered.select("*", F.posexplode(dimension.entries()).alias("pos", dimension.member))
     link_id = (F.col(dimension.bridge_key) + F.col("pos")).alias(dimension.bridge_key)
-    links = lookup(entries, members, dimension.member, "films_id", hot=hot)
+    links = lookup(entries, members, dimension.member, "films_id", hot=hints.hot, fits=hints.fits.get(dimension.table))
     return links.select(link_id, "films_id", dimension.key, "film_key", dimension.member)
 
 
-def measure_integrity(tables: Mapping[str, DataFrame], hot: HotKeys | None = None) -> DataFrame:
+def measure_integrity(tables: Mapping[str, DataFrame], hints: JoinHints = NO_HINTS) -> DataFrame:
     """Per model table: its rows, its distinct and largest ids, and its rows with a null or dangling key."""
 
+    @cache
+    def measured_keys(parent: str) -> tuple[DataFrame, bool]:
+        keys = tables[parent].selectExpr(PRIMARY_KEYS[parent], f"true AS in_{parent}")
+        return keys, hints.fits[parent] if parent in hints.fits else fits_broadcast(keys)
+
     def marked(name: str) -> DataFrame:
         rows, parents = tables[name], PARENTS.get(name, ())
         for parent in parents:
-            key = PRIMARY_KEYS[parent]
-            parent_keys = tables[parent].selectExpr(key, f"true AS in_{parent}")
-            rows = lookup(rows, parent_keys, key, PRIMARY_KEYS[name], "left", hot)
+            parent_keys, fits = measured_keys(parent)
+            rows = lookup(rows, parent_keys, PRIMARY_KEYS[parent], PRIMARY_KEYS[name], "left", hints.hot, fits)
         is_orphan = " OR ".join(f"in_{parent} IS NULL" for parent in parents) or "false"
         return rows.selectExpr(f"'{name}' AS table_name", f"{PRIMARY_KEYS[name]} AS id", f"{is_orphan} AS is_orphan")
 
@@ -209,23 +249,29 @@ def _require_sound(tables: Mapping[str, DataFrame], integrity: DataFrame) -> Non
     _refuse(unsound.select("table_name").union(repeated.select("table_name")))
 
 
-def write_model(films: DataFrame, key: Sequence[str], target: StoredSet, label: str = "") -> Edition:
+def write_model(
+    films: DataFrame, key: Sequence[str], target: StoredSet, label: str = "", stored: bool = False
+) -> Edition:
     """Normalise cleaned `films`, unique on `key`, and replace the seven tables at `target`.
 
     The keys are checked on the written tables, and the findings stored as `integrity`. If they
-    don't hold, `BrokenModel` is raised and the earlier model stays current.
+    don't hold, `BrokenModel` is raised and the earlier model stays current. Saying that `films`
+    is a `stored` table spares a working copy of it.
     """
     with target.replacing(label) as edition:
-        outlined = outline(films, key, DIMENSIONS)
-        tables = write_dimensions(outlined, DIMENSIONS, edition)
-        numbered, hot = scratch_table(number_films(outlined, LIST_DIMENSIONS)), _hot_members(outlined, tables)
-        fact = with_keys(films, numbered, tables, hot).select("films_id", MPAA.key, DIRECTOR.key, *FACT_FIELDS)
+        outlined = outline(films, key, DIMENSIONS, stored)
+        members = number_members(outlined, DIMENSIONS, counted=True)
+        tables = write_dimensions(outlined, DIMENSIONS, edition, members)
+        edition.properties.update(fits_broadcast={name: fits_broadcast(table) for name, table in tables.items()})
+        hints = JoinHints(edition.properties["fits_broadcast"], _hot_members(members, edition))
+        numbered = scratch_table(number_films(outlined, LIST_DIMENSIONS))
+        fact = with_keys(films, numbered, tables, hints).select("films_id", MPAA.key, DIRECTOR.key, *FACT_FIELDS)
         bridges = {
-            each.bridge: link_films(numbered, each, tables[each.table], hot).drop("film_key", each.member)
+            each.bridge: link_films(numbered, each, tables[each.table], hints).drop("film_key", each.member)
             for each in LIST_DIMENSIONS
         }
         tables |= edition.write({"films": fact, **bridges})
-        _require_sound(tables, edition.table("integrity").replace(measure_integrity(tables, hot)))
+        _require_sound(tables, edition.table("integrity").replace(measure_integrity(tables, hints)))
     return edition
 
 
@@ -285,9 +331,12 @@ def extend_model(films: DataFrame, key: str, tables: Mapping[str, StoredTable],
         finish(load)
 
 
-def with_member_names(films: DataFrame, dimension: Dimension, links: DataFrame, members: DataFrame) -> DataFrame:
+def with_member_names(
+    films: DataFrame, dimension: Dimension, links: DataFrame, members: DataFrame, hints: JoinHints = NO_HINTS
+) -> DataFrame:
     """Add a list dimension back to `films` as text: the distinct linked names, or null if none."""
-    names = lookup(links, members, dimension.key, dimension.bridge_key).groupBy("films_id")
+    fits = hints.fits.get(dimension.table)
+    names = lookup(links, members, dimension.key, dimension.bridge_key, hot=hints.hot, fits=fits).groupBy("films_id")
     return films.join(names.agg(joined_names(F.col(dimension.member)).alias(dimension.table)), "films_id", "left")
 
 
@@ -295,7 +344,9 @@ def read_model(edition: Edition) -> DataFrame:
     """A model stored by `write_model` as one row per film, with every id resolved to its name."""
     films = edition.read("films")
     for dimension in SCALAR_DIMENSIONS:
-        films = lookup(films, edition.read(dimension.table), dimension.key, "films_id", "left")
+        members, hints = edition.read(dimension.table), _noted_hints(edition, dimension)
+        films = lookup(films, members, dimension.key, "films_id", "left", hints.hot, hints.fits.get(dimension.table))
     for dimension in LIST_DIMENSIONS:
-        films = with_member_names(films, dimension, edition.read(dimension.bridge), edition.read(dimension.table))
+        links, members = edition.read(dimension.bridge), edition.read(dimension.table)
+        films = with_member_names(films, dimension, links, members, _noted_hints(edition, dimension))
     return films

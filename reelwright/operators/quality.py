@@ -19,15 +19,18 @@ def count_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.agg(*(F.count_if(F.col(name).isNull()).alias(f"{name}_nulls") for name in columns))
 
 
-def distinct_values(rows: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
-    """(label, value): the distinct non-null entries of each labelled array of text, from one scan."""
+def distinct_values(rows: DataFrame, lists: Mapping[str, Column], counted: bool = False) -> DataFrame:
+    """(label, value): the distinct non-null entries of each labelled array of text, from one scan.
+
+    If `counted`, a column `mentions` says how often each occurs.
+    """
     labelled = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
-    return (
+    values = (
         rows.select(F.explode(labelled).alias("label", "entries"))
         .select("label", F.explode_outer("entries").alias("value"))
         .where(F.col("value").isNotNull())
-        .distinct()
     )
+    return values.groupBy("label", "value").agg(F.count("*").alias("mentions")) if counted else values.distinct()
 
 
 def padded_rows(rows: DataFrame, columns: Sequence[str] = AUDITED_FIELDS, trailing: bool = True) -> DataFrame:

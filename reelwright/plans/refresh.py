@@ -50,6 +50,6 @@ def refresh_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     run_together(spark, run_stage, STAGES)
     model = StoredSet(spark, f"{out_dir}/model")
     if not model.is_from(source):
-        write_model(StoredTable(spark, f"{out_dir}/cleaned").read(), ["movie_id", "title"], model, source)
+        write_model(StoredTable(spark, f"{out_dir}/cleaned").read(), ["movie_id", "title"], model, source, stored=True)
     films = read_model(model.current())
     return films.select("title", "mpaa", "director", "genres", "stars", "plot_summary", "votes")

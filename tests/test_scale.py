@@ -1,11 +1,15 @@
 """Properties of the plans that matter on a large cluster."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelwright.operators import joins
+from reelwright.operators import modelling as model
 from reelwright.plans import cleaning, clouds, dashboard, ingest, lexical, modelling, refresh, reports
-from reelwright.runtime import scratch_table
+from reelwright.runtime import literal_frame, scratch_table
+from reelwright.sources.store import Edition, StoredSet
 from tests.helpers import assert_same_rows, records, run_sql, settings, tuples
 from tests.test_against_sql import SQL_FORMS
 
@@ -79,6 +83,36 @@ def test_a_large_model_is_built_without_a_sketch_per_join(spark, odd_dir, nothin
     assert_same_rows(records(job(spark, odd_dir)), run_sql(odd_dir, SQL_FORMS[job]))
 
 
+def test_a_large_refresh_repeats_no_pass_to_plan_its_joins(spark, odd_dir, out_dir, nothing_is_small, monkeypatch):
+    job, copying, measuring = refresh.refresh_catalogue, Mock(wraps=scratch_table), Mock(wraps=joins.is_small)
+    with monkeypatch.context() as patch:
+        patch.delattr(joins, "_sketch_hot_keys")
+        patch.setattr(model, "scratch_table", copying)
+        patch.setattr(joins, "is_small", measuring)
+        films = job(spark, odd_dir, out_dir)
+    assert_same_rows(records(films), run_sql(odd_dir, SQL_FORMS[job]))
+    # Only the numbered films are copied. Each dimension is measured once, and so is the fact table.
+    assert (copying.call_count, measuring.call_count) == (1, len(model.DIMENSIONS) + 1)
+
+    without_notes = Edition(spark, StoredSet(spark, f"{out_dir}/model").current().folder)
+    assert tuples(model.read_model(without_notes).select(films.columns)) == tuples(films)
+
+
+def test_hot_members_are_told_from_the_counts_of_the_numbering(spark, out_dir):
+    rows = [("R", "Ann", "Drama", "Ann,"), ("R", "Bo", None, ""), ("G", None, "War, War", None), ("R", None, "", "Cy")]
+    films = literal_frame(spark, rows, "mpaa string, director string, genres string, stars string")
+    members, edition = model.number_members(films, model.DIMENSIONS, counted=True), Edition(spark, out_dir)
+    assert tuples(members.drop("mentions")) == tuples(model.number_members(films, model.DIMENSIONS))
+    assert model._noted_hints(edition, model.STARS) == model.NO_HINTS
+
+    hot = {"mpaa": (2, "R"), "genres": (3, "War"), "stars": (1, "")}
+    hashed = literal_frame(spark, hot.values(), "id bigint, name string").select(F.xxhash64("id"), F.xxhash64("name"))
+    ids, names = zip(*hashed.collect(), strict=True)
+    assert sorted(model._hot_members(members, edition)()) == sorted(ids + names)
+    noted = {each.table: model._noted_hints(edition, each).hot() for each in model.DIMENSIONS}
+    assert noted == {"director": []} | {table: [hot_id] for table, hot_id in zip(hot, ids, strict=True)}
+
+
 def test_looking_up_no_rows_gives_none(spark, nothing_is_small):
     assert joins.lookup(spark.range(9).where("id * id < 0"), spark.range(9), "id", "id").collect() == []
 
